@@ -28,17 +28,24 @@ def expand_copies(rows: DataFrame, index: str = "copy_no") -> DataFrame:
     return spread.withColumn(index, F.explode(of_chunk)).drop("_first", COPIES)
 
 
-def number_copies(
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies`` if they were counted, else one."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
+
+
+def number_rows(
     rows: DataFrame, order: KeyOrder, name: str, counted: DataFrame | None = None
 ) -> DataFrame:
-    """Expand the copies and number them along ``order``; copies take consecutive numbers.
+    """Number rows along ``order``. Counted copies are expanded and take consecutive numbers.
 
     ``counted`` holds the keys and, in ``copies``, how many numbers each has used up before.
     """
-    rows = rows.withColumn("_is_row", F.lit(True))
+    weighted = rows.withColumns({COPIES: copies_of(rows), "_is_row": F.lit(True)})
     if counted is not None:
         # Their order columns are null, which sorts first.
-        rows = rows.unionByName(counted, allowMissingColumns=True)
-    ends = order.running(rows, **{name: total(COPIES)}).where("_is_row").drop("_is_row")
+        weighted = weighted.unionByName(counted, allowMissingColumns=True)
+    ends = order.running(weighted, **{name: total(COPIES)}).where("_is_row").drop("_is_row")
+    if COPIES not in rows.columns:
+        return ends.drop(COPIES)
     expanded = expand_copies(ends, "_from_end")
     return expanded.withColumn(name, F.col(name) - F.col("_from_end")).drop("_from_end")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.ordered import KeyOrder, total
+from kerbline.operators.ordered import AFTER, BEFORE, KeyOrder, total
 
 
 def with_middle_flag(tallies: DataFrame, order: KeyOrder, weight: str) -> DataFrame:
@@ -14,8 +14,7 @@ def with_middle_flag(tallies: DataFrame, order: KeyOrder, weight: str) -> DataFr
     ``tallies`` has one row per key and distinct value, which occurs ``weight`` times. Spark's own
     median gathers a group's distinct values in one buffer; this only counts along their order.
     """
-    ranked = order.before(tallies, _below=total(weight))
-    ranked = order.after(ranked, _above=total(weight))
+    ranked = order.scan(tallies, _below=(total(weight), BEFORE), _above=(total(weight), AFTER))
     imbalance = F.abs(F.coalesce("_below", F.lit(0)) - F.coalesce("_above", F.lit(0)))
     return ranked.withColumn("is_middle", imbalance <= F.col(weight)).drop("_below", "_above")
 

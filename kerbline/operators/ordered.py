@@ -14,9 +14,8 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from kerbline.operators.search import count_below
+from kerbline.operators.search import EXACT_TIMES, Cuts
 from kerbline.settings import SLICE_ROWS, shuffle_width
 
 SLICE = "_slice"
@@ -28,11 +27,6 @@ SAMPLES_PER_SLICE = 16
 # Slices are hashed to partitions, and several small ones even out better than one large one.
 SLICES_PER_PARTITION = 4
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 @dataclass(frozen=True, eq=False)
 class Fold:
@@ -61,6 +55,28 @@ def closest(value: Column | str) -> Fold:
     return Fold(value, lambda column: F.last(column, True), F.coalesce, needs_order=True)
 
 
+@dataclass(frozen=True)
+class Frame:
+    """The rows of its key that a row sees: all earlier or all later ones, and perhaps itself."""
+
+    looks_ahead: bool
+    includes_row: bool
+
+    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        # Looking ahead reverses the sort, since Spark computes only a growing frame in linear time.
+        direction = F.desc if self.looks_ahead else F.asc
+        return (
+            Window.partitionBy(*keys)
+            .orderBy(*map(direction, order))
+            .rowsBetween(Window.unboundedPreceding, 0 if self.includes_row else -1)
+        )
+
+
+RUNNING = Frame(looks_ahead=False, includes_row=True)
+BEFORE = Frame(looks_ahead=False, includes_row=False)
+AFTER = Frame(looks_ahead=True, includes_row=False)
+
+
 @dataclass(frozen=True, eq=False)
 class KeyOrder:
     """An ascending order within each key, and the places at which busy keys are cut.
@@ -72,8 +88,9 @@ class KeyOrder:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    place: Column
+    cuts: Cuts | None
     is_busy: Column | None
-    slice_number: Column
 
     @classmethod
     def fit(
@@ -86,93 +103,83 @@ class KeyOrder:
         """Sample ``rows`` for busy keys. Pass ``row_count`` if it is known, to save a job."""
         key_hash = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
         place = F.struct(F.expr(key_hash).alias("_key"), *order)
-        places = rows.select(place.alias("place"))
-        cuts = _sample_cuts(places, rows.count() if row_count is None else row_count)
-        if keys and not cuts:
-            return cls(tuple(keys), tuple(order), None, F.lit(0))
-
-        text = f"[{','.join(cut for _, cut in cuts)}]"
-        literal = F.from_json(F.lit(text), ArrayType(places.schema[0].dataType), _EXACT_TIMES)
-        slice_number = count_below(literal, len(cuts), place)
-        if not cuts:
-            return cls((), tuple(order), None, slice_number)
-        is_busy = F.expr(f"{key_hash} IN ({', '.join(sorted({f'{key}L' for key, _ in cuts}))})")
-        return cls(tuple(keys), tuple(order), is_busy, F.when(is_busy, slice_number).otherwise(0))
+        found = _sample_cuts(rows, place, rows.count() if row_count is None else row_count)
+        cuts = is_busy = None
+        if found or not keys:
+            cuts = Cuts([cut for _, cut in found], rows.select(place).schema[0].dataType)
+        if found:
+            is_busy = F.expr(f"{key_hash} IN ({', '.join(sorted({f'{key}L' for key, _ in found}))})")
+            place = F.when(is_busy, place)
+        return cls(tuple(keys), tuple(order), place, cuts, is_busy)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which never falls along a key's order."""
-        return rows.withColumn(SLICE, self.slice_number)
+        if self.cuts is None:
+            return rows.withColumn(SLICE, F.lit(0))
+        return self.cuts.locate(rows, self.place, SLICE)
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, over the key's rows up to and including this one."""
-        return self._scan(rows, folds, last_row=0, descending=False)
+        return self.scan(rows, **{name: (fold, RUNNING) for name, fold in folds.items()})
 
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, over the key's rows before this one."""
-        return self._scan(rows, folds, last_row=-1, descending=False)
+        return self.scan(rows, **{name: (fold, BEFORE) for name, fold in folds.items()})
 
     def after(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, over the key's rows after this one."""
-        return self._scan(rows, folds, last_row=-1, descending=True)
+        return self.scan(rows, **{name: (fold, AFTER) for name, fold in folds.items()})
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1, as a bigint."""
         return self.running(rows, **{name: total(F.lit(1))})
 
-    def _scan(
-        self, rows: DataFrame, folds: dict[str, Fold], last_row: int, descending: bool
-    ) -> DataFrame:
-        sliced = self.sliced(rows)
-        within = _frame([*self.keys, SLICE], self.order, last_row, descending)
-        scanned = sliced.withColumns(
-            {name: fold.aggregate(fold.value).over(within) for name, fold in folds.items()}
-        )
+    def scan(self, rows: DataFrame, **columns: tuple[Fold, Frame]) -> DataFrame:
+        """Add folds over different frames, all after one shuffle."""
+        near = {
+            name: fold.aggregate(fold.value).over(frame.window([*self.keys, SLICE], self.order))
+            for name, (fold, frame) in columns.items()
+        }
+        scanned = self.sliced(rows).withColumns(near)
         if self.is_busy is None:
             return scanned.drop(SLICE)
 
         # Structs compare null keys as equal, as the window's partitions do.
         group = F.struct(*self.keys, SLICE).alias("_group")
-        far = self._earlier_slices(sliced.where(self.is_busy), folds, descending)
+        far = self._other_slices(self.sliced(rows.where(self.is_busy)), columns)
         joined = scanned.select("*", group).join(
             F.broadcast(far.select(group, "_far")), "_group", "left"
         )
-        return joined.withColumns(
-            {name: fold.combine(F.col(name), F.col("_far")[name]) for name, fold in folds.items()}
-        ).drop(SLICE, "_group", "_far")
+        whole = {
+            name: fold.combine(F.col(name), F.col("_far")[name]) for name, (fold, _) in columns.items()
+        }
+        return joined.withColumns(whole).drop(SLICE, "_group", "_far")
 
-    def _earlier_slices(
-        self, busy: DataFrame, folds: dict[str, Fold], descending: bool
-    ) -> DataFrame:
-        """Per slice of a busy key, the folds over the slices before it: two rows per cut at most."""
+    def _other_slices(self, busy: DataFrame, columns: dict[str, tuple[Fold, Frame]]) -> DataFrame:
+        """Per slice of a busy key, the folds over the slices beyond it: two rows per cut at most."""
 
-        def of_slice(fold: Fold) -> Column:
+        def of_slice(fold: Fold, frame: Frame) -> Column:
             if not fold.needs_order:
                 return fold.aggregate(fold.value)
             place = F.when(F.isnotnull(fold.value), F.struct(*self.order))
-            return (F.min_by if descending else F.max_by)(fold.value, place)
+            return (F.min_by if frame.looks_ahead else F.max_by)(fold.value, place)
+
+        def beyond(frame: Frame) -> WindowSpec:
+            return Frame(frame.looks_ahead, includes_row=False).window(self.keys, [SLICE])
 
         slices = busy.groupBy(*self.keys, SLICE).agg(
-            *(of_slice(fold).alias(name) for name, fold in folds.items())
+            *(of_slice(fold, frame).alias(name) for name, (fold, frame) in columns.items())
+        )
+        far = (
+            fold.aggregate(name).over(beyond(frame)).alias(name)
+            for name, (fold, frame) in columns.items()
         )
-        across = _frame(self.keys, [SLICE], -1, descending)
-        far = (fold.aggregate(name).over(across).alias(name) for name, fold in folds.items())
         return slices.withColumn("_far", F.struct(*far))
 
 
-def _frame(
-    keys: Sequence[str], order: Sequence[str], last_row: int, descending: bool
-) -> WindowSpec:
-    direction = F.desc if descending else F.asc
-    return (
-        Window.partitionBy(*keys)
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, last_row)
-    )
-
-
-def _sample_cuts(places: DataFrame, row_count: int) -> list[tuple[int, str]]:
+def _sample_cuts(rows: DataFrame, place: Column, row_count: int) -> list[tuple[int, str]]:
     """Sorted ``(key hash, place as JSON)`` pairs, one for each full slice of a key's rows."""
-    spark = places.sparkSession
+    spark = rows.sparkSession
     slices = min(
         row_count // SLICE_ROWS.of(spark), SLICES_PER_PARTITION * shuffle_width(spark), MAX_SLICES
     )
@@ -181,10 +188,11 @@ def _sample_cuts(places: DataFrame, row_count: int) -> list[tuple[int, str]]:
     size = slices * SAMPLES_PER_SLICE
     stride = SAMPLES_PER_SLICE if size < row_count else row_count // slices
     sample = (
-        places.sample(min(1.0, size / row_count), seed=0)
+        rows.sample(min(1.0, size / row_count), seed=0)
+        .select(place.alias("place"))
         .orderBy("place")
         .limit(4 * size)
-        .select("place._key", F.to_json("place", _EXACT_TIMES))
+        .select("place._key", F.to_json("place", EXACT_TIMES))
         .collect()
     )
     by_key = groupby(sample, key=lambda row: row[0])

@@ -1,60 +1,58 @@
-"""Join points to the ranges that hold them, as an equi-join on bins of equal population."""
+"""Join points to the ranges that hold them, as an equi-join on bins."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.search import count_below
 from kerbline.settings import BROADCAST_ROWS
 
-BIN_COUNT = 1024
+QUANTILE_COUNT = 1024
 
 
 @dataclass(frozen=True)
 class Bins:
-    """Consecutive ranges of a number. Bin ``i`` ends with ``cuts[i]``; the last one is open.
+    """``count`` bins for a number: even ones where most of its values lie, and an open one each side.
 
-    ``row_count`` is the number of rows that the bins were fitted on.
+    ``quantiles`` are evenly spaced among the ``row_count`` values that the bins were fitted on.
     """
 
-    cuts: tuple[float, ...]
-    row_count: int | None = None
+    quantiles: tuple[float, ...]
+    row_count: int
+    count: int = 1024
 
-    def __len__(self) -> int:
-        return len(self.cuts) + 1
+    def resized(self, count: int) -> Bins:
+        return replace(self, count=count)
 
-    def of(self, value: Column) -> Column:
-        return count_below(self._literal(), len(self.cuts), value.cast("double"))
+    def of(self, value: Column | str) -> Column:
+        """The bin, from 0. Outliers can't stretch the bins, since the middle 90% place them."""
+        tail = len(self.quantiles) // 20
+        low, high = (self.quantiles[tail], self.quantiles[-1 - tail]) if self.quantiles else (0, 0)
+        margin = (high - low) / 4 or 1 + abs(low)
+        return F.width_bucket(value, F.lit(low - margin), F.lit(high + margin), self.count - 2)
 
-    def covering(self, low: Column, high: Column) -> Column:
+    def covering(self, low: Column | str, high: Column | str) -> Column:
         """The array of bins from ``low`` to ``high``. A null end is open."""
-        last = F.when(high.isNull(), len(self.cuts)).otherwise(self.of(high))
-        return F.sequence(self.of(low), last)
+        first, last = F.lit(0), F.lit(self.count - 1)
+        return F.sequence(F.coalesce(self.of(low), first), F.coalesce(self.of(high), last))
 
-    def upper_end(self, bin_number: Column) -> Column:
-        """The greatest value of a bin; null from the last bin on."""
-        return F.get(self._literal(), bin_number)
+    def next_quantiles(self, value: Column) -> Column:
+        """The array of quantiles from ``value`` on."""
+        return F.filter(_doubles(self.quantiles), lambda quantile: quantile >= value)
 
-    def coarsened(self, count: int) -> Bins:
-        """At most ``count`` bins, made by merging neighbours."""
-        stride = -(-len(self) // count)
-        return Bins(self.cuts[stride - 1 :: stride], self.row_count)
 
-    def _literal(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self.cuts)), "array<double>")
-
-
-def fit_bins(rows: DataFrame, *values: Column, count: int = BIN_COUNT) -> list[Bins]:
-    """For each finite value, up to ``count`` bins that hold about equally many rows. One scan."""
-    shares = F.from_json(F.lit(json.dumps([i / count for i in range(1, count)])), "array<double>")
-    sketches = (F.percentile_approx(value.cast("double"), shares, 2 * count) for value in values)
-    row_count, *quantiles = rows.agg(F.count("*"), *sketches).first()
-    return [Bins(tuple(sorted(set(cuts or ()))), row_count) for cuts in quantiles]
+def fit_bins(rows: DataFrame, *values: Column) -> list[Bins]:
+    """Bins for each of some finite values, from one scan."""
+    shares = _doubles([step / QUANTILE_COUNT for step in range(1, QUANTILE_COUNT)])
+    sketches = (
+        F.percentile_approx(value.cast("double"), shares, 2 * QUANTILE_COUNT) for value in values
+    )
+    row_count, *quantiles = rows.agg(F.struct(F.count("*"), *sketches).alias("fit")).first().fit
+    return [Bins(tuple(found or ()), row_count) for found in quantiles]
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:
@@ -75,21 +73,24 @@ def range_join(
 ) -> DataFrame:
     """Pairs with ``low <= value <= high`` and equal ``on`` columns. A null end is open.
 
-    ``bins`` should be fitted on the points. A range then meets its own points and at most two
-    bins of others, however long it is and wherever the points crowd. ``range_count``, an upper
-    bound on the number of ranges, lets a small set of them be broadcast. Apart from ``on``, the
-    sides must not share column names.
+    A range is copied to the bins that it covers, so it meets its own points and at most two bins
+    of others. ``range_count``, an upper bound on the number of ranges, lets a small set of them be
+    broadcast. Apart from ``on``, the sides must not share column names.
     """
-    bounded = ranges.withColumns({"_low": low, "_high": high})
-    low, high = F.col("_low"), F.col("_high")
-    spread = bounded.where(F.coalesce(low <= high, F.lit(True))).withColumn(
-        "_bin", F.explode(bins.covering(low, high))
+    spread = (
+        ranges.withColumns({"_low": low, "_high": high})
+        .where("coalesce(_low <= _high, true)")
+        .withColumn("_bin", F.explode(bins.covering("_low", "_high")))
     )
-    spread = broadcast_if_small(spread, None if range_count is None else range_count * len(bins))
-    located = points.withColumn("_value", value).withColumn("_bin", bins.of(F.col("_value")))
-    value = F.col("_value")
+    spread = broadcast_if_small(spread, None if range_count is None else range_count * bins.count)
     return (
-        located.join(spread, ["_bin", *on])
-        .where((low.isNull() | (low <= value)) & (high.isNull() | (value <= high)))
+        points.withColumns({"_value": value, "_bin": bins.of(value)})
+        .join(spread, ["_bin", *on])
+        .where("coalesce(_low <= _value, true) AND coalesce(_value <= _high, true)")
         .drop("_bin", "_low", "_high", "_value")
     )
+
+
+def _doubles(values: Sequence[float]) -> Column:
+    """One literal for a long list, where ``lit`` would build an expression per value."""
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")

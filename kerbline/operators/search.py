@@ -1,19 +1,41 @@
-"""Binary search in a short sorted list that travels with the plan as a literal."""
+"""Binary search in a short sorted list that travels with the plan as literals."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+# Options under which times keep their microseconds in JSON.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
-def count_below(cuts: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` sorted ``cuts`` are smaller than ``value``.
+class Cuts:
+    """Sorted values of any orderable type, given as JSON texts, that cut it into ranges.
 
-    The answer never falls as ``value`` rises, so it numbers consecutive ranges of values.
+    The search is unrolled into one projection per level of a binary tree, so it stays in generated
+    code and its size grows only with the logarithm of the list.
     """
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))))
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, found + stride - 1) < value, found + stride).otherwise(found)
+    def __init__(self, values: Sequence[str], value_type: DataType):
+        depth = max(len(values), 1).bit_length()
+        self._names = [f"_level_{level}" for level in range(depth)]
+        self._levels = []
+        branch = F.lit(0)
+        for level, name in enumerate(self._names):
+            stride = 1 << (depth - level - 1)
+            text = f"[{','.join(values[stride - 1 :: 2 * stride])}]"
+            pivots = F.from_json(F.lit(text), ArrayType(value_type), EXACT_TIMES)
+            goes_right = F.when(F.get(pivots, branch) < F.col("_sought"), 1).otherwise(0)
+            self._levels.append((2 * branch + goes_right).alias(name))
+            branch = F.col(name)
 
-    return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
+    def locate(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the number of cuts below ``value``, which never falls as the value rises."""
+        searched = rows.select("*", value.alias("_sought"), *self._levels)
+        return searched.select(*rows.columns, F.col(self._names[-1]).alias(name))

@@ -62,8 +62,9 @@ def farthest_pair(stations: DataFrame) -> DataFrame:
     ranked = ranked.withColumn("rank", F.row_number().over(by_id))
     contenders = checkpointed(ranked.where(F.col("rank") <= 2).drop("rank"))
 
-    columns, rows = fit_bins(contenders, F.col("lon"), F.col("lat"), count=TILES_PER_AXIS)
-    tile = columns.of(F.col("lon")) * TILES_PER_AXIS + rows.of(F.col("lat"))
+    fitted = fit_bins(contenders, F.col("lon"), F.col("lat"))
+    columns, rows = (bins.resized(TILES_PER_AXIS) for bins in fitted)
+    tile = columns.of("lon") * TILES_PER_AXIS + rows.of("lat")
     tiled = contenders.withColumn("tile", tile)
     axes = unit_vector(Point("lon", "lat"))
     tiles = tiled.groupBy("tile").agg(
@@ -73,7 +74,7 @@ def farthest_pair(stations: DataFrame) -> DataFrame:
         F.max("id").alias("member_id"),
     )
     promising = small_table(
-        stations.sparkSession, _promising_tiles(tiles.collect()), "from_tile int, to_tile int"
+        stations.sparkSession, _promising_tiles(tiles.collect()), "from_tile long, to_tile long"
     )
     return (
         _as_side(tiled, "from")

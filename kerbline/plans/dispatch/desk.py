@@ -16,8 +16,7 @@ from kerbline.sources.requests import malformed_requests
 from kerbline.sources.tables import RIDE_EVENTS, TAXI_REQUESTS
 from kerbline.streaming.replay import Replayed, StreamJob, recorded, replay
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import Step, run_steps
-from kerbline.streaming.watermarks import released_in_order
+from kerbline.streaming.steps import InOrder, Step, run_steps
 
 
 def set_malformed_aside(step: Step, kind: str, output: str) -> None:
@@ -36,7 +35,8 @@ def serve_in_event_time(
     answer: Callable[[Step, DataFrame], DataFrame],
     output: str,
     run: Run,
-    keep: Column | None = None,
+    only: Column | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Append ``answer(step, new requests)`` while the events pass in order of ``event_time``.
 
@@ -49,9 +49,9 @@ def serve_in_event_time(
         new = step.control.withColumn("issued_at", F.greatest("issued_at", now))
         step.emit(f"{output}/answers", answer(step, new))
 
-    in_order = released_in_order(events, time="event_time", delay=TAXI_ALLOWANCE, run=run, keep=keep)
+    order = InOrder("event_time", TAXI_ALLOWANCE, only=only)
     control = request_stream(events.sparkSession, requests, kind, run)
-    run_steps(in_order, advance, run, clocks=["event_time"], control=control)
+    run_steps([events], advance, run, order, prepare, clocks=["event_time"], control=control)
 
 
 def replay_requests(
@@ -59,4 +59,4 @@ def replay_requests(
 ) -> Replayed:
     """Stream the stored ride events, by default in event-time order, against the stored requests."""
     rides = recorded(spark, tables, RIDE_EVENTS, event_time() if ride_order is None else ride_order)
-    return replay(job, rides, recorded(spark, tables, TAXI_REQUESTS, "issued_at"))
+    return replay(job, rides, recorded(spark, tables, TAXI_REQUESTS, "issued_at"), at_least=2)

@@ -86,17 +86,17 @@ class DropoffSearch:
     def __init__(self, dropoffs: DataFrame):
         self._dropoffs = dropoffs
         self._times, latitudes = fit_bins(dropoffs, _dropped_at(), F.col("end_lat"))
-        self._bands = latitudes.coarsened(LATITUDE_BANDS)
-        self._periods = self._times.coarsened(PERIODS)
+        self._bands = latitudes.resized(LATITUDE_BANDS)
+        self._periods = self._times.resized(PERIODS)
 
     def contenders(self, watches: DataFrame, watch_count: int) -> DataFrame:
         """Pairs with their ``km``, among them all that are no farther than any earlier pair."""
         since, until, horizon = F.col("since"), F.col("until"), F.col("horizon")
         km = planar_km(Point("lon", "lat"), END_POINT)
-        end_of_next_bin = self._times.upper_end(self._times.of(since) + 1).cast("bigint")
+        a_while_later = F.get(self._times.next_quantiles(since), 1).cast("bigint")
         watches = watches.select(
             *("request_id", "lon", "lat", "since", "until", "best_km", "best_at"),
-            F.when(F.isnull("best_km"), end_of_next_bin).otherwise(since - 1).alias("horizon"),
+            F.when(F.isnull("best_km"), a_while_later).otherwise(since - 1).alias("horizon"),
         )
         early = range_join(
             self._dropoffs,
@@ -121,10 +121,10 @@ class DropoffSearch:
             *latitude_reach("lat", F.col("limit")),
             self._bands,
             on=["period"],
-            range_count=watch_count * len(self._periods),
+            range_count=watch_count * PERIODS,
         ).withColumn("km", km)
         in_time = (_dropped_at() > horizon) & (until.isNull() | (_dropped_at() <= until))
-        later = in_band.where(in_time & (F.col("km") <= F.col("limit")))
+        later = in_band.where(in_time & (F.col("km") <= F.coalesce("limit", "km")))
 
         columns = [*_REPORT_COLUMNS, "best_km", "best_at"]
         return early.select(*columns).union(later.select(*columns))
@@ -227,7 +227,7 @@ def stream_nearest_taxi(
     events = RIDE_EVENTS.stream(spark, rides, run).where(_is_dropoff())
     needed = events.select("ride_id", "is_start", "taxi_id", "end_time", *END_POINT, "arrival_time")
     control = request_stream(spark, requests, "nearest", run)
-    run_steps(needed, advance, run, clocks=["arrival_time"], control=control)
+    run_steps([needed], advance, run, clocks=["arrival_time"], control=control)
 
 
 def stream_expiring_nearest_taxi(
@@ -249,7 +249,7 @@ def stream_expiring_nearest_taxi(
     events = RIDE_EVENTS.stream(spark, rides, run).select(
         "ride_id", "is_start", "taxi_id", event_time().alias("event_time"), *END_POINT
     )
-    serve_in_event_time(events, requests, "nearest", answer, output, run, keep=_is_dropoff())
+    serve_in_event_time(events, requests, "nearest", answer, output, run, only=_is_dropoff())
 
 
 def nearest_taxi_stream(spark: SparkSession, tables: str) -> DataFrame:

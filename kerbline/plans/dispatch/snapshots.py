@@ -15,7 +15,6 @@ from kerbline.functions.geo import Point, latitude_reach, planar_km
 from kerbline.functions.numbers import is_finite, widened
 from kerbline.functions.rides import END_POINT, event_time, is_end
 from kerbline.functions.times import MINUTE, floor_div, micros, micros_between
-from kerbline.operators.copies import COPIES
 from kerbline.operators.ordered import KeyOrder, closest
 from kerbline.operators.ranges import broadcast_if_small, fit_bins, range_join
 from kerbline.plans.dispatch.desk import replay_requests, serve_in_event_time
@@ -152,7 +151,7 @@ def closest_free_taxis(rides: DataFrame, requests: DataFrame, count: int = 3) ->
     """
     events = taxi_events(rides, *END_POINT)
     is_free = is_end() & is_finite(*END_POINT)
-    (bands,) = fit_bins(events.where(is_free), F.col("end_lat"), count=LATITUDE_BANDS)
+    bands = fit_bins(events.where(is_free), F.col("end_lat"))[0].resized(LATITUDE_BANDS)
     statuses = taxi_statuses(distinct_events(events), fit_on=events)
     free = statuses.where(is_free).withColumn("band", bands.of(F.col("end_lat")))
     moments = _Moments(requests)
@@ -161,7 +160,7 @@ def closest_free_taxis(rides: DataFrame, requests: DataFrame, count: int = 3) ->
         # Spark cuts each task's rows down to the top few before this window's shuffle.
         place = F.row_number().over(Window.partitionBy("request_id").orderBy("km", "taxi_id"))
         return (
-            moments.join(searches.withColumn("band", F.explode(searched_bands)), free, len(bands) + 2)
+            moments.join(searches.withColumn("band", F.explode(searched_bands)), free, bands.count)
             .withColumn("km", planar_km(Point("lon", "lat"), END_POINT))
             .withColumn("place", place)
             .where(F.col("place") <= count)
@@ -178,7 +177,7 @@ def closest_free_taxis(rides: DataFrame, requests: DataFrame, count: int = 3) ->
 
 def _statuses_of(step: Step) -> DataFrame:
     """The statuses during this step. Only each taxi's latest event is kept for the next."""
-    events = step.with_recalled("latest", step.rows.drop(COPIES))
+    events = step.with_recalled("latest", step.rows)
     step.keep("latest", latest_per_taxi(events))
     return taxi_statuses(events)
 
@@ -195,7 +194,7 @@ def stream_ongoing_rides(
         return ongoing_rides(_statuses_of(step), waiting.where(is_due))
 
     events = taxi_events(RIDE_EVENTS.stream(spark, rides, run), "driver_id")
-    serve_in_event_time(events, requests, "ongoing", answer, output, run)
+    serve_in_event_time(events, requests, "ongoing", answer, output, run, prepare=distinct_events)
 
 
 def stream_taxi_filters(
@@ -213,7 +212,7 @@ def stream_taxi_filters(
         return snapshots.union(live_matches(step.rows, filters))
 
     events = taxi_events(RIDE_EVENTS.stream(spark, rides, run), "passenger_cnt", *COORDINATES)
-    serve_in_event_time(events, requests, "filter", answer, output, run)
+    serve_in_event_time(events, requests, "filter", answer, output, run, prepare=distinct_events)
 
 
 def ongoing_rides_stream(spark: SparkSession, tables: str) -> DataFrame:

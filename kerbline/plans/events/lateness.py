@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rides import event_time
-from kerbline.functions.times import SECOND, elapsed, period_end
-from kerbline.operators.copies import COPIES, expand_copies
+from kerbline.functions.times import MILLISECOND, SECOND, elapsed, period_end
 from kerbline.operators.lateness import arrival_order, missed_window, with_clock
 from kerbline.sources import tables as stored
 from kerbline.sources.tables import USER_EVENTS
@@ -23,8 +22,6 @@ from kerbline.streaming.runs import Run
 from kerbline.streaming.sorting import run_clocked_steps
 from kerbline.streaming.steps import Step
 
-MILLISECOND = timedelta(milliseconds=1)
-
 TRIAL_DELAYS_MS = (0, 200, 500, 1000, 5000)
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -83,11 +80,14 @@ def _emit_closed_counts(
     step: Step, rows: DataFrame, clock: str, window_end: str, count: str, output: str
 ) -> None:
     """Count ``rows`` by all their columns, and emit the windows that ``clock`` has closed."""
-    groups = [name for name in rows.columns if name != COPIES]
-    counts = step.with_recalled("open", rows).groupBy(*groups).agg(F.sum(COPIES).alias(COPIES))
+    tallies = step.with_recalled("open", rows.withColumn(count, F.lit(1).cast("bigint")))
     is_closed = step.has_reached(clock, F.col(window_end))
-    step.keep("open", counts.where(~is_closed))
-    step.emit(output, counts.where(is_closed).withColumnRenamed(COPIES, count))
+    still_open, closed = (
+        tallies.where(chosen).groupBy(*rows.columns).agg(F.sum(count).alias(count))
+        for chosen in (~is_closed, is_closed)
+    )
+    step.keep("open", still_open)
+    step.emit(output, closed)
 
 
 def stream_on_time_counts(
@@ -97,9 +97,9 @@ def stream_on_time_counts(
 
     def advance(step: Step, clocked: DataFrame) -> None:
         clocked, is_late = step.reuse(clocked), missed_window(size)
-        step.emit(f"{output}/late", expand_copies(clocked.where(is_late)).drop("copy_no"))
+        step.emit(f"{output}/late", clocked.where(is_late))
         window_end = period_end("ts", size).alias("window_end")
-        on_time = clocked.where(~is_late).select("user_id", window_end, COPIES)
+        on_time = clocked.where(~is_late).select("user_id", window_end)
         _emit_closed_counts(step, on_time, "ts", "window_end", "event_count", f"{output}/counts")
 
     run_clocked_steps(USER_EVENTS.stream(spark, events, run), advance, run)
@@ -112,7 +112,7 @@ def stream_late_counts(
 
     def advance(step: Step, clocked: DataFrame) -> None:
         window_end = period_end("arrival_time", size).alias("arrival_window_end")
-        late = clocked.where(missed_window(size)).select(window_end, COPIES)
+        late = clocked.where(missed_window(size)).select(window_end)
         _emit_closed_counts(step, late, "arrival_time", "arrival_window_end", "late_count", output)
 
     times = USER_EVENTS.stream(spark, events, run).select("event_id", "ts", "arrival_time")
@@ -127,7 +127,7 @@ def on_time_user_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The losses per second of arrival time from streaming the stored user events."""
-    done = replay(stream_late_counts, recorded(spark, tables, USER_EVENTS))
+    done = replay(stream_late_counts, recorded(spark, tables, USER_EVENTS), at_least=2)
     return done.appended("arrival_window_end timestamp, late_count bigint")
 
 

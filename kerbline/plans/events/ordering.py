@@ -34,7 +34,8 @@ def stream_sorted_and_late_events(
 
 def event_time_sort_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The stored user events as the sorting stream releases them."""
-    return replay(stream_sorted_events, recorded(spark, tables, USER_EVENTS)).appended(SORTED_EVENT)
+    done = replay(stream_sorted_events, recorded(spark, tables, USER_EVENTS), at_least=2)
+    return done.appended(SORTED_EVENT)
 
 
 def sort_with_late_output_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,15 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.frames import small_table
+from kerbline.frames import distinct_rows, small_table
 from kerbline.functions.times import MINUTE
-from kerbline.operators.copies import COPIES
 from kerbline.operators.ordered import KeyOrder, closest
 from kerbline.sources.tables import EVENTS, PAIR_RULES
 from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import Step, run_steps
-from kerbline.streaming.watermarks import released_in_order
+from kerbline.streaming.steps import InOrder, Step, run_steps
 
 DEFAULT_RULES = ((1, "view", "purchase"), (2, "click", "click"))
 
@@ -79,13 +77,13 @@ def stream_rule_matches(
             current = small_table(step.spark, DEFAULT_RULES, PAIR_RULES.schema)
         else:
             current = PAIR_RULES.read(step.spark, rules)
-        roles = step.with_recalled("waiting", with_roles(step.rows.drop(COPIES), current))
+        roles = step.with_recalled("waiting", with_roles(step.rows, current))
         partnered = step.reuse(with_partners(roles))
         step.keep("waiting", partnered.where(F.isnull("partner")).drop("partner"))
         step.emit(output, _matches(partnered))
 
     usable = usable_events(EVENTS.stream(spark, events, run))
-    run_steps(released_in_order(usable, time="ts", delay=EVENT_DISORDER, run=run), advance, run)
+    run_steps([usable], advance, run, InOrder("ts", EVENT_DISORDER), distinct_rows)
 
 
 def rule_pair_matches_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -151,13 +151,14 @@ def run_pending_pairs(spark: SparkSession, pairing_checkpoint: str, output: str)
     return write_table(waiting_sides(spark, pairing_checkpoint), output)
 
 
-def _replay_both(job: StreamJob, spark: SparkSession, tables: str) -> Replayed:
-    return replay(job, recorded(spark, tables, RIDE_EVENTS), recorded(spark, tables, FARE_EVENTS))
+def _replay_both(job: StreamJob, spark: SparkSession, tables: str, at_least: int = 1) -> Replayed:
+    rides, fares = (recorded(spark, tables, table) for table in (RIDE_EVENTS, FARE_EVENTS))
+    return replay(job, rides, fares, at_least=at_least)
 
 
 def rides_with_fares_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The pairs found by streaming the stored ride events and fares."""
-    return _replay_both(stream_rides_with_fares, spark, tables).appended(PAIR)
+    return _replay_both(stream_rides_with_fares, spark, tables, at_least=2).appended(PAIR)
 
 
 def pending_pairs_from_checkpoint(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.frames import distinct_rows
 from kerbline.functions.numbers import money_total
 from kerbline.functions.rides import TAXI_ALLOWANCE
 from kerbline.functions.times import DAY, HOUR, arrived_within, period_index
@@ -60,7 +61,7 @@ class HourlyTipsTable:
 
     def load(self, fares: DataFrame) -> None:
         increment = fares.select("ride_id", "driver_id", "start_time", "tip")
-        of_touched_hours = self._fares.absorb(increment, DataFrame.distinct)
+        of_touched_hours = self._fares.absorb(increment, distinct_rows)
         totals = hourly_tips(of_touched_hours).select(
             F.col("window.end").alias("window_end"),
             "driver_id",

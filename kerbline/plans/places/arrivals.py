@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import grid_cell, in_city
 from kerbline.functions.rides import END_POINT, TAXI_ALLOWANCE, event_time, is_end
 from kerbline.functions.times import arrived_within, shifted
-from kerbline.operators.copies import COPIES, expand_copies
+from kerbline.operators.copies import COPIES, count_copies, expand_copies
 from kerbline.operators.trailing import trailing_sum
 from kerbline.sources.tables import RIDE_EVENTS
 from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import Step, run_steps
-from kerbline.streaming.watermarks import released_in_order
+from kerbline.streaming.steps import InOrder, Step, run_steps
 
 # A cell in Midtown Manhattan.
 MIDTOWN_CELL = 50801
@@ -60,15 +59,8 @@ def stream_cell_arrivals(
         dropoffs = expand_copies(new.join(counts, "event_time"))
         step.emit(output, dropoffs.select(F.lit(str(cell)).alias("cell"), "event_time", "arrivals"))
 
-    in_order = released_in_order(
-        events,
-        time="event_time",
-        delay=TAXI_ALLOWANCE,
-        run=run,
-        arrival="arrival_time",
-        keep=F.col("is_watched"),
-    )
-    run_steps(in_order, advance, run, clocks=["event_time"])
+    order = InOrder("event_time", TAXI_ALLOWANCE, "arrival_time", only=F.col("is_watched"))
+    run_steps([events], advance, run, order, count_copies, clocks=["event_time"])
 
 
 def trailing_arrivals_all_cells(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import cell_number, cell_x, cell_y, grid_cell
+from kerbline.functions.geo import GRID_COLUMNS, cell_x, cell_y, grid_cell
 from kerbline.functions.rides import END_POINT, START_POINT
-from kerbline.functions.times import floor_div
 from kerbline.plans.rides.cleansing import cleanse_rides, finished_rides
 from kerbline.settings import shuffle_width
 from kerbline.sources.tables import RIDE_EVENTS
@@ -33,11 +32,13 @@ def cells_on_routes(rides: DataFrame) -> DataFrame:
     """One row per finished city ride and cell on its route, with the ``step`` from 0."""
 
     def cells_of(column: Column) -> Column:
-        return F.sequence(*(_cell(column, row) for row in _row_span(column)), _row_stride())
+        top, stride = F.col("west") + column, F.col("stride")
+        return F.sequence(*(top + stride * row for row in _row_span(column)), stride)
 
     lines = _lines(rides_between_cells(rides).select("ride_id", "start_cell", "end_cell"))
     route = F.flatten(F.transform(F.sequence(F.lit(0), "dx"), cells_of))
-    return lines.select("ride_id", F.posexplode(route).alias("step", "cell"))
+    walked = lines.select("ride_id", F.posexplode(route).alias("step", "cell"))
+    return walked.withColumn("cell", F.col("cell").cast("int"))
 
 
 def traffic_per_cell(rides: DataFrame) -> DataFrame:
@@ -51,50 +52,43 @@ def traffic_per_cell(rides: DataFrame) -> DataFrame:
         _lines(routes)
         .withColumn("column", F.explode(F.sequence(F.lit(0), "dx")))
         .withColumn("row", F.explode(F.sequence(*_row_span(F.col("column")))))
-        .groupBy(_cell(F.col("column"), F.col("row")).alias("cell"))
+        .groupBy(F.expr("int(west + column + stride * row)").alias("cell"))
         .agg(F.sum("rides").alias("ride_count"), F.sum("aboard").alias("passengers"))
     )
 
 
 def _lines(routes: DataFrame) -> DataFrame:
-    """Add the western cell, the extent ``dx`` and ``dy``, and the ``heading`` in rows.
+    """Add the ``west`` cell, the extent ``dx`` and ``dy``, and the ``stride`` from row to row.
 
-    The rows are spread out first, because each is about to become dozens.
+    The routes are then spread over all tasks, because each is about to become dozens of rows.
     """
     start, end = F.col("start_cell"), F.col("end_cell")
     eastward = cell_x(start) <= cell_x(end)
     west, east = F.when(eastward, start).otherwise(end), F.when(eastward, end).otherwise(start)
-    return routes.repartition(shuffle_width(routes.sparkSession), *routes.columns).withColumns(
-        {
-            "west": west,
-            "dx": cell_x(east) - cell_x(west),
-            "dy": F.abs(cell_y(east) - cell_y(west)),
-            "heading": F.when(cell_y(east) < cell_y(west), -1).otherwise(1),
-        }
-    )
+    line = {
+        "west": west,
+        "dx": cell_x(east) - cell_x(west),
+        "dy": F.abs(cell_y(east) - cell_y(west)),
+        "stride": F.when(cell_y(east) < cell_y(west), -GRID_COLUMNS).otherwise(GRID_COLUMNS),
+    }
+    lines = routes.withColumns({name: value.cast("bigint") for name, value in line.items()})
+    return lines.repartition(shuffle_width(routes.sparkSession), *routes.columns)
 
 
 def _row_span(column: Column) -> tuple[Column, Column]:
     """The first and last row that the route visits in a column, both counted from its start."""
     dx, dy = F.col("dx"), F.col("dy")
 
-    def row_at_edge(after: Column, twentieths: int) -> Column:
-        # The line is (2 * after + 1) * dy / (2 * dx) rows along; take some off and go up.
-        return -floor_div(twentieths * dx - 10 * (2 * after + 1) * dy, 20 * F.greatest(dx, F.lit(1)))
+    def row_at(half_columns: Column, twentieths: int) -> Column:
+        # The line is half_columns * dy / (2 * dx) rows along. Take some off, then round up.
+        excess = 10 * half_columns * dy + (20 - twentieths) * dx - 1
+        return F.call_function("div", excess, 20 * dx)
 
-    first = F.when(column == 0, 0).otherwise(row_at_edge(column - 1, 9))
-    last = F.when(column == dx, dy).otherwise(F.greatest(first, row_at_edge(column, 11)))
+    first = F.when(column == 0, 0).otherwise(row_at(2 * column - 1, 9))
+    last = F.when(column == dx, dy).otherwise(F.greatest(first, row_at(2 * column + 1, 11)))
     return first, last
 
 
-def _row_stride() -> Column:
-    return cell_number(F.lit(0), F.col("heading"))
-
-
-def _cell(column: Column, row: Column) -> Column:
-    return F.col("west") + cell_number(column, F.col("heading") * row)
-
-
 def route_cells(spark: SparkSession, tables: str) -> DataFrame:
     """The route of every stored city ride."""
     return cells_on_routes(RIDE_EVENTS.load(spark, tables))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.frames import cached, side_by_side
+from kerbline.frames import cached, distinct_rows, side_by_side
 from kerbline.sources.layouts import LOCAL_TIME, TEXT, Form, malformed, well_formed
 from kerbline.sources.posts import POST_FORMS, parse_posts
 from kerbline.sources.tables import POST_LINES, write_tables
@@ -66,7 +66,7 @@ class LatestPosts:
             posts = well_formed(parsed).select(*columns, "line_id")
             merges = [
                 partial(self._posts.absorb, posts, latest_versions),
-                partial(self._quarantine.absorb, malformed(parsed), DataFrame.distinct),
+                partial(self._quarantine.absorb, malformed(parsed), distinct_rows),
             ]
             side_by_side(lines.sparkSession, merges)
 

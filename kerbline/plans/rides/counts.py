@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rides import is_end
-from kerbline.operators.copies import count_copies, number_copies
+from kerbline.operators.copies import count_copies, number_rows
 from kerbline.operators.ordered import KeyOrder
 from kerbline.plans.rides.cleansing import on_time_ride_stream
 from kerbline.sources.tables import RIDE_EVENTS
@@ -28,7 +28,7 @@ def with_running_counts(rides: DataFrame) -> DataFrame:
     """Every event with the count that its driver had reached when it arrived."""
     events = rides.select("driver_id", "ride_id", "is_start", "arrival_time", is_end().alias("is_end"))
     order = KeyOrder.fit(events, ["driver_id"], ["arrival_time", "ride_id", "is_end"])
-    return number_copies(count_copies(events), order, "running_count").select(
+    return number_rows(count_copies(events), order, "running_count").select(
         "driver_id", "running_count", "ride_id", "is_start", "arrival_time"
     )
 
@@ -59,7 +59,7 @@ def stream_active_fleet(spark: SparkSession, rides: str, output: Sink | str, run
 
 def driver_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each driver's count after streaming the stored ride events."""
-    done = replay(stream_driver_event_counts, recorded(spark, tables, RIDE_EVENTS))
+    done = replay(stream_driver_event_counts, recorded(spark, tables, RIDE_EVENTS), at_least=2)
     return done.upserted("driver_id bigint, event_count bigint")
 
 

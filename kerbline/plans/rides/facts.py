@@ -21,8 +21,8 @@ RIDE_FACTS = (
 )
 
 # Ride ids grow with time, so a batch touches only the few partitions of the newest id ranges.
-RIDES_PER_PARTITION = 1_000_000
-FACT_PARTITIONS = 4096
+RIDES_PER_PARTITION = 250_000
+FACT_PARTITIONS = 16_384
 
 _FLAGS = ("has_start", "has_end", "has_fare")
 _SHARED = ("taxi_id", "driver_id", "start_time")

@@ -22,10 +22,11 @@ def stream_sorted_readings(
     spark: SparkSession, cars: str, output: str, run: Run, allowance: timedelta = CAR_ALLOWANCE
 ) -> None:
     """Append each car's readings in order, numbered from 1. Those that come too late are dropped."""
-    stream_sorted(CAR_EVENTS.stream(spark, cars, run), ["car_id"], allowance, output, run)
+    events = CAR_EVENTS.stream(spark, cars, run)
+    stream_sorted(events, ["car_id"], allowance, output, run, may_repeat=True)
 
 
 def car_event_sort_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The stored readings as the sorting stream releases them."""
-    done = replay(stream_sorted_readings, recorded(spark, tables, CAR_EVENTS))
+    done = replay(stream_sorted_readings, recorded(spark, tables, CAR_EVENTS), at_least=2)
     return done.appended(SORTED_READING)

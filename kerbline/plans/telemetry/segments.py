@@ -19,8 +19,7 @@ from kerbline.plans.telemetry.style import CAR_ALLOWANCE, RATED_STRETCH, rated,
 from kerbline.sources.tables import CAR_EVENTS
 from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import Step, run_steps
-from kerbline.streaming.watermarks import released_in_order
+from kerbline.streaming.steps import InOrder, Step, run_steps
 
 # What is known of a stretch. It follows the stop at ``after_stop``, or opens the car's history.
 _STRETCH = (
@@ -119,15 +118,9 @@ def stream_driving_segments(
         step.keep("open", summed.where(~F.col("is_closed")))
         step.emit(output, closed_segments(summed, from_stop))
 
-    in_order = released_in_order(
-        readings(CAR_EVENTS.stream(spark, cars, run), "arrival_time"),
-        time="ts",
-        delay=CAR_ALLOWANCE,
-        run=run,
-        arrival="arrival_time",
-        keep=arrived_within("ts", CAR_ALLOWANCE),
-    )
-    run_steps(in_order, advance, run)
+    events = readings(CAR_EVENTS.stream(spark, cars, run), "arrival_time")
+    order = InOrder("ts", CAR_ALLOWANCE, "arrival_time", only=arrived_within("ts", CAR_ALLOWANCE))
+    run_steps([events], advance, run, order, count_copies)
 
 
 def driving_segments_stream(spark: SparkSession, tables: str) -> DataFrame:

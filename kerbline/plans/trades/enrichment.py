@@ -8,20 +8,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.frames import union_all_columns
 from kerbline.functions.times import arrived_within
 from kerbline.operators.asof import asof_join
 from kerbline.operators.revisions import version_revisions
 from kerbline.sources.tables import CUSTOMER_UPDATES, TRADES
 from kerbline.streaming.replay import Replayed, StreamJob, recorded, replay
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import Step, run_steps
-from kerbline.streaming.watermarks import released_in_order
+from kerbline.streaming.steps import DELIVERY_OVERLAP, InOrder, Step, run_steps
 
 TRADE_ALLOWANCE = timedelta(seconds=60)
 
@@ -74,7 +73,7 @@ def _enrich(trades: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _enrich_in_steps(both: DataFrame, by: str, output: str, run: Run) -> None:
+def _enriching(by: str, output: str) -> Callable[[Step], None]:
     """Enrich the trades of each step, remembering just one version per customer in between."""
 
     def advance(step: Step) -> None:
@@ -84,7 +83,7 @@ def _enrich_in_steps(both: DataFrame, by: str, output: str, run: Run) -> None:
         before_all_later = F.lit(None).cast("timestamp").alias("at")
         step.keep("current", updates.groupBy("customer_id").agg(last).select("last.*", before_all_later))
 
-    run_steps(both, advance, run)
+    return advance
 
 
 def _streams(spark: SparkSession, trades: str, updates: str, run: Run) -> list[DataFrame]:
@@ -100,23 +99,15 @@ def stream_trades_asof(
     allowance: timedelta = TRADE_ALLOWANCE,
 ) -> None:
     """Append each trade with the customer version valid at its time. Late rows are left out."""
-    in_order = released_in_order(
-        *_streams(spark, trades, updates, run),
-        time="ts",
-        delay=allowance,
-        run=run,
-        arrival="arrival_time",
-        keep=arrived_within("ts", allowance),
-    )
-    _enrich_in_steps(in_order, "ts", output, run)
+    order = InOrder("ts", allowance, "arrival_time", only=arrived_within("ts", allowance))
+    run_steps(_streams(spark, trades, updates, run), _enriching("ts", output), run, order)
 
 
 def stream_trades_last_arrived(
     spark: SparkSession, trades: str, updates: str, output: str, run: Run
 ) -> None:
     """Append each trade in the batch that brings it, with the customer record that arrived last."""
-    both = union_all_columns(*_streams(spark, trades, updates, run))
-    _enrich_in_steps(both, "arrival_time", output, run)
+    run_steps(_streams(spark, trades, updates, run), _enriching("arrival_time", output), run)
 
 
 def stream_trade_corrections(
@@ -146,10 +137,8 @@ def stream_trade_corrections(
         was_logged = F.coalesce(F.col("known_at") <= step.newest_before("arrival_time"), F.lit(False))
         step.emit(output, trade_revisions(affected, known_updates).where(~was_logged))
 
-    # Holding back the newest instant lets all rows that arrive in it be seen together.
-    both = _streams(spark, trades, updates, run)
-    arrivals = released_in_order(*both, time="arrival_time", delay=timedelta(0), run=run)
-    run_steps(arrivals, advance, run, clocks=["arrival_time"])
+    order = InOrder("arrival_time", DELIVERY_OVERLAP)
+    run_steps(_streams(spark, trades, updates, run), advance, run, order, clocks=["arrival_time"])
 
 
 def _replay_both(job: StreamJob, spark: SparkSession, tables: str) -> Replayed:

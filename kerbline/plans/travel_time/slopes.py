@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.frames import union_all_columns
+from kerbline.frames import distinct_rows, union_all_columns
 from kerbline.functions.geo import approach_angle, direction_bucket, grid_cell, planar_km
 from kerbline.functions.rides import (
     END_POINT,
@@ -25,8 +25,7 @@ from kerbline.sources.tables import RIDE_EVENTS, write_table
 from kerbline.storage import scratch_path
 from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import Step, run_steps
-from kerbline.streaming.watermarks import released_in_order
+from kerbline.streaming.steps import InOrder, Step, run_steps
 
 MODEL = "cell int, direction_bucket int, sample_count bigint, slope double"
 PREDICTION = "ride_id bigint, sample_count bigint, estimate double, predicted_minutes bigint"
@@ -152,8 +151,7 @@ def stream_travel_time_predictions(spark: SparkSession, rides: str, output: str,
         step.emit(output, predict_online(step.rows, learned, step.row_count))
 
     observed = observations(RIDE_EVENTS.stream(spark, rides, run))
-    in_order = released_in_order(observed, time="event_time", delay=TAXI_ALLOWANCE, run=run)
-    run_steps(in_order, advance, run)
+    run_steps([observed], advance, run, InOrder("event_time", TAXI_ALLOWANCE), distinct_rows)
 
 
 def travel_time_model(spark: SparkSession, tables: str) -> DataFrame:

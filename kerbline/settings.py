@@ -32,7 +32,7 @@ BLOCK_EDGES = Setting("spark.kerbline.blockEdges", 1_000_000)
 
 # A replay delivers a stored table in at least this many parts, and in more if they'd be larger
 # than the row count below.
-REPLAY_DELIVERIES = Setting("spark.kerbline.replay.deliveries", 2)
+REPLAY_DELIVERIES = Setting("spark.kerbline.replay.deliveries", 1)
 REPLAY_DELIVERY_ROWS = Setting("spark.kerbline.replay.deliveryRows", 2_000_000_000)
 
 

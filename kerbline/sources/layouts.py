@@ -89,7 +89,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ``reason`` names the first fault of a malformed line and is null for a well-formed one. A line
     loses one trailing carriage return; nothing else is trimmed, and empty fields count.
     """
-    content = F.regexp_replace(F.coalesce("line", F.lit("")), r"\r\z", "")
+    content = F.expr(r"coalesce(IF(endswith(line, '\r'), left(line, length(line) - 1), line), '')")
     split = lines.withColumn("fields", F.split(content, layout.separator))
     values = (
         field.form.read(layout.text_of(field.name)).alias(field.name) for field in layout.fields

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,53 +30,61 @@ POST_FORMS = {
     "favorite_count": INT,
     "community_owned_date": LOCAL_TIME,
 }
-_ATTRIBUTES = {name: name.title().replace("_", "") for name in POST_FORMS}
 
-_SPACE = " \t\n\x0b\f\r"
+_NAME = r"[^\s=<>/]++"
 _ASSIGNMENT = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
-_ROW = rf"<row(?:\s++[^\s=<>/]++{_ASSIGNMENT})*+\s*+/>"
-_WRAPPER = r"\uFEFF?<\?xml[^>]*\?>|</?(?!row>)\w+>"
+_WRAPPER = r"\uFEFF?\s*+(?:<\?xml[^>]*\?>|</?(?!row>)\w+>)\s*+"
 
 LANGUAGE_HEADER = "name,link"
 
 
-def parse_posts(lines: DataFrame) -> DataFrame:
+def parse_posts(lines: DataFrame, columns: Collection[str] = tuple(POST_FORMS)) -> DataFrame:
     """Drop the wrapper lines, and add ``fields``, ``record`` and ``reason`` to the others.
 
-    ``fields`` holds the decoded attribute texts and is null unless the line is one well-formed
-    ``<row ... />``. ``record`` holds their typed values, null where missing. ``reason`` is null
-    if the line is a post whose numbers and dates are all valid.
+    ``fields`` holds the decoded texts of the attributes for ``columns``, and is null unless the
+    line is one well-formed ``<row ... />``. ``record`` holds their typed values, null where
+    missing. ``reason`` is null if the line is a post and these numbers and dates are all valid.
     """
-    element = F.btrim(F.coalesce("line", F.lit("")), F.lit(_SPACE))
-    schema = ", ".join(f"_{attribute} string" for attribute in _ATTRIBUTES.values())
-    options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "corrupt"}
-    xml = F.from_xml(_without_lookalikes(element), f"{schema}, corrupt string", options)
-    decoded = with_parsed(
-        lines.where(~matches(element, _WRAPPER)), "xml", F.when(matches(element, _ROW), xml)
-    )
-
-    texts = {name: F.col("xml")[f"_{attribute}"] for name, attribute in _ATTRIBUTES.items()}
-    is_post = F.col("xml").isNotNull() & F.col("xml.corrupt").isNull()
+    forms = {name: POST_FORMS[name] for name in columns}
+    attributes = {name: name.title().replace("_", "") for name in columns}
+    unwrapped = lines.where(~matches(F.coalesce("line", F.lit("")), _WRAPPER))
+    decoded = with_parsed(unwrapped, "xml", _decode(F.col("line"), attributes.values()))
+
+    texts = {name: F.col(f"xml._{attribute}") for name, attribute in attributes.items()}
+    values = {name: form.read(texts[name]) for name, form in forms.items()}
+    is_post = F.isnotnull("xml") & F.isnull("xml.corrupt")
     reason = F.when(~is_post, "not a row element")
-    for name, form in POST_FORMS.items():
+    for name, form in forms.items():
         if form is not TEXT:
-            is_bad = texts[name].isNotNull() & form.read(texts[name]).isNull()
-            reason = reason.when(is_bad, f"bad {_ATTRIBUTES[name]}")
+            is_bad = texts[name].isNotNull() & values[name].isNull()
+            reason = reason.when(is_bad, f"bad {attributes[name]}")
     fields = F.struct(*(text.alias(name) for name, text in texts.items()))
-    record = F.struct(*(form.read(texts[name]).alias(name) for name, form in POST_FORMS.items()))
+    record = F.struct(*(value.alias(name) for name, value in values.items()))
     return decoded.withColumns(
         {"fields": F.when(is_post, fields), "record": record, "reason": reason}
     ).drop("xml")
 
 
-def _without_lookalikes(element: Column) -> Column:
-    """Spark matches attribute names in any case, so double an unknown name such as ``ID``.
+def _decode(line: Column, attributes: Collection[str]) -> Column:
+    """The attributes of a line that is a single ``<row ... />``, by Spark's XML parser.
 
-    The pattern takes one whole attribute at a time, which keeps it out of the values.
+    That parser ignores what follows the element, so the line's shape is checked first. It also
+    takes names in any case, so in the rare line with an unknown name such as ``ID``, that name is
+    doubled. Both patterns take whole attributes, which keeps them out of the values.
     """
-    known = "|".join(_ATTRIBUTES.values())
-    attribute = rf"(\s)(?:({known})|((?i:{known}))|([^\s=]++))({_ASSIGNMENT})"
-    return F.regexp_replace(element, attribute, "$1$2$3$3$4$5")
+
+    def row_with(name: str) -> str:
+        return rf"\s*+<row(?:\s++{name}{_ASSIGNMENT})*+\s*+/>\s*+"
+
+    known = "|".join(attributes)
+    unmistakable = rf"(?:{known}|(?!(?i:{known})[\s=]){_NAME})"
+    any_attribute = rf"(\s)(?:({known})|((?i:{known}))|({_NAME}))({_ASSIGNMENT})"
+    element = F.when(matches(line, row_with(unmistakable)), line).when(
+        matches(line, row_with(_NAME)), F.regexp_replace(line, any_attribute, "$1$2$3$3$4$5")
+    )
+    schema = ", ".join(f"_{attribute} string" for attribute in attributes)
+    options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "corrupt"}
+    return F.from_xml(element, f"{schema}, corrupt string", options)
 
 
 def tag_occurrences(lines: DataFrame) -> DataFrame:
@@ -82,7 +92,7 @@ def tag_occurrences(lines: DataFrame) -> DataFrame:
 
     The id and the year are null where the post has no readable one. Other attributes don't matter.
     """
-    posts = parse_posts(lines.where(F.col("line").contains("Tags")))
+    posts = parse_posts(lines.where(F.col("line").contains("Tags")), ["id", "creation_date", "tags"])
     year = F.regexp_extract("fields.creation_date", r"\A[0-9]{4}", 0).try_cast("int")
     tags = F.regexp_extract_all("fields.tags", F.lit("<([^>]+)>"))
     return posts.select(

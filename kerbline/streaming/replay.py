@@ -2,7 +2,7 @@
 
 The rows are delivered unchanged, in consecutive parts. The job catches up after each part, stops,
 and is restarted from its checkpoint for the next, which keeps its state as small as on a live feed.
-The last run drains it.
+The last run drains it. A table that needs only one part is streamed from where it lies.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from kerbline.operators.ranges import Bins
+from kerbline.operators.search import Cuts
 from kerbline.settings import REPLAY_DELIVERIES, REPLAY_DELIVERY_ROWS
 from kerbline.sources.tables import Table
 from kerbline.sources.text import write_lines
@@ -88,22 +89,22 @@ def replay(job: StreamJob, *inputs: Recording, at_least: int = 1) -> Replayed:
     raises the number of deliveries above the session's setting.
     """
     spark = inputs[0].rows.sparkSession
-    parts = _plan_deliveries(inputs[0], max(at_least, REPLAY_DELIVERIES.of(spark)))
-    if len(parts) == 1 and all(source.path for source in inputs):
+    cuts = _plan_deliveries(inputs[0], max(at_least, REPLAY_DELIVERIES.of(spark)))
+    if not cuts and all(source.path for source in inputs):
         return replay_at_once(job, *inputs)
 
     done = Replayed(spark, scratch_path(spark, "replay"))
     transit = Draft(Location(spark, done.folder))
     inboxes = [(transit / f"inbox-{index}").make_folder() for index in range(len(inputs))]
+    parts = Cuts([str(cut) for cut in cuts], LongType())
     for index, source in enumerate(inputs):
-        numbered = source.rows.withColumn("delivery", parts.of(source.order))
-        source.save(numbered, f"{transit.path}/held-{index}")
-    for delivery in range(len(parts)):
+        source.save(parts.locate(source.rows, source.order, "delivery"), f"{transit.path}/held-{index}")
+    for delivery in range(len(cuts) + 1):
         for index, inbox in enumerate(inboxes):
             held = transit / f"held-{index}/delivery={delivery}"
             if held.exists():
                 held.move_to(inbox / str(delivery))
-        until = Until.DRAINED if delivery == len(parts) - 1 else Until.CAUGHT_UP
+        until = Until.DRAINED if delivery == len(cuts) else Until.CAUGHT_UP
         job(spark, *(inbox.path for inbox in inboxes), done.output, Run(done.checkpoint, until))
     transit.discard()
     return done
@@ -117,14 +118,14 @@ def replay_at_once(job: StreamJob, *inputs: Recording) -> Replayed:
     return done
 
 
-def _plan_deliveries(source: Recording, at_least: int) -> Bins:
-    """Ranges of the order that hold about equally many rows."""
+def _plan_deliveries(source: Recording, at_least: int) -> list[int]:
+    """The values of the order after which a delivery ends, about equally many rows apart."""
     by_size = -(-source.rows.count() // REPLAY_DELIVERY_ROWS.of(source.rows.sparkSession))
     count = max(at_least, by_size)
     if count == 1:
-        return Bins(())
+        return []
     shares = [part / count for part in range(1, count)]
     cuts, last = source.rows.agg(
         F.percentile_approx(source.order, shares, 100 * count), F.max(source.order)
     ).first()
-    return Bins(tuple(sorted({min(cut, last - 1) for cut in cuts or ()})))
+    return sorted({min(cut, last - 1) for cut in cuts or ()})

@@ -73,10 +73,10 @@ def file_stream(spark: SparkSession, run: Run) -> DataStreamReader:
 
 
 def end_of_input(spark: SparkSession, run: Run) -> DataFrame:
-    """A stream that stays empty until the job is drained, and then ticks past the end of time.
+    """A stream that stays empty until the job is drained, and then has one ``tick``: the end of time.
 
-    Spark moves a watermark only for rows that it reads. The first ``tick`` stands for the end of
-    the input, and the second carries the watermark beyond the first.
+    Spark moves a watermark only for rows that it reads, and the checkpoint records which batch
+    read this one.
     """
     ticks = spark.readStream.option("recursiveFileLookup", True).text(_signals(spark, run).path)
     return ticks.select(F.timestamp_micros(F.col("value").cast("bigint")).alias("tick"))
@@ -126,7 +126,7 @@ def _signal_end(spark: SparkSession, run: Run) -> None:
     signals = _signals(spark, run)
     if not (signals / "end").exists():
         draft = Draft(signals)
-        (draft / "ticks.txt").write_text(f"{END_OF_TIME}\n{2 * END_OF_TIME}\n")
+        (draft / "tick.txt").write_text(f"{END_OF_TIME}\n")
         draft.publish(signals / "end")
 
 

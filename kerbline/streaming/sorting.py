@@ -11,22 +11,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import SECOND, shifted
-from kerbline.operators.copies import COPIES, count_copies, expand_copies, number_copies
+from kerbline.functions.times import shifted
+from kerbline.operators.copies import COPIES, copies_of, count_copies, expand_copies, number_rows
 from kerbline.operators.lateness import arrival_order, is_overtaken, with_clock
 from kerbline.operators.ordered import KeyOrder
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import Step, run_steps
-from kerbline.streaming.watermarks import released_in_order
-
-# Files that land together may overlap by this much arrival time.
-DELIVERY_OVERLAP = SECOND
+from kerbline.streaming.steps import DELIVERY_OVERLAP, InOrder, Step, run_steps
 
 _SORT_ORDER = ["ts", "event_id"]
 
 
 def run_clocked_steps(
-    events: DataFrame, advance: Callable[[Step, DataFrame], None], run: Run
+    events: DataFrame,
+    advance: Callable[[Step, DataFrame], None],
+    run: Run,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Call ``advance(step, rows)`` with the ``clock`` that each row met on arrival."""
 
@@ -34,15 +33,15 @@ def run_clocked_steps(
         rows = with_clock(step.rows, arrival_order(step.rows, row_count=step.row_count))
         advance(step, rows.withColumn("clock", F.greatest("clock", step.newest_before("ts"))))
 
-    arrivals = released_in_order(events, time="arrival_time", delay=DELIVERY_OVERLAP, run=run)
-    run_steps(arrivals, with_carried_clock, run, clocks=["ts", "arrival_time"])
+    order = InOrder("arrival_time", DELIVERY_OVERLAP)
+    run_steps([events], with_carried_clock, run, order, prepare, clocks=["ts", "arrival_time"])
 
 
 def sort_events(events: DataFrame, keys: Sequence[str], allowance: timedelta) -> DataFrame:
     """In batch, the rows that :func:`stream_sorted` writes to its main output."""
     arrived = with_clock(count_copies(events), arrival_order(events))
     on_time = arrived.where(~is_overtaken(allowance)).drop("clock", "arrival_time")
-    return number_copies(on_time, KeyOrder.fit(events, keys, _SORT_ORDER), "seq_no")
+    return number_rows(on_time, KeyOrder.fit(events, keys, _SORT_ORDER), "seq_no")
 
 
 def stream_sorted(
@@ -52,30 +51,33 @@ def stream_sorted(
     output: str,
     run: Run,
     late_output: str | None = None,
+    may_repeat: bool = False,
 ) -> None:
     """Append events once no earlier one can follow, numbered per key in ``seq_no``.
 
     A row is late if an earlier arrival of any key is ``allowance`` or more ahead of it. Late rows
     go to ``late_output``, or nowhere. Between steps the job keeps the rows of the last
-    ``allowance`` and one count per key.
+    ``allowance`` and one count per key. Repeated rows always stay; ``may_repeat`` spends two more
+    shuffles so that a flood of them can't pile up in one task.
     """
     is_late = is_overtaken(allowance)
 
     def advance(step: Step, clocked: DataFrame) -> None:
         clocked = step.reuse(clocked)
         if late_output is not None:
-            step.emit(late_output, expand_copies(clocked.where(is_late)).drop("copy_no"))
+            late = clocked.where(is_late)
+            step.emit(late_output, expand_copies(late).drop("copy_no") if may_repeat else late)
 
         waiting = step.with_recalled("waiting", clocked.where(~is_late).drop("clock", "arrival_time"))
         is_certain = step.has_reached("ts", shifted("ts", allowance))
         certain = waiting.where(is_certain)
         step.keep("waiting", waiting.where(~is_certain))
 
-        counts = certain.select(*keys, COPIES)
+        counts = certain.select(*keys, copies_of(certain).alias(COPIES))
         counted = step.recall("counted", counts.schema)
         step.keep("counted", counts.union(counted).groupBy(*keys).agg(F.sum(COPIES).alias(COPIES)))
         order = KeyOrder.fit(step.rows, keys, _SORT_ORDER, step.row_count)
-        numbered = number_copies(certain, order, "seq_no", counted)
+        numbered = number_rows(certain, order, "seq_no", counted)
         step.emit(output, numbered.sortWithinPartitions(*keys, "seq_no"))
 
-    run_clocked_steps(events, advance, run)
+    run_clocked_steps(events, advance, run, count_copies if may_repeat else None)

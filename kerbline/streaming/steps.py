@@ -11,22 +11,48 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from functools import partial
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.frames import cached, no_rows, side_by_side, union_all_columns
+from kerbline.functions.times import micros
 from kerbline.storage import Draft, Location
-from kerbline.streaming.runs import Run, run_stream
-from kerbline.streaming.sinks import append_batch, to_function
-from kerbline.streaming.watermarks import IS_END_OF_INPUT
+from kerbline.streaming.runs import Run, end_of_input, run_stream
+from kerbline.streaming.sinks import append_batch
+
+# Files that land in order of arrival may still overlap by this much arrival time.
+DELIVERY_OVERLAP = timedelta(seconds=1)
+
+# Where a row of a micro-batch comes from: the number of an input, or one of these.
+_ORIGIN = "_origin"
+_CONTROL, _END_OF_INPUT = -1, -2
 
-_CONTROL = "_control"
 _SUMMARY = "summary.json"
 
 
+@dataclass(frozen=True, eq=False)
+class InOrder:
+    """Hold rows back until every input has got more than ``delay`` past their ``time``.
+
+    Each step is then complete up to its newest time and wholly later than the step before. A row
+    that comes after its time was released can't be used; it is kept in ``<checkpoint>/overdue``.
+
+    With ``arrival``, that column has to get as far too, so no row that took at most ``delay`` to
+    arrive is overdue, even if another sender's clock is years ahead. Rows that fail ``only`` move
+    the time on but aren't handed to the steps.
+    """
+
+    time: str
+    delay: timedelta
+    arrival: str | None = None
+    only: Column | None = None
+
+
 class Step:
     """One micro-batch, with access to what the step before it kept.
 
@@ -34,43 +60,34 @@ class Step:
     are the same for the control stream. ``is_last`` tells that the input has ended.
     """
 
-    def __init__(self, batch: DataFrame, number: int, folder: Location, clocks: Sequence[str]):
-        self.spark = batch.sparkSession
+    rows: DataFrame
+    row_count: int
+    control: DataFrame
+    control_count: int
+    is_last: bool
+
+    def __init__(self, checkpoint: Location, number: int):
+        self.spark = checkpoint.spark
+        self._checkpoint = checkpoint
         self._number = number
-        self._folder = folder
-        self._writes: list[Callable[[], None]] = []
+        self._writes: list[Callable[[], object]] = []
         self._kept: dict[str, DataFrame] = {}
         self._caches = ExitStack()
 
-        has_control = _CONTROL in batch.columns
-        is_control = F.col(_CONTROL).isNotNull() if has_control else F.lit(False)
-        is_event = ~F.col(IS_END_OF_INPUT)
-        self.rows = batch.where(is_event).drop(IS_END_OF_INPUT, _CONTROL)
-        self.control = batch.where(is_control).select(f"{_CONTROL}.*") if has_control else None
-        self.row_count, self.control_count, self.is_last, *newest = batch.agg(
-            F.count_if(is_event),
-            F.count_if(is_control),
-            F.count_if(IS_END_OF_INPUT) > 0,
-            *(F.max(F.unix_micros(clock)) for clock in clocks),
-        ).first()
-
-        earlier = [done for done in folder.numbered("step") if done < number]
-        self._previous = folder / f"step={earlier[-1]}" if earlier else None
+        earlier = [done for done in (checkpoint / "steps").numbered("step") if done < number]
+        self._previous = checkpoint / f"steps/step={earlier[-1]}" if earlier else None
         summary = (self._previous / _SUMMARY).read_json() if earlier else {}
         self._recallable = summary.get("kept", [])
         self._newest_before = summary.get("newest", {})
         self._newest = dict(self._newest_before)
-        for clock, value in zip(clocks, newest):
-            if value is not None:
-                self._newest[clock] = max(value, self._newest.get(clock, value))
 
     def newest(self, clock: str) -> Column:
         """The greatest value of a clock column so far, this step included; null before any."""
-        return F.timestamp_micros(F.lit(self._newest.get(clock)).cast("bigint"))
+        return _instant(self._newest.get(clock))
 
     def newest_before(self, clock: str) -> Column:
         """The greatest value of a clock column in earlier steps; null before any."""
-        return F.timestamp_micros(F.lit(self._newest_before.get(clock)).cast("bigint"))
+        return _instant(self._newest_before.get(clock))
 
     def has_reached(self, clock: str, instant: Column) -> Column:
         """Whether the clock is at or past ``instant``. At the end of input it is past everything."""
@@ -97,7 +114,7 @@ class Step:
 
     def history(self, name: str, additions: DataFrame) -> DataFrame:
         """Add to a log that is never rewritten, and return what earlier steps added to it."""
-        log = self._folder / f"history/{name}"
+        log = self._checkpoint / f"history/{name}"
         if not self.is_last:
             self.emit(log.path, additions)
         if not log.exists():
@@ -109,7 +126,7 @@ class Step:
         """Append ``rows`` to an output folder, exactly once. One call per folder and step."""
         self.perform(partial(append_batch, rows, path, self._number))
 
-    def perform(self, write: Callable[[], None]) -> None:
+    def perform(self, write: Callable[[], object]) -> None:
         """Run another write with this step. It must be harmless when the step is repeated."""
         self._writes.append(write)
 
@@ -117,47 +134,121 @@ class Step:
         """Cache ``rows`` until the step is over."""
         return self._caches.enter_context(cached(rows))
 
-    def _run(self, advance: Callable[[Step], None]) -> Draft:
+    def _note(self, clock: str, value: int | None) -> None:
+        if value is not None:
+            self._newest[clock] = max(value, self._newest.get(clock, value))
+
+    def _commit(self) -> Draft:
         """Write the outputs, then publish the kept tables, which marks the step as done."""
-        with self._caches:
-            advance(self)
-            draft = Draft(self._folder)
-            for name, rows in self._kept.items():
-                self.perform(partial(rows.write.parquet, f"{draft.path}/{name}"))
-            side_by_side(self.spark, self._writes)
+        draft = Draft(self._checkpoint / "steps")
+        for name, rows in self._kept.items():
+            self.perform(partial(rows.write.parquet, f"{draft.path}/{name}"))
+        side_by_side(self.spark, self._writes)
         summary = {"kept": list(self._kept), "newest": self._newest}
         (draft / _SUMMARY).write_text(json.dumps(summary))
-        draft.publish(self._folder / f"step={self._number}")
+        draft.publish(self._checkpoint / f"steps/step={self._number}")
         return draft
 
 
 def run_steps(
-    events: DataFrame,
+    inputs: Sequence[DataFrame],
     advance: Callable[[Step], None],
     run: Run,
+    order: InOrder | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
     clocks: Sequence[str] = (),
     control: DataFrame | None = None,
 ) -> None:
-    """Call ``advance`` for every micro-batch of ``events`` that holds something.
+    """Call ``advance`` for every micro-batch of the input streams that holds something.
 
-    ``clocks`` names the time columns whose newest value the steps want to know. ``control`` is a
-    second, sparse stream, such as requests, whose rows are handed over at once and never hold a
-    watermark back.
+    The inputs are stacked by column name, put in ``order`` if one is given, passed through
+    ``prepare`` and cached. ``clocks`` names the time columns whose newest value the steps want to
+    know. ``control`` is a sparse stream, such as requests, whose rows are handed over at once and
+    never hold the events back.
     """
-    if IS_END_OF_INPUT not in events.columns:
-        events = events.withColumn(IS_END_OF_INPUT, F.lit(False))
+    ended = end_of_input(inputs[0].sparkSession, run).select()
+    sources = {**dict(enumerate(inputs)), _END_OF_INPUT: ended}
     if control is not None:
-        events = union_all_columns(events, control.select(F.struct("*").alias(_CONTROL)))
+        sources[_CONTROL] = control.select(F.struct("*").alias("_control"))
+    tagged = (rows.withColumn(_ORIGIN, F.lit(origin)) for origin, rows in sources.items())
     published: list[Draft] = []
 
     def handle(batch: DataFrame, number: int) -> None:
-        folder = Location(batch.sparkSession, run.checkpoint) / "steps"
-        step = Step(batch, number, folder, clocks)
-        is_idle = not (step.row_count or step.control_count or step.is_last)
-        if is_idle or (folder / f"step={number}").exists():
+        checkpoint = Location(batch.sparkSession, run.checkpoint)
+        if (checkpoint / f"steps/step={number}").exists():
+            return
+        origins = _measure_origins(batch, order)
+        if not origins:
             return
-        published.append(step._run(advance))
+        step = Step(checkpoint, number)
+        step.is_last = _END_OF_INPUT in origins
+        step.control_count = origins[_CONTROL]["rows"] if _CONTROL in origins else 0
+        events = batch.where(F.col(_ORIGIN) >= 0).drop(_ORIGIN, "_control")
+        if order is not None:
+            events = _release(step, events, order, [origins.get(n) for n in range(len(inputs))])
+
+        with step._caches:
+            if step.control_count:
+                step.control = step.reuse(batch.where(F.col(_ORIGIN) == _CONTROL).select("_control.*"))
+            elif control is not None:
+                step.control = no_rows(step.spark, control.schema)
+            step.rows = step.reuse(events if prepare is None else prepare(events))
+            step.row_count, *newest = step.rows.agg(F.count("*"), *map(_greatest, clocks)).first()
+            for clock, value in zip(clocks, newest):
+                step._note(clock, value)
+            advance(step)
+            published.append(step._commit())
         if len(published) > 1:
             published.pop(0).discard()
 
-    run_stream(events, to_function(handle), run)
+    run_stream(reduce(union_all_columns, tagged), lambda writer: writer.foreachBatch(handle), run)
+
+
+def _measure_origins(batch: DataFrame, order: InOrder | None) -> dict[int, Row]:
+    """For each origin with rows in the batch, their number and the span of their times."""
+    measures = [F.count("*").alias("rows")]
+    if order is not None:
+        wanted = order.time if order.only is None else F.when(order.only, F.col(order.time))
+        measures += [
+            F.min(F.unix_micros(wanted)).alias("oldest"),
+            _greatest(order.time).alias("time"),
+            _greatest(order.arrival or order.time).alias("arrival"),
+        ]
+    return {row[_ORIGIN]: row for row in batch.groupBy(_ORIGIN).agg(*measures).collect()}
+
+
+def _release(step: Step, events: DataFrame, order: InOrder, inputs: list[Row | None]) -> DataFrame:
+    """The new and the held rows that no earlier row can follow any more. The rest is held."""
+    names = []
+    for number, seen in enumerate(inputs):
+        for measure in ("time", "arrival"):
+            names.append(f"{measure} of input {number}")
+            step._note(names[-1], seen and seen[measure])
+
+    def frontier(newest: dict[str, int]) -> int | None:
+        reached = [newest.get(name) for name in names]
+        return None if None in reached else min(reached) - micros(order.delay)
+
+    time, released_before = F.col(order.time), frontier(step._newest_before)
+    if order.only is not None:
+        events = events.where(order.only)
+    oldest = [seen["oldest"] for seen in inputs if seen and seen["oldest"] is not None]
+    if released_before is not None and oldest and min(oldest) < released_before:
+        is_overdue = time < _instant(released_before)
+        step.emit(f"{step._checkpoint.path}/overdue", events.where(is_overdue))
+        events = events.where(~is_overdue)
+
+    held = step.with_recalled("held", events.drop(order.arrival) if order.arrival else events)
+    if step.is_last:
+        return held
+    is_due = F.coalesce(time < _instant(frontier(step._newest)), F.lit(False))
+    step.keep("held", held.where(~is_due))
+    return held.where(is_due)
+
+
+def _greatest(time: str) -> Column:
+    return F.max(F.unix_micros(time))
+
+
+def _instant(value: int | None) -> Column:
+    return F.timestamp_micros(F.lit(value).cast("bigint"))

@@ -41,7 +41,8 @@ class UpsertTable:
     ) -> DataFrame:
         """Replace each touched partition by ``resolve(stored rows, changes)``.
 
-        ``changes`` has the table's columns. Returns the new content of the touched partitions.
+        ``changes`` has the table's columns and is read twice. Returns the new content of the
+        touched partitions.
         """
         spark = changes.sparkSession
         folder = Location(spark, self.path)
@@ -50,14 +51,13 @@ class UpsertTable:
         partition = F.pmod(self._home, F.lit(count)).cast("int").alias("part")
         before = contents.get("versions", {})
 
-        with cached(changes):
-            touched = {str(row.part) for row in changes.select(partition).distinct().collect()}
-            if not touched and version:
-                return no_rows(spark, changes.schema)
-            merged = resolve(_read(folder, before, touched, changes.schema), changes)
-            draft = Draft(folder)
-            placed = merged.select(*changes.columns, partition).hint("rebalance", "part")
-            placed.write.mode("append").partitionBy("part").parquet(draft.path)
+        touched = {str(row.part) for row in changes.select(partition).distinct().collect()}
+        if not touched and version:
+            return no_rows(spark, changes.schema)
+        merged = resolve(_read(folder, before, touched, changes.schema), changes)
+        draft = Draft(folder)
+        placed = merged.select(*changes.columns, partition).hint("rebalance", "part")
+        placed.write.mode("append").partitionBy("part").parquet(draft.path)
 
         after = {part: kept for part, kept in before.items() if part not in touched}
         after.update({str(part): version + 1 for part in draft.numbered("part")})
@@ -79,14 +79,15 @@ class UpsertTable:
             unchanged = stored.select("*", key).join(newer.select(key), "_key", "left_anti")
             return unchanged.drop("_key").unionByName(newer)
 
-        return self.merge(changes, newer_wins)
+        with cached(changes):
+            return self.merge(changes, newer_wins)
 
     def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge by a reduction to one row per key, such as "the newest wins".
 
         If ``reduce`` ignores order and repeats, so does the table.
         """
-        return self.merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
+        return self.merge(rows, lambda stored, new: reduce(stored.unionByName(new)))
 
 
 def read_upserted(

@@ -1,85 +1,35 @@
-"""Watermarks that a drained run can close, and a buffer that restores the order of events."""
+"""Watermarks that senders with fast clocks can't push ahead, and that a drained run closes."""
 
 from __future__ import annotations
 
 import uuid
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.frames import union_all_columns
-from kerbline.functions.times import interval_text, shifted
-from kerbline.operators.copies import count_copies
+from kerbline.functions.times import MILLISECOND, interval_text
 from kerbline.streaming.runs import END_OF_TIME, Run, end_of_input
 
-IS_END_OF_INPUT = "_is_end_of_input"
-
-# Spark counts a row exactly on the watermark as late.
-_SLACK = timedelta(milliseconds=1)
-
-# Spark's watermark starts at the epoch. Moving the buffer's clock ahead keeps older rows too.
-_HEAD_START = timedelta(days=1_000_000)
-
 
 def watermarked(
-    events: DataFrame, time: str, delay: timedelta, run: Run, arrival: str | None = "arrival_time"
-) -> DataFrame:
-    """Put a watermark on ``time`` that trails the stream by ``delay`` and ends when it is drained.
-
-    With ``arrival``, the watermark also trails the newest arrival time. A row that took at most
-    ``delay`` to arrive is then never dropped, even if another sender's clock is years ahead.
-    """
-    clocked = _with_clock(events, time, delay, run, None if arrival is None else F.col(arrival))
-    return _behind_barrier(clocked).where(F.unix_micros(time) < END_OF_TIME)
-
-
-def released_in_order(
-    *inputs: DataFrame,
-    time: str,
-    delay: timedelta,
-    run: Run,
-    arrival: str | None = None,
-    keep: Column | None = None,
+    events: DataFrame, time: str, delay: timedelta, run: Run, arrival: str = "arrival_time"
 ) -> DataFrame:
-    """Hold rows back until the watermark of every input has passed their ``time``.
-
-    Each micro-batch of the result is complete up to its newest time and wholly later than the one
-    before. The buffer is a streaming aggregation keyed by the whole row, so it is spread evenly
-    whatever the business keys are, and copies leave it as one row with ``copies``. A drained run
-    adds one last row that is flagged as the end of the input.
+    """Put a watermark on ``time``, ``delay`` behind both the newest time and the newest arrival.
 
-    Rows that fail ``keep`` move the watermark without being stored. ``arrival`` is as in
-    :func:`watermarked`, and that column is dropped.
+    A row that took at most ``delay`` to arrive is therefore never dropped, even if another
+    sender's clock is years ahead.
     """
-    clocked = []
-    for events in inputs:
-        ahead = events.withColumn("_clock", shifted(time, _HEAD_START))
-        arrived = None if arrival is None else shifted(arrival, _HEAD_START)
-        clocked.append(_with_clock(ahead, "_clock", delay, run, arrived))
-    merged = _behind_barrier(reduce(union_all_columns, clocked))
-    is_tick = F.unix_micros("_clock") >= END_OF_TIME
-    if keep is not None:
-        merged = merged.where(keep | is_tick)
-    if arrival is not None:
-        merged = merged.drop(arrival)
-    return count_copies(merged).withColumn(IS_END_OF_INPUT, is_tick).drop("_clock")
-
-
-def _with_clock(
-    events: DataFrame, time: str, delay: timedelta, run: Run, arrival: Column | None
-) -> DataFrame:
     ticks = end_of_input(events.sparkSession, run).toDF(time)
-    lag = interval_text(delay + _SLACK)
+    # Spark counts a row exactly on the watermark as late.
+    lag = interval_text(delay + MILLISECOND)
     by_event = union_all_columns(events, ticks).withWatermark(time, lag)
-    if arrival is None:
-        return by_event
-    # A query follows the slowest of its watermarks. This branch adds one, and no rows.
-    by_arrival = events.select(arrival.alias(time)).union(ticks).withWatermark(time, lag)
-    return union_all_columns(by_event, by_arrival.where(F.unix_micros(time) > 2 * END_OF_TIME))
-
-
-def _behind_barrier(events: DataFrame) -> DataFrame:
-    """Keep later filters from being pushed below the watermark, where they would stall it."""
-    return events.observe(f"input_{uuid.uuid4().hex[:8]}", F.count("*").alias("rows"))
+    by_arrival = events.select(F.col(arrival).alias(time)).union(ticks).withWatermark(time, lag)
+    # A query follows the slowest of its watermarks. The second branch adds one, and no rows.
+    clocked = union_all_columns(
+        by_event.where(F.unix_micros(time) < END_OF_TIME),
+        by_arrival.where(F.unix_micros(time) > END_OF_TIME),
+    )
+    # Later filters aren't pushed below an observation, where they would hold the watermark back.
+    return clocked.observe(f"input_{uuid.uuid4().hex[:8]}", F.count("*").alias("rows"))
