@@ -28,38 +28,31 @@ def _run_of(first: int, names: tuple[str, ...], form: Form) -> tuple[Field, ...]
     return tuple(Field(position, name, form) for position, name in enumerate(names, first))
 
 
-def ride_layout(coordinate: Form) -> Layout:
-    return Layout(
-        11,
-        (
-            Field(1, "ride_id", ID),
-            Field(2, "event_type", Form("string", "START|END")),
-            Field(3, "event_time", UTC_TIME),
-            Field(4, "other_time", UTC_TIME),
-            *_run_of(5, COORDINATES, coordinate.or_empty()),
-            Field(9, "passenger_cnt", SMALL),
-            Field(10, "taxi_id", ID),
-            Field(11, "driver_id", ID),
-        ),
-    )
-
-
-def fare_layout(amount: Form) -> Layout:
-    return Layout(
-        8,
-        (
-            Field(1, "ride_id", ID),
-            Field(2, "taxi_id", ID),
-            Field(3, "driver_id", ID),
-            Field(4, "start_time", UTC_TIME),
-            Field(5, "payment_type"),
-            *_run_of(6, AMOUNTS, amount.or_empty()),
-        ),
-    )
-
+RIDE = Layout(
+    11,
+    (
+        Field(1, "ride_id", ID),
+        Field(2, "event_type", Form("string", "START|END")),
+        Field(3, "event_time", UTC_TIME),
+        Field(4, "other_time", UTC_TIME),
+        *_run_of(5, COORDINATES, FLOAT.or_empty()),
+        Field(9, "passenger_cnt", SMALL),
+        Field(10, "taxi_id", ID),
+        Field(11, "driver_id", ID),
+    ),
+)
 
-RIDE = ride_layout(FLOAT)
-FARE = fare_layout(MONEY)
+FARE = Layout(
+    8,
+    (
+        Field(1, "ride_id", ID),
+        Field(2, "taxi_id", ID),
+        Field(3, "driver_id", ID),
+        Field(4, "start_time", UTC_TIME),
+        Field(5, "payment_type"),
+        *_run_of(6, AMOUNTS, MONEY.or_empty()),
+    ),
+)
 
 RAW_TRIP = Layout(
     14,

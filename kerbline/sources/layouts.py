@@ -6,6 +6,7 @@ quoting, and a bad line has to be set aside with the reason, so the fields are c
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +83,15 @@ class Layout:
         (position,) = (field.position for field in self.fields if field.name == name)
         return F.get("fields", position - 1)
 
+    def with_patterns(self, substitutes: Mapping[str, str]) -> Layout:
+        """The same layout with some spellings replaced by others."""
+
+        def respelled(form: Form) -> Form:
+            return replace(form, pattern=substitutes.get(form.pattern, form.pattern))
+
+        fields = tuple(replace(field, form=respelled(field.form)) for field in self.fields)
+        return replace(self, fields=fields)
+
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add ``fields`` (the texts), ``record`` (the typed values) and ``reason``.

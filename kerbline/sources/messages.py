@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import is_finite, widened
 from kerbline.functions.rides import event_time
 from kerbline.functions.times import utc_text
-from kerbline.sources.feeds import AMOUNTS, COORDINATES, fare_layout, ride_layout
-from kerbline.sources.layouts import Form, Layout, parse_lines
-
-# Messages carry every value that the tables can hold, also with more digits than files may have.
-RIDE_MESSAGE = ride_layout(Form("float", r"-?[0-9]+(?:\.[0-9]+)?"))
-FARE_MESSAGE = fare_layout(Form("decimal(12,2)", r"-?[0-9]+(?:\.[0-9]{1,2})?"))
+from kerbline.sources.feeds import AMOUNTS, COORDINATES, FARE, RIDE
+from kerbline.sources.layouts import FLOAT, ID, MONEY, SMALL, Layout, parse_lines
+
+# Messages carry every number that a column can hold, also with more digits than files may have.
+_ANY_LENGTH = {
+    ID.pattern: "-?[0-9]+",
+    SMALL.pattern: "-?[0-9]+",
+    FLOAT.pattern: r"-?[0-9]+(?:\.[0-9]+)?",
+    MONEY.pattern: r"-?[0-9]+(?:\.[0-9]{1,2})?",
+}
+RIDE_MESSAGE = RIDE.with_patterns(_ANY_LENGTH)
+FARE_MESSAGE = FARE.with_patterns(_ANY_LENGTH)
 
 
 def ride_messages(rides: DataFrame) -> DataFrame:

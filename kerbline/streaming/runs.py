@@ -115,6 +115,8 @@ def run_stream(
             # The signal must not overtake files that are still waiting for their turn.
             execute()
         _signal_end(spark, run)
+    elif (_signals(spark, run) / "end").exists():
+        raise ValueError(f"{run.checkpoint} has been drained; new input needs a new checkpoint")
     execute()
 
 

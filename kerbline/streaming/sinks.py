@@ -19,7 +19,13 @@ def to_parquet(path: str, partition_by: Sequence[str] = ()) -> Sink:
 
 def to_batch_folders(path: str) -> Sink:
     """Append each micro-batch as a subfolder, in any output mode; the file sink takes only one."""
-    return lambda writer: writer.foreachBatch(lambda rows, number: append_batch(rows, path, number))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not append_batch(batch, path, batch_id):
+            # A repeated batch must still be computed, or its stateful operators would fall behind.
+            batch.write.format("noop").mode("append").save()
+
+    return lambda writer: writer.foreachBatch(handle)
 
 
 def to_console(rows: int = 20) -> Sink:
@@ -44,14 +50,16 @@ def as_sink(output: Sink | str) -> Sink:
     return to_console() if output == "console" else to_parquet(output)
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add ``rows`` to a Parquet folder as ``batch=<batch_id>``, unless that is already there."""
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> bool:
+    """Add ``rows`` to a Parquet folder as ``batch=<batch_id>``; false if that is already there."""
     folder = Location(rows.sparkSession, path)
     target = folder / f"batch={batch_id}"
-    if not target.exists():
-        draft = Draft(folder)
-        rows.write.mode("append").parquet(draft.path)
-        draft.publish(target)
+    if target.exists():
+        return False
+    draft = Draft(folder)
+    rows.write.mode("append").parquet(draft.path)
+    draft.publish(target)
+    return True
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -77,6 +77,7 @@ class Step:
         earlier = [done for done in (checkpoint / "steps").numbered("step") if done < number]
         self._previous = checkpoint / f"steps/step={earlier[-1]}" if earlier else None
         summary = (self._previous / _SUMMARY).read_json() if earlier else {}
+        self._follows_end = summary.get("is_last", False)
         self._recallable = summary.get("kept", [])
         self._newest_before = summary.get("newest", {})
         self._newest = dict(self._newest_before)
@@ -144,7 +145,7 @@ class Step:
         for name, rows in self._kept.items():
             self.perform(partial(rows.write.parquet, f"{draft.path}/{name}"))
         side_by_side(self.spark, self._writes)
-        summary = {"kept": list(self._kept), "newest": self._newest}
+        summary = {"kept": list(self._kept), "newest": self._newest, "is_last": self.is_last}
         (draft / _SUMMARY).write_text(json.dumps(summary))
         draft.publish(self._checkpoint / f"steps/step={self._number}")
         return draft
@@ -181,6 +182,8 @@ def run_steps(
         if not origins:
             return
         step = Step(checkpoint, number)
+        if step._follows_end:
+            raise ValueError(f"{run.checkpoint} has been drained; new input needs a new checkpoint")
         step.is_last = _END_OF_INPUT in origins
         step.control_count = origins[_CONTROL]["rows"] if _CONTROL in origins else 0
         events = batch.where(F.col(_ORIGIN) >= 0).drop(_ORIGIN, "_control")

@@ -59,14 +59,18 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"unpaired: {(found[len(wanted) :] + wanted[len(found) :])[0]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, tables: str | Path) -> None:
+def assert_matches_sql(found: pa.Table, sql: str, tables: str | Path) -> None:
     """The same column names, types and rows as the statement gives."""
-    found, wanted = result.toArrow(), database(tables).sql(sql).to_arrow_table()
+    wanted = database(tables).sql(sql).to_arrow_table()
     assert found.column_names == wanted.column_names
     assert list(map(_kind, found.schema.types)) == list(map(_kind, wanted.schema.types))
     assert_rows(found, rows_of(wanted))
 
 
+def files_below(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Session settings for the length of a block."""
