@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from kerbline.settings import shuffle_width
+
 Result = TypeVar("Result")
 
 
@@ -39,6 +41,19 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
 
 
+def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each output partition's rows together, so that not every task writes a file to each.
+
+    Adaptive execution splits a large partition over as many tasks as it needs. Where that is off,
+    as in the batches of a stateful stream, every partition is split over a fixed few.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", *partition_by)
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(1 + shuffle_width(spark) // 64))
+    return rows.repartition(*partition_by, salt)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     rows.persist()

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from kerbline.settings import BROADCAST_ROWS
 
-QUANTILE_COUNT = 1024
-
 
 @dataclass(frozen=True)
 class Bins:
@@ -45,14 +43,12 @@ class Bins:
         return F.filter(_doubles(self.quantiles), lambda quantile: quantile >= value)
 
 
-def fit_bins(rows: DataFrame, *values: Column) -> list[Bins]:
-    """Bins for each of some finite values, from one scan."""
-    shares = _doubles([step / QUANTILE_COUNT for step in range(1, QUANTILE_COUNT)])
-    sketches = (
-        F.percentile_approx(value.cast("double"), shares, 2 * QUANTILE_COUNT) for value in values
-    )
-    row_count, *quantiles = rows.agg(F.struct(F.count("*"), *sketches).alias("fit")).first().fit
-    return [Bins(tuple(found or ()), row_count) for found in quantiles]
+def fit_bins(rows: DataFrame, *values: Column, quantiles: int = 20) -> list[Bins]:
+    """Bins for each of some finite values, from one scan. Twenty quantiles are enough to place them."""
+    shares = _doubles([round(step / quantiles, 6) for step in range(1, quantiles)])
+    sketches = (F.percentile_approx(value.cast("double"), shares, 5 * quantiles) for value in values)
+    row_count, *of_values = rows.agg(F.struct(F.count("*"), *sketches).alias("fit")).first().fit
+    return [Bins(tuple(found or ()), row_count) for found in of_values]
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.frames import no_rows, union_all_columns
@@ -45,6 +45,8 @@ BEST_LIFETIME = timedelta(hours=8)
 # A request still meets all its drop-offs if it reaches the job this long after them.
 REQUEST_GRACE = timedelta(minutes=10)
 
+# How finely the search divides the drop-offs: for a watch's first look, and for all later ones.
+TIME_QUANTILES = 500
 PERIODS = 16
 LATITUDE_BANDS = 128
 
@@ -78,14 +80,16 @@ def new_watches(requests: DataFrame) -> DataFrame:
 class DropoffSearch:
     """Finds the drop-offs that matter to each watch, without trying all of them.
 
-    A watch with no best distance first meets the drop-offs just after its start, about a
-    thousandth of them. Anything later has to be at least as close as the best of those, so it is
+    A watch with no best distance first meets the drop-offs just after its start, a fraction of a
+    percent of them. Anything later has to be at least as close as the best of those, so it is
     looked for only in the narrow band of latitude around the watch's place.
     """
 
     def __init__(self, dropoffs: DataFrame):
         self._dropoffs = dropoffs
-        self._times, latitudes = fit_bins(dropoffs, _dropped_at(), F.col("end_lat"))
+        self._times, latitudes = fit_bins(
+            dropoffs, _dropped_at(), F.col("end_lat"), quantiles=TIME_QUANTILES
+        )
         self._bands = latitudes.resized(LATITUDE_BANDS)
         self._periods = self._times.resized(PERIODS)
 
@@ -178,13 +182,10 @@ def follow_with_resets(
     while open_count := watches.where("is_open").count():
         found = search.improvements(watches.where("is_open"), open_count)
         follows_lapse = _dropped_at() - F.col("previous_at") > lifetime
-        lapses = found.where(follows_lapse).groupBy("request_id").agg(F.min("previous_at").alias("last"))
-        valid = checkpointed(
-            found.join(lapses, "request_id", "left")
-            .where(F.isnull("last") | (_dropped_at() <= F.col("last")))
-            .select(*_REPORT_COLUMNS)
-        )
-        reports.append(valid)
+        # This window sees only a watch's record-breaking drop-offs.
+        so_far = Window.partitionBy("request_id").orderBy("end_time", "ride_id")
+        valid = found.withColumn("lapses", F.count_if(follows_lapse).over(so_far)).where("lapses = 0")
+        reports.append(valid.select(*_REPORT_COLUMNS))
 
         latest = valid.groupBy("request_id").agg(F.min("km").alias("km"), F.max(_dropped_at()).alias("at"))
         best_km, best_at = F.coalesce("km", "best_km"), F.coalesce("at", "best_at")
@@ -220,9 +221,9 @@ def stream_nearest_taxi(
         pairs = DropoffSearch(dropoffs).contenders(
             watches.drop("best_km").join(limits, "request_id", "left"), watches.count()
         )
-        nearest = step.reuse(nearest_of(pairs.select(*before.columns).union(before)))
+        nearest = checkpointed(nearest_of(pairs.select(*before.columns).union(before)))
         step.keep("nearest", nearest)
-        step.perform(lambda: answers.replace(nearest.subtract(before), ["request_id"]))
+        step.perform(lambda: answers.merge(nearest, lambda _stored, current: current))
 
     events = RIDE_EVENTS.stream(spark, rides, run).where(_is_dropoff())
     needed = events.select("ride_id", "is_start", "taxi_id", "end_time", *END_POINT, "arrival_time")

@@ -6,14 +6,15 @@ these periods, so the cost follows the events plus the answers, and not their pr
 
 from __future__ import annotations
 
-import operator
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import Point, latitude_reach, planar_km
-from kerbline.functions.numbers import is_finite, widened
+from kerbline.functions.numbers import is_finite
 from kerbline.functions.rides import END_POINT, event_time, is_end
+from kerbline.functions.sql import register_functions
 from kerbline.functions.times import MINUTE, floor_div, micros, micros_between
 from kerbline.operators.ordered import KeyOrder, closest
 from kerbline.operators.ranges import broadcast_if_small, fit_bins, range_join
@@ -22,12 +23,12 @@ from kerbline.plans.rides.cleansing import distinct_events
 from kerbline.plans.rides.fleet import latest_per_taxi
 from kerbline.sources.feeds import COORDINATES
 from kerbline.sources.requests import (
-    FILTER_NAMES,
     filter_requests,
     nearest_requests,
     ongoing_requests,
+    within_limits,
 )
-from kerbline.sources.tables import RIDE_EVENTS, TAXI_REQUESTS
+from kerbline.sources.tables import RIDE_EVENTS, TAXI_REQUESTS, write_table
 from kerbline.streaming.runs import Run
 from kerbline.streaming.steps import Step
 
@@ -42,14 +43,6 @@ FILTER_MATCH = (
 
 LATITUDE_BANDS = 256
 
-_OPERATORS = {
-    "<": operator.lt,
-    "<=": operator.le,
-    "=": operator.eq,
-    ">=": operator.ge,
-    ">": operator.gt,
-}
-
 
 def taxi_events(rides: DataFrame, *also: str) -> DataFrame:
     """The columns that put a taxi's events in order, and some more."""
@@ -128,19 +121,27 @@ def live_matches(events: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def _matches(pairs: DataFrame, phase: str, age_minutes: Column) -> DataFrame:
-    values = {name: widened(name) for name in FILTER_NAMES} | {"age_minutes": widened(age_minutes)}
+    passing = pairs.withColumn("age_minutes", age_minutes).where(within_limits())
+    return passing.select(
+        "request_id", "ride_id", "is_start", F.lit(phase).alias("phase"), "taxi_id", "event_time"
+    )
 
-    def holds(comparison: Column) -> Column:
-        value = F.coalesce(*(F.when(comparison["name"] == name, values[name]) for name in values))
-        outcomes = (
-            F.when(comparison["operator"] == sign, compare(value, comparison["bound"]))
-            for sign, compare in _OPERATORS.items()
-        )
-        return ~F.isnan(value) & F.coalesce(*outcomes, F.lit(False))
 
-    return pairs.where(F.forall("comparisons", holds)).select(
-        "request_id", "ride_id", "is_start", F.lit(phase).alias("phase"), "taxi_id", "event_time"
+def query_taxis(rides: DataFrame, condition: Column | str, issued_at: datetime) -> DataFrame:
+    """The events that pass any condition, such as a distance, which typed filters can't express.
+
+    Like a filter, it tests each taxi's latest event at ``issued_at`` and then all later events. It
+    sees the ride columns, ``event_time``, ``issued_at``, ``age_minutes`` and the SQL helpers. Text
+    is run as Spark SQL, so it must come from someone trusted.
+    """
+    register_functions(rides.sparkSession)
+    events = rides.withColumns({"event_time": event_time(), "issued_at": F.lit(issued_at)})
+    is_past = F.col("event_time") <= F.col("issued_at")
+    snapshot = latest_per_taxi(events.where(is_past)).withColumns(
+        {"phase": F.lit("snapshot"), "age_minutes": _age_minutes()}
     )
+    live = events.where(~is_past).withColumns({"phase": F.lit("live"), "age_minutes": F.lit(0)})
+    return snapshot.where(condition).union(distinct_events(live.where(condition)))
 
 
 def closest_free_taxis(rides: DataFrame, requests: DataFrame, count: int = 3) -> DataFrame:
@@ -215,6 +216,13 @@ def stream_taxi_filters(
     serve_in_event_time(events, requests, "filter", answer, output, run, prepare=distinct_events)
 
 
+def run_taxi_query(
+    spark: SparkSession, rides: str, condition: str, issued_at: datetime, output: str
+) -> DataFrame:
+    """Write the latest events at a time, and all later ones, that pass a SQL condition."""
+    return write_table(query_taxis(RIDE_EVENTS.read(spark, rides), condition, issued_at), output)
+
+
 def ongoing_rides_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The answers to the stored requests for ongoing rides."""
     return replay_requests(stream_ongoing_rides, spark, tables).appended(ONGOING_RIDE, "answers")

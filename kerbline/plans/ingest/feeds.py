@@ -70,6 +70,23 @@ def stream_fare_files(
     _follow(stream_lines(spark, source, run), feeds.FARE, feeds.records, output, run, strict)
 
 
+def stream_car_files(
+    spark: SparkSession, source: str, output: str, run: Run, strict: bool = False
+) -> None:
+    """Append telemetry files to a typed table as they land."""
+    _follow(stream_lines(spark, source, run), feeds.CAR, feeds.records, output, run, strict)
+
+
+def run_ride_files(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+    """Load ride event files in one batch."""
+    return _load(read_lines(spark, source), feeds.RIDE, feeds.ride_records, output, strict)
+
+
+def run_fare_files(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+    """Load fare files in one batch."""
+    return _load(read_lines(spark, source), feeds.FARE, feeds.records, output, strict)
+
+
 def run_car_files(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Load telemetry files, which mix commas with semicolons and give times with an offset."""
     return _load(read_lines(spark, source), feeds.CAR, feeds.records, output, strict)

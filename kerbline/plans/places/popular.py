@@ -107,3 +107,9 @@ def popular_places_stream(spark: SparkSession, tables: str) -> DataFrame:
 def busy_zones(spark: SparkSession, tables: str) -> DataFrame:
     """The busy zones of every day in the stored ride events."""
     return daily_zones(RIDE_EVENTS.load(spark, tables))
+
+
+def popular_places_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The settled popular places: each stored event counts once, however late it came."""
+    events = distinct_events(RIDE_EVENTS.load(spark, tables))
+    return popular_places(events.withColumn("event_time", event_time()))

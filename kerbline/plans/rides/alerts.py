@@ -107,3 +107,8 @@ def resumable_long_ride_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The alerts for city rides from a job that is stopped midway and restarted."""
     rides = recorded(spark, tables, RIDE_EVENTS, event_time())
     return replay(stream_city_ride_alerts, rides, at_least=2).appended(ALERT)
+
+
+def long_rides_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored rides that truly ran over the limit, now that even the latest ENDs are in."""
+    return long_rides(RIDE_EVENTS.load(spark, tables))

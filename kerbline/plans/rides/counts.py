@@ -6,29 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rides import is_end
-from kerbline.operators.copies import count_copies, number_rows
+from kerbline.operators.copies import COPIES, count_copies, number_rows
 from kerbline.operators.ordered import KeyOrder
 from kerbline.plans.rides.cleansing import on_time_ride_stream
 from kerbline.sources.tables import RIDE_EVENTS
 from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Run, Sink, run_stream
 from kerbline.streaming.sinks import as_sink
+from kerbline.streaming.steps import DELIVERY_OVERLAP, InOrder, Step, run_steps
 from kerbline.streaming.upserts import to_latest_per_key
 
 # HyperLogLog with 2**14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+DRIVER_COUNT = "driver_id bigint, event_count bigint"
+RUNNING_COUNT = (
+    "driver_id bigint, running_count bigint, ride_id bigint, is_start boolean, "
+    "arrival_time timestamp"
+)
+
+_COUNTED_COLUMNS = ("driver_id", "ride_id", "is_start", "arrival_time")
+
 
 def driver_event_counts(rides: DataFrame) -> DataFrame:
     """Events per driver. A finished ride counts twice, once for each of its events."""
     return rides.groupBy("driver_id").agg(F.count("*").alias("event_count"))
 
 
-def with_running_counts(rides: DataFrame) -> DataFrame:
-    """Every event with the count that its driver had reached when it arrived."""
-    events = rides.select("driver_id", "ride_id", "is_start", "arrival_time", is_end().alias("is_end"))
+def with_running_counts(rides: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Every event with the count that its driver had reached when it arrived.
+
+    ``counted`` has the drivers' counts over earlier events, as :func:`driver_event_counts` gives.
+    """
+    events = rides.select(*_COUNTED_COLUMNS, is_end().alias("is_end"))
     order = KeyOrder.fit(events, ["driver_id"], ["arrival_time", "ride_id", "is_end"])
-    return number_rows(count_copies(events), order, "running_count").select(
+    used_up = None if counted is None else counted.withColumnRenamed("event_count", COPIES)
+    return number_rows(count_copies(events), order, "running_count", used_up).select(
         "driver_id", "running_count", "ride_id", "is_start", "arrival_time"
     )
 
@@ -52,6 +65,19 @@ def stream_driver_event_counts(spark: SparkSession, rides: str, output: str, run
     run_stream(counts, to_latest_per_key(output, ["driver_id"]), run, "update")
 
 
+def stream_running_counts(spark: SparkSession, rides: str, output: str, run: Run) -> None:
+    """Append every ride event with its driver's running count, in order of arrival."""
+
+    def advance(step: Step) -> None:
+        counted = step.recall("counted", DRIVER_COUNT)
+        step.emit(output, with_running_counts(step.rows, counted))
+        both = counted.union(driver_event_counts(step.rows))
+        step.keep("counted", both.groupBy("driver_id").agg(F.sum("event_count").alias("event_count")))
+
+    events = RIDE_EVENTS.stream(spark, rides, run).select(*_COUNTED_COLUMNS)
+    run_steps([events], advance, run, InOrder("arrival_time", DELIVERY_OVERLAP))
+
+
 def stream_active_fleet(spark: SparkSession, rides: str, output: Sink | str, run: Run) -> None:
     """Append the estimated numbers of active taxis and drivers as each window closes."""
     run_stream(active_fleet_estimates(on_time_ride_stream(spark, rides, run)), as_sink(output), run)
@@ -60,7 +86,7 @@ def stream_active_fleet(spark: SparkSession, rides: str, output: Sink | str, run
 def driver_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each driver's count after streaming the stored ride events."""
     done = replay(stream_driver_event_counts, recorded(spark, tables, RIDE_EVENTS), at_least=2)
-    return done.upserted("driver_id bigint, event_count bigint")
+    return done.upserted(DRIVER_COUNT)
 
 
 def running_driver_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,6 +94,11 @@ def running_driver_counts(spark: SparkSession, tables: str) -> DataFrame:
     return with_running_counts(RIDE_EVENTS.load(spark, tables))
 
 
+def running_driver_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The running counts as the stream emits them, over the stored ride events."""
+    return replay(stream_running_counts, recorded(spark, tables, RIDE_EVENTS)).appended(RUNNING_COUNT)
+
+
 def approx_active_taxis_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The fleet estimates of all windows, after streaming the stored ride events."""
     done = replay(stream_active_fleet, recorded(spark, tables, RIDE_EVENTS))

@@ -133,3 +133,8 @@ def stop_to_stop_segments_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The segments with a stop on both sides, from streaming the stored readings."""
     job = partial(stream_driving_segments, from_stop=True)
     return replay(job, recorded(spark, tables, CAR_EVENTS)).appended(RATED_STRETCH)
+
+
+def driving_segments_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The segments of the whole stored history, late readings included."""
+    return driving_segments(CAR_EVENTS.load(spark, tables))

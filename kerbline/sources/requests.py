@@ -58,16 +58,37 @@ def ongoing_requests(requests: DataFrame) -> DataFrame:
 
 
 def filter_requests(requests: DataFrame) -> DataFrame:
-    """Requests such as ``is_start = 1 AND age_minutes > 20``.
+    """Requests such as ``is_start = 1 AND age_minutes > 20``. A filter is data, never run as code.
 
-    ``comparisons`` lists their name, operator and bound. A filter is data and is never run as code.
+    For each name, ``limits`` has the tightest bounds that the filter sets: ``above``,
+    ``at_least``, ``at_most`` and ``below``, each null if it sets none.
     """
 
-    def comparison(text: Column) -> Column:
-        name, operator, bound = (F.get(F.split(text, " "), place) for place in range(3))
-        return F.struct(
-            name.alias("name"), operator.alias("operator"), bound.try_cast("double").alias("bound")
-        )
+    def tightest(name: str, signs: str, pick: str) -> str:
+        numbers = f"regexp_extract_all(body, '{name} {signs} ([^ ]+)')"
+        return f"{pick}(try_cast({numbers} AS ARRAY<DOUBLE>))"
+
+    limits = (
+        f"""struct(
+            {tightest(name, ">", "array_max")} AS above,
+            {tightest(name, ">?=", "array_max")} AS at_least,
+            {tightest(name, "<?=", "array_min")} AS at_most,
+            {tightest(name, "<", "array_min")} AS below
+        ) AS {name}"""
+        for name in FILTER_NAMES
+    )
+    return _well_formed(requests, "filter", F.expr(f"struct({', '.join(limits)}) AS limits"))
+
+
+def within_limits() -> Column:
+    """Whether a row with all the filter names as columns passes the ``limits`` beside them.
 
-    comparisons = F.transform(F.split("body", " AND "), comparison)
-    return _well_formed(requests, "filter", comparisons.alias("comparisons"))
+    Values are compared as doubles. Null and NaN fail every bound.
+    """
+    signs = {"above": ">", "at_least": ">=", "at_most": "<=", "below": "<"}
+    checks = (
+        f"(limits.{name}.{bound} IS NULL OR nanvl(double({name}), NULL) {sign} limits.{name}.{bound})"
+        for name in FILTER_NAMES
+        for bound, sign in signs.items()
+    )
+    return F.expr(" AND ".join(checks))

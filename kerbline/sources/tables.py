@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.frames import side_by_side
+from kerbline.frames import grouped_for_writing, side_by_side
 from kerbline.streaming.runs import Run, file_stream
 
 
@@ -106,7 +106,7 @@ FEED_LINES = Table("feed_lines", "line_id bigint, feed string, file_name string,
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its stored content. An existing path is an error."""
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = grouped_for_writing(rows, partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

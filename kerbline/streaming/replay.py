@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from kerbline.frames import side_by_side
 from kerbline.operators.search import Cuts
 from kerbline.settings import REPLAY_DELIVERIES, REPLAY_DELIVERY_ROWS
 from kerbline.sources.tables import Table
@@ -28,7 +30,8 @@ StreamJob = Callable[..., object]
 
 
 def _save_as_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.partitionBy("delivery").parquet(folder)
+    # These files are read once, so dictionaries would cost more time than they save.
+    rows.write.option("parquet.enable.dictionary", False).partitionBy("delivery").parquet(folder)
 
 
 def _save_as_gzipped_text(lines: DataFrame, folder: str) -> None:
@@ -97,8 +100,12 @@ def replay(job: StreamJob, *inputs: Recording, at_least: int = 1) -> Replayed:
     transit = Draft(Location(spark, done.folder))
     inboxes = [(transit / f"inbox-{index}").make_folder() for index in range(len(inputs))]
     parts = Cuts([str(cut) for cut in cuts], LongType())
-    for index, source in enumerate(inputs):
-        source.save(parts.locate(source.rows, source.order, "delivery"), f"{transit.path}/held-{index}")
+
+    def hold(index: int, source: Recording) -> None:
+        numbered = parts.locate(source.rows, source.order, "delivery")
+        source.save(numbered, f"{transit.path}/held-{index}")
+
+    side_by_side(spark, [partial(hold, *numbered) for numbered in enumerate(inputs)])
     for delivery in range(len(cuts) + 1):
         for index, inbox in enumerate(inboxes):
             held = transit / f"held-{index}/delivery={delivery}"

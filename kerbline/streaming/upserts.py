@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.frames import cached, no_rows
+from kerbline.frames import cached, grouped_for_writing, no_rows
 from kerbline.settings import shuffle_width
 from kerbline.storage import Draft, Location
 from kerbline.streaming.runs import Sink
@@ -56,7 +56,7 @@ class UpsertTable:
             return no_rows(spark, changes.schema)
         merged = resolve(_read(folder, before, touched, changes.schema), changes)
         draft = Draft(folder)
-        placed = merged.select(*changes.columns, partition).hint("rebalance", "part")
+        placed = grouped_for_writing(merged.select(*changes.columns, partition), ["part"])
         placed.write.mode("append").partitionBy("part").parquet(draft.path)
 
         after = {part: kept for part, kept in before.items() if part not in touched}

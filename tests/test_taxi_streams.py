@@ -173,6 +173,13 @@ def test_a_filter_scans_then_watches_until_it_is_replaced(pipeline):
     )
 
 
+def test_any_sql_condition_can_query_the_taxis(spark):
+    events = [start(1, 0), end(1, 0, 5), start(2, 7), end(2, 7, 9, goal=STATION), end(3, 0, 9, taxi=2)]
+    near_museum = "NOT is_start AND planar_km({}, {}, end_lon, end_lat) < 1".format(*MUSEUM)
+    found = snapshots.query_taxis(frame(spark, RIDE_EVENTS, events * 2), near_museum, at(6))
+    assert_rows(found.select("ride_id", "phase", "age_minutes"), [(1, "snapshot", 1), (3, "live", 0)])
+
+
 AT_STATION = "{}, {}".format(*STATION)
 
 
