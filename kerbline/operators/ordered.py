@@ -62,7 +62,7 @@ class Frame:
     looks_ahead: bool
     includes_row: bool
 
-    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def window(self, keys: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
         # Looking ahead reverses the sort, since Spark computes only a growing frame in linear time.
         direction = F.desc if self.looks_ahead else F.asc
         return (
@@ -165,7 +165,9 @@ class KeyOrder:
             return (F.min_by if frame.looks_ahead else F.max_by)(fold.value, place)
 
         def beyond(frame: Frame) -> WindowSpec:
-            return Frame(frame.looks_ahead, includes_row=False).window(self.keys, [SLICE])
+            # Without keys, the few slices are one group; naming it spares a needless warning.
+            group = self.keys or [F.col(SLICE) >= 0]
+            return Frame(frame.looks_ahead, includes_row=False).window(group, [SLICE])
 
         slices = busy.groupBy(*self.keys, SLICE).agg(
             *(of_slice(fold, frame).alias(name) for name, (fold, frame) in columns.items())

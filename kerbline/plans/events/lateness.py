@@ -12,11 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.rides import event_time
 from kerbline.functions.times import MILLISECOND, SECOND, elapsed, period_end
 from kerbline.operators.lateness import arrival_order, missed_window, with_clock
-from kerbline.sources import tables as stored
-from kerbline.sources.tables import USER_EVENTS
+from kerbline.sources.tables import QUEUED_TABLES, USER_EVENTS
 from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Run
 from kerbline.streaming.sorting import run_clocked_steps
@@ -138,14 +136,7 @@ def lateness_by_source_partition(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_arrival_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """The delivery delays of all stored streams, to choose how long each job should wait."""
-    event_times = {
-        stored.RIDE_EVENTS: event_time(),
-        stored.FARE_EVENTS: "start_time",
-        stored.CAR_EVENTS: "ts",
-        stored.TRADES: "ts",
-        stored.CUSTOMER_UPDATES: "ts",
-        stored.USER_EVENTS: "ts",
+    streams = {
+        table.name: (table.load(spark, tables), F.expr(table.event_time)) for table in QUEUED_TABLES
     }
-    return delay_quantiles(
-        {table.name: (table.load(spark, tables), time) for table, time in event_times.items()}
-    )
+    return delay_quantiles(streams)

@@ -28,7 +28,8 @@ def trailing_arrivals(rides: DataFrame, span: timedelta = TRAILING_SPAN) -> Data
     ends = rides.where(is_end() & in_city(END_POINT)).select(
         "ride_id", grid_cell(END_POINT).alias("cell"), "end_time"
     )
-    dropoffs = ends.distinct()
+    # With the join's null checks made up front, both of its sides share one scan and shuffle.
+    dropoffs = ends.where(F.isnotnull("cell") & F.isnotnull("end_time")).distinct()
     counts = trailing_sum(dropoffs, ["cell"], "end_time", F.lit(1), span, "arrivals", fit_on=ends)
     return dropoffs.join(counts, ["cell", "end_time"]).select(*ends.columns, "arrivals")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import GRID_COLUMNS, cell_x, cell_y, grid_cell
-from kerbline.functions.rides import END_POINT, START_POINT
+from kerbline.functions.rides import END_POINT, START_POINT, is_end
 from kerbline.plans.rides.cleansing import cleanse_rides, finished_rides
 from kerbline.settings import shuffle_width
 from kerbline.sources.tables import RIDE_EVENTS
@@ -29,16 +29,26 @@ def rides_between_cells(rides: DataFrame) -> DataFrame:
 
 
 def cells_on_routes(rides: DataFrame) -> DataFrame:
-    """One row per finished city ride and cell on its route, with the ``step`` from 0."""
+    """One row per finished city ride and cell on its route, with the ``step`` from 0.
 
-    def cells_of(column: Column) -> Column:
-        top, stride = F.col("west") + column, F.col("stride")
-        return F.sequence(*(top + stride * row for row in _row_span(column)), stride)
+    Routes of equal extent have the same shape. The grid allows only so many, and each is traced
+    just once.
+    """
 
-    lines = _lines(rides_between_cells(rides).select("ride_id", "start_cell", "end_cell"))
-    route = F.flatten(F.transform(F.sequence(F.lit(0), "dx"), cells_of))
-    walked = lines.select("ride_id", F.posexplode(route).alias("step", "cell"))
-    return walked.withColumn("cell", F.col("cell").cast("int"))
+    def offsets_in(column: Column) -> Column:
+        stride = F.col("stride")
+        return F.sequence(*(column + stride * row for row in _row_span(column)), stride)
+
+    extent = ["dx", "dy", "stride"]
+    extents = _lines(with_cells(cleanse_rides(rides.where(is_end())))).select(*extent).distinct()
+    offsets = F.flatten(F.transform(F.sequence(F.lit(0), "dx"), offsets_in))
+    shapes = _spread(extents).withColumn("offsets", offsets.cast("array<int>"))
+    return (
+        _lines(rides_between_cells(rides))
+        .join(shapes.hint("shuffle_hash"), extent)
+        .select("ride_id", "west", F.posexplode_outer("offsets").alias("step", "offset"))
+        .select("ride_id", "step", F.expr("int(west + offset)").alias("cell"))
+    )
 
 
 def traffic_per_cell(rides: DataFrame) -> DataFrame:
@@ -49,7 +59,7 @@ def traffic_per_cell(rides: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rides"), F.sum("passenger_cnt").alias("aboard"))
     )
     return (
-        _lines(routes)
+        _spread(_lines(routes))
         .withColumn("column", F.explode(F.sequence(F.lit(0), "dx")))
         .withColumn("row", F.explode(F.sequence(*_row_span(F.col("column")))))
         .groupBy(F.expr("int(west + column + stride * row)").alias("cell"))
@@ -58,21 +68,27 @@ def traffic_per_cell(rides: DataFrame) -> DataFrame:
 
 
 def _lines(routes: DataFrame) -> DataFrame:
-    """Add the ``west`` cell, the extent ``dx`` and ``dy``, and the ``stride`` from row to row.
-
-    The routes are then spread over all tasks, because each is about to become dozens of rows.
-    """
+    """Add the ``west`` cell, the extent ``dx`` and ``dy``, and the ``stride`` from row to row."""
     start, end = F.col("start_cell"), F.col("end_cell")
     eastward = cell_x(start) <= cell_x(end)
-    west, east = F.when(eastward, start).otherwise(end), F.when(eastward, end).otherwise(start)
-    line = {
-        "west": west,
-        "dx": cell_x(east) - cell_x(west),
-        "dy": F.abs(cell_y(east) - cell_y(west)),
-        "stride": F.when(cell_y(east) < cell_y(west), -GRID_COLUMNS).otherwise(GRID_COLUMNS),
+    ends = {
+        "west": F.when(eastward, start).otherwise(end),
+        "east": F.when(eastward, end).otherwise(start),
+    }
+    west, east = F.col("west"), F.col("east")
+    extent = {
+        "dx": (cell_x(east) - cell_x(west)).cast("bigint"),
+        "dy": F.abs(cell_y(east) - cell_y(west)).cast("bigint"),
+        "stride": F.when(east < west, -GRID_COLUMNS).otherwise(GRID_COLUMNS),
     }
-    lines = routes.withColumns({name: value.cast("bigint") for name, value in line.items()})
-    return lines.repartition(shuffle_width(routes.sparkSession), *routes.columns)
+    # Without the defaults, a join on the extent would copy all this arithmetic into null checks.
+    never_null = {name: F.coalesce(value, F.lit(0)) for name, value in extent.items()}
+    return routes.withColumns(ends).withColumns(never_null)
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    """Use all tasks, however few the lines are, since each is about to become dozens of cells."""
+    return lines.repartition(shuffle_width(lines.sparkSession), *lines.columns)
 
 
 def _row_span(column: Column) -> tuple[Column, Column]:

@@ -49,7 +49,7 @@ def timed_out_rides(rides: DataFrame, limit: timedelta = RIDE_LIMIT) -> DataFram
 def watched_ride_stream(spark: SparkSession, rides: str, run: Run) -> DataFrame:
     """Ride events with the watermark, on ``watched_from``, that the alerts need in a stream."""
     events = RIDE_EVENTS.stream(spark, rides, run)
-    dated = events.withColumn("watched_from", F.least("start_time", event_time()))
+    dated = events.withColumn("watched_from", F.least("start_time", event_time(), "arrival_time"))
     return watermarked(dated, "watched_from", TAXI_ALLOWANCE, run)
 
 

@@ -125,7 +125,9 @@ def stream_trade_corrections(
         )
         new_updates = step.rows.where(F.isnotnull("update_id")).select(*_OF_UPDATE, "arrival_time")
         changed = new_updates.groupBy("customer_id").agg(F.min("ts").alias("changed_from"))
-        reopened = step.history("trades", new_trades).join(changed, "customer_id")
+        # The overall bound lets the scan skip the old files of the log.
+        is_recent = F.col("ts") >= new_updates.agg(F.min("ts")).scalar()
+        reopened = step.history("trades", new_trades).where(is_recent).join(changed, "customer_id")
         affected = new_trades.unionByName(
             reopened.where(F.col("ts") >= F.col("changed_from")).drop("changed_from")
         )

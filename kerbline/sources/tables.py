@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.frames import grouped_for_writing, side_by_side
 from kerbline.streaming.runs import Run, file_stream
@@ -14,10 +15,15 @@ from kerbline.streaming.runs import Run, file_stream
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a declared schema. In a folder of tables it is ``<name>.parquet``."""
+    """A Parquet table with a declared schema. In a folder of tables it is ``<name>.parquet``.
+
+    Tables fed by a queue have an ``arrival_time``, and ``event_time`` is SQL for when a row
+    happened.
+    """
 
     name: str
     schema: str
+    event_time: str | None = None
 
     def path_in(self, tables: str) -> str:
         return f"{str(tables).rstrip('/')}/{self.name}.parquet"
@@ -29,7 +35,11 @@ class Table:
         return self.read(spark, self.path_in(tables))
 
     def stream(self, spark: SparkSession, path: str, run: Run) -> DataFrame:
-        return file_stream(spark, run).schema(self.schema).parquet(path)
+        """The rows as they land. Those loaded from files count as arriving when they happened."""
+        rows = file_stream(spark, run).schema(self.schema).parquet(path)
+        if self.event_time is None:
+            return rows
+        return rows.withColumn("arrival_time", F.coalesce("arrival_time", F.expr(self.event_time)))
 
 
 # Rows that agree in ride_id and is_start are copies. A START's end_time is a placeholder.
@@ -38,6 +48,7 @@ RIDE_EVENTS = Table(
     "ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, "
     "start_lon float, start_lat float, end_lon float, end_lat float, passenger_cnt smallint, "
     "taxi_id bigint, driver_id bigint, arrival_time timestamp",
+    event_time="IF(is_start, start_time, end_time)",
 )
 
 # Rows that agree in ride_id are copies.
@@ -45,6 +56,7 @@ FARE_EVENTS = Table(
     "fare_events",
     "ride_id bigint, taxi_id bigint, driver_id bigint, start_time timestamp, payment_type string, "
     "tip decimal(12,2), tolls decimal(12,2), total_fare decimal(12,2), arrival_time timestamp",
+    event_time="start_time",
 )
 
 TAXI_REQUESTS = Table(
@@ -56,25 +68,31 @@ CAR_EVENTS = Table(
     "car_events",
     "event_id string, car_id string, ts timestamp, lon float, lat float, consumption float, "
     "speed float, throttle float, engine_load float, arrival_time timestamp",
+    event_time="ts",
 )
 
 TRADES = Table(
     "trades",
     "trade_id bigint, customer_id bigint, ts timestamp, trade_info string, arrival_time timestamp",
+    event_time="ts",
 )
 
 CUSTOMER_UPDATES = Table(
     "customer_updates",
     "update_id bigint, customer_id bigint, ts timestamp, customer_info string, "
     "arrival_time timestamp",
+    event_time="ts",
 )
 
 USER_EVENTS = Table(
     "user_events",
     "event_id bigint, user_id string, source_partition bigint, ts timestamp, "
     "arrival_time timestamp",
+    event_time="ts",
 )
 
+QUEUED_TABLES = (RIDE_EVENTS, FARE_EVENTS, CAR_EVENTS, TRADES, CUSTOMER_UPDATES, USER_EVENTS)
+
 # Clicks, views and purchases. Their times are stored without a zone and read as UTC.
 EVENTS = Table(
     "events",

@@ -71,7 +71,7 @@ def _rides_and_fares(random: Random) -> tuple[list[dict], list[dict]]:
         seconds = random.choice([0, -90, 7200, 7200.000001, 86_400, 90_000])
         if random.random() < 0.8:
             seconds = random.randrange(60, 600) + random.choice([0, 0.25])
-        ended = began + timedelta(seconds=seconds)
+        ended = began + timedelta(seconds=seconds) if random.random() < 0.98 else EPOCH
         crew = {
             "ride_id": ride_id,
             "taxi_id": random.choice([1] * 6 + list(range(12))),

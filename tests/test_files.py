@@ -15,6 +15,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbline.plans.bikes.report import run_bike_report
+from kerbline.plans.fares.tips import stream_hourly_top_driver
 from kerbline.plans.ingest import feeds, queue_export, raw_taxi
 from kerbline.plans.posts import dump, languages
 from kerbline.sources.feeds import COORDINATES
@@ -58,6 +59,14 @@ def test_ride_files_are_typed_or_quarantined_across_restarts(spark, tmp_path):
     )
 
 
+def test_an_ingested_table_feeds_the_streams(spark, tmp_path):
+    fares = [f"{n},1,{n},2024-03-04 {hour:02}:30:00,CASH,{n},," for n, hour in enumerate([8, 8, 9])]
+    feeds.run_fare_files(spark, write_file(tmp_path / "in/a.csv.gz", *fares), f"{tmp_path}/fares")
+    run = Run(f"{tmp_path}/checkpoint")
+    stream_hourly_top_driver(spark, f"{tmp_path}/fares/table", f"{tmp_path}/out", run)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(at(60), 1, 1.0)])
+
+
 def test_strict_mode_fails_before_anything_is_appended(spark, tmp_path):
     source = write_file(tmp_path / "in/a.csv.gz", "1,2,3,2024-03-04 08:00:00,CASH,1.5,,", "1,2,3")
     output, run = str(tmp_path / "out"), Run(str(tmp_path / "checkpoint"))
