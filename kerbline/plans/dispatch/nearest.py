@@ -7,6 +7,7 @@ time ``best_at`` of its best one so far, if any.
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 from functools import reduce
 
@@ -17,9 +18,9 @@ from kerbline.frames import no_rows, union_all_columns
 from kerbline.functions.geo import Point, latitude_reach, planar_km
 from kerbline.functions.numbers import is_finite
 from kerbline.functions.rides import END_POINT, event_time, is_end
-from kerbline.functions.times import micros, shifted
+from kerbline.functions.times import floor_div, micros, shifted
 from kerbline.operators.ordered import KeyOrder, closest, minimum
-from kerbline.operators.ranges import fit_bins, range_join
+from kerbline.operators.ranges import broadcast_if_small, fit_bins, range_join
 from kerbline.plans.dispatch.desk import (
     replay_requests,
     request_stream,
@@ -51,6 +52,7 @@ PERIODS = 16
 LATITUDE_BANDS = 128
 
 _REPORT_COLUMNS = ["request_id", "ride_id", "taxi_id", "end_time", "km"]
+_WATCH_COLUMNS = ["request_id", "lon", "lat", "since", "until", "best_km", "best_at"]
 
 
 def _is_dropoff() -> Column:
@@ -80,58 +82,75 @@ def new_watches(requests: DataFrame) -> DataFrame:
 class DropoffSearch:
     """Finds the drop-offs that matter to each watch, without trying all of them.
 
-    A watch with no best distance first meets the drop-offs just after its start, a fraction of a
-    percent of them. Anything later has to be at least as close as the best of those, so it is
-    looked for only in the narrow band of latitude around the watch's place.
+    A watch with no best distance first meets the drop-offs just after its start. Anything later has
+    to be at least as close as the best of those, so it is looked for only in the narrow band of
+    latitude around the watch's place.
     """
 
     def __init__(self, dropoffs: DataFrame):
         self._dropoffs = dropoffs
-        self._times, latitudes = fit_bins(
-            dropoffs, _dropped_at(), F.col("end_lat"), quantiles=TIME_QUANTILES
-        )
+        self._times, latitudes = fit_bins(dropoffs, _dropped_at(), F.col("end_lat"), quantiles=TIME_QUANTILES)
         self._bands = latitudes.resized(LATITUDE_BANDS)
         self._periods = self._times.resized(PERIODS)
 
     def contenders(self, watches: DataFrame, watch_count: int) -> DataFrame:
         """Pairs with their ``km``, among them all that are no farther than any earlier pair."""
         since, until, horizon = F.col("since"), F.col("until"), F.col("horizon")
-        km = planar_km(Point("lon", "lat"), END_POINT)
-        a_while_later = F.get(self._times.next_quantiles(since), 1).cast("bigint")
-        watches = watches.select(
-            *("request_id", "lon", "lat", "since", "until", "best_km", "best_at"),
-            F.when(F.isnull("best_km"), a_while_later).otherwise(since - 1).alias("horizon"),
-        )
-        early = range_join(
-            self._dropoffs,
-            _dropped_at(),
-            watches,
-            since,
-            F.least(until, horizon),
-            self._times,
-            range_count=watch_count,
-        ).withColumn("km", km)
-
-        unfinished = (
-            watches.where(horizon < F.coalesce(until, horizon + 1))
-            .join(early.groupBy("request_id").agg(F.min("km").alias("limit")), "request_id", "left")
-            .withColumn("limit", F.coalesce("best_km", "limit"))
-            .withColumn("period", F.explode(self._periods.covering(horizon + 1, until)))
+        watches = watches.select(*_WATCH_COLUMNS, F.col("best_km").alias("limit"))
+        found = []
+        for reach in self._horizons():
+            watches = watches.withColumn("horizon", F.when(F.isnull("best_km"), reach).otherwise(since - 1))
+            found.append(self._by_time(watches, F.least(until, horizon), watch_count))
+            closest_met = found[-1].groupBy("request_id").agg(F.min("km").alias("met"))
+            watches = (
+                watches.where(horizon < F.coalesce(until, horizon + 1))
+                .join(broadcast_if_small(closest_met, watch_count), "request_id", "left")
+                .withColumns({"since": horizon + 1, "limit": F.least("limit", "met")})
+                .drop("met")
+            )
+        found.append(self._by_latitude(watches, watch_count))
+        return reduce(DataFrame.union, found)
+
+    def _horizons(self) -> list[Column]:
+        """How far each look by time reaches; null is to the end.
+
+        The second quantile after a watch's start has drop-offs before it even if the watch begins
+        in a lull. Where that is far more than the square root of all drop-offs, which balances the
+        pairs before and after, a shorter look comes first.
+        """
+        since = F.col("since")
+        second_quantile = F.get(self._times.next_quantiles(since), 1).cast("bigint")
+        excess = math.isqrt(self._times.row_count) // TIME_QUANTILES
+        if excess < 2:
+            return [second_quantile]
+        return [since + floor_div(second_quantile - since, 2 * excess), second_quantile]
+
+    def _by_time(self, watches: DataFrame, last: Column, watch_count: int) -> DataFrame:
+        pairs = range_join(
+            self._dropoffs, _dropped_at(), watches, F.col("since"), last, self._times, range_count=watch_count
         )
-        in_band = range_join(
+        return self._within_limit(pairs)
+
+    def _by_latitude(self, watches: DataFrame, watch_count: int) -> DataFrame:
+        pairs = range_join(
             self._dropoffs.withColumn("period", self._periods.of(_dropped_at())),
             F.col("end_lat"),
-            unfinished,
+            watches.withColumn("period", F.explode(self._periods.covering("since", "until"))),
             *latitude_reach("lat", F.col("limit")),
             self._bands,
             on=["period"],
             range_count=watch_count * PERIODS,
-        ).withColumn("km", km)
-        in_time = (_dropped_at() > horizon) & (until.isNull() | (_dropped_at() <= until))
-        later = in_band.where(in_time & (F.col("km") <= F.coalesce("limit", "km")))
-
-        columns = [*_REPORT_COLUMNS, "best_km", "best_at"]
-        return early.select(*columns).union(later.select(*columns))
+        )
+        in_time = _dropped_at().between(F.col("since"), F.coalesce("until", _dropped_at()))
+        return self._within_limit(pairs.where(in_time))
+
+    @staticmethod
+    def _within_limit(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.withColumn("km", planar_km(Point("lon", "lat"), END_POINT))
+            .where(F.isnull("limit") | (F.col("km") <= F.col("limit")))
+            .select(*_REPORT_COLUMNS, "best_km", "best_at")
+        )
 
     def improvements(self, watches: DataFrame, watch_count: int) -> DataFrame:
         """The pairs closer than every earlier one, with ``previous_at``, the time of the one beaten."""

@@ -65,6 +65,9 @@ class _Moments:
 
     def join(self, requests: DataFrame, statuses: DataFrame, band_count: int = 0) -> DataFrame:
         """Requests with the statuses current at their time, within a ``band`` if there are bands."""
+        if not self._times.row_count:
+            # Most steps of a live job have no request due, and then needn't sort their events.
+            statuses = statuses.limit(0)
         return range_join(
             broadcast_if_small(requests, self._times.row_count * max(band_count, 1)),
             F.unix_micros("issued_at"),
