@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.settings import BLOCK_EDGES
+from kerbline.settings import BLOCK_EDGES, shuffle_width
 from kerbline.storage import checkpointed
 
 # Ships the task functions with the job, so executors don't need the package installed.
@@ -36,6 +36,9 @@ class _Blocks:
     def __init__(self, edges: DataFrame, neighbourhood: Neighbourhood | None):
         self._edges = checkpointed(edges)
         self._count = 1 + self._edges.count() // BLOCK_EDGES.of(edges.sparkSession)
+        if neighbourhood is not None:
+            # Few edges leave a neighbourhood, so more blocks add tasks without adding passes.
+            self._count = max(self._count, shuffle_width(edges.sparkSession))
         self._neighbourhood = neighbourhood or (lambda node: node)
 
     def of(self, node: str) -> Column:

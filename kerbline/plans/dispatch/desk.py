@@ -7,11 +7,12 @@ to ``<output>/answers`` and the malformed requests of its kind to ``<output>/qua
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.rides import TAXI_ALLOWANCE, event_time
+from kerbline.functions.rides import event_time
 from kerbline.sources.requests import malformed_requests
 from kerbline.sources.tables import RIDE_EVENTS, TAXI_REQUESTS
 from kerbline.streaming.replay import Replayed, StreamJob, recorded, replay
@@ -35,12 +36,14 @@ def serve_in_event_time(
     answer: Callable[[Step, DataFrame], DataFrame],
     output: str,
     run: Run,
+    disorder: timedelta,
     only: Column | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Append ``answer(step, new requests)`` while the events pass in order of ``event_time``.
 
-    A request that comes in after the events have passed its time counts as issued now.
+    The events may come up to ``disorder`` out of that order, and answers wait as long. A request
+    that comes in after the events have passed its time counts as issued now.
     """
 
     def advance(step: Step) -> None:
@@ -49,7 +52,7 @@ def serve_in_event_time(
         new = step.control.withColumn("issued_at", F.greatest("issued_at", now))
         step.emit(f"{output}/answers", answer(step, new))
 
-    order = InOrder("event_time", TAXI_ALLOWANCE, only=only)
+    order = InOrder("event_time", disorder, "arrival_time", only)
     control = request_stream(events.sparkSession, requests, kind, run)
     run_steps([events], advance, run, order, prepare, clocks=["event_time"], control=control)
 

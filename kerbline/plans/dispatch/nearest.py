@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbline.frames import no_rows, union_all_columns
 from kerbline.functions.geo import Point, latitude_reach, planar_km
 from kerbline.functions.numbers import is_finite
-from kerbline.functions.rides import END_POINT, event_time, is_end
+from kerbline.functions.rides import END_POINT, TAXI_ALLOWANCE, event_time, is_end
 from kerbline.functions.times import floor_div, micros, shifted
 from kerbline.operators.ordered import KeyOrder, closest, minimum
 from kerbline.operators.ranges import broadcast_if_small, fit_bins, range_join
@@ -251,7 +251,12 @@ def stream_nearest_taxi(
 
 
 def stream_expiring_nearest_taxi(
-    spark: SparkSession, rides: str, requests: str, output: str, run: Run
+    spark: SparkSession,
+    rides: str,
+    requests: str,
+    output: str,
+    run: Run,
+    disorder: timedelta = TAXI_ALLOWANCE,
 ) -> None:
     """Append ever closer drop-offs per request, forgetting old requests and old best distances.
 
@@ -267,9 +272,9 @@ def stream_expiring_nearest_taxi(
         return reports
 
     events = RIDE_EVENTS.stream(spark, rides, run).select(
-        "ride_id", "is_start", "taxi_id", event_time().alias("event_time"), *END_POINT
+        "ride_id", "is_start", "taxi_id", event_time().alias("event_time"), *END_POINT, "arrival_time"
     )
-    serve_in_event_time(events, requests, "nearest", answer, output, run, only=_is_dropoff())
+    serve_in_event_time(events, requests, "nearest", answer, output, run, disorder, only=_is_dropoff())
 
 
 def nearest_taxi_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,14 +6,14 @@ these periods, so the cost follows the events plus the answers, and not their pr
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import Point, latitude_reach, planar_km
 from kerbline.functions.numbers import is_finite
-from kerbline.functions.rides import END_POINT, event_time, is_end
+from kerbline.functions.rides import END_POINT, TAXI_ALLOWANCE, event_time, is_end
 from kerbline.functions.sql import register_functions
 from kerbline.functions.times import MINUTE, floor_div, micros, micros_between
 from kerbline.operators.ordered import KeyOrder, closest
@@ -187,7 +187,12 @@ def _statuses_of(step: Step) -> DataFrame:
 
 
 def stream_ongoing_rides(
-    spark: SparkSession, rides: str, requests: str, output: str, run: Run
+    spark: SparkSession,
+    rides: str,
+    requests: str,
+    output: str,
+    run: Run,
+    disorder: timedelta = TAXI_ALLOWANCE,
 ) -> None:
     """Answer requests for the taxis that have been on their ride for at least n minutes."""
 
@@ -197,12 +202,17 @@ def stream_ongoing_rides(
         step.keep("waiting", waiting.where(~is_due))
         return ongoing_rides(_statuses_of(step), waiting.where(is_due))
 
-    events = taxi_events(RIDE_EVENTS.stream(spark, rides, run), "driver_id")
-    serve_in_event_time(events, requests, "ongoing", answer, output, run, prepare=distinct_events)
+    events = taxi_events(RIDE_EVENTS.stream(spark, rides, run), "driver_id", "arrival_time")
+    serve_in_event_time(events, requests, "ongoing", answer, output, run, disorder, prepare=distinct_events)
 
 
 def stream_taxi_filters(
-    spark: SparkSession, rides: str, requests: str, output: str, run: Run
+    spark: SparkSession,
+    rides: str,
+    requests: str,
+    output: str,
+    run: Run,
+    disorder: timedelta = TAXI_ALLOWANCE,
 ) -> None:
     """Run each new filter over every taxi's latest event, then over new events until it's replaced."""
 
@@ -215,8 +225,8 @@ def stream_taxi_filters(
         snapshots = snapshot_matches(_statuses_of(step), known.where(is_due & ~F.col("is_begun")))
         return snapshots.union(live_matches(step.rows, filters))
 
-    events = taxi_events(RIDE_EVENTS.stream(spark, rides, run), "passenger_cnt", *COORDINATES)
-    serve_in_event_time(events, requests, "filter", answer, output, run, prepare=distinct_events)
+    events = taxi_events(RIDE_EVENTS.stream(spark, rides, run), "passenger_cnt", *COORDINATES, "arrival_time")
+    serve_in_event_time(events, requests, "filter", answer, output, run, disorder, prepare=distinct_events)
 
 
 def run_taxi_query(

@@ -6,6 +6,8 @@ That one pairs with everything waiting. If both types are the same, neighbours a
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,6 @@ from kerbline.streaming.steps import InOrder, Step, run_steps
 
 DEFAULT_RULES = ((1, "view", "purchase"), (2, "click", "click"))
 
-# Events may come this far out of order.
-EVENT_DISORDER = MINUTE
-
 MATCH = "rule_id int, user_id bigint, first_event_id bigint, second_event_id bigint"
 
 
@@ -64,12 +63,18 @@ def match_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def stream_rule_matches(
-    spark: SparkSession, events: str, output: str, run: Run, rules: str | None = None
+    spark: SparkSession,
+    events: str,
+    output: str,
+    run: Run,
+    rules: str | None = None,
+    disorder: timedelta = MINUTE,
 ) -> None:
     """Append the pairs that match a table of rules, or the default rules.
 
     ``rules`` is a Parquet table of ``rule_id``, ``first_type`` and ``second_type``. Every step
-    reads it anew, so an added rule applies to the events from then on.
+    reads it anew, so an added rule applies to the events from then on. Events may come up to
+    ``disorder`` out of time order.
     """
 
     def advance(step: Step) -> None:
@@ -83,7 +88,7 @@ def stream_rule_matches(
         step.emit(output, _matches(partnered))
 
     usable = usable_events(EVENTS.stream(spark, events, run))
-    run_steps([usable], advance, run, InOrder("ts", EVENT_DISORDER), distinct_rows)
+    run_steps([usable], advance, run, InOrder("ts", disorder), distinct_rows)
 
 
 def rule_pair_matches_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,7 +36,7 @@ _MODEL_KEY = ["cell", "direction_bucket"]
 _SUMS = ("sample_count", "km_minutes", "km_squared")
 
 
-def observations(rides: DataFrame) -> DataFrame:
+def observations(rides: DataFrame, *also: str) -> DataFrame:
     """City events with their model and ``km``; ENDs also have their ``minutes``."""
     return cleanse_rides(rides).select(
         "ride_id",
@@ -46,6 +46,7 @@ def observations(rides: DataFrame) -> DataFrame:
         direction_bucket(approach_angle(START_POINT, END_POINT)).alias("direction_bucket"),
         planar_km(START_POINT, END_POINT).alias("km"),
         F.when(is_end(), elapsed("start_time", "end_time", MINUTE)).alias("minutes"),
+        *also,
     )
 
 
@@ -141,8 +142,13 @@ def run_model_scoring(spark: SparkSession, rides: str, models: str, output: str)
     return write_table(predict_with_models(RIDE_EVENTS.read(spark, rides), stored), output)
 
 
-def stream_travel_time_predictions(spark: SparkSession, rides: str, output: str, run: Run) -> None:
-    """Append a prediction for each START, while every END refines the checkpointed models."""
+def stream_travel_time_predictions(
+    spark: SparkSession, rides: str, output: str, run: Run, disorder: timedelta = TAXI_ALLOWANCE
+) -> None:
+    """Append a prediction for each START, while every END refines the checkpointed models.
+
+    Events may come up to ``disorder`` out of event-time order, and predictions wait as long.
+    """
 
     def advance(step: Step) -> None:
         terms = _with_terms(step.rows).where("is_end").select(*_MODEL_KEY, *_SUMS)
@@ -150,8 +156,8 @@ def stream_travel_time_predictions(spark: SparkSession, rides: str, output: str,
         step.keep("models", _summed(terms.union(learned)))
         step.emit(output, predict_online(step.rows, learned, step.row_count))
 
-    observed = observations(RIDE_EVENTS.stream(spark, rides, run))
-    run_steps([observed], advance, run, InOrder("event_time", TAXI_ALLOWANCE), distinct_rows)
+    observed = observations(RIDE_EVENTS.stream(spark, rides, run), "arrival_time")
+    run_steps([observed], advance, run, InOrder("event_time", disorder, "arrival_time"), distinct_rows)
 
 
 def travel_time_model(spark: SparkSession, tables: str) -> DataFrame:

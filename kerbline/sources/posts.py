@@ -38,31 +38,37 @@ _WRAPPER = r"\uFEFF?\s*+(?:<\?xml[^>]*\?>|</?(?!row>)\w+>)\s*+"
 LANGUAGE_HEADER = "name,link"
 
 
-def parse_posts(lines: DataFrame, columns: Collection[str] = tuple(POST_FORMS)) -> DataFrame:
+def decode_posts(lines: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add ``fields``, the decoded attribute texts for some columns.
+
+    It is null unless the line is one well-formed ``<row ... />``.
+    """
+    attributes = {name: _attribute(name) for name in columns}
+    decoded = with_parsed(lines, "xml", _decode(F.col("line"), attributes.values()))
+    texts = (F.col(f"xml._{attribute}").alias(name) for name, attribute in attributes.items())
+    is_post = F.isnotnull("xml") & F.isnull("xml.corrupt")
+    return decoded.withColumn("fields", F.when(is_post, F.struct(*texts))).drop("xml")
+
+
+def parse_posts(lines: DataFrame) -> DataFrame:
     """Drop the wrapper lines, and add ``fields``, ``record`` and ``reason`` to the others.
 
-    ``fields`` holds the decoded texts of the attributes for ``columns``, and is null unless the
-    line is one well-formed ``<row ... />``. ``record`` holds their typed values, null where
-    missing. ``reason`` is null if the line is a post and these numbers and dates are all valid.
+    ``record`` holds the typed attributes, null where missing. ``reason`` is null if the line is a
+    post whose numbers and dates are all valid.
     """
-    forms = {name: POST_FORMS[name] for name in columns}
-    attributes = {name: name.title().replace("_", "") for name in columns}
     unwrapped = lines.where(~matches(F.coalesce("line", F.lit("")), _WRAPPER))
-    decoded = with_parsed(unwrapped, "xml", _decode(F.col("line"), attributes.values()))
-
-    texts = {name: F.col(f"xml._{attribute}") for name, attribute in attributes.items()}
-    values = {name: form.read(texts[name]) for name, form in forms.items()}
-    is_post = F.isnotnull("xml") & F.isnull("xml.corrupt")
-    reason = F.when(~is_post, "not a row element")
-    for name, form in forms.items():
+    values = (form.read(F.col(f"fields.{name}")).alias(name) for name, form in POST_FORMS.items())
+    typed = with_parsed(decode_posts(unwrapped, POST_FORMS), "record", F.struct(*values))
+    reason = F.when(F.isnull("fields"), "not a row element")
+    for name, form in POST_FORMS.items():
         if form is not TEXT:
-            is_bad = texts[name].isNotNull() & values[name].isNull()
-            reason = reason.when(is_bad, f"bad {attributes[name]}")
-    fields = F.struct(*(text.alias(name) for name, text in texts.items()))
-    record = F.struct(*(value.alias(name) for name, value in values.items()))
-    return decoded.withColumns(
-        {"fields": F.when(is_post, fields), "record": record, "reason": reason}
-    ).drop("xml")
+            is_bad = F.isnotnull(f"fields.{name}") & F.isnull(f"record.{name}")
+            reason = reason.when(is_bad, f"bad {_attribute(name)}")
+    return typed.withColumn("reason", reason)
+
+
+def _attribute(column: str) -> str:
+    return column.title().replace("_", "")
 
 
 def _decode(line: Column, attributes: Collection[str]) -> Column:
@@ -92,7 +98,7 @@ def tag_occurrences(lines: DataFrame) -> DataFrame:
 
     The id and the year are null where the post has no readable one. Other attributes don't matter.
     """
-    posts = parse_posts(lines.where(F.col("line").contains("Tags")), ["id", "creation_date", "tags"])
+    posts = decode_posts(lines.where(F.col("line").contains("Tags")), ["id", "creation_date", "tags"])
     year = F.regexp_extract("fields.creation_date", r"\A[0-9]{4}", 0).try_cast("int")
     tags = F.regexp_extract_all("fields.tags", F.lit("<([^>]+)>"))
     return posts.select(

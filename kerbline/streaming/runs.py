@@ -64,6 +64,13 @@ class Run:
     trigger_seconds: float = 5.0
 
 
+class DrainedError(ValueError):
+    """A job was given more input after all its windows had been closed."""
+
+    def __init__(self, run: Run):
+        super().__init__(f"{run.checkpoint} has been drained; new input needs a new checkpoint")
+
+
 def file_stream(spark: SparkSession, run: Run) -> DataStreamReader:
     """A reader for files that land anywhere below a folder, oldest first."""
     reader = spark.readStream.option("recursiveFileLookup", True)
@@ -116,7 +123,7 @@ def run_stream(
             execute()
         _signal_end(spark, run)
     elif (_signals(spark, run) / "end").exists():
-        raise ValueError(f"{run.checkpoint} has been drained; new input needs a new checkpoint")
+        raise DrainedError(run)
     execute()
 
 

@@ -8,22 +8,22 @@ Parquet tables inside the checkpoint.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from kerbline.frames import cached, no_rows, side_by_side, union_all_columns
+from kerbline.frames import no_rows, union_all_columns
 from kerbline.functions.times import micros
 from kerbline.storage import Draft, Location
-from kerbline.streaming.runs import Run, end_of_input, run_stream
-from kerbline.streaming.sinks import append_batch
+from kerbline.streaming.carryover import CarryOver
+from kerbline.streaming.runs import DrainedError, Run, end_of_input, run_stream
+
+log = logging.getLogger(__name__)
 
 # Files that land in order of arrival may still overlap by this much arrival time.
 DELIVERY_OVERLAP = timedelta(seconds=1)
@@ -32,63 +32,26 @@ DELIVERY_OVERLAP = timedelta(seconds=1)
 _ORIGIN = "_origin"
 _CONTROL, _END_OF_INPUT = -1, -2
 
-_SUMMARY = "summary.json"
-
-
-@dataclass(frozen=True, eq=False)
-class InOrder:
-    """Hold rows back until every input has got more than ``delay`` past their ``time``.
-
-    Each step is then complete up to its newest time and wholly later than the step before. A row
-    that comes after its time was released can't be used; it is kept in ``<checkpoint>/overdue``.
-
-    With ``arrival``, that column has to get as far too, so no row that took at most ``delay`` to
-    arrive is overdue, even if another sender's clock is years ahead. Rows that fail ``only`` move
-    the time on but aren't handed to the steps.
-    """
 
-    time: str
-    delay: timedelta
-    arrival: str | None = None
-    only: Column | None = None
-
-
-class Step:
+class Step(CarryOver):
     """One micro-batch, with access to what the step before it kept.
 
     ``rows`` are the new events and ``row_count`` their number. ``control`` and ``control_count``
-    are the same for the control stream. ``is_last`` tells that the input has ended.
+    are the same for the control stream.
     """
 
     rows: DataFrame
     row_count: int
     control: DataFrame
     control_count: int
-    is_last: bool
-
-    def __init__(self, checkpoint: Location, number: int):
-        self.spark = checkpoint.spark
-        self._checkpoint = checkpoint
-        self._number = number
-        self._writes: list[Callable[[], object]] = []
-        self._kept: dict[str, DataFrame] = {}
-        self._caches = ExitStack()
-
-        earlier = [done for done in (checkpoint / "steps").numbered("step") if done < number]
-        self._previous = checkpoint / f"steps/step={earlier[-1]}" if earlier else None
-        summary = (self._previous / _SUMMARY).read_json() if earlier else {}
-        self._follows_end = summary.get("is_last", False)
-        self._recallable = summary.get("kept", [])
-        self._newest_before = summary.get("newest", {})
-        self._newest = dict(self._newest_before)
 
     def newest(self, clock: str) -> Column:
         """The greatest value of a clock column so far, this step included; null before any."""
-        return _instant(self._newest.get(clock))
+        return _instant(self.marks.get(clock))
 
     def newest_before(self, clock: str) -> Column:
         """The greatest value of a clock column in earlier steps; null before any."""
-        return _instant(self._newest_before.get(clock))
+        return _instant(self.marks_before.get(clock))
 
     def has_reached(self, clock: str, instant: Column) -> Column:
         """Whether the clock is at or past ``instant``. At the end of input it is past everything."""
@@ -96,59 +59,62 @@ class Step:
             return F.lit(True)
         return F.coalesce(instant <= self.newest(clock), F.lit(False))
 
-    def recall(self, name: str, schema: StructType | str) -> DataFrame:
-        """What the previous step kept under ``name``; no rows if there is nothing."""
-        if name not in self._recallable:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self._previous.path}/{name}")
-
-    def with_recalled(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the rows of the same shape that the previous step kept."""
-        if name not in self._recallable:
-            return rows
-        return rows.unionByName(self.recall(name, rows.schema))
-
-    def keep(self, name: str, rows: DataFrame) -> None:
-        """Pass ``rows`` to the next step. Whatever isn't kept again is forgotten."""
-        if not self.is_last:
-            self._kept[name] = rows
-
-    def history(self, name: str, additions: DataFrame) -> DataFrame:
-        """Add to a log that is never rewritten, and return what earlier steps added to it."""
-        log = self._checkpoint / f"history/{name}"
-        if not self.is_last:
-            self.emit(log.path, additions)
-        if not log.exists():
-            return no_rows(self.spark, additions.schema)
-        stored = self.spark.read.schema(StructType(list(additions.schema)).add("batch", "long"))
-        return stored.parquet(log.path).where(F.col("batch") < self._number).drop("batch")
-
-    def emit(self, path: str, rows: DataFrame) -> None:
-        """Append ``rows`` to an output folder, exactly once. One call per folder and step."""
-        self.perform(partial(append_batch, rows, path, self._number))
-
-    def perform(self, write: Callable[[], object]) -> None:
-        """Run another write with this step. It must be harmless when the step is repeated."""
-        self._writes.append(write)
-
-    def reuse(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the step is over."""
-        return self._caches.enter_context(cached(rows))
-
-    def _note(self, clock: str, value: int | None) -> None:
-        if value is not None:
-            self._newest[clock] = max(value, self._newest.get(clock, value))
-
-    def _commit(self) -> Draft:
-        """Write the outputs, then publish the kept tables, which marks the step as done."""
-        draft = Draft(self._checkpoint / "steps")
-        for name, rows in self._kept.items():
-            self.perform(partial(rows.write.parquet, f"{draft.path}/{name}"))
-        side_by_side(self.spark, self._writes)
-        summary = {"kept": list(self._kept), "newest": self._newest, "is_last": self.is_last}
-        (draft / _SUMMARY).write_text(json.dumps(summary))
-        draft.publish(self._checkpoint / f"steps/step={self._number}")
-        return draft
+
+@dataclass(frozen=True, eq=False)
+class InOrder:
+    """Hold rows back until every input has got more than ``delay`` past their ``time``.
+
+    Each step is then complete up to its newest time and wholly later than the step before. A row
+    that comes after its time was released can't be used; it is kept in ``<checkpoint>/overdue``.
+
+    With ``arrival``, that column has to get as far too, so no row that took at most ``delay`` to
+    arrive is overdue, even if another sender's clock is years ahead. Rows that fail ``only`` move
+    the time on but aren't handed to the steps, and neither is the ``arrival`` column.
+    """
+
+    time: str
+    delay: timedelta
+    arrival: str | None = None
+    only: Column | None = None
+
+    def measures(self) -> list[Column]:
+        """The aggregates that :meth:`release` needs of each input's new rows."""
+        wanted = self.time if self.only is None else F.when(self.only, F.col(self.time))
+        return [
+            F.min(F.unix_micros(wanted)).alias("oldest"),
+            _greatest(self.time).alias("time"),
+            _greatest(self.arrival or self.time).alias("arrival"),
+        ]
+
+    def release(self, step: Step, events: DataFrame, inputs: Sequence[Row | None]) -> DataFrame:
+        """The new and the held rows that no earlier row can follow any more. The rest is held."""
+        progress = {
+            f"{measure} of input {number}": measured and measured[measure]
+            for number, measured in enumerate(inputs)
+            for measure in ("time", "arrival")
+        }
+        step.raise_marks(progress)
+
+        def frontier(marks: Mapping[str, int]) -> int | None:
+            reached = [marks.get(name) for name in progress]
+            return None if None in reached else min(reached) - micros(self.delay)
+
+        time, released = F.col(self.time), frontier(step.marks_before)
+        if self.only is not None:
+            events = events.where(self.only)
+        oldest = [measured.oldest for measured in inputs if measured and measured.oldest is not None]
+        if released is not None and min(oldest, default=released) < released:
+            overdue = f"{step.checkpoint.path}/overdue"
+            log.warning("some rows came more than %s out of order; they are in %s", self.delay, overdue)
+            step.emit(overdue, events.where(time < _instant(released)))
+            events = events.where(time >= _instant(released))
+
+        held = step.with_recalled("held", events.drop(self.arrival) if self.arrival else events)
+        if step.is_last:
+            return held
+        is_due = F.coalesce(time < _instant(frontier(step.marks)), F.lit(False))
+        step.keep("held", held.where(~is_due))
+        return held.where(is_due)
 
 
 def run_steps(
@@ -167,88 +133,45 @@ def run_steps(
     know. ``control`` is a sparse stream, such as requests, whose rows are handed over at once and
     never hold the events back.
     """
-    ended = end_of_input(inputs[0].sparkSession, run).select()
-    sources = {**dict(enumerate(inputs)), _END_OF_INPUT: ended}
+    sources = dict(enumerate(inputs))
+    sources[_END_OF_INPUT] = end_of_input(inputs[0].sparkSession, run).select()
     if control is not None:
         sources[_CONTROL] = control.select(F.struct("*").alias("_control"))
     tagged = (rows.withColumn(_ORIGIN, F.lit(origin)) for origin, rows in sources.items())
-    published: list[Draft] = []
+    measures = [F.count("*").alias("rows"), *(order.measures() if order else ())]
+    committed: list[Draft] = []
+
+    def fill(step: Step, batch: DataFrame, origins: Mapping[int, Row]) -> None:
+        step.control_count = origins[_CONTROL].rows if _CONTROL in origins else 0
+        if step.control_count:
+            step.control = step.reuse(batch.where(F.col(_ORIGIN) == _CONTROL).select("_control.*"))
+        elif control is not None:
+            step.control = no_rows(step.spark, control.schema)
 
-    def handle(batch: DataFrame, number: int) -> None:
-        checkpoint = Location(batch.sparkSession, run.checkpoint)
-        if (checkpoint / f"steps/step={number}").exists():
-            return
-        origins = _measure_origins(batch, order)
-        if not origins:
-            return
-        step = Step(checkpoint, number)
-        if step._follows_end:
-            raise ValueError(f"{run.checkpoint} has been drained; new input needs a new checkpoint")
-        step.is_last = _END_OF_INPUT in origins
-        step.control_count = origins[_CONTROL]["rows"] if _CONTROL in origins else 0
         events = batch.where(F.col(_ORIGIN) >= 0).drop(_ORIGIN, "_control")
         if order is not None:
-            events = _release(step, events, order, [origins.get(n) for n in range(len(inputs))])
-
-        with step._caches:
-            if step.control_count:
-                step.control = step.reuse(batch.where(F.col(_ORIGIN) == _CONTROL).select("_control.*"))
-            elif control is not None:
-                step.control = no_rows(step.spark, control.schema)
-            step.rows = step.reuse(events if prepare is None else prepare(events))
-            step.row_count, *newest = step.rows.agg(F.count("*"), *map(_greatest, clocks)).first()
-            for clock, value in zip(clocks, newest):
-                step._note(clock, value)
+            events = order.release(step, events, [origins.get(number) for number in range(len(inputs))])
+        step.rows = step.reuse(events if prepare is None else prepare(events))
+        step.row_count, *newest = step.rows.agg(F.count("*"), *map(_greatest, clocks)).first()
+        step.raise_marks(dict(zip(clocks, newest)))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        origins = {row[_ORIGIN]: row for row in batch.groupBy(_ORIGIN).agg(*measures).collect()}
+        checkpoint = Location(batch.sparkSession, run.checkpoint)
+        with Step(checkpoint, number, is_last=_END_OF_INPUT in origins) as step:
+            if not origins or step.is_committed():
+                return
+            if step.follows_last:
+                raise DrainedError(run)
+            fill(step, batch, origins)
             advance(step)
-            published.append(step._commit())
-        if len(published) > 1:
-            published.pop(0).discard()
+            committed.append(step.commit())
+        if len(committed) > 1:
+            committed.pop(0).discard()
 
     run_stream(reduce(union_all_columns, tagged), lambda writer: writer.foreachBatch(handle), run)
 
 
-def _measure_origins(batch: DataFrame, order: InOrder | None) -> dict[int, Row]:
-    """For each origin with rows in the batch, their number and the span of their times."""
-    measures = [F.count("*").alias("rows")]
-    if order is not None:
-        wanted = order.time if order.only is None else F.when(order.only, F.col(order.time))
-        measures += [
-            F.min(F.unix_micros(wanted)).alias("oldest"),
-            _greatest(order.time).alias("time"),
-            _greatest(order.arrival or order.time).alias("arrival"),
-        ]
-    return {row[_ORIGIN]: row for row in batch.groupBy(_ORIGIN).agg(*measures).collect()}
-
-
-def _release(step: Step, events: DataFrame, order: InOrder, inputs: list[Row | None]) -> DataFrame:
-    """The new and the held rows that no earlier row can follow any more. The rest is held."""
-    names = []
-    for number, seen in enumerate(inputs):
-        for measure in ("time", "arrival"):
-            names.append(f"{measure} of input {number}")
-            step._note(names[-1], seen and seen[measure])
-
-    def frontier(newest: dict[str, int]) -> int | None:
-        reached = [newest.get(name) for name in names]
-        return None if None in reached else min(reached) - micros(order.delay)
-
-    time, released_before = F.col(order.time), frontier(step._newest_before)
-    if order.only is not None:
-        events = events.where(order.only)
-    oldest = [seen["oldest"] for seen in inputs if seen and seen["oldest"] is not None]
-    if released_before is not None and oldest and min(oldest) < released_before:
-        is_overdue = time < _instant(released_before)
-        step.emit(f"{step._checkpoint.path}/overdue", events.where(is_overdue))
-        events = events.where(~is_overdue)
-
-    held = step.with_recalled("held", events.drop(order.arrival) if order.arrival else events)
-    if step.is_last:
-        return held
-    is_due = F.coalesce(time < _instant(frontier(step._newest)), F.lit(False))
-    step.keep("held", held.where(~is_due))
-    return held.where(is_due)
-
-
 def _greatest(time: str) -> Column:
     return F.max(F.unix_micros(time))
 

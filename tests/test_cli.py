@@ -54,6 +54,11 @@ def test_stored_models_score_new_rides(command):
     assert_rows(scored.select("ride_id", "predicted_minutes"), [(1, 15), (3, 15)])
 
 
+def test_a_taxi_query_takes_a_time(command):
+    found = command("run-taxi-query @ride_events.parquet is_start 2024-03-04T08:05 @out", "out")
+    assert_rows(found.select("ride_id", "phase"), [(1, "snapshot"), (3, "live")])
+
+
 def test_the_audit_sums_up_its_findings(command):
     summary = command("run-feed-audit @ride_events.parquet @fare_events.parquet @out", "out/summary")
     assert_rows(summary, [("no_start", 1), ("no_end", 1), ("no_fare", 2)])

@@ -59,6 +59,21 @@ def test_ride_files_are_typed_or_quarantined_across_restarts(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("load", "follow", "line"),
+    [
+        (feeds.run_ride_files, feeds.stream_ride_files, RIDE_LINE),
+        (feeds.run_car_files, feeds.stream_car_files, f"van; e1{',' * 21}2024-03-04T09:00:00+01:00"),
+    ],
+)
+def test_a_feed_loads_the_same_in_batch_and_as_a_stream(spark, tmp_path, load, follow, line):
+    source = write_file(tmp_path / "in/a.csv", line, "junk")
+    loaded = rows_of(load(spark, source, f"{tmp_path}/batch"))
+    follow(spark, source, f"{tmp_path}/stream", Run(f"{tmp_path}/checkpoint"))
+    assert len(loaded) == 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/stream/table").drop("batch"), loaded)
+
+
 def test_an_ingested_table_feeds_the_streams(spark, tmp_path):
     fares = [f"{n},1,{n},2024-03-04 {hour:02}:30:00,CASH,{n},," for n, hour in enumerate([8, 8, 9])]
     feeds.run_fare_files(spark, write_file(tmp_path / "in/a.csv.gz", *fares), f"{tmp_path}/fares")
