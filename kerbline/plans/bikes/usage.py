@@ -20,7 +20,8 @@ _TRIP_ORDER = ["start_date", "trip_id"]
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    return trips.dropDuplicates(["trip_id"])
+    """Each trip once. With the bike in the key, filters on it apply before the shuffle."""
+    return trips.dropDuplicates(["trip_id", "bike_id"])
 
 
 def _of_known_bikes(trips: DataFrame) -> DataFrame:

@@ -170,6 +170,12 @@ def nearest_of(pairs: DataFrame) -> DataFrame:
     return nearest.select("request_id", "nearest.taxi_id", "nearest.km")
 
 
+def nearest_taxis(rides: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each location request, the taxi that has dropped off closest since, in batch."""
+    watches = new_watches(requests)
+    return nearest_of(DropoffSearch(dropoffs_of(rides)).contenders(watches, watches.count()))
+
+
 def closer_dropoffs(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """For each location request, every later drop-off that beat the closest one so far."""
     watches = new_watches(requests)
@@ -221,6 +227,14 @@ def follow_with_resets(
     return reduce(DataFrame.union, reports), watches.drop("is_open")
 
 
+def expiring_reports(rides: DataFrame, requests: DataFrame) -> DataFrame:
+    """In batch, the ever closer drop-offs per request when requests and best distances expire."""
+    dropoffs = dropoffs_of(rides)
+    (newest,) = dropoffs.agg(F.max(_dropped_at())).first()
+    now = F.timestamp_micros(F.lit(newest).cast("bigint"))
+    return follow_with_resets(dropoffs, with_expiry(new_watches(requests)), now)[0]
+
+
 def stream_nearest_taxi(
     spark: SparkSession, rides: str, requests: str, output: str, run: Run
 ) -> None:

@@ -156,7 +156,7 @@ def closest_free_taxis(rides: DataFrame, requests: DataFrame, count: int = 3) ->
     events = taxi_events(rides, *END_POINT)
     is_free = is_end() & is_finite(*END_POINT)
     bands = fit_bins(events.where(is_free), F.col("end_lat"))[0].resized(LATITUDE_BANDS)
-    statuses = taxi_statuses(distinct_events(events), fit_on=events)
+    statuses = taxi_statuses(distinct_events(events, "taxi_id"), fit_on=events)
     free = statuses.where(is_free).withColumn("band", bands.of(F.col("end_lat")))
     moments = _Moments(requests)
 

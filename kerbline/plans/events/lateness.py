@@ -27,6 +27,27 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 QUANTILE_ACCURACY = 20_000
 
 
+def on_time_counts(events: DataFrame, size: timedelta = SECOND) -> DataFrame:
+    """In batch, each user's ``event_count`` per window, without the events that missed it."""
+    on_time = _on_time_by_user(with_clock(events, arrival_order(events)), size)
+    return on_time.groupBy(*on_time.columns).agg(F.count("*").alias("event_count"))
+
+
+def late_counts(events: DataFrame, size: timedelta = SECOND) -> DataFrame:
+    """In batch, the ``late_count`` of events that missed their window, per window of arrival time."""
+    late = _late_by_arrival(with_clock(events, arrival_order(events)), size)
+    return late.groupBy(*late.columns).agg(F.count("*").alias("late_count"))
+
+
+def _on_time_by_user(clocked: DataFrame, size: timedelta) -> DataFrame:
+    return clocked.where(~missed_window(size)).select("user_id", period_end("ts", size).alias("window_end"))
+
+
+def _late_by_arrival(clocked: DataFrame, size: timedelta) -> DataFrame:
+    window_end = period_end("arrival_time", size).alias("arrival_window_end")
+    return clocked.where(missed_window(size)).select(window_end)
+
+
 def losses_by_partition(
     events: DataFrame, delays_ms: Sequence[int] = TRIAL_DELAYS_MS, size: timedelta = SECOND
 ) -> DataFrame:
@@ -94,10 +115,9 @@ def stream_on_time_counts(
     """Append each user's count per window to ``<output>/counts``, and late events to ``late``."""
 
     def advance(step: Step, clocked: DataFrame) -> None:
-        clocked, is_late = step.reuse(clocked), missed_window(size)
-        step.emit(f"{output}/late", clocked.where(is_late))
-        window_end = period_end("ts", size).alias("window_end")
-        on_time = clocked.where(~is_late).select("user_id", window_end)
+        clocked = step.reuse(clocked)
+        step.emit(f"{output}/late", clocked.where(missed_window(size)))
+        on_time = _on_time_by_user(clocked, size)
         _emit_closed_counts(step, on_time, "ts", "window_end", "event_count", f"{output}/counts")
 
     run_clocked_steps(USER_EVENTS.stream(spark, events, run), advance, run)
@@ -109,8 +129,7 @@ def stream_late_counts(
     """Append, per window of arrival time, how many events had missed their own window."""
 
     def advance(step: Step, clocked: DataFrame) -> None:
-        window_end = period_end("arrival_time", size).alias("arrival_window_end")
-        late = clocked.where(missed_window(size)).select(window_end)
+        late = _late_by_arrival(clocked, size)
         _emit_closed_counts(step, late, "arrival_time", "arrival_window_end", "late_count", output)
 
     times = USER_EVENTS.stream(spark, events, run).select("event_id", "ts", "arrival_time")

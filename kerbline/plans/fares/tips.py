@@ -23,9 +23,6 @@ from kerbline.streaming.watermarks import watermarked
 LEADER = "window_end timestamp, driver_id bigint, tips double"
 DRIVER_HOUR = "window_end timestamp, driver_id bigint, fare_count bigint, tips double"
 
-# Hours, or days, share a partition only when they are this many apart.
-TIME_PARTITIONS = 16_384
-
 
 def hourly_tips(fares: DataFrame) -> DataFrame:
     """``fare_count`` and ``tips`` per ``window`` and driver, in batch or in a stream."""
@@ -56,8 +53,8 @@ class HourlyTipsTable:
     """
 
     def __init__(self, path: str):
-        self._fares = UpsertTable(f"{path}/fares", period_index("start_time", HOUR), TIME_PARTITIONS)
-        self._tips = UpsertTable(f"{path}/tips", period_index("window_end", HOUR), TIME_PARTITIONS)
+        self._fares = UpsertTable(f"{path}/fares", period_index("start_time", HOUR), clustered=True)
+        self._tips = UpsertTable(f"{path}/tips", period_index("window_end", HOUR), clustered=True)
 
     def load(self, fares: DataFrame) -> None:
         increment = fares.select("ride_id", "driver_id", "start_time", "tip")
@@ -68,7 +65,7 @@ class HourlyTipsTable:
             "fare_count",
             F.col("tips").cast("double"),
         )
-        self._tips.merge(totals, lambda _stored, recomputed: recomputed)
+        self._tips.replace(totals, ["window_end"])
 
 
 def stream_hourly_top_driver(spark: SparkSession, fares: str, output: Sink | str, run: Run) -> None:
@@ -88,8 +85,8 @@ def stream_live_leaders(spark: SparkSession, fares: str, output: str, run: Run)
 
     A refund can put the leader behind any other driver, so all sums are kept in ``<output>/sums``.
     """
-    sums = UpsertTable(f"{output}/sums", period_index("window.start", HOUR), TIME_PARTITIONS)
-    leaders = UpsertTable(f"{output}/leaders", period_index("window_end", DAY), TIME_PARTITIONS)
+    sums = UpsertTable(f"{output}/sums", period_index("window.start", HOUR), clustered=True)
+    leaders = UpsertTable(f"{output}/leaders", period_index("window_end", DAY), clustered=True)
 
     def merge(changed_sums: DataFrame) -> None:
         of_changed_hours = sums.replace(changed_sums, ["window", "driver_id"])

@@ -32,14 +32,18 @@ def start_events(rides: DataFrame, hold_out_every: int | None = None) -> DataFra
     return starts if hold_out_every is None else starts.where(F.col("ride_id") % hold_out_every != 0)
 
 
-def distinct_events(rides: DataFrame) -> DataFrame:
-    """Each event once, however often the queue delivered it."""
-    return rides.dropDuplicates(["ride_id", "is_start"])
+def distinct_events(rides: DataFrame, *filtered_on: str) -> DataFrame:
+    """Each event once, however often the queue delivered it.
 
+    Copies agree in every column, so naming more in ``filtered_on`` changes no result. It lets Spark
+    apply later filters on them before the shuffle.
+    """
+    return rides.dropDuplicates(["ride_id", "is_start", *filtered_on])
 
-def finished_rides(rides: DataFrame) -> DataFrame:
-    """Each END once. It carries all that is known about its ride."""
-    return rides.where(is_end()).dropDuplicates(["ride_id"])
+
+def finished_rides(rides: DataFrame, *filtered_on: str) -> DataFrame:
+    """Each END once, as in :func:`distinct_events`. It carries all that is known about its ride."""
+    return rides.where(is_end()).dropDuplicates(["ride_id", *filtered_on])
 
 
 def on_time_ride_stream(spark: SparkSession, rides: str, run: Run) -> DataFrame:

@@ -34,7 +34,7 @@ def idle_gaps(rides: DataFrame) -> DataFrame:
     """How long and how far each taxi went empty before each ride but its first."""
     order = KeyOrder.fit(rides, ["taxi_id"], ["start_time", "ride_id"])
     previous = F.struct("ride_id", "driver_id", "end_time", "end_lon", "end_lat")
-    paired = order.before(finished_rides(rides), previous=closest(previous))
+    paired = order.before(finished_rides(rides, "taxi_id"), previous=closest(previous))
     left_at = Point("previous.end_lon", "previous.end_lat")
     empty_km = F.when(in_city(left_at) & in_city(START_POINT), planar_km(left_at, START_POINT))
     return paired.where(F.isnotnull("previous")).select(

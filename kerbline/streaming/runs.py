@@ -68,7 +68,7 @@ class DrainedError(ValueError):
     """A job was given more input after all its windows had been closed."""
 
     def __init__(self, run: Run):
-        super().__init__(f"{run.checkpoint} has been drained; new input needs a new checkpoint")
+        super().__init__(f"{run.checkpoint} has been drained; new input needs a new checkpoint and output")
 
 
 def file_stream(spark: SparkSession, run: Run) -> DataStreamReader:

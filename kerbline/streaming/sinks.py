@@ -51,13 +51,19 @@ def as_sink(output: Sink | str) -> Sink:
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> bool:
-    """Add ``rows`` to a Parquet folder as ``batch=<batch_id>``; false if that is already there."""
-    folder = Location(rows.sparkSession, path)
+    """Add ``rows`` to a Parquet folder as ``batch=<batch_id>``; false if this query already has."""
+    spark = rows.sparkSession
+    folder = Location(spark, path)
     target = folder / f"batch={batch_id}"
-    if target.exists():
+    # A query keeps its id across restarts from one checkpoint.
+    signature = f"_query-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    if (target / signature).exists():
         return False
+    if target.exists():
+        raise FileExistsError(f"{path} holds the output of another checkpoint")
     draft = Draft(folder)
     rows.write.mode("append").parquet(draft.path)
+    (draft / signature).write_text("")
     draft.publish(target)
     return True
 

@@ -19,21 +19,24 @@ from kerbline.settings import shuffle_width
 from kerbline.storage import Draft, Location
 from kerbline.streaming.runs import Sink
 
+CLUSTERED_PARTITIONS_PER_TASK = 16
+
 _CONTENTS = "_contents.json"
 
 
 class UpsertTable:
     """A stored table whose rows are merged with changes.
 
-    ``home`` is a whole number computed from a row's key. Its remainder by ``partitions`` is the
-    row's partition, so keys that change together should get equal numbers. The first merge fixes
-    the number of partitions.
+    ``home`` is a whole number computed from a row's key, and its remainder picks the partition.
+    There is one partition per shuffle task. If keys that change together have equal homes, as with
+    hours, set ``clustered``: a merge then touches few partitions, so it pays to have many small
+    ones. The first merge fixes their number.
     """
 
-    def __init__(self, path: str, home: Column, partitions: int | None = None):
+    def __init__(self, path: str, home: Column, clustered: bool = False):
         self.path = path
         self._home = home
-        self._partitions = partitions
+        self._partitions_per_task = CLUSTERED_PARTITIONS_PER_TASK if clustered else 1
         self._own_versions: dict[int, Draft] = {}
 
     def merge(
@@ -47,7 +50,7 @@ class UpsertTable:
         spark = changes.sparkSession
         folder = Location(spark, self.path)
         version, contents = _latest(folder)
-        count = contents.get("partition_count") or self._partitions or shuffle_width(spark)
+        count = contents.get("partition_count") or self._partitions_per_task * shuffle_width(spark)
         partition = F.pmod(self._home, F.lit(count)).cast("int").alias("part")
         before = contents.get("versions", {})
 
@@ -72,11 +75,11 @@ class UpsertTable:
         return _read(folder, after, touched, changes.schema)
 
     def replace(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let each changed row take the place of the stored row with its key. Null is a key too."""
+        """Let the changed rows take the place of the stored rows with their keys. Null is a key too."""
 
         def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
             key = F.struct(F.lit(0), *keys).alias("_key")
-            unchanged = stored.select("*", key).join(newer.select(key), "_key", "left_anti")
+            unchanged = stored.select("*", key).join(newer.select(key).distinct(), "_key", "left_anti")
             return unchanged.drop("_key").unionByName(newer)
 
         with cached(changes):
@@ -102,6 +105,18 @@ def read_upserted(
     return _read(folder, versions, versions, schema or contents["schema"])
 
 
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The version folders that hold no current rows, for a retention job to remove.
+
+    Age doesn't tell, since an old version stays current for the partitions untouched since.
+    """
+    folder = Location(spark, path)
+    latest, contents = _latest(folder)
+    in_use = set(contents.get("versions", {}).values())
+    unused = (number for number in folder.numbered("version") if number < latest and number not in in_use)
+    return [f"{folder.path}/version={number}" for number in unused]
+
+
 def to_latest_per_key(path: str, keys: Sequence[str]) -> Sink:
     """A sink for update mode that keeps the latest row of each key."""
     table = UpsertTable(path, F.xxhash64(F.lit(0), *keys))

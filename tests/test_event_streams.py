@@ -1,4 +1,4 @@
-"""The telemetry, trade and event streams, delivery by delivery, and their batch forms."""
+"""The telemetry, trade and event streams, delivery by delivery."""
 
 from __future__ import annotations
 
@@ -6,12 +6,9 @@ from datetime import timedelta
 
 import pytest
 
-from kerbline import catalog
-from kerbline.frames import small_table
-from kerbline.functions.times import arrived_within
 from kerbline.plans.events import lateness, ordering, rules, smoke
-from kerbline.plans.telemetry import resequencing, segments, sessions
-from kerbline.plans.telemetry.style import CAR_ALLOWANCE, RATED_STRETCH, rated, readings
+from kerbline.plans.telemetry import segments, sessions
+from kerbline.plans.telemetry.style import RATED_STRETCH, rated, readings
 from kerbline.plans.trades import enrichment, history
 from kerbline.sources.tables import (
     CAR_EVENTS,
@@ -23,9 +20,8 @@ from kerbline.sources.tables import (
 )
 from kerbline.streaming.runs import Run
 from kerbline.streaming.sinks import to_function
-from kerbline.streaming.sorting import sort_events
 from tests.inputs import frame, reading, trade, update, user_event, write_tables
-from tests.support import assert_matches_sql, assert_rows, at
+from tests.support import assert_rows, at
 
 
 def test_only_a_gap_over_fifteen_seconds_ends_a_session(pipeline):
@@ -145,22 +141,3 @@ def test_a_late_update_shortens_a_stored_period(pipeline):
         job.upserted("update_id bigint, valid_from timestamp, valid_to timestamp, is_current boolean"),
         [(0, at(0), at(1), False), (60, at(1), at(2), False), (121, at(2), None, True)],
     )
-
-
-def test_batch_forms_give_the_streams_results(spark, awkward_tables):
-    cars = CAR_EVENTS.load(spark, awkward_tables)
-    on_time = cars.where(arrived_within("ts", CAR_ALLOWANCE))
-    sorted_columns = [column.split()[0] for column in resequencing.SORTED_READING.split(", ")]
-    default_rules = small_table(spark, rules.DEFAULT_RULES, PAIR_RULES.schema)
-    in_batch = {
-        resequencing.car_event_sort_stream: (
-            sort_events(cars, ["car_id"], CAR_ALLOWANCE).select(*sorted_columns)
-        ),
-        sessions.driving_sessions_stream: rated(sessions.sessions(readings(on_time))),
-        segments.driving_segments_stream: segments.driving_segments(on_time),
-        rules.rule_pair_matches_stream: (
-            rules.match_rules(EVENTS.load(spark, awkward_tables), default_rules)
-        ),
-    }
-    for stream, result in in_batch.items():
-        assert_matches_sql(result.toArrow(), catalog.plain_sql(stream), awkward_tables)

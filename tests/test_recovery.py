@@ -16,7 +16,7 @@ from kerbline.plans.rides import counts, facts, fleet
 from kerbline.plans.travel_time.slopes import stream_travel_time_predictions
 from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS, USER_EVENTS, write_table
 from kerbline.streaming.runs import Until
-from kerbline.streaming.upserts import UpsertTable, read_upserted
+from kerbline.streaming.upserts import UpsertTable, read_upserted, superseded_versions
 from tests.inputs import end, fare, start, user_event
 from tests.support import assert_rows, at, files_below, rows_of
 
@@ -135,15 +135,26 @@ def test_merges_remove_only_versions_that_they_wrote(spark, tmp_path):
     def merge(table: UpsertTable, value: int) -> None:
         table.replace(spark.range(4).withColumn("value", F.lit(value)), ["id"])
 
-    merge(UpsertTable(str(tmp_path), F.col("id"), partitions=2), 0)
+    merge(UpsertTable(str(tmp_path), F.col("id")), 0)
     of_earlier_run = files_below(tmp_path)
-    table = UpsertTable(str(tmp_path), F.col("id"), partitions=3)
+    table = UpsertTable(str(tmp_path), F.col("id"), clustered=True)
     for value in (1, 2, 3):
         merge(table, value)
     assert_rows(read_upserted(spark, str(tmp_path)), [(key, 3) for key in range(4)])
     assert of_earlier_run.items() <= files_below(tmp_path).items()
     assert sorted(folder.name[-1] for folder in tmp_path.glob("version=*")) == ["1", "3", "4"]
 
+    table.replace(spark.range(1).withColumn("value", F.lit(4)), ["id"])
+    assert superseded_versions(spark, str(tmp_path)) == [f"{tmp_path}/version=1"]
+
+
+def test_an_output_refuses_the_batches_of_another_checkpoint(pipeline):
+    job = pipeline(stream_travel_time_predictions, RIDE_EVENTS)
+    job.drain([start(1, 0)])
+    job.checkpoint = job.checkpoint.with_name("another")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job.drain([start(2, 0)])
+
 
 def test_an_existing_output_is_never_overwritten(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
