@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,14 @@ def finite_or_zero(value: Column | str) -> Column:
     return F.when(is_finite(value), widened(value)).otherwise(0.0)
 
 
+def next_double(value: Column, direction: int) -> Column:
+    """The neighbouring double above (``direction`` 1) or below (-1) a finite one.
+
+    The step is between a half and one and a half of their spacing, so the sum lands on it.
+    """
+    return value + direction * F.greatest(F.abs(value) * (1.25 * 2.0**-53), F.lit(math.ulp(0.0)))
+
+
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the decimal sum, with null as 0. It doesn't depend on the order of the rows."""
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -80,6 +80,15 @@ def _visits_to_earlier_slices(busy: DataFrame) -> DataFrame:
         known = F.array_max(F.filter(slices, lambda other: other["first_version"] <= arrival))
         return F.filter(slices, lambda other: other[SLICE] >= F.coalesce(known[SLICE], F.lit(0)))
 
+    def unbeaten(slices: Column) -> Column:
+        """Without the slices whose versions all came after, or with, one of a later slice."""
+
+        def add(kept: Column, earlier: Column) -> Column:
+            is_beaten = F.get(kept, 0)["first_version"] <= earlier["first_version"]
+            return F.when(is_beaten, kept).otherwise(F.array_prepend(kept, earlier))
+
+        return F.aggregate(F.reverse(slices), F.slice(slices, 1, 0), add)
+
     is_row, arrival = F.col("is_row"), F.col("arrival")
     slices = busy.groupBy("key", SLICE).agg(
         F.min(F.when(~is_row, arrival)).alias("first_version"),
@@ -88,7 +97,7 @@ def _visits_to_earlier_slices(busy: DataFrame) -> DataFrame:
     before = Window.partitionBy("key").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     with_versions = F.when(F.isnotnull("first_version"), F.struct(SLICE, "first_version"))
     reach = slices.withColumn("earlier", F.collect_list(with_versions).over(before)).select(
-        "key", SLICE, back_to_first_known(F.col("earlier"), F.col("first_row")).alias("earlier")
+        "key", SLICE, unbeaten(back_to_first_known(F.col("earlier"), F.col("first_row"))).alias("earlier")
     )
     return (
         busy.where(is_row)

@@ -84,17 +84,18 @@ class DropoffSearch:
 
     A watch with no best distance first meets the drop-offs just after its start. Anything later has
     to be at least as close as the best of those, so it is looked for only in the narrow band of
-    latitude around the watch's place.
+    latitude around the watch's place. One that is just as close is found only with ``keep_ties``.
     """
 
-    def __init__(self, dropoffs: DataFrame):
+    def __init__(self, dropoffs: DataFrame, keep_ties: bool = False):
         self._dropoffs = dropoffs
+        self._keep_ties = keep_ties
         self._times, latitudes = fit_bins(dropoffs, _dropped_at(), F.col("end_lat"), quantiles=TIME_QUANTILES)
         self._bands = latitudes.resized(LATITUDE_BANDS)
         self._periods = self._times.resized(PERIODS)
 
     def contenders(self, watches: DataFrame, watch_count: int) -> DataFrame:
-        """Pairs with their ``km``, among them all that are no farther than any earlier pair."""
+        """Pairs with their ``km``, among them all that no earlier pair beats."""
         since, until, horizon = F.col("since"), F.col("until"), F.col("horizon")
         watches = watches.select(*_WATCH_COLUMNS, F.col("best_km").alias("limit"))
         found = []
@@ -144,11 +145,11 @@ class DropoffSearch:
         in_time = _dropped_at().between(F.col("since"), F.coalesce("until", _dropped_at()))
         return self._within_limit(pairs.where(in_time))
 
-    @staticmethod
-    def _within_limit(pairs: DataFrame) -> DataFrame:
+    def _within_limit(self, pairs: DataFrame) -> DataFrame:
+        km, limit = F.col("km"), F.col("limit")
         return (
             pairs.withColumn("km", planar_km(Point("lon", "lat"), END_POINT))
-            .where(F.isnull("limit") | (F.col("km") <= F.col("limit")))
+            .where(limit.isNull() | (km <= limit if self._keep_ties else km < limit))
             .select(*_REPORT_COLUMNS, "best_km", "best_at")
         )
 
@@ -172,8 +173,8 @@ def nearest_of(pairs: DataFrame) -> DataFrame:
 
 def nearest_taxis(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """For each location request, the taxi that has dropped off closest since, in batch."""
-    watches = new_watches(requests)
-    return nearest_of(DropoffSearch(dropoffs_of(rides)).contenders(watches, watches.count()))
+    watches, search = new_watches(requests), DropoffSearch(dropoffs_of(rides), keep_ties=True)
+    return nearest_of(search.contenders(watches, watches.count()))
 
 
 def closer_dropoffs(rides: DataFrame, requests: DataFrame) -> DataFrame:
@@ -251,7 +252,7 @@ def stream_nearest_taxi(
 
         before = step.recall("nearest", NEAREST_TAXI)
         limits = before.select("request_id", F.col("km").alias("best_km"))
-        pairs = DropoffSearch(dropoffs).contenders(
+        pairs = DropoffSearch(dropoffs, keep_ties=True).contenders(
             watches.drop("best_km").join(limits, "request_id", "left"), watches.count()
         )
         nearest = checkpointed(nearest_of(pairs.select(*before.columns).union(before)))

@@ -48,7 +48,8 @@ def sessions(
     if cleaned.isStreaming:
         grouped = cleaned.groupBy("car_id", F.session_window("ts", interval_text(gap)))
     else:
-        order = KeyOrder.fit(cleaned if fit_on is None else fit_on, ["car_id"], ["ts"])
+        by_time = [name for name in ("ts", "event_id") if name in cleaned.columns]
+        order = KeyOrder.fit(cleaned if fit_on is None else fit_on, ["car_id"], by_time)
         goes_on = micros_between("previous", "ts") <= micros(gap)
         opening = F.when(goes_on, None).otherwise(F.col("ts"))
         spaced = order.before(cleaned, previous=maximum("ts"))

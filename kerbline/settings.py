@@ -22,7 +22,7 @@ class Setting:
 
 
 # Ordered operators don't cut a busy key into slices smaller than this.
-SLICE_ROWS = Setting("spark.kerbline.sliceRows", 50_000)
+SLICE_ROWS = Setting("spark.kerbline.sliceRows", 30_000)
 
 # A side of a join is broadcast only if it is known to have at most this many rows.
 BROADCAST_ROWS = Setting("spark.kerbline.broadcastRows", 500_000)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.numbers import next_double
 from kerbline.sources.layouts import INT_PATTERN, NUMBER_PATTERN, matches
 
 # What a filter may compare.
@@ -60,35 +64,36 @@ def ongoing_requests(requests: DataFrame) -> DataFrame:
 def filter_requests(requests: DataFrame) -> DataFrame:
     """Requests such as ``is_start = 1 AND age_minutes > 20``. A filter is data, never run as code.
 
-    For each name, ``limits`` has the tightest bounds that the filter sets: ``above``,
-    ``at_least``, ``at_most`` and ``below``, each null if it sets none.
+    Its comparisons come down to one closed range of doubles per name. The arrays ``lowest`` and
+    ``highest`` hold these in the order of the names, with null for a name that isn't compared.
     """
 
-    def tightest(name: str, signs: str, pick: str) -> str:
-        numbers = f"regexp_extract_all(body, '{name} {signs} ([^ ]+)')"
-        return f"{pick}(try_cast({numbers} AS ARRAY<DOUBLE>))"
-
-    limits = (
-        f"""struct(
-            {tightest(name, ">", "array_max")} AS above,
-            {tightest(name, ">?=", "array_max")} AS at_least,
-            {tightest(name, "<?=", "array_min")} AS at_most,
-            {tightest(name, "<", "array_min")} AS below
-        ) AS {name}"""
-        for name in FILTER_NAMES
-    )
-    return _well_formed(requests, "filter", F.expr(f"struct({', '.join(limits)}) AS limits"))
+    def ends(sign: str, tightest: Callable[[Column], Column], inward: int) -> Column:
+        def of_name(name: Column) -> Column:
+            strict, loose = _bounds(name, sign), _bounds(name, f"{sign}?=")
+            closed = F.transform(strict, lambda bound: next_double(bound, inward))
+            end = tightest(F.array_append(F.concat(closed, loose), -inward * math.inf))
+            return F.when(F.contains("body", name), end)
+
+        return F.transform(F.lit(list(FILTER_NAMES)), of_name)
+
+    lowest, highest = ends(">", F.array_max, 1), ends("<", F.array_min, -1)
+    return _well_formed(requests, "filter", lowest.alias("lowest"), highest.alias("highest"))
+
+
+def _bounds(name: Column, signs: str) -> Column:
+    """The numbers that a filter compares ``name`` with by an operator that fits ``signs``."""
+    numbers = F.regexp_extract_all("body", F.concat(name, F.lit(f" {signs} ([^ ]+)")))
+    return numbers.try_cast("array<double>")
 
 
 def within_limits() -> Column:
-    """Whether a row with all the filter names as columns passes the ``limits`` beside them.
+    """Whether a row that has all the filter names as columns lies in the ranges beside them.
 
-    Values are compared as doubles. Null and NaN fail every bound.
+    Null fails, and so does NaN, which Spark sorts above infinity.
     """
-    signs = {"above": ">", "at_least": ">=", "at_most": "<=", "below": "<"}
     checks = (
-        f"(limits.{name}.{bound} IS NULL OR nanvl(double({name}), NULL) {sign} limits.{name}.{bound})"
-        for name in FILTER_NAMES
-        for bound, sign in signs.items()
+        f"(lowest[{n}] IS NULL OR lowest[{n}] <= double({name}) AND double({name}) <= highest[{n}])"
+        for n, name in enumerate(FILTER_NAMES)
     )
     return F.expr(" AND ".join(checks))
