@@ -101,14 +101,16 @@ class KeyOrder:
         row_count: int | None = None,
     ) -> KeyOrder:
         """Sample ``rows`` for busy keys. Pass ``row_count`` if it is known, to save a job."""
-        key_hash = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
+        # As SQL text, a list of thousands of busy keys is one expression instead of thousands.
+        key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys) or "0")
         place = F.struct(F.expr(key_hash).alias("_key"), *order)
         found = _sample_cuts(rows, place, rows.count() if row_count is None else row_count)
         cuts = is_busy = None
         if found or not keys:
             cuts = Cuts([cut for _, cut in found], rows.select(place).schema[0].dataType)
         if found:
-            is_busy = F.expr(f"{key_hash} IN ({', '.join(sorted({f'{key}L' for key, _ in found}))})")
+            busy_hashes = ", ".join(sorted({f"{key}L" for key, _ in found}))
+            is_busy = F.expr(f"{key_hash} IN ({busy_hashes})")
             place = F.when(is_busy, place)
         return cls(tuple(keys), tuple(order), place, cuts, is_busy)
 

@@ -70,8 +70,10 @@ def farthest_pair(stations: DataFrame) -> DataFrame:
     tiles = tiled.groupBy("tile").agg(
         F.array(*map(F.min, axes)).alias("low"),
         F.array(*map(F.max, axes)).alias("high"),
-        F.max_by(F.array(*axes), "id").alias("member"),
-        F.max("id").alias("member_id"),
+        F.max("id").alias("last_id"),
+        F.max_by(F.array(*axes), "id").alias("last"),
+        F.min("id").alias("first_id"),
+        F.min_by(F.array(*axes), "id").alias("first"),
     )
     promising = small_table(
         stations.sparkSession, _promising_tiles(tiles.collect()), "from_tile long, to_tile long"
@@ -91,10 +93,11 @@ def _promising_tiles(tiles: list[Row]) -> list[list[int]]:
     """The tile pairs whose boxes allow a chord as long as one that two members are known to have."""
     if not tiles:
         return []
-    numbers, low, high, member, member_id = map(np.array, zip(*tiles))
+    numbers, low, high, last_id, last, first_id, first = map(np.array, zip(*tiles))
+    has_pairs = last_id[:, None] > first_id
     longest_possible = (np.maximum(high[:, None] - low, high - low[:, None]) ** 2).sum(axis=2)
-    known = ((member[:, None] - member) ** 2).sum(axis=2) * (member_id[:, None] != member_id)
-    return numbers[np.argwhere(longest_possible >= known.max() * (1 - 1e-9))].tolist()
+    longest_known = (((last[:, None] - first) ** 2).sum(axis=2) * has_pairs).max()
+    return numbers[np.argwhere(has_pairs & (longest_possible >= longest_known * (1 - 1e-9)))].tolist()
 
 
 def station_distances(spark: SparkSession, tables: str) -> DataFrame:

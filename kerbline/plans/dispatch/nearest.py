@@ -1,13 +1,10 @@
 """The drop-offs closest to a requested place, from the time of the request on.
 
-A *watch* is a request being served: its place, the ``since`` and ``until`` of the drop-offs that
-count (microseconds, both included; no ``until`` means for ever), and the distance ``best_km`` and
-time ``best_at`` of its best one so far, if any.
+Requests are served as watches, which :mod:`kerbline.plans.dispatch.dropoff_search` describes.
 """
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 from functools import reduce
 
@@ -15,18 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.frames import no_rows, union_all_columns
-from kerbline.functions.geo import Point, latitude_reach, planar_km
-from kerbline.functions.numbers import is_finite
-from kerbline.functions.rides import END_POINT, TAXI_ALLOWANCE, event_time, is_end
-from kerbline.functions.times import floor_div, micros, shifted
-from kerbline.operators.ordered import KeyOrder, closest, minimum
-from kerbline.operators.ranges import broadcast_if_small, fit_bins, range_join
+from kerbline.functions.rides import END_POINT, TAXI_ALLOWANCE, event_time
+from kerbline.functions.times import micros, shifted
+from kerbline.operators.ordered import KeyOrder, closest
 from kerbline.plans.dispatch.desk import (
     replay_requests,
     request_stream,
     serve_in_event_time,
     set_malformed_aside,
 )
+from kerbline.plans.dispatch.dropoff_search import (
+    REPORT_COLUMNS,
+    DropoffSearch,
+    dropoffs_of,
+    dropped_at,
+    is_dropoff,
+)
 from kerbline.sources.requests import nearest_requests
 from kerbline.sources.tables import RIDE_EVENTS, TAXI_REQUESTS
 from kerbline.storage import checkpointed
@@ -46,26 +47,6 @@ BEST_LIFETIME = timedelta(hours=8)
 # A request still meets all its drop-offs if it reaches the job this long after them.
 REQUEST_GRACE = timedelta(minutes=10)
 
-# How finely the search divides the drop-offs: for a watch's first look, and for all later ones.
-TIME_QUANTILES = 500
-PERIODS = 16
-LATITUDE_BANDS = 128
-
-_REPORT_COLUMNS = ["request_id", "ride_id", "taxi_id", "end_time", "km"]
-_WATCH_COLUMNS = ["request_id", "lon", "lat", "since", "until", "best_km", "best_at"]
-
-
-def _is_dropoff() -> Column:
-    return is_end() & is_finite(*END_POINT)
-
-
-def _dropped_at() -> Column:
-    return F.unix_micros("end_time")
-
-
-def dropoffs_of(rides: DataFrame) -> DataFrame:
-    return rides.where(_is_dropoff()).select("ride_id", "taxi_id", "end_time", *END_POINT)
-
 
 def new_watches(requests: DataFrame) -> DataFrame:
     """Open-ended watches for the well-formed location requests."""
@@ -79,92 +60,6 @@ def new_watches(requests: DataFrame) -> DataFrame:
     )
 
 
-class DropoffSearch:
-    """Finds the drop-offs that matter to each watch, without trying all of them.
-
-    A watch with no best distance first meets the drop-offs just after its start. Anything later has
-    to be at least as close as the best of those, so it is looked for only in the narrow band of
-    latitude around the watch's place. One that is just as close is found only with ``keep_ties``.
-    """
-
-    def __init__(self, dropoffs: DataFrame, keep_ties: bool = False):
-        self._dropoffs = dropoffs
-        self._keep_ties = keep_ties
-        self._times, latitudes = fit_bins(dropoffs, _dropped_at(), F.col("end_lat"), quantiles=TIME_QUANTILES)
-        self._bands = latitudes.resized(LATITUDE_BANDS)
-        self._periods = self._times.resized(PERIODS)
-
-    def contenders(self, watches: DataFrame, watch_count: int) -> DataFrame:
-        """Pairs with their ``km``, among them all that no earlier pair beats."""
-        since, until, horizon = F.col("since"), F.col("until"), F.col("horizon")
-        watches = watches.select(*_WATCH_COLUMNS, F.col("best_km").alias("limit"))
-        found = []
-        for reach in self._horizons():
-            watches = watches.withColumn("horizon", F.when(F.isnull("best_km"), reach).otherwise(since - 1))
-            found.append(self._by_time(watches, F.least(until, horizon), watch_count))
-            closest_met = found[-1].groupBy("request_id").agg(F.min("km").alias("met"))
-            watches = (
-                watches.where(horizon < F.coalesce(until, horizon + 1))
-                .join(broadcast_if_small(closest_met, watch_count), "request_id", "left")
-                .withColumns({"since": horizon + 1, "limit": F.least("limit", "met")})
-                .drop("met")
-            )
-        found.append(self._by_latitude(watches, watch_count))
-        return reduce(DataFrame.union, found)
-
-    def _horizons(self) -> list[Column]:
-        """How far each look by time reaches; null is to the end.
-
-        The second quantile after a watch's start has drop-offs before it even if the watch begins
-        in a lull. Where that is far more than the square root of all drop-offs, which balances the
-        pairs before and after, a shorter look comes first.
-        """
-        since = F.col("since")
-        second_quantile = F.get(self._times.next_quantiles(since), 1).cast("bigint")
-        excess = math.isqrt(self._times.row_count) // TIME_QUANTILES
-        if excess < 2:
-            return [second_quantile]
-        return [since + floor_div(second_quantile - since, 2 * excess), second_quantile]
-
-    def _by_time(self, watches: DataFrame, last: Column, watch_count: int) -> DataFrame:
-        pairs = range_join(
-            self._dropoffs, _dropped_at(), watches, F.col("since"), last, self._times, range_count=watch_count
-        )
-        return self._within_limit(pairs)
-
-    def _by_latitude(self, watches: DataFrame, watch_count: int) -> DataFrame:
-        pairs = range_join(
-            self._dropoffs.withColumn("period", self._periods.of(_dropped_at())),
-            F.col("end_lat"),
-            watches.withColumn("period", F.explode(self._periods.covering("since", "until"))),
-            *latitude_reach("lat", F.col("limit")),
-            self._bands,
-            on=["period"],
-            range_count=watch_count * PERIODS,
-        )
-        in_time = _dropped_at().between(F.col("since"), F.coalesce("until", _dropped_at()))
-        return self._within_limit(pairs.where(in_time))
-
-    def _within_limit(self, pairs: DataFrame) -> DataFrame:
-        km, limit = F.col("km"), F.col("limit")
-        return (
-            pairs.withColumn("km", planar_km(Point("lon", "lat"), END_POINT))
-            .where(limit.isNull() | (km <= limit if self._keep_ties else km < limit))
-            .select(*_REPORT_COLUMNS, "best_km", "best_at")
-        )
-
-    def improvements(self, watches: DataFrame, watch_count: int) -> DataFrame:
-        """The pairs closer than every earlier one, with ``previous_at``, the time of the one beaten."""
-        pairs = checkpointed(self.contenders(watches, watch_count).distinct())
-        order = KeyOrder.fit(pairs, ["request_id"], ["end_time", "ride_id"])
-        scanned = order.before(pairs, earlier=minimum(F.struct("km", _dropped_at().alias("at"))))
-        known = F.struct(F.col("best_km").alias("km"), F.col("best_at").alias("at"))
-        to_beat = F.least("earlier", F.when(F.isnotnull("best_km"), known))
-        return scanned.where(to_beat.isNull() | (F.col("km") < to_beat["km"])).select(
-            *_REPORT_COLUMNS, to_beat["at"].alias("previous_at")
-        )
-
-
 def nearest_of(pairs: DataFrame) -> DataFrame:
     """Each request's closest pair; ties go to the smallest taxi id."""
     nearest = pairs.groupBy("request_id").agg(F.min(F.struct("km", "taxi_id")).alias("nearest"))
@@ -181,7 +76,7 @@ def closer_dropoffs(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """For each location request, every later drop-off that beat the closest one so far."""
     watches = new_watches(requests)
     found = DropoffSearch(dropoffs_of(rides)).improvements(watches, watches.count())
-    return found.select(*_REPORT_COLUMNS)
+    return found.select(*REPORT_COLUMNS)
 
 
 def with_expiry(watches: DataFrame) -> DataFrame:
@@ -207,13 +102,13 @@ def follow_with_resets(
     watches = checkpointed(watches.withColumn("is_open", F.col("lon") != 0))
     while open_count := watches.where("is_open").count():
         found = search.improvements(watches.where("is_open"), open_count)
-        follows_lapse = _dropped_at() - F.col("previous_at") > lifetime
+        follows_lapse = dropped_at() - F.col("previous_at") > lifetime
         # This window sees only a watch's record-breaking drop-offs.
         so_far = Window.partitionBy("request_id").orderBy("end_time", "ride_id")
         valid = found.withColumn("lapses", F.count_if(follows_lapse).over(so_far)).where("lapses = 0")
-        reports.append(valid.select(*_REPORT_COLUMNS))
+        reports.append(valid.select(*REPORT_COLUMNS))
 
-        latest = valid.groupBy("request_id").agg(F.min("km").alias("km"), F.max(_dropped_at()).alias("at"))
+        latest = valid.groupBy("request_id").agg(F.min("km").alias("km"), F.max(dropped_at()).alias("at"))
         best_km, best_at = F.coalesce("km", "best_km"), F.coalesce("at", "best_at")
         lapsed = F.coalesce(best_at + lifetime < F.least("until", F.unix_micros(now)), F.lit(False))
         changes = {
@@ -231,7 +126,7 @@ def follow_with_resets(
 def expiring_reports(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """In batch, the ever closer drop-offs per request when requests and best distances expire."""
     dropoffs = dropoffs_of(rides)
-    (newest,) = dropoffs.agg(F.max(_dropped_at())).first()
+    (newest,) = dropoffs.agg(F.max(dropped_at())).first()
     now = F.timestamp_micros(F.lit(newest).cast("bigint"))
     return follow_with_resets(dropoffs, with_expiry(new_watches(requests)), now)[0]
 
@@ -259,7 +154,7 @@ def stream_nearest_taxi(
         step.keep("nearest", nearest)
         step.perform(lambda: answers.merge(nearest, lambda _stored, current: current))
 
-    events = RIDE_EVENTS.stream(spark, rides, run).where(_is_dropoff())
+    events = RIDE_EVENTS.stream(spark, rides, run).where(is_dropoff())
     needed = events.select("ride_id", "is_start", "taxi_id", "end_time", *END_POINT, "arrival_time")
     control = request_stream(spark, requests, "nearest", run)
     run_steps([needed], advance, run, clocks=["arrival_time"], control=control)
@@ -289,7 +184,7 @@ def stream_expiring_nearest_taxi(
     events = RIDE_EVENTS.stream(spark, rides, run).select(
         "ride_id", "is_start", "taxi_id", event_time().alias("event_time"), *END_POINT, "arrival_time"
     )
-    serve_in_event_time(events, requests, "nearest", answer, output, run, disorder, only=_is_dropoff())
+    serve_in_event_time(events, requests, "nearest", answer, output, run, disorder, only=is_dropoff())
 
 
 def nearest_taxi_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,6 +19,9 @@ from kerbline.streaming.upserts import to_latest_per_key
 # HyperLogLog with 2**14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Lets a task hold a week of windows, 64 MB at most, before Spark falls back to sorting its events.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 DRIVER_COUNT = "driver_id bigint, event_count bigint"
 RUNNING_COUNT = (
     "driver_id bigint, running_count bigint, ride_id bigint, is_start boolean, "
@@ -80,7 +83,8 @@ def stream_running_counts(spark: SparkSession, rides: str, output: str, run: Run
 
 def stream_active_fleet(spark: SparkSession, rides: str, output: Sink | str, run: Run) -> None:
     """Append the estimated numbers of active taxis and drivers as each window closes."""
-    run_stream(active_fleet_estimates(on_time_ride_stream(spark, rides, run)), as_sink(output), run)
+    estimates = active_fleet_estimates(on_time_ride_stream(spark, rides, run))
+    run_stream(estimates, as_sink(output), run, conf=_SKETCHES_IN_MEMORY)
 
 
 def driver_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:

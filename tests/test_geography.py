@@ -13,7 +13,7 @@ from kerbline.functions.rides import END_POINT, START_POINT
 from kerbline.functions.sql import register_functions
 from kerbline.functions.times import millis_between
 from kerbline.plans.bikes.distances import distance_table, farthest_pair
-from kerbline.plans.dispatch import nearest
+from kerbline.plans.dispatch import dropoff_search, nearest
 from kerbline.plans.places.locations import measure_rides
 from kerbline.plans.places.routes import cells_on_routes
 from kerbline.sources.tables import BIKE_STATIONS, RIDE_EVENTS, TAXI_REQUESTS
@@ -80,16 +80,16 @@ def test_routes_of_every_small_extent_equal_a_stepwise_walk(spark):
 
 @pytest.mark.parametrize("quantiles", [2, 8])
 def test_pruning_by_a_short_first_look_loses_no_improvement(spark, monkeypatch, quantiles):
-    monkeypatch.setattr(nearest, "TIME_QUANTILES", quantiles)
+    monkeypatch.setattr(dropoff_search, "TIME_QUANTILES", quantiles)
     report, tables = nearest.nearest_taxi_improvements, sample_tables("sf0.01")
     assert_matches_sql(report(spark, tables).toArrow(), plain_sql(report), tables)
 
 
 def test_the_nearest_search_pairs_a_request_with_few_dropoffs(spark):
     tables = sample_tables("sf0.01")
-    dropoffs = nearest.dropoffs_of(RIDE_EVENTS.load(spark, tables))
+    dropoffs = dropoff_search.dropoffs_of(RIDE_EVENTS.load(spark, tables))
     watches = nearest.new_watches(TAXI_REQUESTS.load(spark, tables))
-    pairs = nearest.DropoffSearch(dropoffs).contenders(watches, watches.count())
+    pairs = dropoff_search.DropoffSearch(dropoffs).contenders(watches, watches.count())
     assert pairs.count() < 0.1 * dropoffs.count() * watches.count()
 
 
