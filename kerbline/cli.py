@@ -51,19 +51,30 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in {"report": report, **dict(sorted(catalog.jobs().items()))}.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            name.replace("_", "-"), help=description.splitlines()[0], description=description
+            name.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
+            epilog=_report_list() if job is report else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         _add_arguments(command, job)
     return parser
 
 
+def _report_list() -> str:
+    entries = (
+        f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}".replace("``", "")
+        for name, function in catalog.reports().items()
+    )
+    return "\n".join(["reports:", *entries])
+
+
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         style = _ARGUMENT_STYLES.get(parameter.annotation.removesuffix(" | None"), {})
         if job is report and name == "name":
-            names = sorted(catalog.reports())
-            command.add_argument(name, choices=names, metavar="name", help=", ".join(names))
+            command.add_argument(name, choices=list(catalog.reports()), metavar="name", help="see below")
         elif parameter.annotation == "Run":
             _add_run_arguments(command)
         elif parameter.default is parameter.empty:

@@ -105,20 +105,20 @@ class KeyOrder:
         key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys) or "0")
         place = F.struct(F.expr(key_hash).alias("_key"), *order)
         found = _sample_cuts(rows, place, rows.count() if row_count is None else row_count)
-        cuts = is_busy = None
-        if found or not keys:
-            cuts = Cuts([cut for _, cut in found], rows.select(place).schema[0].dataType)
-        if found:
-            busy_hashes = ", ".join(sorted({f"{key}L" for key, _ in found}))
-            is_busy = F.expr(f"{key_hash} IN ({busy_hashes})")
-            place = F.when(is_busy, place)
-        return cls(tuple(keys), tuple(order), place, cuts, is_busy)
+        if not found:
+            return cls(tuple(keys), tuple(order), place, None, None)
+        cuts = Cuts([cut for _, cut in found], rows.select(place).schema[0].dataType)
+        busy_hashes = ", ".join(sorted({f"{key}L" for key, _ in found}))
+        is_busy = F.expr(f"{key_hash} IN ({busy_hashes})")
+        return cls(tuple(keys), tuple(order), F.when(is_busy, place), cuts, is_busy)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which never falls along a key's order."""
-        if self.cuts is None:
-            return rows.withColumn(SLICE, F.lit(0))
-        return self.cuts.locate(rows, self.place, SLICE)
+        if self.cuts is not None:
+            return self.cuts.locate(rows, self.place, SLICE)
+        # Without keys and cuts, the whole table was counted and found small enough for one task.
+        # Computing its 0 spares the warning that Spark gives for a window without partitions.
+        return rows.withColumn(SLICE, F.lit(0) if self.keys else F.pmod(F.hash(*self.order), F.lit(1)))
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, over the key's rows up to and including this one."""

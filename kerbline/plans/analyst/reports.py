@@ -94,14 +94,14 @@ def popular_places_sql(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_event_counts_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """The starts and ends of each hour."""
+    """How many rides began and how many ended in each closed hour, by streaming SQL."""
     return replay_sql(spark, tables, HOURLY_EVENT_COUNTS, ["rides"]).appended(
         "window_start timestamp, is_start boolean, event_count bigint"
     )
 
 
 def hourly_fare_totals_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """The fare totals of each hour and payment type."""
+    """Fares, tips, tolls and takings of each closed hour by payment type, by streaming SQL."""
     return replay_sql(spark, tables, HOURLY_FARE_TOTALS, ["fares"]).appended(
         "window_start timestamp, payment_type string, fare_count bigint, "
         "tips double, tolls double, total double"
@@ -109,7 +109,7 @@ def hourly_fare_totals_sql(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def duration_by_passengers_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """The mean ride duration for each number of passengers."""
+    """The running mean of ride duration for each party size, kept by streaming SQL."""
     done = replay_sql(spark, tables, DURATION_BY_PASSENGERS, ["rides"], keys=["passenger_cnt"])
     return done.upserted("passenger_cnt smallint, ride_count bigint, mean_millis double")
 

@@ -101,5 +101,5 @@ def _promising_tiles(tiles: list[Row]) -> list[list[int]]:
 
 
 def station_distances(spark: SparkSession, tables: str) -> DataFrame:
-    """The distance table of the stored stations."""
+    """Great-circle kilometres from each station to each other, as a lookup table for planners."""
     return distance_table(BIKE_STATIONS.load(spark, tables))

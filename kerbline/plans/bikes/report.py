@@ -71,7 +71,7 @@ def run_bike_report(spark: SparkSession, trips: str, stations: str, output: str)
 
 
 def bike_share_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The report on the archived trip and station files."""
+    """From text files: the most used bike and its trips, long trips, fleet size and network span."""
     trips, stations = (
         unpack(archived_feed(spark, tables, feed)) for feed in ("bike_trip", "bike_station")
     )

@@ -97,7 +97,7 @@ def bike_trips_with_stations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def station_daily_flows(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily flows of the stored trips."""
+    """Bikes out and in per station and day, with the balance that shows where to restock."""
     return daily_flows(BIKE_TRIPS.load(spark, tables), BIKE_STATIONS.load(spark, tables))
 
 

@@ -130,20 +130,20 @@ def run_bike_sketches(spark: SparkSession, trips: str, output: str) -> DataFrame
 
 
 def bike_usage_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """The maintenance ranking of all bikes in the stored trips."""
+    """All bikes from most to least ridden, with trips and kilometres, to schedule servicing."""
     return rank_bikes(BIKE_TRIPS.load(spark, tables), BIKE_STATIONS.load(spark, tables))
 
 
 def busiest_bike_itinerary(spark: SparkSession, tables: str) -> DataFrame:
-    """The itinerary of the most used bike in the stored trips."""
+    """Where the most ridden bike went, trip by trip, with its time in use so far."""
     return itinerary_of_busiest_bike(BIKE_TRIPS.load(spark, tables))
 
 
 def bike_relocations(spark: SparkSession, tables: str) -> DataFrame:
-    """The relocations that the stored trips reveal."""
+    """Between which terminals bikes were carried, seen from trips that don't join up."""
     return relocations(BIKE_TRIPS.load(spark, tables))
 
 
 def approx_bike_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """The estimated distinct bikes in the stored trips."""
+    """About how many different bikes left each terminal, rode in each month, and exist overall."""
     return run_bike_sketches(spark, BIKE_TRIPS.path_in(tables), scratch_path(spark, "sketches"))

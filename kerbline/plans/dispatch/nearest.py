@@ -194,10 +194,10 @@ def nearest_taxi_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nearest_taxi_expiring_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The reports for the stored requests when requests and best distances expire."""
+    """Each new closest drop-off per requested place, until newer requests push it out."""
     return replay_requests(stream_expiring_nearest_taxi, spark, tables).appended(REPORT, "answers")
 
 
 def nearest_taxi_improvements(spark: SparkSession, tables: str) -> DataFrame:
-    """Every improvement for the stored requests, which never expire here."""
+    """How the closest drop-off to each requested place improved, one record after another."""
     return closer_dropoffs(RIDE_EVENTS.load(spark, tables), TAXI_REQUESTS.load(spark, tables))

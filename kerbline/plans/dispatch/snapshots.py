@@ -237,12 +237,12 @@ def run_taxi_query(
 
 
 def ongoing_rides_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The answers to the stored requests for ongoing rides."""
+    """For each dispatcher's question, the taxis that had been occupied for its number of minutes."""
     return replay_requests(stream_ongoing_rides, spark, tables).appended(ONGOING_RIDE, "answers")
 
 
 def taxi_filter_requests_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The matches of the stored filter requests."""
+    """The events that each typed filter found in the fleet's status and while it was in force."""
     return replay_requests(stream_taxi_filters, spark, tables).appended(FILTER_MATCH, "answers")
 
 

@@ -137,13 +137,13 @@ def stream_late_counts(
 
 
 def on_time_user_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The counts per user and second from streaming the stored user events."""
+    """Each user's events per second, as far as they came before that second was closed."""
     done = replay(stream_on_time_counts, recorded(spark, tables, USER_EVENTS))
     return done.appended("user_id string, window_end timestamp, event_count bigint", "counts")
 
 
 def late_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The losses per second of arrival time from streaming the stored user events."""
+    """How many user events came too late for their window, second by second, to watch data loss."""
     done = replay(stream_late_counts, recorded(spark, tables, USER_EVENTS), at_least=2)
     return done.appended("arrival_window_end timestamp, late_count bigint")
 

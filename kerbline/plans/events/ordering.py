@@ -33,13 +33,13 @@ def stream_sorted_and_late_events(
 
 
 def event_time_sort_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored user events as the sorting stream releases them."""
+    """All user events numbered in time order, without those overtaken by a second or more."""
     done = replay(stream_sorted_events, recorded(spark, tables, USER_EVENTS), at_least=2)
     return done.appended(SORTED_EVENT)
 
 
 def sort_with_late_output_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Both outputs of sorting the stored user events, told apart by ``status``."""
+    """All user events: numbered in time order, or marked late if overtaken by half a second."""
     done = replay(stream_sorted_and_late_events, recorded(spark, tables, USER_EVENTS))
     on_time = done.appended(SORTED_EVENT, "sorted").withColumn("status", F.lit("ON_TIME"))
     late = done.appended("event_id bigint, ts timestamp", "late").withColumn("status", F.lit("LATE"))

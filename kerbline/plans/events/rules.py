@@ -92,5 +92,5 @@ def stream_rule_matches(
 
 
 def rule_pair_matches_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The matches of the default rules, from streaming the stored events in time order."""
+    """Each view with the user's next purchase, and each click with the user's next click."""
     return replay(stream_rule_matches, recorded(spark, tables, EVENTS, "ts")).appended(MATCH)

@@ -31,6 +31,6 @@ def stream_increments(
 
 
 def increment_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored event ids after the smoke-test stream."""
+    """Every event id with its successor, as proof that a stream runs end to end."""
     done = replay_at_once(stream_increments, recorded(spark, tables, EVENTS))
     return done.appended("value_in bigint, value_out bigint")

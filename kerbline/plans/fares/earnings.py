@@ -37,5 +37,5 @@ def daily_earnings(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def driver_daily_earnings(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily earnings of every driver in the stored rides and fares."""
+    """What each driver drove and earned per day, with the rides that were never charged."""
     return daily_earnings(RIDE_EVENTS.load(spark, tables), FARE_EVENTS.load(spark, tables))

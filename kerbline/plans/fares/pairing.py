@@ -157,7 +157,7 @@ def _replay_both(job: StreamJob, spark: SparkSession, tables: str, at_least: int
 
 
 def rides_with_fares_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The pairs found by streaming the stored ride events and fares."""
+    """Every started ride with its fare, however far apart the two arrived."""
     return _replay_both(stream_rides_with_fares, spark, tables, at_least=2).appended(PAIR)
 
 
@@ -167,5 +167,5 @@ def pending_pairs_from_checkpoint(spark: SparkSession, tables: str) -> DataFrame
 
 
 def fare_reconciliation_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """All three outputs of reconciling the stored ride events and fares as streams."""
+    """Every START and fare as matched or unmatched within a minute, to find billing gaps."""
     return _replay_both(stream_fare_reconciliation, spark, tables).appended(RECONCILED)

@@ -101,17 +101,17 @@ def hourly_top_driver(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_top_driver_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The winners announced by streaming the stored fares."""
+    """The best-tipped driver of each hour, as announced when the hour closed."""
     return replay(stream_hourly_top_driver, recorded(spark, tables, FARE_EVENTS)).appended(LEADER)
 
 
 def hourly_driver_tips_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """The tips table after loading the stored fares in several increments."""
+    """Fares and tips per driver and hour, corrected increment by increment as late fares come."""
     done = replay(stream_hourly_tips, recorded(spark, tables, FARE_EVENTS), at_least=3)
     return done.upserted(DRIVER_HOUR, "tips")
 
 
 def live_hourly_leader_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The leader table after streaming the stored fares in several batches."""
+    """The best-tipped driver of each hour, from a leader board that every batch updates."""
     done = replay(stream_live_leaders, recorded(spark, tables, FARE_EVENTS), at_least=3)
     return done.upserted(LEADER, "leaders")

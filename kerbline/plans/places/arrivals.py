@@ -65,11 +65,11 @@ def stream_cell_arrivals(
 
 
 def trailing_arrivals_all_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """The trailing count of every stored drop-off in the city."""
+    """At each drop-off in the city, how many its cell had seen in the last ten minutes."""
     return trailing_arrivals(RIDE_EVENTS.load(spark, tables))
 
 
 def cell_trailing_arrivals_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The trailing counts of the Midtown cell, from streaming the stored ride events."""
+    """At each drop-off in the Midtown cell, how many it had seen in the last ten minutes."""
     done = replay(stream_cell_arrivals, recorded(spark, tables, RIDE_EVENTS))
     return done.appended("cell string, event_time timestamp, arrivals bigint")

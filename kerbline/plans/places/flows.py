@@ -60,10 +60,10 @@ def fastest_times(rides: DataFrame, hub: int = MIDTOWN_CELL) -> DataFrame:
 
 
 def origin_destination_flows(spark: SparkSession, tables: str) -> DataFrame:
-    """The origin-destination table of the stored city rides."""
+    """For each pair of cells, how many rode between them, how long it took and what it cost."""
     return flows_between_cells(RIDE_EVENTS.load(spark, tables), FARE_EVENTS.load(spark, tables))
 
 
 def fastest_times_from_hub(spark: SparkSession, tables: str) -> DataFrame:
-    """The travel times from the Midtown cell over the stored city rides."""
+    """The shortest time from the Midtown cell to every other, going by rides that took place."""
     return fastest_times(RIDE_EVENTS.load(spark, tables))

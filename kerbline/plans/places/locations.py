@@ -57,7 +57,7 @@ def measure_rides(rides: DataFrame, true_scale: bool = False) -> DataFrame:
 
 
 def event_grid_locations(spark: SparkSession, tables: str) -> DataFrame:
-    """The grid location of every stored ride event."""
+    """Where each ride event happened: in the city or not, in which cell, and that cell's centre."""
     return locate_events(RIDE_EVENTS.load(spark, tables))
 
 

@@ -99,13 +99,13 @@ def stream_popular_places(
 
 
 def popular_places_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The popular places reported by streaming the stored ride events."""
+    """The cells with twenty or more pickups, or drop-offs, in a sliding quarter of an hour."""
     done = replay(stream_popular_places, recorded(spark, tables, RIDE_EVENTS))
     return done.appended(POPULAR_PLACE)
 
 
 def busy_zones(spark: SparkSession, tables: str) -> DataFrame:
-    """The busy zones of every day in the stored ride events."""
+    """Each day's busy cells, grouped into zones so that one crowd isn't counted as many places."""
     return daily_zones(RIDE_EVENTS.load(spark, tables))
 
 

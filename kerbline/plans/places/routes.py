@@ -106,10 +106,10 @@ def _row_span(column: Column) -> tuple[Column, Column]:
 
 
 def route_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """The route of every stored city ride."""
+    """The cells that each city ride passes over as the crow flies, from west to east."""
     return cells_on_routes(RIDE_EVENTS.load(spark, tables))
 
 
 def route_cell_traffic(spark: SparkSession, tables: str) -> DataFrame:
-    """The traffic heat map of the stored city rides."""
+    """How many rides and passengers pass over each cell as the crow flies, for a heat map."""
     return traffic_per_cell(RIDE_EVENTS.load(spark, tables))

@@ -124,5 +124,5 @@ def run_stand_proposal(
 
 
 def pickup_stand_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """Twenty stands for the stored pickups."""
+    """Twenty places for taxi stands that leave passengers the shortest way to one."""
     return run_stand_proposal(spark, RIDE_EVENTS.path_in(tables), scratch_path(spark, "stands"))

@@ -112,17 +112,17 @@ def top_languages_per_year(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def post_tag_index(spark: SparkSession, tables: str) -> DataFrame:
-    """The tag index of the archived dump."""
+    """Every use of a tag, with its post and year and whether it names a language."""
     posts, languages = POST_LINES.load(spark, tables), LANGUAGE_LINES.load(spark, tables)
     return _write_index(posts, languages, scratch_path(spark, "tag-index"))
 
 
 def language_trends(spark: SparkSession, tables: str) -> DataFrame:
-    """The yearly trend of each language in the archived dump."""
+    """How often each language was tagged in each year, its share, and whether it rose or fell."""
     tags = tag_occurrences(POST_LINES.load(spark, tables))
     return yearly_trends(language_counts(tags, language_names(LANGUAGE_LINES.load(spark, tables))))
 
 
 def approx_frequent_tags(spark: SparkSession, tables: str) -> DataFrame:
-    """The frequent tags of the archived dump."""
+    """The tags that make up about 0.4% or more of all tagging, with estimated counts."""
     return frequent_tags(tag_occurrences(POST_LINES.load(spark, tables)))

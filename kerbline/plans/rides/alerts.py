@@ -93,18 +93,18 @@ def stream_city_ride_alerts(
 
 
 def long_ride_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The alerts raised by streaming the stored ride events in arrival order."""
+    """The rides that had sent no END two hours after their START, for dispatchers to follow up."""
     return replay(stream_long_ride_alerts, recorded(spark, tables, RIDE_EVENTS)).appended(ALERT)
 
 
 def timed_out_rides_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The timeouts found by streaming the stored ride events in event-time order."""
+    """The STARTs that no END followed in under two hours, with the moment the wait ran out."""
     done = replay(stream_timed_out_rides, recorded(spark, tables, RIDE_EVENTS, event_time()))
     return done.appended(f"{ALERT}, timed_out_at timestamp")
 
 
 def resumable_long_ride_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """The alerts for city rides from a job that is stopped midway and restarted."""
+    """The city rides that ran over two hours, from a job that is stopped midway and restarted."""
     rides = recorded(spark, tables, RIDE_EVENTS, event_time())
     return replay(stream_city_ride_alerts, rides, at_least=2).appended(ALERT)
 

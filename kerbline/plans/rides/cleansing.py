@@ -60,6 +60,6 @@ def stream_ride_cleansing(spark: SparkSession, rides: str, output: Sink | str, r
 
 
 def ride_cleansing_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored ride events that pass the cleansing stream."""
+    """The ride events whose two points both lie in the city, which weeds out bad positions."""
     rides = recorded(spark, tables, RIDE_EVENTS)
     return replay_at_once(stream_ride_cleansing, rides).appended(CLEANSED)

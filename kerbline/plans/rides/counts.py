@@ -88,7 +88,7 @@ def stream_active_fleet(spark: SparkSession, rides: str, output: Sink | str, run
 
 
 def driver_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Each driver's count after streaming the stored ride events."""
+    """How many STARTs and ENDs each driver has sent, from a table that every batch updates."""
     done = replay(stream_driver_event_counts, recorded(spark, tables, RIDE_EVENTS), at_least=2)
     return done.upserted(DRIVER_COUNT)
 
@@ -99,11 +99,11 @@ def running_driver_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def running_driver_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The running counts as the stream emits them, over the stored ride events."""
+    """Every ride event with its driver's running count, as a stream emits them."""
     return replay(stream_running_counts, recorded(spark, tables, RIDE_EVENTS)).appended(RUNNING_COUNT)
 
 
 def approx_active_taxis_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The fleet estimates of all windows, after streaming the stored ride events."""
+    """About how many taxis and drivers were at work in each sliding quarter of an hour."""
     done = replay(stream_active_fleet, recorded(spark, tables, RIDE_EVENTS))
     return done.appended("window_end timestamp, taxi_estimate bigint, driver_estimate bigint")

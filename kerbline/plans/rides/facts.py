@@ -106,12 +106,12 @@ def run_feed_audit(spark: SparkSession, rides: str, fares: str, output: str) ->
 
 
 def ride_facts_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """The ride table after streaming the stored events and fares in several batches."""
+    """One row per ride with what its START, END and fare say, merged as they arrived."""
     rides, fares = (recorded(spark, tables, table) for table in (RIDE_EVENTS, FARE_EVENTS))
     return replay(stream_ride_facts, rides, fares, at_least=3).upserted(RIDE_FACTS)
 
 
 def ride_feed_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """The findings of an audit of the stored events and fares."""
+    """The rides whose records are absent, doubled, delayed or unbelievable, to judge the feeds."""
     rides, fares = RIDE_EVENTS.path_in(tables), FARE_EVENTS.path_in(tables)
     return run_feed_audit(spark, rides, fares, scratch_path(spark, "audit"))

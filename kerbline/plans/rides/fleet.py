@@ -91,13 +91,13 @@ def stream_fleet_status(spark: SparkSession, rides: str, output: str, run: Run)
 
 
 def latest_taxi_event_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """The fleet status table after streaming the stored ride events in several batches."""
+    """Where each taxi last was and whether it is occupied, from a table that every batch updates."""
     rides = recorded(spark, tables, RIDE_EVENTS)
     return replay(stream_fleet_status, rides, at_least=3).upserted(FLEET_STATUS)
 
 
 def taxi_idle_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """The idle gaps between all stored rides."""
+    """The time and distance that each taxi spent empty before a ride, to measure dead running."""
     return idle_gaps(RIDE_EVENTS.load(spark, tables))
 
 

@@ -27,6 +27,6 @@ def stream_sorted_readings(
 
 
 def car_event_sort_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored readings as the sorting stream releases them."""
+    """Each car's readings numbered in time order, without those overtaken by 30 seconds or more."""
     done = replay(stream_sorted_readings, recorded(spark, tables, CAR_EVENTS), at_least=2)
     return done.appended(SORTED_READING)

@@ -124,13 +124,13 @@ def stream_driving_segments(
 
 
 def driving_segments_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The segments reported by streaming the stored readings."""
+    """Each stretch that a car drove up to a stop, with its top speed and driving style."""
     done = replay(stream_driving_segments, recorded(spark, tables, CAR_EVENTS))
     return done.appended(RATED_STRETCH)
 
 
 def stop_to_stop_segments_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The segments with a stop on both sides, from streaming the stored readings."""
+    """Each stretch that a car drove from one stop to the next, with top speed and driving style."""
     job = partial(stream_driving_segments, from_stop=True)
     return replay(job, recorded(spark, tables, CAR_EVENTS)).appended(RATED_STRETCH)
 

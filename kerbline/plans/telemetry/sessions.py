@@ -90,11 +90,11 @@ def stream_driving_sessions(
 
 
 def driving_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The sessions reported by streaming the stored readings."""
+    """Each spell in which a car kept reporting, with its top speed and driving style."""
     done = replay(stream_driving_sessions, recorded(spark, tables, CAR_EVENTS))
     return done.appended(RATED_STRETCH)
 
 
 def car_style_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """The driving profile of every car in the stored readings."""
+    """For each car: how many calm, busy and crazy sessions it had, its time out, and its top speed."""
     return style_profiles(CAR_EVENTS.load(spark, tables))

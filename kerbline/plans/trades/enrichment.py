@@ -153,15 +153,15 @@ def trades_asof_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trades_asof_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The output of the as-of stream over the stored trades and updates."""
+    """Each on-time trade with the customer version valid at its time, once that is certain."""
     return _replay_both(stream_trades_asof, spark, tables).appended(ENRICHED_TRADE)
 
 
 def trades_last_arrived_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The output of the last-arrived stream over the stored trades and updates."""
+    """Each trade with the customer record that had arrived last, whatever time that record bears."""
     return _replay_both(stream_trades_last_arrived, spark, tables).appended(ENRICHED_TRADE)
 
 
 def trades_corrected_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The log of answers and corrections for the stored trades and updates."""
+    """Each trade's customer version as first known, and every correction that followed."""
     return _replay_both(stream_trade_corrections, spark, tables).appended(REVISION)

@@ -59,6 +59,6 @@ def stream_customer_history(spark: SparkSession, updates: str, output: str, run:
 
 
 def customer_history_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """The history table after loading the stored updates in several increments."""
+    """From when to when each customer version was valid, merged from out-of-order updates."""
     updates = recorded(spark, tables, CUSTOMER_UPDATES)
     return replay(stream_customer_history, updates, at_least=3).upserted(CUSTOMER_PERIOD)

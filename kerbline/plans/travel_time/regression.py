@@ -89,5 +89,5 @@ def run_city_regression(
 
 
 def travel_time_regression(spark: SparkSession, tables: str) -> DataFrame:
-    """The predictions for the stored rides from the default cutoff on."""
+    """Predicted next to actual minutes for later rides, from one model trained on earlier ones."""
     return run_city_regression(spark, RIDE_EVENTS.path_in(tables), scratch_path(spark, "regression"))

@@ -161,16 +161,16 @@ def stream_travel_time_predictions(
 
 
 def travel_time_model(spark: SparkSession, tables: str) -> DataFrame:
-    """The table of models fitted on the stored rides."""
+    """The pace in minutes per kilometre toward each cell from each direction."""
     return run_model_fit(spark, RIDE_EVENTS.path_in(tables), scratch_path(spark, "models"))
 
 
 def travel_time_backtest(spark: SparkSession, tables: str) -> DataFrame:
-    """The day-by-day errors of the models on the stored rides."""
+    """How far off each day's travel times were under models that knew only the days before."""
     return backtest_by_day(RIDE_EVENTS.load(spark, tables))
 
 
 def travel_time_prediction_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The predictions made by streaming the stored ride events in event-time order."""
+    """How long each ride was expected to take when it began, from the rides finished by then."""
     rides = recorded(spark, tables, RIDE_EVENTS, event_time())
     return replay(stream_travel_time_predictions, rides, at_least=2).appended(PREDICTION)
