@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans.analyst.views import stream_sql
 from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS
-from kerbline.streaming.replay import Replayed, recorded, replay
+from kerbline.streaming.replay import recorded, replay
+from kerbline.streaming.runs import Run, Sink
 
 POPULAR_PLACES = """
 WITH located AS (
@@ -72,50 +73,94 @@ GROUP BY window(event_time, '1 hour')
 _TABLES = {"rides": RIDE_EVENTS, "fares": FARE_EVENTS}
 
 
-def replay_sql(
-    spark: SparkSession, tables: str, sql: str, views: Sequence[str], keys: Sequence[str] = ()
-) -> Replayed:
-    """Stream the stored tables behind ``views`` through a query; with ``keys``, in update mode."""
+@dataclass(frozen=True)
+class SqlReport:
+    """A query, the views that it reads and its result's schema. With ``keys`` it is kept up to date."""
 
-    def job(session: SparkSession, *arguments) -> None:
-        *paths, output, run = arguments
-        mode = "update" if keys else "append"
-        stream_sql(session, sql, output, run, mode=mode, keys=keys, **dict(zip(views, paths)))
+    sql: str
+    views: tuple[str, ...]
+    schema: str
+    keys: tuple[str, ...] = ()
 
-    return replay(job, *(recorded(spark, tables, _TABLES[view]) for view in views))
+    def stream(self, spark: SparkSession, output: Sink | str, run: Run, **paths: str | None) -> None:
+        mode = "update" if self.keys else "append"
+        stream_sql(spark, self.sql, output, run, mode=mode, keys=self.keys, **paths)
+
+    def replay(self, spark: SparkSession, tables: str) -> DataFrame:
+        """The final result of streaming the stored tables through the query."""
+
+        def job(session: SparkSession, *arguments: str | Run) -> None:
+            *paths, output, run = arguments
+            self.stream(session, output, run, **dict(zip(self.views, paths)))
+
+        done = replay(job, *(recorded(spark, tables, _TABLES[view]) for view in self.views))
+        return done.upserted(self.schema) if self.keys else done.appended(self.schema)
+
+
+STANDING_REPORTS = {
+    "popular-places": SqlReport(
+        POPULAR_PLACES,
+        ("rides",),
+        "cell int, window_start timestamp, window_end timestamp, is_start boolean, "
+        "lon float, lat float, event_count bigint",
+    ),
+    "event-counts": SqlReport(
+        HOURLY_EVENT_COUNTS, ("rides",), "window_start timestamp, is_start boolean, event_count bigint"
+    ),
+    "fare-totals": SqlReport(
+        HOURLY_FARE_TOTALS,
+        ("fares",),
+        "window_start timestamp, payment_type string, fare_count bigint, "
+        "tips double, tolls double, total double",
+    ),
+    "durations": SqlReport(
+        DURATION_BY_PASSENGERS,
+        ("rides",),
+        "passenger_cnt smallint, ride_count bigint, mean_millis double",
+        keys=("passenger_cnt",),
+    ),
+    "takings": SqlReport(
+        HOURLY_DISTANCE_AND_TAKINGS,
+        ("rides", "fares"),
+        "window_start timestamp, ride_count bigint, km double, takings double",
+    ),
+}
+
+
+def stream_standing_report(
+    spark: SparkSession,
+    title: str,
+    output: Sink | str,
+    run: Run,
+    rides: str | None = None,
+    fares: str | None = None,
+) -> None:
+    """Run a standing SQL report: popular-places, event-counts, fare-totals, durations or takings."""
+    if title not in STANDING_REPORTS:
+        raise ValueError(f"there is no report {title}; choose from {', '.join(STANDING_REPORTS)}")
+    STANDING_REPORTS[title].stream(spark, output, run, rides=rides, fares=fares)
 
 
 def popular_places_sql(spark: SparkSession, tables: str) -> DataFrame:
     """The cells with more than twenty starts, or ends, in a sliding quarter of an hour."""
-    return replay_sql(spark, tables, POPULAR_PLACES, ["rides"]).appended(
-        "cell int, window_start timestamp, window_end timestamp, is_start boolean, "
-        "lon float, lat float, event_count bigint"
-    )
+    return STANDING_REPORTS["popular-places"].replay(spark, tables)
 
 
 def hourly_event_counts_sql(spark: SparkSession, tables: str) -> DataFrame:
     """How many rides began and how many ended in each closed hour, by streaming SQL."""
-    return replay_sql(spark, tables, HOURLY_EVENT_COUNTS, ["rides"]).appended(
-        "window_start timestamp, is_start boolean, event_count bigint"
-    )
+    return STANDING_REPORTS["event-counts"].replay(spark, tables)
 
 
 def hourly_fare_totals_sql(spark: SparkSession, tables: str) -> DataFrame:
     """Fares, tips, tolls and takings of each closed hour by payment type, by streaming SQL."""
-    return replay_sql(spark, tables, HOURLY_FARE_TOTALS, ["fares"]).appended(
-        "window_start timestamp, payment_type string, fare_count bigint, "
-        "tips double, tolls double, total double"
-    )
+    return STANDING_REPORTS["fare-totals"].replay(spark, tables)
 
 
 def duration_by_passengers_sql(spark: SparkSession, tables: str) -> DataFrame:
     """The running mean of ride duration for each party size, kept by streaming SQL."""
-    done = replay_sql(spark, tables, DURATION_BY_PASSENGERS, ["rides"], keys=["passenger_cnt"])
-    return done.upserted("passenger_cnt smallint, ride_count bigint, mean_millis double")
+    return STANDING_REPORTS["durations"].replay(spark, tables)
 
 
 def adhoc_sql_over_streams(spark: SparkSession, tables: str) -> DataFrame:
-    """A query across both views: each hour's kilometres and takings."""
-    return replay_sql(spark, tables, HOURLY_DISTANCE_AND_TAKINGS, ["rides", "fares"]).appended(
-        "window_start timestamp, ride_count bigint, km double, takings double"
-    )
+    """An analyst's query across both views: each hour's kilometres next to its takings."""
+    return STANDING_REPORTS["takings"].replay(spark, tables)

@@ -14,10 +14,10 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.rides import TAXI_ALLOWANCE, event_time
+from kerbline.functions.rides import TAXI_ALLOWANCE
 from kerbline.functions.sql import register_functions
 from kerbline.functions.times import arrived_within
 from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS
@@ -30,19 +30,17 @@ from kerbline.streaming.watermarks import watermarked
 _binding = threading.Lock()
 
 
-def register_views(spark: SparkSession, rides: str | None, fares: str | None, run: Run) -> None:
-    """Offer the helper functions, and a view for each stream whose path is given."""
-
-    def offer(name: str, stream: DataFrame, time: Column) -> None:
-        clocked = watermarked(stream.withColumn("event_time", time), "event_time", TAXI_ALLOWANCE, run)
-        on_time = arrived_within("event_time", TAXI_ALLOWANCE)
-        clocked.withColumn("on_time", on_time).createOrReplaceTempView(name)
-
+def register_views(spark: SparkSession, rides: str | None, fares: str | None, run: Run) -> list[str]:
+    """Offer the helper functions and a view of each stream whose path is given. Returns their names."""
     register_functions(spark)
-    if rides is not None:
-        offer("rides", RIDE_EVENTS.stream(spark, rides, run), event_time())
-    if fares is not None:
-        offer("fares", FARE_EVENTS.stream(spark, fares, run), F.col("start_time"))
+    streams = {"rides": (RIDE_EVENTS, rides), "fares": (FARE_EVENTS, fares)}
+    given = {name: stream for name, stream in streams.items() if stream[1] is not None}
+    for name, (table, path) in given.items():
+        timed = table.stream(spark, path, run).withColumn("event_time", F.expr(table.event_time))
+        on_time = arrived_within("event_time", TAXI_ALLOWANCE)
+        view = watermarked(timed, "event_time", TAXI_ALLOWANCE, run).withColumn("on_time", on_time)
+        view.createOrReplaceTempView(name)
+    return list(given)
 
 
 def stream_sql(
@@ -66,9 +64,14 @@ def stream_sql(
     if is_table and not keys:
         raise ValueError("update mode needs the key columns of the result")
     with _binding:
-        register_views(spark, rides, fares, run)
+        offered = register_views(spark, rides, fares, run)
         # As a subquery the text can't be a command, which Spark would carry out on the spot.
-        result = spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
+        try:
+            result = spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
+        finally:
+            # Left behind, a view would let a later job read this job's input by mistake.
+            for view in offered:
+                spark.catalog.dropTempView(view)
     if not result.isStreaming:
         raise ValueError("the query must read the rides or the fares view")
     run_stream(result, to_latest_per_key(output, keys) if is_table else as_sink(output), run, mode)

@@ -7,6 +7,7 @@ That one pairs with everything waiting. If both types are the same, neighbours a
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,21 +68,18 @@ def stream_rule_matches(
     events: str,
     output: str,
     run: Run,
-    rules: str | None = None,
+    rules: DataFrame | str,
     disorder: timedelta = MINUTE,
 ) -> None:
-    """Append the pairs that match a table of rules, or the default rules.
+    """Append the pairs of events that match a table of rules.
 
-    ``rules`` is a Parquet table of ``rule_id``, ``first_type`` and ``second_type``. Every step
-    reads it anew, so an added rule applies to the events from then on. Events may come up to
-    ``disorder`` out of time order.
+    ``rules`` is a DataFrame, or the path of a Parquet table, of ``rule_id``, ``first_type`` and
+    ``second_type``. Every step reads a path anew, so an added rule applies from then on. Events may
+    come up to ``disorder`` out of time order.
     """
 
     def advance(step: Step) -> None:
-        if rules is None:
-            current = small_table(step.spark, DEFAULT_RULES, PAIR_RULES.schema)
-        else:
-            current = PAIR_RULES.read(step.spark, rules)
+        current = PAIR_RULES.read(step.spark, rules) if isinstance(rules, str) else rules
         roles = step.with_recalled("waiting", with_roles(step.rows, current))
         partnered = step.reuse(with_partners(roles))
         step.keep("waiting", partnered.where(F.isnull("partner")).drop("partner"))
@@ -93,4 +91,5 @@ def stream_rule_matches(
 
 def rule_pair_matches_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each view with the user's next purchase, and each click with the user's next click."""
-    return replay(stream_rule_matches, recorded(spark, tables, EVENTS, "ts")).appended(MATCH)
+    job = partial(stream_rule_matches, rules=small_table(spark, DEFAULT_RULES, PAIR_RULES.schema))
+    return replay(job, recorded(spark, tables, EVENTS, "ts")).appended(MATCH)

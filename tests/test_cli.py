@@ -48,6 +48,11 @@ def test_a_stream_takes_its_run_and_its_own_options(command):
     assert_rows(command(f"{line} --until drained --limit 300", "out").select("ride_id"), [(1,), (3,)])
 
 
+def test_a_standing_report_runs_by_its_title(command):
+    line = "stream-standing-report fare-totals @out --fares @fare_events.parquet --checkpoint @state"
+    assert_rows(command(f"{line} --until drained", "out"), [(at(0), "CARD", 1, 3.0, 0.0, 13.0)])
+
+
 def test_stored_models_score_new_rides(command):
     command("run-model-fit @ride_events.parquet @models", "models")
     scored = command("run-model-scoring @ride_events.parquet @models @out", "out")
