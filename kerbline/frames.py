@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -27,6 +27,15 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column so that it is computed only once per row.
+
+    Catalyst copies a projected expression into every filter on it, but can't push a filter through
+    a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

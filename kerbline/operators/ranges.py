@@ -73,11 +73,8 @@ def range_join(
     of others. ``range_count``, an upper bound on the number of ranges, lets a small set of them be
     broadcast. Apart from ``on``, the sides must not share column names.
     """
-    spread = (
-        ranges.withColumns({"_low": low, "_high": high})
-        .where("coalesce(_low <= _high, true)")
-        .withColumn("_bin", F.explode(bins.covering("_low", "_high")))
-    )
+    covered = F.when(F.expr("coalesce(_low <= _high, true)"), bins.covering("_low", "_high"))
+    spread = ranges.withColumns({"_low": low, "_high": high}).withColumn("_bin", F.explode(covered))
     spread = broadcast_if_small(spread, None if range_count is None else range_count * bins.count)
     return (
         points.withColumns({"_value": value, "_bin": bins.of(value)})

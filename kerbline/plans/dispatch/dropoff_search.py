@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.frames import with_costly_column
 from kerbline.functions.geo import Point, latitude_reach, planar_km
 from kerbline.functions.numbers import is_finite
 from kerbline.functions.rides import END_POINT, is_end
@@ -61,10 +62,13 @@ class DropoffSearch:
         """Pairs with their ``km``, among them all that no earlier pair beats."""
         since, until, horizon = F.col("since"), F.col("until"), F.col("horizon")
         watches = watches.select(*_WATCH_COLUMNS, F.col("best_km").alias("limit"))
-        found = []
-        for reach in self._horizons():
-            watches = watches.withColumn("horizon", F.when(F.isnull("best_km"), reach).otherwise(since - 1))
-            found.append(self._by_time(watches, F.least(until, horizon), watch_count))
+        found, reaches = [], self._horizons()
+        for reach in reaches:
+            unless_known = F.when(F.isnull("best_km"), reach).otherwise(since - 1)
+            watches = with_costly_column(watches, "horizon", unless_known)
+            met = self._by_time(watches, F.least(until, horizon), watch_count)
+            # These pairs are read again by every later look, which isn't worth a large scan.
+            found.append(checkpointed(met) if len(reaches) > 1 else met)
             closest_met = found[-1].groupBy("request_id").agg(F.min("km").alias("met"))
             watches = (
                 watches.where(horizon < F.coalesce(until, horizon + 1))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.sources.text import with_parsed
+from kerbline.frames import with_costly_column
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     values = (
         field.form.read(layout.text_of(field.name)).alias(field.name) for field in layout.fields
     )
-    typed = with_parsed(split, "record", F.struct(*values))
+    typed = with_costly_column(split, "record", F.struct(*values))
 
     width = F.size("fields")
     reason = F.when((width == 1) & (F.get("fields", 0) == ""), "empty line").when(

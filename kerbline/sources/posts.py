@@ -7,8 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.frames import with_costly_column
 from kerbline.sources.layouts import ID, INT, LOCAL_TIME, TEXT, matches
-from kerbline.sources.text import with_parsed
 
 # A post's columns. Each is the attribute of the same name in CamelCase.
 POST_FORMS = {
@@ -44,7 +44,7 @@ def decode_posts(lines: DataFrame, columns: Collection[str]) -> DataFrame:
     It is null unless the line is one well-formed ``<row ... />``.
     """
     attributes = {name: _attribute(name) for name in columns}
-    decoded = with_parsed(lines, "xml", _decode(F.col("line"), attributes.values()))
+    decoded = with_costly_column(lines, "xml", _decode(F.col("line"), attributes.values()))
     texts = (F.col(f"xml._{attribute}").alias(name) for name, attribute in attributes.items())
     is_post = F.isnotnull("xml") & F.isnull("xml.corrupt")
     return decoded.withColumn("fields", F.when(is_post, F.struct(*texts))).drop("xml")
@@ -58,7 +58,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     """
     unwrapped = lines.where(~matches(F.coalesce("line", F.lit("")), _WRAPPER))
     values = (form.read(F.col(f"fields.{name}")).alias(name) for name, form in POST_FORMS.items())
-    typed = with_parsed(decode_posts(unwrapped, POST_FORMS), "record", F.struct(*values))
+    typed = with_costly_column(decode_posts(unwrapped, POST_FORMS), "record", F.struct(*values))
     reason = F.when(F.isnull("fields"), "not a row element")
     for name, form in POST_FORMS.items():
         if form is not TEXT:
