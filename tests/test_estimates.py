@@ -17,9 +17,10 @@ from kerbline.plans.places.stands import pickup_stand_clusters, propose_stands
 from kerbline.plans.posts.languages import approx_frequent_tags, frequent_tags
 from kerbline.plans.rides.counts import approx_active_taxis_stream
 from kerbline.plans.travel_time.regression import run_city_regression, travel_time_regression
+from kerbline.settings import REPLAY_DELIVERIES
 from kerbline.sources.tables import RIDE_EVENTS
 from tests.inputs import end, frame, start, write_tables
-from tests.support import assert_rows, at, database, rows_of, sample_tables
+from tests.support import assert_rows, at, database, rows_of, sample_tables, settings
 
 KM_PER_DEGREE = np.array([84, 110.25])
 
@@ -53,7 +54,8 @@ def test_fleet_estimates_are_near_the_exact_counts(spark, tables):
         WHERE arrival_time <= happened + INTERVAL 60 SECONDS
         GROUP BY 1
     """)
-    found = rows_of(approx_active_taxis_stream(spark, tables))
+    with settings(spark, {REPLAY_DELIVERIES.key: 3}):
+        found = rows_of(approx_active_taxis_stream(spark, tables))
     for estimate, truth in zip(found, rows_of(exact.to_arrow_table()), strict=True):
         assert estimate[0] == truth[0]
         assert estimate[1:] == pytest.approx(truth[1:], rel=0.05, abs=3)
