@@ -62,7 +62,10 @@ def rides_with_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def waiting_sides(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The STARTs and fares without a partner, read from a pairing job's checkpoint alone."""
+    """The STARTs and fares without a partner, read from a pairing job's checkpoint alone.
+
+    Spark's state reader escapes the path like a URL, so it must not contain spaces.
+    """
     operators = spark.read.format("state-metadata").load(checkpoint)
     aggregation = operators.where(F.col("operatorName") == "stateStoreSave").first()
     if aggregation is None:
