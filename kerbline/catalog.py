@@ -31,6 +31,8 @@ def reports() -> dict[str, Report]:
 def plain_sql(report: Report) -> str | None:
     """The DuckDB statement that gives a report's result, if SQL can state it."""
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / f"{report.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from kerbline.settings import shuffle_width
+from kerbline.settings import BROADCAST_ROWS, shuffle_width
 
 Result = TypeVar("Result")
 
@@ -50,6 +50,12 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
 
 
+def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:
+    """Ask for a broadcast if the known bound on the row count allows it; else let Spark choose."""
+    small = at_most is not None and at_most <= BROADCAST_ROWS.of(rows.sparkSession)
+    return F.broadcast(rows) if small else rows
+
+
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each output partition's rows together, so that not every task writes a file to each.
 

@@ -1,167 +1,149 @@
 """Fixed points on graphs: cheapest paths, connected components and random-walk scores.
 
-Nodes are dealt into blocks, and an edge belongs to the block of its source. In one pass each block
-runs to its own fixed point inside a task, and only what crosses blocks is shuffled into the next
-pass. That takes far fewer passes than moving one hop per join. The number of blocks grows with the
-edges, and each pass is checkpointed to the shared folder.
+Each is a loop of joins and aggregations that runs until nothing changes. Every pass is saved in the
+shared folder, so losing an executor costs only that pass's tasks.
 
 Nodes are whole numbers; edges have ``source`` and ``target``.
 """
 
 from __future__ import annotations
 
-import heapq
-import sys
-from collections.abc import Callable
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.settings import BLOCK_EDGES, shuffle_width
-from kerbline.storage import checkpointed
+from kerbline.frames import broadcast_if_small, cached, no_rows
+from kerbline.settings import shuffle_width
+from kerbline.storage import checkpointed, stored
 
-# Ships the task functions with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Steps of a walk that are planned as one job. More would only make the plan larger.
+_STEPS_PER_PASS = 6
 
-Neighbourhood = Callable[[Column], Column]
 
+def least_costs(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``node`` and ``cost`` of the cheapest path from any start to each node that can be reached.
 
-class _Blocks:
-    """Stored edges, dealt into blocks of about the configured size."""
+    Edges have a ``cost`` that isn't negative, and ``starts`` gives nodes and their initial cost.
+    A pass follows only the edges of the nodes that the pass before improved.
+    """
+    is_open = F.lit(True).alias("is_open")
+    best = starts.select(F.col("node").cast("bigint"), F.col("cost").cast("double"), is_open)
+    with cached(_by_source(edges.withColumnRenamed("cost", "price"))) as outgoing:
+        while open_count := best.where("is_open").count():
+            frontier = best.where("is_open").select(F.col("node").alias("source"), "cost")
+            reached = outgoing.join(broadcast_if_small(frontier, open_count), "source").select(
+                F.col("target").alias("node"), (F.col("cost") + F.col("price")).alias("cost")
+            )
+            offers = best.select("node", "cost", F.col("cost").alias("known")).unionByName(
+                reached, allowMissingColumns=True
+            )
+            improved = F.coalesce(F.min("cost") < F.min("known"), F.lit(True))
+            best = checkpointed(
+                offers.groupBy("node").agg(F.min("cost").alias("cost"), improved.alias("is_open"))
+            )
+    return best.drop("is_open")
+
+
+class Components:
+    """The connected components of a graph, each named after its smallest node.
+
+    Every node hooks on to its smallest neighbour, the resulting trees are flattened by pointer
+    jumping, and each shrinks to its root. Two such passes at least halve the nodes that still have
+    an edge, however long the paths are. Only minima are aggregated, so a hub fills no task.
+    """
 
-    def __init__(self, edges: DataFrame, neighbourhood: Neighbourhood | None):
-        self._edges = checkpointed(edges)
-        self._count = 1 + self._edges.count() // BLOCK_EDGES.of(edges.sparkSession)
-        if neighbourhood is not None:
-            # Few edges leave a neighbourhood, so more blocks add tasks without adding passes.
-            self._count = max(self._count, shuffle_width(edges.sparkSession))
-        self._neighbourhood = neighbourhood or (lambda node: node)
+    def __init__(self, edges: DataFrame):
+        self._names = _Renaming(no_rows(edges.sparkSession, "old bigint, new bigint"), 0)
+        links = stored(_downward(edges))
+        while not links.isEmpty():
+            roots = _roots(links)
+            self._names = self._names.followed_by(roots)
+            links = stored(_downward(roots.apply(roots.apply(links, "source"), "target")))
 
-    def of(self, node: str) -> Column:
-        place = self._neighbourhood(F.col(node).cast("bigint"))
-        return F.pmod(F.xxhash64(place), F.lit(self._count))
+    def label(self, rows: DataFrame, node: str, name: str = "component") -> DataFrame:
+        """Set ``name`` to the component of ``node``. A node without edges is its own component."""
+        return self._names.apply(rows.withColumn(name, F.col(node)), name)
 
-    def visit(self, nodes: DataFrame, work: Callable, schema: str) -> DataFrame:
-        """Run ``work(edges, nodes)`` on each block that holds some of the nodes."""
-        nodes = nodes.withColumn("block", self.of("node"))
-        edges = self._edges.withColumns(
-            {"block": self.of("source"), "is_inner": self.of("source") == self.of("target")}
-        )
-        if self._count > 1:
-            edges = edges.join(nodes.select("block").distinct(), "block", "left_semi")
-        blocks = edges.groupBy("block").cogroup(nodes.groupBy("block"))
-        return blocks.applyInPandas(lambda of_edges, of_nodes: work(of_edges, of_nodes), schema)
 
+class _Renaming:
+    """A saved table of ``count`` nodes, each with its ``old`` and its ``new`` number."""
 
-def least_costs(
-    edges: DataFrame, starts: DataFrame, neighbourhood: Neighbourhood | None = None
-) -> DataFrame:
-    """``node`` and ``cost`` of the cheapest path from any start to each node that can be reached.
+    def __init__(self, table: DataFrame, count: int):
+        self.table = table
+        self.count = count
 
-    Edges have a ``cost`` that isn't negative, and ``starts`` gives nodes and their initial cost.
-    Nodes with an equal ``neighbourhood`` share a block, which saves passes if most edges join them.
-    """
-    blocks = _Blocks(edges, neighbourhood)
-    best = starts.select(
-        F.col("node").cast("bigint"), F.col("cost").cast("double"), F.lit(True).alias("is_open")
-    )
-    while True:
-        reached = blocks.visit(
-            best.where("is_open"), _relax_block, "node bigint, cost double, is_open boolean"
-        )
-        cheapest = F.min(F.struct("cost", "is_open")).alias("best")
-        merged = best.unionByName(reached).groupBy("node").agg(cheapest)
-        best = checkpointed(merged.select("node", "best.*"))
-        if best.where("is_open").isEmpty():
-            return best.drop("is_open")
-
-
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, neighbourhood: Neighbourhood | None = None
-) -> DataFrame:
-    """Each ``node`` with the smallest node of its ``component``.
+    def matched(self, rows: DataFrame, column: str) -> DataFrame:
+        names = broadcast_if_small(self.table.toDF("_old", "_new"), self.count)
+        return rows.join(names, F.col(column) == F.col("_old"), "left").drop("_old")
 
-    Edges must be given both ways, and nodes must be below 2**53 in size.
-    """
-    starts = nodes.select("node", F.col("node").alias("cost"))
-    lowest = least_costs(edges.withColumn("cost", F.lit(0.0)), starts, neighbourhood)
-    return lowest.select("node", F.col("cost").cast("bigint").alias("component"))
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        return self.matched(rows, column).withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+    def followed_by(self, later: _Renaming) -> _Renaming:
+        if not self.count:
+            return later
+        both = later.apply(self.table, "new").unionByName(later.table)
+        return _Renaming(stored(both), self.count + later.count)
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each link once, from its larger node to its smaller one."""
+    ends = [F.col(end).cast("bigint") for end in ("source", "target")]
+    links = edges.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
+    return links.where("source != target").distinct()
+
+
+def _roots(links: DataFrame) -> _Renaming:
+    """Where each node ends up by moving to its smallest neighbour for as long as that is smaller."""
+    parents = stored(links.groupBy(F.col("source").alias("old")).agg(F.min("target").alias("new")))
+    pointers = _Renaming(parents, parents.count())
+    while not pointers.matched(pointers.table, "new").where("_new IS NOT NULL").isEmpty():
+        pointers = _Renaming(stored(pointers.apply(pointers.table, "new")), pointers.count)
+    return pointers
 
 
 def walk_scores(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each ``node`` with its long-run share of a random walk (PageRank), as ``score``.
 
     With probability ``damping`` the walk follows an edge, picked by the edges' ``share``, which
-    adds up to 1 per source. Otherwise, and at dead ends, it jumps to any node. Since every jump is
-    uniform, the scores are the expected visits of walks begun once at each node, scaled to sum to
-    1. Those are added up until less than ``tolerance`` of all visits is outstanding.
+    adds up to 1 per source. Otherwise, and at dead ends, it jumps to any node. The errors of all
+    scores add up to less than ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    blocks = _Blocks(edges, None)
-    negligible = tolerance * (1 - damping)
-    push = partial(_push_block, damping=damping, negligible=negligible / 2)
-    state = nodes.select(
-        F.col("node").cast("bigint"), F.lit(0.0).alias("visits"), F.lit(1.0).alias("pending")
-    )
-    while True:
-        pushed = blocks.visit(state, push, "node bigint, visits double, pending double")
-        sums = [F.sum(name).alias(name) for name in ("visits", "pending")]
-        state = checkpointed(pushed.groupBy("node").agg(*sums))
-        visits, pending = state.agg(*sums).first()
-        if visits is None or pending <= negligible * visits:
-            return state.select("node", (F.col("visits") / (visits or 1.0)).alias("score"))
-
-
-def _local_ids(edges: pd.DataFrame, nodes: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """The block's distinct nodes, then the places of its sources, targets and nodes among them."""
-    mentioned = [edges["source"], edges["target"], nodes["node"]]
-    places, ids = pd.factorize(np.concatenate([part.to_numpy("int64") for part in mentioned]))
-    return ids, *np.split(places, [len(edges), 2 * len(edges)])
-
-
-def _relax_block(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's search over one block. A node of another block that it reaches stays open."""
-    ids, sources, targets, first = _local_ids(edges, starts)
-    is_foreign = np.zeros(len(ids), bool)
-    is_foreign[targets[~edges["is_inner"].to_numpy(bool)]] = True
-    by_source = np.argsort(sources)
-    bounds = np.searchsorted(sources[by_source], np.arange(len(ids) + 1)).tolist()
-    targets, prices = targets[by_source].tolist(), edges["cost"].to_numpy()[by_source].tolist()
-
-    costs = [np.inf] * len(ids)
-    queue = sorted(zip(starts["cost"].tolist(), first.tolist()))
-    for cost, node in queue:
-        costs[node] = min(cost, costs[node])
-    while queue:
-        cost, node = heapq.heappop(queue)
-        if cost > costs[node]:
-            continue
-        for edge in range(bounds[node], bounds[node + 1]):
-            target, onward = targets[edge], cost + prices[edge]
-            if onward < costs[target]:
-                costs[target] = onward
-                heapq.heappush(queue, (onward, target))
-    reached = pd.DataFrame({"node": ids, "cost": np.array(costs, float), "is_open": is_foreign})
-    return reached[reached["cost"] < np.inf]
-
-
-def _push_block(
-    edges: pd.DataFrame, nodes: pd.DataFrame, damping: float, negligible: float
-) -> pd.DataFrame:
-    """Pass pending visits along the block's edges until they have faded or left the block."""
-    ids, sources, targets, own = _local_ids(edges, nodes)
-    shares = damping * edges["share"].to_numpy(float)
-    visits, pending, is_own = np.zeros(len(ids)), np.zeros(len(ids)), np.zeros(len(ids), bool)
-    visits[own], pending[own], is_own[own] = nodes["visits"], nodes["pending"], True
-    faded = negligible * pending.sum()
-    while (moving := pending * is_own).sum() > faded:
-        visits += moving
-        pending = pending - moving + np.bincount(targets, moving[sources] * shares, len(ids))
-    return pd.DataFrame({"node": ids, "visits": visits, "pending": pending})
+    scores = checkpointed(nodes.select(F.col("node").cast("bigint"), F.lit(1.0).alias("score")))
+    node_count = scores.count()
+    everywhere = scores.select("node")
+    total, jumping = float(node_count), 1 - damping
+    # With the jumps held fixed, a pass shrinks the distance to the solution by this factor.
+    shrinkage = damping**_STEPS_PER_PASS
+
+    with cached(_by_source(edges)) as outgoing:
+        while node_count:
+            before = walked = scores.select("node", (F.col("score") / total).alias("score"))
+            jumps = everywhere.withColumn("score", F.lit(jumping / node_count))
+            for _ in range(_STEPS_PER_PASS):
+                followed = outgoing.join(walked.toDF("source", "score").hint("shuffle_hash"), "source")
+                flows = followed.select("target", damping * F.col("share") * F.col("score"))
+                walked = _sum_by_node(jumps.union(flows))
+            both = walked.withColumn("change", F.col("score")).union(
+                before.select("node", F.lit(0.0), -F.col("score"))
+            )
+            scores = checkpointed(_sum_by_node(both))
+            total, change = scores.agg(F.sum("score"), F.sum(F.abs("change"))).first()
+            if 2 * change * shrinkage <= tolerance * total * (1 - shrinkage):
+                break
+            at_dead_ends = scores.join(outgoing.select(F.col("source").alias("node")), "node", "left_anti")
+            jumping = 1 - damping + damping * (at_dead_ends.agg(F.sum("score")).first()[0] or 0) / total
+    return scores.select("node", (F.col("score") / (total or 1.0)).alias("score"))
+
+
+def _sum_by_node(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("node").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+
+
+def _by_source(edges: DataFrame) -> DataFrame:
+    """The edges, saved and partitioned once for all the joins on their source."""
+    typed = edges.withColumns({end: F.col(end).cast("bigint") for end in ("source", "target")})
+    return checkpointed(typed).repartition(shuffle_width(edges.sparkSession), "source")

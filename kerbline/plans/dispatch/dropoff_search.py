@@ -13,13 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.frames import with_costly_column
+from kerbline.frames import broadcast_if_small, with_costly_column
 from kerbline.functions.geo import Point, latitude_reach, planar_km
 from kerbline.functions.numbers import is_finite
 from kerbline.functions.rides import END_POINT, is_end
 from kerbline.functions.times import floor_div
 from kerbline.operators.ordered import KeyOrder, minimum
-from kerbline.operators.ranges import broadcast_if_small, fit_bins, range_join
+from kerbline.operators.ranges import fit_bins, range_join
 from kerbline.storage import checkpointed
 
 # How finely the search divides the drop-offs: for a watch's first look, and for all later ones.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import GRID_COLUMNS, cell_centre, cell_x, grid_cell
 from kerbline.functions.rides import event_point, event_time
-from kerbline.functions.times import floor_div, utc_date
-from kerbline.operators.graphs import connected_components
+from kerbline.functions.times import utc_date
+from kerbline.operators.graphs import Components
 from kerbline.plans.rides.cleansing import cleanse_rides, distinct_events, on_time_ride_stream
 from kerbline.sources.tables import RIDE_EVENTS
 from kerbline.storage import checkpointed
@@ -76,11 +76,10 @@ def daily_zones(rides: DataFrame, threshold: int = BUSY_THRESHOLD) -> DataFrame:
         )
         .join(busy.select(F.col("node").alias("target")), "target", "left_semi")
     )
-    zones = connected_components(busy, touching, lambda node: floor_div(node, _NODES_PER_DAY))
 
     # A zone has no more rows than the grid has cells.
     zone = Window.partitionBy("component")
-    return busy.join(zones, "node").select(
+    return Components(touching).label(busy, "node").select(
         "event_date",
         "cell",
         "event_count",

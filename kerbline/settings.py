@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,9 +29,6 @@ SLICE_ROWS = Setting("spark.kerbline.sliceRows", 30_000)
 # A side of a join is broadcast only if it is known to have at most this many rows.
 BROADCAST_ROWS = Setting("spark.kerbline.broadcastRows", 500_000)
 
-# Graph operators give each task about this many edges.
-BLOCK_EDGES = Setting("spark.kerbline.blockEdges", 1_000_000)
-
 # A replay delivers a stored table in at least this many parts, and in more if they'd be larger
 # than the row count below.
 REPLAY_DELIVERIES = Setting("spark.kerbline.replay.deliveries", 1)
@@ -48,3 +47,16 @@ def shuffle_width(spark: SparkSession) -> int:
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all executors share this machine's disk."""
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the caller left open, for the length of a block."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

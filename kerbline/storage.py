@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import tempfile
 import uuid
@@ -9,7 +10,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.settings import runs_locally
+from kerbline.frames import broadcast_if_small
+from kerbline.settings import runs_locally, session_defaults
+
+# Frees a job's shuffle files when it ends, instead of at some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Location:
@@ -43,10 +48,13 @@ class Location:
         return sorted(int(number) for head, _, number in parts if head == prefix)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It must not exist."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -91,10 +99,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if named is None and not runs_locally(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="kerbline-"))
+        context.setCheckpointDir(named or _temporary_folder())
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="kerbline-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/kerbline/{label}-{uuid.uuid4().hex}"
@@ -104,3 +118,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor can't hurt it."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table: compact, of known size and read by column."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    with session_defaults(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store narrow rows for a join. They are broadcast if they are few, and shuffled otherwise."""
+    table = stored(rows)
+    return broadcast_if_small(table, table.count())

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from kerbline.settings import shuffle_width
+from kerbline.settings import session_defaults, shuffle_width
 from kerbline.storage import Draft, Location
 
 # Points a stream writer at its destination.
@@ -110,7 +109,8 @@ def run_stream(
         writer = sink(writer.trigger(availableNow=True))
 
     def execute() -> None:
-        with _session_defaults(spark, defaults):
+        # A starting query takes its own copy of the settings.
+        with _starting, session_defaults(spark, defaults):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -137,18 +137,3 @@ def _signal_end(spark: SparkSession, run: Run) -> None:
         draft = Draft(signals)
         (draft / "tick.txt").write_text(f"{END_OF_TIME}\n")
         draft.publish(signals / "end")
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the caller left open, while a starting query takes its copy of them."""
-    with _starting:
-        chosen = spark.conf.getAll
-        missing = [key for key in defaults if key not in chosen]
-        for key in missing:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)

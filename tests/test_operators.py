@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType
 
 from kerbline.frames import small_table
 from kerbline.operators import copies
-from kerbline.operators.graphs import connected_components, least_costs, walk_scores
+from kerbline.operators.graphs import Components, least_costs, walk_scores
 from kerbline.operators.medians import median_of_flagged, with_middle_flag
 from kerbline.operators.ordered import (
     AFTER,
@@ -32,7 +32,7 @@ from kerbline.operators.ranges import fit_bins, range_join
 from kerbline.operators.revisions import version_revisions
 from kerbline.operators.search import Cuts
 from kerbline.operators.trailing import trailing_sum
-from kerbline.settings import BLOCK_EDGES, SLICE_ROWS
+from kerbline.settings import BROADCAST_ROWS, SLICE_ROWS
 from tests.support import assert_rows, at, rows_of, settings
 
 
@@ -176,8 +176,8 @@ def test_revisions_follow_the_best_known_version(spark):
     assert_rows(revisions.withColumn("known_at", F.unix_seconds("known_at")), expected)
 
 
-@pytest.mark.parametrize("block_edges", [10_000, 40])
-def test_least_costs_equal_repeated_relaxation(spark, block_edges):
+@pytest.mark.parametrize("broadcast_rows", [10_000, 1])
+def test_least_costs_equal_repeated_relaxation(spark, broadcast_rows):
     random = Random(3)
     edges = [(random.randrange(40), random.randrange(45), random.choice([0.0, 1.5, 7.0])) for _ in range(100)]
     best = {0: 0.0, 99: 2.0}
@@ -185,7 +185,7 @@ def test_least_costs_equal_repeated_relaxation(spark, block_edges):
         for source, target, cost in edges:
             if source in best:
                 best[target] = min(best.get(target, np.inf), best[source] + cost)
-    with settings(spark, {BLOCK_EDGES.key: block_edges}):
+    with settings(spark, {BROADCAST_ROWS.key: broadcast_rows}):
         found = least_costs(
             small_table(spark, edges, "source int, target int, cost double"),
             small_table(spark, [(0, 0.0), (99, 2.0)], "node int, cost double"),
@@ -194,23 +194,40 @@ def test_least_costs_equal_repeated_relaxation(spark, block_edges):
     assert_rows(found, best.items())
 
 
+def test_a_cheap_path_of_many_links_beats_a_dear_short_one(spark):
+    edges = [(node, node + 1, 1.0) for node in range(40)] + [(0, 40, 41.0)]
+    found = least_costs(
+        small_table(spark, edges, "source int, target int, cost double"),
+        small_table(spark, [(0, 0.0)], "node int, cost double"),
+    )
+    assert_rows(found, [(node, float(node)) for node in range(41)])
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(5000).where("id != 2999").selectExpr("id AS source", "id + 1 AS target")
-    components = connected_components(
-        spark.range(5002).toDF("node"), links.union(links.select("target", "source"))
-    )
-    assert_rows(components.groupBy("component").count(), [(0, 3000), (3000, 2001), (5001, 1)])
+    labelled = Components(links).label(spark.range(5002), "id")
+    assert_rows(labelled.groupBy("component").count(), [(0, 3000), (3000, 2001), (5001, 1)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [10_000, 1])
+def test_components_of_a_shuffled_chain_and_a_hub(spark, broadcast_rows):
+    chain = Random(5).sample(range(-30, 30), 60)
+    hub = 2**63 - 1
+    edges = [*zip(chain, chain[1:]), *((hub, leaf) for leaf in range(100, 140)), (77, 77), (78, None)]
+    nodes = small_table(spark, [(node,) for node in (*chain, 77, 78, 139, hub)], "node bigint")
+    with settings(spark, {BROADCAST_ROWS.key: broadcast_rows}):
+        found = Components(small_table(spark, edges, "source bigint, target bigint")).label(nodes, "node")
+    assert_rows(found, [*((node, -30) for node in chain), (77, 77), (78, 78), (139, 100), (hub, 100)])
 
 
-@pytest.mark.parametrize(("block_edges", "damping", "tolerance"), [(1000, 0.85, 1e-12), (3, 0.4, 1e-4)])
-def test_walk_scores_solve_the_balance_equations(spark, block_edges, damping, tolerance):
+@pytest.mark.parametrize(("damping", "tolerance"), [(0.85, 1e-12), (0.4, 1e-4)])
+def test_walk_scores_solve_the_balance_equations(spark, damping, tolerance):
     edges = [(0, 1, 0.25), (0, 2, 0.75), (1, 1, 1.0), (2, 0, 0.5), (2, 3, 0.5)]
     moves = np.zeros((5, 5))
     for source, target, share in edges:
         moves[source, target] = damping * share
     moves += (1 - moves.sum(axis=1, keepdims=True)) / 5
-    with settings(spark, {BLOCK_EDGES.key: block_edges}):
-        links = small_table(spark, edges, "source int, target int, share double")
-        scores = rows_of(walk_scores(spark.range(5).toDF("node"), links, damping, tolerance))
+    links = small_table(spark, edges, "source int, target int, share double")
+    scores = rows_of(walk_scores(spark.range(5).toDF("node"), links, damping, tolerance))
     expected = np.linalg.matrix_power(moves, 500)[0]
-    assert [score for _, score in scores] == pytest.approx(expected, abs=2 * tolerance)
+    assert [score for _, score in scores] == pytest.approx(expected, abs=tolerance)

@@ -11,12 +11,11 @@ from tests.support import assert_matches_sql, sample_tables
 
 REPORTS = {name: report for name, report in catalog.reports().items() if catalog.plain_sql(report)}
 
-# Forces on small tables what large ones go through: sliced keys, shuffled joins, graphs in several
-# blocks and streams in several runs. The zone shows that no result depends on it.
+# Forces on small tables what large ones go through: sliced keys, shuffled joins and streams in
+# several runs. The zone shows that no result depends on it.
 AS_IF_LARGE = {
     settings.SLICE_ROWS.key: "5",
     settings.BROADCAST_ROWS.key: "1",
-    settings.BLOCK_EDGES.key: "60",
     settings.REPLAY_DELIVERIES.key: "3",
     "spark.sql.session.timeZone": "America/New_York",
 }
