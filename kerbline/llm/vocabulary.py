@@ -146,10 +146,10 @@ class _SentencePieces(Vocabulary):
 
 
 def _safe_cuts(texts: Texts) -> np.ndarray:
-    """Cut before the space that leads a word, between a word and its marks, and after a lone newline."""
+    """Cut before a lone space, between a word and its marks, and after a lone newline."""
     kinds = np.pad(texts.translated(_KINDS), 2)
     second_last, last, this, following = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
-    is_cut = (this == _SPACE) & (following >= _PLAIN)
+    is_cut = (last != _SPACE) & (this == _SPACE) & (following >= _PLAIN)
     is_cut[texts.offsets - 1] = False
     is_cut |= (last == _LETTER) & (this == _MARK)
     is_cut |= (second_last >= _PLAIN) & (last == _NEWLINE) & (this >= _PLAIN)
