@@ -62,9 +62,9 @@ class Measure:
 
 
 MEASURES = (
-    Measure("chars_per_token", least_reach=0.3, low=0.3, high=10.0),
+    Measure("chars_per_token", least_reach=0.15, low=0.3, high=10.0),
     Measure("fallback_share", least_reach=0.05, low=0.0, high=0.9),
-    Measure("token_entropy", least_reach=0.4, low=2.0, high=6.0),
+    Measure("token_entropy", least_reach=0.15, low=2.0, high=6.0),
 )
 
 _MEASURED = ", ".join(
@@ -77,7 +77,7 @@ _MEASURED = ", ".join(
 
 
 def judge_fertility(
-    docs: DataFrame, vocabularies: Sequence[str], spreads: float = 4.0, min_docs: int = 30
+    docs: DataFrame, vocabularies: Sequence[str], spreads: float = 3.0, min_docs: int = 30
 ) -> DataFrame:
     """Measure every document under the ``vocabularies``, given as files, and say whether it is kept.
 

@@ -94,7 +94,7 @@ def test_the_rules_agree_with_the_labels_of_the_sample(spark):
     verdicts = {row["doc_id"]: row["kept"] for row in judged.to_pylist() if not row["base_failed"]}
     labels = sample_rows("labels", "doc_id", "quality", scale="sf0.01")
     bad, good = ([verdicts[one] for one, label in labels if label == wanted and one in verdicts] for wanted in (0, 1))
-    assert np.mean(good) > 0.98 and np.mean(bad) < 0.25
+    assert np.mean(good) > 0.98 and np.mean(bad) < 0.15
 
 
 def test_resampling_tells_held_out_good_documents_from_bad(spark):
