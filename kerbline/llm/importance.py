@@ -28,6 +28,9 @@ from kerbline.storage import lookup_table, stored
 _BUCKET_BITS = 15
 BUCKETS = 2 << _BUCKET_BITS
 
+# Every bucket is taken to have been seen so often at the raw rate, before the target's counts.
+_PRIOR_COUNT = 30
+
 # A longer document weighs as a passage of so many n-grams like it would, so length alone can't win.
 PASSAGE_NGRAMS = 1024
 
@@ -39,7 +42,7 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
     """For each bucket, the log of its probability in the ``targets``' texts over that in all ``docs``.
 
     ``targets`` lists ids of documents. Their model is smoothed towards the raw one, so a bucket
-    without evidence counts for nothing, and so do all buckets if there are no targets.
+    with little evidence counts for little, and without targets none counts at all.
     """
     marks = lookup_table(targets.select("doc_id").distinct().withColumn("is_target", F.lit(True)))
     marked = _texts(docs).join(marks, "doc_id", "left").select("text", "is_target")
@@ -53,8 +56,8 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
         np.bincount(totals["bucket"].to_numpy(), totals[name].to_numpy(), BUCKETS) for name in ("raw", "target")
     )
     in_raw = (raw + 1) / (raw.sum() + BUCKETS)
-    in_target = (target + BUCKETS * in_raw) / (target.sum() + BUCKETS)
-    return np.log(in_target / in_raw)
+    in_target = in_raw * (target + _PRIOR_COUNT) / (in_raw * target.sum() + _PRIOR_COUNT)
+    return np.log(in_target / in_target.sum() / in_raw)
 
 
 def resample(docs: DataFrame, ratios: np.ndarray, share: float, seed: int = 0) -> DataFrame:
