@@ -95,8 +95,7 @@ def _with_classes(sets: DataFrame) -> DataFrame:
 
 def _profiles(shared: DataFrame, members: DataFrame, similarity: _Similarity) -> DataFrame:
     """The shared tokens and the prefixes of the representatives that share enough to have a link."""
-    gathered = shared.groupBy("doc_id").agg(F.listagg("tokens").alias("tokens"))
-    hopeful = gathered.join(members.where("doc_id = class_id"), "doc_id").where(
+    hopeful = shared.join(members.where("doc_id = class_id"), "doc_id").where(
         F.length("tokens").cast("bigint") * similarity.denominator
         >= 8 * F.col("n_shingles") * similarity.numerator
     )

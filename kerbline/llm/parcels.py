@@ -6,16 +6,16 @@ batch sends to one shard travel through the shuffle as one compressed row, a par
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import run_offsets
-from kerbline.llm.tasks import BATCH_BYTES, Columns, map_batches, map_groups, record_batch
+from kerbline.llm.tasks import BATCH_BYTES, Columns, Compute, map_batches, map_groups, record_batch
 from kerbline.settings import Setting
 
 # A batch is dealt into at most this many parcels, so that they stay large enough to compress. More
@@ -29,37 +29,47 @@ _SAMPLED_PER_BUSY_KEY = 32
 _PARCEL = "route int, sender int, size bigint, content binary"
 
 
-def map_shards(
-    rows: DataFrame,
-    split: Callable[[pa.RecordBatch], Columns],
-    record: pa.Schema,
-    shards: int,
-    compute: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-) -> DataFrame:
-    """Turn each batch into records with ``split``, and all records of a shard into rows with ``compute``.
+@dataclass(frozen=True)
+class Parcels:
+    """Records on their way to their shards. ``record`` has a ``shard`` field, with values below ``shards``."""
 
-    ``record`` describes the records. It has a ``shard`` field, with values below ``shards``.
-    """
-    fan_out, span = max(2, FAN_OUT.of(rows.sparkSession)), 1
-    while span * fan_out < shards:
-        span *= fan_out
+    packed: DataFrame
+    record: pa.Schema
+    shards: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, split: Compute, record: pa.Schema, shards: int) -> Parcels:
+        """The records that ``split`` makes of each batch of rows."""
+        span = _spans(rows.sparkSession, shards)[0]
+
+        def send(batch: pa.RecordBatch) -> Columns:
+            return _pack(record_batch(split(batch), record), batch["sender"][0].as_py(), span)
+
+        senders = rows.withColumn("sender", F.spark_partition_id())
+        return cls(map_batches(senders, send, _PARCEL, 2 * BATCH_BYTES), record, shards)
+
+    def regrouped(self, compute: Compute) -> Parcels:
+        """The records, of the same shape, that ``compute`` makes of each whole shard."""
+        record, span = self.record, _spans(self.packed.sparkSession, self.shards)[0]
 
-    def send(span: int, batch: pa.RecordBatch) -> Columns:
-        return _pack(record_batch(split(batch), record), batch["sender"][0].as_py(), span)
+        def send(shard: pa.RecordBatch) -> Columns:
+            return _pack(record_batch(compute(shard), record), shard["shard"][0].as_py(), span)
 
-    def forward(span: int, parcels: pa.RecordBatch) -> Columns:
-        return _pack(_unpack(parcels, record), parcels["sender"][0].as_py(), span)
+        return replace(self, packed=self.map_shards(send, _PARCEL))
 
-    senders = rows.withColumn("sender", F.spark_partition_id())
-    parcels = map_batches(senders, partial(send, span), _PARCEL, 2 * BATCH_BYTES)
-    while span > 1:
-        span //= fan_out
-        parcels = map_groups(parcels, ["route", "sender"], partial(forward, span), _PARCEL)
-    return map_groups(parcels, ["route"], lambda arrived: compute(_unpack(arrived, record)), schema)
+    def map_shards(self, compute: Compute, schema: str) -> DataFrame:
+        """The rows that ``compute`` makes of each whole shard."""
+        packed, record = self.packed, self.record
 
+        def forward(span: int, arrived: pa.RecordBatch) -> Columns:
+            return _pack(_unpack(arrived, record), arrived["sender"][0].as_py(), span)
 
-def busy_keys(rows: DataFrame, records_of: Callable[[pa.RecordBatch], Columns], limit: int) -> np.ndarray:
+        for span in _spans(packed.sparkSession, self.shards)[1:]:
+            packed = map_groups(packed, ["route", "sender"], partial(forward, span), _PARCEL)
+        return map_groups(packed, ["route"], lambda arrived: compute(_unpack(arrived, record)), schema)
+
+
+def busy_keys(rows: DataFrame, records_of: Compute, limit: int) -> np.ndarray:
     """The sorted keys that seem to have more than ``limit`` distinct records, going by a sample.
 
     ``records_of`` gives a key and an identity for each record of a batch, as 64-bit numbers. The
@@ -77,6 +87,14 @@ def busy_keys(rows: DataFrame, records_of: Callable[[pa.RecordBatch], Columns],
     return np.sort(np.array([row.key for row in busiest.collect()], np.int64))
 
 
+def _spans(spark: SparkSession, shards: int) -> list[int]:
+    """How many shards a route stands for in each shuffle. In the last, it is one."""
+    fan_out, spans = max(2, FAN_OUT.of(spark)), [1]
+    while spans[0] * fan_out < shards:
+        spans.insert(0, spans[0] * fan_out)
+    return spans
+
+
 def _pack(records: pa.RecordBatch, sender: int, span: int) -> Columns:
     """One parcel for every ``span`` shards. Senders split such a route into ``span`` groups again."""
     routes = records["shard"].to_numpy() // span

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import as_binary, as_lists, mix, offsets_of, owners_of, ranges, run_offsets, sliding
-from kerbline.llm.parcels import busy_keys, map_shards
+from kerbline.llm.parcels import Parcels, busy_keys
 from kerbline.llm.suffix_arrays import longest_previous_factors, suffix_rows
 from kerbline.llm.tasks import SHARD_BYTES, Columns, computed_struct, shard_count
 from kerbline.llm.texts import Spans, Texts, eight_byte_view, is_continuation, window_keys
@@ -91,10 +91,8 @@ def _find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     while router.can_widen() and len(busy := busy_keys(texts, router.sampled, half_a_shard)):
         router = replace(router, busy=(*router.busy, busy))
 
-    search = partial(_search_shard, min_bytes=min_bytes)
-    found = map_shards(
-        texts, router.split, router.record(), router.shards, search, "doc_id bigint, start int, end int"
-    )
+    segments = Parcels.of(texts, router.split, router.record(), router.shards)
+    found = segments.map_shards(partial(_search_shard, min_bytes=min_bytes), "doc_id bigint, start int, end int")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import as_binary, mix, offsets_of, owners_of, run_offsets, starts_run
-from kerbline.llm.parcels import busy_keys, map_shards
+from kerbline.llm.parcels import Parcels, busy_keys
 from kerbline.llm.tasks import SHARD_BYTES, Columns, map_batches, shard_count
 from kerbline.llm.texts import Texts, ngram_hashes
 
@@ -40,7 +40,7 @@ def set_summaries(texts: DataFrame, words: int) -> DataFrame:
 
 
 def shared_tokens(texts: DataFrame, words: int) -> DataFrame:
-    """Rows of ``doc_id`` and ``tokens``, which together list its shingles that aren't its alone.
+    """Each ``doc_id`` that shares shingles with another row, and those shingles as ``tokens``.
 
     Tokens are little-endian 64-bit numbers: a shingle's hash below a class that rises with the
     number of rows holding it, counted over all rows. Sorting them thus puts rare shingles first.
@@ -50,11 +50,14 @@ def shared_tokens(texts: DataFrame, words: int) -> DataFrame:
     half_a_shard = 1 + _SHARDS_OF_TEXT * SHARD_BYTES.of(texts.sparkSession) // (2 * _BYTES_PER_WORD)
     busy = busy_keys(texts, partial(_postings, words=words), half_a_shard)
 
+    def shard_of_document(ids: np.ndarray) -> np.ndarray:
+        return mix(ids.view(np.uint64)) % np.uint64(shards)
+
     def split(batch: pa.RecordBatch) -> Columns:
         shingles, ids = _postings(batch, words)
-        routes, is_busy = shingles.copy(), _is_among(shingles, busy)
-        routes[is_busy] = mix(ids[is_busy].view(np.uint64)) >> np.uint64(1)
-        return routes % shards, ids, shingles
+        routes, is_busy = shingles % shards, _is_among(shingles, busy)
+        routes[is_busy] = shard_of_document(ids[is_busy])
+        return routes, ids, shingles
 
     def count(postings: pa.RecordBatch) -> Columns:
         ids, shingles = postings["doc_id"].to_numpy(), postings["shingle"].to_numpy()
@@ -62,10 +65,16 @@ def shared_tokens(texts: DataFrame, words: int) -> DataFrame:
         classes = np.where(_is_among(distinct, busy), _BUSY_CLASS, 3 * np.log2(holders)).astype(np.int64)
         shared = np.flatnonzero(classes[which])
         tokens = classes[which[shared]] << HASH_BITS | shingles[shared]
-        offsets = run_offsets(ids[shared])
-        return ids[shared[offsets[:-1]]], as_binary(tokens, offsets)
+        return shard_of_document(ids[shared]), ids[shared], tokens
+
+    def gather(postings: pa.RecordBatch) -> Columns:
+        in_order = postings.sort_by("doc_id")
+        ids = in_order["doc_id"].to_numpy()
+        offsets = run_offsets(ids)
+        return ids[offsets[:-1]], as_binary(in_order["shingle"].to_numpy(), offsets)
 
-    return map_shards(texts, split, _POSTING, shards, count, "doc_id bigint, tokens binary")
+    by_document = Parcels.of(texts, split, _POSTING, shards).regrouped(count)
+    return by_document.map_shards(gather, "doc_id bigint, tokens binary")
 
 
 def _postings(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:

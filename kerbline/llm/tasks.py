@@ -33,6 +33,7 @@ _ROW_BYTES = 32
 
 # One Arrow array, NumPy array or list for each field of a schema, in its order.
 Columns = Sequence[object]
+Compute = Callable[[pa.RecordBatch], Columns]
 
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
@@ -65,16 +66,12 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def map_batches(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
+def map_batches(rows: DataFrame, compute: Compute, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows that ``compute`` makes of each batch. No batch is empty."""
     return map_partitions(rows, lambda batches: map(compute, batches), schema, batch_bytes)
 
 
-def map_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
-) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], compute: Compute, schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each whole group. The caller bounds the groups."""
     _ship_package(rows.sparkSession)
     fields = arrow_schema(schema)
@@ -85,9 +82,7 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def computed_struct(
-    spark: SparkSession, compute: Callable[[pa.RecordBatch], Columns], schema: str, **inputs: Column
-) -> Column:
+def computed_struct(spark: SparkSession, compute: Compute, schema: str, **inputs: Column) -> Column:
     """A struct column that ``compute`` makes of batches of the named inputs, row for row."""
     _ship_package(spark)
     fields, names = arrow_schema(schema), list(inputs)
