@@ -12,9 +12,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.frames import side_by_side
+from kerbline.frames import cached, side_by_side
 from kerbline.sources import feeds
-from kerbline.sources.layouts import Layout, malformed, parse_lines, well_formed
+from kerbline.sources.layouts import Layout, malformed, parse_lines, well_formed, without_good_text
 from kerbline.sources.tables import write_tables
 from kerbline.sources.text import archived_feed, read_lines, stream_lines, unpack
 from kerbline.storage import scratch_path
@@ -38,9 +38,9 @@ ToRows = Callable[[DataFrame], DataFrame]
 def _load(
     lines: DataFrame, layout: Layout, to_rows: ToRows, output: str, strict: bool
 ) -> DataFrame:
-    parsed = parse_lines(lines, layout)
-    table = to_rows(well_formed(parsed, strict))
-    return write_tables(output, table=table, quarantine=malformed(parsed))["table"]
+    with cached(without_good_text(parse_lines(lines, layout))) as parsed:
+        table = to_rows(well_formed(parsed, strict))
+        return write_tables(output, table=table, quarantine=malformed(parsed))["table"]
 
 
 def _follow(
@@ -53,7 +53,7 @@ def _follow(
             writes.append(partial(append_batch, malformed(parsed), f"{output}/quarantine", batch_id))
         side_by_side(parsed.sparkSession, writes)
 
-    run_stream(parse_lines(lines, layout).drop("fields"), to_function(store), run)
+    run_stream(without_good_text(parse_lines(lines, layout)), to_function(store), run)
 
 
 def stream_ride_files(
@@ -110,13 +110,13 @@ def run_bike_station_files(
 def ride_files_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The ride table after streaming the archived ride feed as gzipped files."""
     lines = recorded_lines(archived_feed(spark, tables, "ride"))
-    return replay(stream_ride_files, lines, at_least=2).appended(RIDE_TABLE, "table")
+    return replay(stream_ride_files, lines).appended(RIDE_TABLE, "table")
 
 
 def fare_files_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The fare table after streaming the archived fare feed as gzipped files."""
     lines = recorded_lines(archived_feed(spark, tables, "fare"))
-    return replay(stream_fare_files, lines, at_least=2).appended(FARE_TABLE, "table")
+    return replay(stream_fare_files, lines).appended(FARE_TABLE, "table")
 
 
 def car_files_ingest(spark: SparkSession, tables: str) -> DataFrame:

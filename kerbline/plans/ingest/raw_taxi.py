@@ -116,7 +116,9 @@ def check_alignment(trip_lines: DataFrame, raw_fare_lines: DataFrame, output: st
 
 
 def _numbered(lines: DataFrame, layout: Layout) -> DataFrame:
-    return parse_lines(checkpointed(number_lines(lines, "ride_id").drop("line_id")), layout)
+    """Parsed once, for the sample that cuts the output into ranges, the output and the quarantine."""
+    parsed = parse_lines(number_lines(lines, "ride_id").drop("line_id"), layout)
+    return checkpointed(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
 
 
 def _write_sorted(lines: DataFrame, order: Sequence[str], raw: DataFrame, output: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import GRID_COLUMNS, cell_x, cell_y, grid_cell
-from kerbline.functions.rides import END_POINT, START_POINT, is_end
+from kerbline.functions.rides import END_POINT, START_POINT
 from kerbline.plans.rides.cleansing import cleanse_rides, finished_rides
 from kerbline.settings import shuffle_width
 from kerbline.sources.tables import RIDE_EVENTS
@@ -29,26 +29,15 @@ def rides_between_cells(rides: DataFrame) -> DataFrame:
 
 
 def cells_on_routes(rides: DataFrame) -> DataFrame:
-    """One row per finished city ride and cell on its route, with the ``step`` from 0.
+    """One row per finished city ride and cell on its route, with the ``step`` from 0."""
 
-    Routes of equal extent have the same shape. The grid allows only so many, and each is traced
-    just once.
-    """
+    def cells_in(column: Column) -> Column:
+        west, stride = F.col("west"), F.col("stride")
+        return F.sequence(*(west + column + stride * row for row in _row_span(column)), stride)
 
-    def offsets_in(column: Column) -> Column:
-        stride = F.col("stride")
-        return F.sequence(*(column + stride * row for row in _row_span(column)), stride)
-
-    extent = ["dx", "dy", "stride"]
-    extents = _lines(with_cells(cleanse_rides(rides.where(is_end())))).select(*extent).distinct()
-    offsets = F.flatten(F.transform(F.sequence(F.lit(0), "dx"), offsets_in))
-    shapes = _spread(extents).withColumn("offsets", offsets.cast("array<int>"))
-    return (
-        _lines(rides_between_cells(rides))
-        .join(shapes.hint("shuffle_hash"), extent)
-        .select("ride_id", "west", F.posexplode_outer("offsets").alias("step", "offset"))
-        .select("ride_id", "step", F.expr("int(west + offset)").alias("cell"))
-    )
+    cells = F.flatten(F.transform(F.sequence(F.lit(0), "dx"), cells_in))
+    traced = _spread(_lines(rides_between_cells(rides)).select("ride_id", "west", "dx", "dy", "stride"))
+    return traced.select("ride_id", F.posexplode_outer(cells.cast("array<int>")).alias("step", "cell"))
 
 
 def traffic_per_cell(rides: DataFrame) -> DataFrame:
@@ -81,9 +70,7 @@ def _lines(routes: DataFrame) -> DataFrame:
         "dy": F.abs(cell_y(east) - cell_y(west)).cast("bigint"),
         "stride": F.when(east < west, -GRID_COLUMNS).otherwise(GRID_COLUMNS),
     }
-    # Without the defaults, a join on the extent would copy all this arithmetic into null checks.
-    never_null = {name: F.coalesce(value, F.lit(0)) for name, value in extent.items()}
-    return routes.withColumns(ends).withColumns(never_null)
+    return routes.withColumns(ends).withColumns(extent)
 
 
 def _spread(lines: DataFrame) -> DataFrame:

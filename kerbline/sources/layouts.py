@@ -128,3 +128,8 @@ def well_formed(parsed: DataFrame, strict: bool = False) -> DataFrame:
 def malformed(parsed: DataFrame) -> DataFrame:
     """The malformed lines with their origin and ``reason``, ready for quarantine."""
     return parsed.where(F.col("reason").isNotNull()).drop("fields", "record")
+
+
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Just what a table and its quarantine need, so that one parse can be cached for both."""
+    return parsed.drop("fields").withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
