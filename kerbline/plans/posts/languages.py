@@ -1,7 +1,7 @@
 """Tags of the post dump, and what they say about programming languages.
 
 A tag names a language if it equals a lower-cased name from the list; tags keep their own case.
-Repeated posts and repeated tags count again.
+Repeated posts count again, and so do a post's repeated tags wherever occurrences are counted.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.sources.posts import language_names, tag_occurrences
+from kerbline.sources.posts import language_names, tag_occurrences, tag_sets
 from kerbline.sources.tables import LANGUAGE_LINES, POST_LINES, write_table
 from kerbline.sources.text import read_lines, unpack
-from kerbline.storage import scratch_path
+from kerbline.storage import lookup_table, scratch_path, stored
 
 FIRST_YEAR, LAST_YEAR = 2010, 2021
 
@@ -69,6 +69,32 @@ def mark_languages(tags: DataFrame, languages: DataFrame) -> DataFrame:
     return marked.select(*tags.columns, F.isnotnull("language").alias("is_language"))
 
 
+def companion_tags(posts: DataFrame, languages: DataFrame, places: int = 10) -> DataFrame:
+    """For each language, the other tags that most of its posts have; ties go to the smaller tag.
+
+    ``posts`` have their distinct ``tags``. ``lift`` is how many times more posts have both than chance
+    would give. Pairs are made within a post's own row, so posts are never joined with each other.
+    """
+    posts = stored(posts)
+    uses = posts.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    ranking = Window.partitionBy("language").orderBy(F.desc("pair_count"), "tag")
+    by_chance = F.col("language_posts").cast("double") * F.col("tag_posts")
+    return (
+        posts.withColumn("language", F.explode("tags"))
+        .join(lookup_table(languages), "language")
+        .select("language", F.explode("tags").alias("tag"))
+        .where(F.col("tag") != F.col("language"))
+        .groupBy("language", "tag")
+        .agg(F.count("*").alias("pair_count"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .join(uses.toDF("language", "language_posts"), "language")
+        .join(uses.toDF("tag", "tag_posts"), "tag")
+        .select("language", "tag", "place", "pair_count", "language_posts", "tag_posts")
+        .withColumn("lift", F.col("pair_count") * float(posts.count()) / by_chance)
+    )
+
+
 def frequent_tags(tags: DataFrame, share: float = 0.004) -> DataFrame:
     """The tags estimated to make up ``share`` or more of all occurrences, in bounded memory."""
     sketch = F.call_function(
@@ -95,6 +121,14 @@ def run_top_languages(
     return write_table(top_languages(language_counts(tags, names, first_year, last_year), places), output)
 
 
+def run_companion_tags(
+    spark: SparkSession, posts: str, languages: str, output: str, places: int = 10
+) -> DataFrame:
+    """Write the tags most used with each language as one report, from dump and list files."""
+    tagged, names = tag_sets(read_lines(spark, posts)), language_names(read_lines(spark, languages))
+    return write_table(companion_tags(tagged, names, places), output)
+
+
 def run_tag_index(spark: SparkSession, posts: str, languages: str, output: str) -> DataFrame:
     """Write every tag occurrence of the dump files to a table divided by year."""
     return _write_index(read_lines(spark, posts), read_lines(spark, languages), output)
@@ -111,6 +145,12 @@ def top_languages_per_year(spark: SparkSession, tables: str) -> DataFrame:
     return run_top_languages(spark, posts, languages, scratch_path(spark, "top-languages"))
 
 
+def language_companion_tags(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's ecosystem: the ten tags most used with it, and how far above chance that is."""
+    posts, languages = (unpack(table.load(spark, tables)) for table in (POST_LINES, LANGUAGE_LINES))
+    return run_companion_tags(spark, posts, languages, scratch_path(spark, "companion-tags"))
+
+
 def post_tag_index(spark: SparkSession, tables: str) -> DataFrame:
     """Every use of a tag, with its post and year and whether it names a language."""
     posts, languages = POST_LINES.load(spark, tables), LANGUAGE_LINES.load(spark, tables)

@@ -6,6 +6,8 @@ aggregation, and learning online is a running total.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,13 +70,16 @@ def _slope() -> Column:
     return F.when(F.col("sample_count") >= 2, F.try_divide("km_minutes", "km_squared"))
 
 
-def _predictions(starts: DataFrame, slope: Column) -> DataFrame:
+def _predictions(starts: DataFrame, slope: Column, *also: str, decimals: int | None = None) -> DataFrame:
+    """Whole minutes are cut off toward zero, after rounding to ``decimals`` if those are given."""
     estimate = F.col("km") * slope
+    minutes = (estimate if decimals is None else F.round(estimate, decimals)).try_cast("bigint")
     return starts.select(
         "ride_id",
+        *also,
         F.coalesce("sample_count", F.lit(0)).alias("sample_count"),
         estimate.alias("estimate"),
-        F.coalesce(estimate.try_cast("bigint"), F.lit(NO_PREDICTION)).alias("predicted_minutes"),
+        F.coalesce(minutes, F.lit(NO_PREDICTION)).alias("predicted_minutes"),
     )
 
 
@@ -85,9 +90,12 @@ def fit_models(rides: DataFrame) -> DataFrame:
 
 
 def predict_with_models(rides: DataFrame, models: DataFrame) -> DataFrame:
-    """A prediction for each city START from models that were fitted before."""
+    """A prediction for each city START from models that were fitted before.
+
+    Rounding noise in an estimate that should be a whole number of minutes doesn't cost a minute.
+    """
     starts = observations(start_events(rides).dropDuplicates(["ride_id"]))
-    return _predictions(starts.join(models, _MODEL_KEY, "left"), F.col("slope"))
+    return _predictions(starts.join(models, _MODEL_KEY, "left"), F.col("slope"), *_MODEL_KEY, "km", decimals=9)
 
 
 def predict_online(
@@ -147,7 +155,8 @@ def stream_travel_time_predictions(
 ) -> None:
     """Append a prediction for each START, while every END refines the checkpointed models.
 
-    Events may come up to ``disorder`` out of event-time order, and predictions wait as long.
+    Events may come up to ``disorder`` out of event-time order, and predictions wait as long. One
+    that comes later fails the job, unless the run accepts disorder.
     """
 
     def advance(step: Step) -> None:
@@ -165,6 +174,13 @@ def travel_time_model(spark: SparkSession, tables: str) -> DataFrame:
     return run_model_fit(spark, RIDE_EVENTS.path_in(tables), scratch_path(spark, "models"))
 
 
+def travel_time_scoring(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each started city ride should take, by the stored models of all finished rides."""
+    rides, models = RIDE_EVENTS.path_in(tables), scratch_path(spark, "models")
+    run_model_fit(spark, rides, models)
+    return run_model_scoring(spark, rides, models, scratch_path(spark, "predictions"))
+
+
 def travel_time_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """How far off each day's travel times were under models that knew only the days before."""
     return backtest_by_day(RIDE_EVENTS.load(spark, tables))
@@ -173,4 +189,4 @@ def travel_time_backtest(spark: SparkSession, tables: str) -> DataFrame:
 def travel_time_prediction_stream(spark: SparkSession, tables: str) -> DataFrame:
     """How long each ride was expected to take when it began, from the rides finished by then."""
     rides = recorded(spark, tables, RIDE_EVENTS, event_time())
-    return replay(stream_travel_time_predictions, rides, at_least=2).appended(PREDICTION)
+    return replay(stream_travel_time_predictions, rides).appended(PREDICTION)

@@ -100,14 +100,23 @@ def tag_occurrences(lines: DataFrame) -> DataFrame:
     """
     posts = decode_posts(lines.where(F.col("line").contains("Tags")), ["id", "creation_date", "tags"])
     year = F.regexp_extract("fields.creation_date", r"\A[0-9]{4}", 0).try_cast("int")
-    tags = F.regexp_extract_all("fields.tags", F.lit("<([^>]+)>"))
     return posts.select(
         ID.read(F.col("fields.id")).alias("post_id"),
         year.alias("post_year"),
-        F.posexplode(tags).alias("tag_no", "tag"),
+        F.posexplode(_tags()).alias("tag_no", "tag"),
     ).withColumn("tag_no", F.col("tag_no") + 1)
 
 
+def tag_sets(lines: DataFrame) -> DataFrame:
+    """The distinct ``tags`` of every post that has some."""
+    posts = decode_posts(lines.where(F.col("line").contains("Tags")), ["tags"])
+    return posts.select(F.array_distinct(_tags()).alias("tags")).where(F.size("tags") > 0)
+
+
+def _tags() -> Column:
+    return F.regexp_extract_all("fields.tags", F.lit("<([^>]+)>"))
+
+
 def language_names(lines: DataFrame) -> DataFrame:
     """The distinct lower-cased ``language`` of each line that has just a name and a link."""
     line = F.col("line")

@@ -29,6 +29,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> Location:
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 

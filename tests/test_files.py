@@ -16,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbline.plans.bikes.report import run_bike_report
 from kerbline.plans.fares.tips import stream_hourly_top_driver
-from kerbline.plans.ingest import feeds, queue_export, raw_taxi
+from kerbline.plans.ingest import feeds, queue_export, raw_taxi, warehouse
 from kerbline.plans.posts import dump, languages
 from kerbline.sources.feeds import COORDINATES
 from kerbline.sources.posts import parse_posts
@@ -24,7 +24,7 @@ from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS
 from kerbline.streaming.runs import Run
 from kerbline.streaming.upserts import read_upserted
 from tests.inputs import end, fare, write_tables
-from tests.support import assert_rows, at, rows_of, settings
+from tests.support import assert_rows, at, files_below, rows_of, settings
 
 
 def write_file(path: Path, *lines: str) -> str:
@@ -127,6 +127,30 @@ def test_raw_lines_keep_their_numbers_across_files_and_splits(spark, tmp_path):
     )
 
 
+def test_raw_files_that_do_not_line_up_load_by_content_and_only_once(spark, tmp_path):
+    trip = "{},2,V,1,N,2024-03-0{} 23:59:59,2024-03-07 00:10:00,{},60,1.0,,40.5,-73.5,40.75"
+    paid = "{},2,V,2024-03-0{} 23:59:59,,5,0,0.5,{},,6.5"
+    trip_lines = ["header", trip.format(1, 4, 1), trip.format("01", 4, 2), trip.format(5, 5, 3)]
+    trips = write_file(tmp_path / "trips/a.csv", *trip_lines)
+    fares = write_file(tmp_path / "fares/a.csv", paid.format(5, 5, 7), paid.format(1, 4, 8), paid.format(9, 5, 9))
+    output = tmp_path / "warehouse"
+
+    rides = warehouse.run_warehouse_load(spark, trips, fares, str(output))
+    assert_rows(
+        rides.select("trip_line_id", "fare_line_id", "status", "passenger_cnt", "tip"),
+        [(2, 2, "matched", 1, 8), (3, None, "trip_only", 2, None), (4, 1, "matched", 3, 7), (None, 3, "fare_only", None, 9)],
+    )
+    assert sorted(day.name[-2:] for day in output.glob("rides/pickup_date=*")) == ["04", "05"]
+    assert_rows(spark.read.parquet(str(output / "report")), [("trip", 4, 2, 1, 1), ("fare", 3, 2, 1, 0)])
+    assert_rows(spark.read.parquet(str(output / "quarantine")).select("feed", "line"), [("trip", "header")])
+
+    before = files_below(output)
+    assert_rows(warehouse.run_warehouse_load(spark, trips, fares, str(output)), rows_of(rides))
+    with pytest.raises(FileExistsError):
+        warehouse.run_warehouse_load(spark, trips, trips, str(output))
+    assert files_below(output) == before
+
+
 def test_any_finite_coordinate_comes_back_from_a_message_unchanged(spark, tmp_path):
     floats = np.random.default_rng(0).integers(0, 2**32, (500, 4), "uint32").view("float32")
     points = floats[np.isfinite(floats).all(axis=1)].tolist()
