@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -94,17 +95,19 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
     )
     command.add_argument("--files-per-batch", type=int, help="default: all that are there")
     command.add_argument("--trigger-seconds", type=float, default=Run.trigger_seconds)
+    command.add_argument(
+        "--overlap-seconds", type=float, default=Run.overlap_seconds, help="wait for files that land out of turn"
+    )
+    command.add_argument(
+        "--accept-disorder", action="store_true", help="use rows that come too late for an exact result"
+    )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, master = arguments.pop("job"), arguments.pop("master")
     if "checkpoint" in arguments:
-        arguments["run"] = Run(
-            arguments.pop("checkpoint"),
-            Until(arguments.pop("until")),
-            arguments.pop("files_per_batch"),
-            arguments.pop("trigger_seconds"),
-        )
+        options = {field.name: arguments.pop(field.name) for field in dataclasses.fields(Run)}
+        arguments["run"] = Run(**{**options, "until": Until(options["until"])})
     spark = SparkSession.getActiveSession() or build_session(f"kerbline {job.__name__}", master)
     job(spark, **arguments)

@@ -60,12 +60,12 @@ def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
     """Bring each output partition's rows together, so that not every task writes a file to each.
 
     Adaptive execution splits a large partition over as many tasks as it needs. Where that is off,
-    as in the batches of a stateful stream, every partition is split over a fixed few.
+    as in the batches of a stateful stream, every partition is spread over a quarter of the tasks.
     """
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", *partition_by)
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(1 + shuffle_width(spark) // 64))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(max(2, shuffle_width(spark) // 4)))
     return rows.repartition(*partition_by, salt)
 
 

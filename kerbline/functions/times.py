@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -15,7 +16,11 @@ DAY = timedelta(days=1)
 
 
 def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
+
+
+def instant_of(epoch_micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
 
 
 def interval_text(span: timedelta) -> str:

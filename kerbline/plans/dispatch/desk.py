@@ -1,23 +1,48 @@
 """What the request-driven streams share.
 
-Requests are a second file stream, so a running job takes up new ones. Every job writes its results
-to ``<output>/answers`` and the malformed requests of its kind to ``<output>/quarantine``.
+Requests are a second file stream, so a running job takes up new ones. Only event times and
+``issued_at`` decide an answer, never the order of delivery: an event or a request that lands after its
+time has been answered for makes the job work that stretch out again. Answers are therefore a
+:mod:`revised output <kerbline.streaming.revised>`. Malformed requests go to ``<output>/quarantine``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rides import event_time
+from kerbline.functions.times import instant_of, micros
 from kerbline.sources.requests import malformed_requests
-from kerbline.sources.tables import RIDE_EVENTS, TAXI_REQUESTS
+from kerbline.sources.tables import RIDE_EVENTS, TAXI_REQUESTS, Table
 from kerbline.streaming.replay import Replayed, StreamJob, recorded, replay
-from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import InOrder, Step, run_steps
+from kerbline.streaming.runs import END_OF_TIME, Run
+from kerbline.streaming.steps import Step, run_steps
+
+
+@dataclass(frozen=True)
+class Stretch:
+    """The event time for which a step answers, in microseconds from ``since`` up to ``until``.
+
+    Earlier steps have answered up to ``answered``. The stretch begins there, or at the oldest new
+    request or event if that is earlier. ``asked_since`` is where it would begin without the events.
+    """
+
+    since: int
+    asked_since: int
+    answered: int
+    until: int
+
+    @property
+    def is_revision(self) -> bool:
+        return self.since < self.answered
+
+    def holds(self, time: str) -> Column:
+        return (F.col(time) >= instant_of(self.since)) & (F.col(time) < instant_of(self.until))
 
 
 def set_malformed_aside(step: Step, kind: str, output: str) -> None:
@@ -29,37 +54,52 @@ def request_stream(spark: SparkSession, requests: str, kind: str, run: Run) -> D
     return TAXI_REQUESTS.stream(spark, requests, run).where(F.col("kind") == kind)
 
 
+def all_requests(step: Step, new: DataFrame) -> DataFrame:
+    """Log the parsed new requests, and return them with all earlier ones."""
+    if step.control_count:
+        step.log("requests", new)
+    return step.reuse(new.unionByName(step.logged("requests", new.schema)))
+
+
 def serve_in_event_time(
     events: DataFrame,
-    requests: str,
-    kind: str,
-    answer: Callable[[Step, DataFrame], DataFrame],
-    output: str,
+    requests: DataFrame,
+    answer: Callable[[Step, Stretch], None],
     run: Run,
     disorder: timedelta,
-    only: Column | None = None,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Append ``answer(step, new requests)`` while the events pass in order of ``event_time``.
+    """Call ``answer`` for each step's stretch of ``event_time``.
 
-    The events may come up to ``disorder`` out of that order, and answers wait as long. A request
-    that comes in after the events have passed its time counts as issued now.
+    Answers wait ``disorder`` for stragglers. That only saves corrections, and changes no final result.
     """
 
+    def answerable(marks: dict[str, int]) -> int:
+        return marks["clock"] - micros(disorder) if "clock" in marks else -END_OF_TIME
+
+    def oldest(rows: DataFrame, time: str, otherwise: int) -> int:
+        if otherwise == -END_OF_TIME:
+            return otherwise
+        return rows.agg(F.least(F.min(F.unix_micros(time)), F.lit(otherwise))).first()[0]
+
     def advance(step: Step) -> None:
-        set_malformed_aside(step, kind, output)
-        now = F.timestamp_micros(F.unix_micros(step.newest_before("event_time")) + 1)
-        new = step.control.withColumn("issued_at", F.greatest("issued_at", now))
-        step.emit(f"{output}/answers", answer(step, new))
+        step.rows = step.rows.drop("clock")
+        answered = answerable(step.marks_before)
+        asked_since = oldest(step.control, "issued_at", answered)
+        until = END_OF_TIME if step.is_last else answerable(step.marks)
+        answer(step, Stretch(oldest(step.rows, "event_time", asked_since), asked_since, answered, until))
 
-    order = InOrder("event_time", disorder, "arrival_time", only)
-    control = request_stream(events.sparkSession, requests, kind, run)
-    run_steps([events], advance, run, order, prepare, clocks=["event_time"], control=control)
+    # A sender whose clock runs ahead mustn't hurry the answers.
+    clocked = events.withColumn("clock", F.least("event_time", "arrival_time")).drop("arrival_time")
+    run_steps([clocked], advance, run, clocks=["clock"], control=requests)
 
 
 def replay_requests(
-    job: StreamJob, spark: SparkSession, tables: str, ride_order: Column | str | None = None
+    job: StreamJob,
+    spark: SparkSession,
+    tables: str,
+    ride_order: Column | str | None = None,
+    requests: Table = TAXI_REQUESTS,
 ) -> Replayed:
     """Stream the stored ride events, by default in event-time order, against the stored requests."""
     rides = recorded(spark, tables, RIDE_EVENTS, event_time() if ride_order is None else ride_order)
-    return replay(job, rides, recorded(spark, tables, TAXI_REQUESTS, "issued_at"), at_least=2)
+    return replay(job, rides, recorded(spark, tables, requests, "issued_at"))

@@ -28,7 +28,7 @@ PERIODS = 16
 LATITUDE_BANDS = 128
 
 REPORT_COLUMNS = ["request_id", "ride_id", "taxi_id", "end_time", "km"]
-_WATCH_COLUMNS = ["request_id", "lon", "lat", "since", "until", "best_km", "best_at"]
+_WATCH_COLUMNS = ["request_id", "lon", "lat", "since", "until", "best_km"]
 
 
 def is_dropoff() -> Column:
@@ -58,6 +58,11 @@ class DropoffSearch:
         self._bands = latitudes.resized(LATITUDE_BANDS)
         self._periods = self._times.resized(PERIODS)
 
+    def all_pairs(self, watches: DataFrame, watch_count: int) -> DataFrame:
+        """Every drop-off in a watch's time, with its ``km``."""
+        unlimited = watches.select(*_WATCH_COLUMNS, F.lit(None).cast("double").alias("limit"))
+        return self._by_time(unlimited, F.col("until"), watch_count)
+
     def contenders(self, watches: DataFrame, watch_count: int) -> DataFrame:
         """Pairs with their ``km``, among them all that no earlier pair beats."""
         since, until, horizon = F.col("since"), F.col("until"), F.col("horizon")
@@ -117,16 +122,12 @@ class DropoffSearch:
         return (
             pairs.withColumn("km", planar_km(Point("lon", "lat"), END_POINT))
             .where(limit.isNull() | (km <= limit if self._keep_ties else km < limit))
-            .select(*REPORT_COLUMNS, "best_km", "best_at")
+            .select(*REPORT_COLUMNS, "best_km")
         )
 
     def improvements(self, watches: DataFrame, watch_count: int) -> DataFrame:
-        """The pairs closer than every earlier one, with ``previous_at``, the time of the one beaten."""
+        """The pairs closer than their watch's best distance and than every earlier pair."""
         pairs = checkpointed(self.contenders(watches, watch_count).distinct())
         order = KeyOrder.fit(pairs, ["request_id"], ["end_time", "ride_id"])
-        scanned = order.before(pairs, earlier=minimum(F.struct("km", dropped_at().alias("at"))))
-        known = F.struct(F.col("best_km").alias("km"), F.col("best_at").alias("at"))
-        to_beat = F.least("earlier", F.when(F.isnotnull("best_km"), known))
-        return scanned.where(to_beat.isNull() | (F.col("km") < to_beat["km"])).select(
-            *REPORT_COLUMNS, to_beat["at"].alias("previous_at")
-        )
+        to_beat = F.least("earlier", "best_km", F.lit(math.inf))
+        return order.before(pairs, earlier=minimum("km")).where(F.col("km") < to_beat).select(*REPORT_COLUMNS)

@@ -6,31 +6,28 @@ Requests are served as watches, which :mod:`kerbline.plans.dispatch.dropoff_sear
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.frames import no_rows, union_all_columns
+from kerbline.frames import union_all_columns
 from kerbline.functions.rides import END_POINT, TAXI_ALLOWANCE, event_time
-from kerbline.functions.times import micros, shifted
+from kerbline.functions.times import instant_of, micros, shifted
 from kerbline.operators.ordered import KeyOrder, closest
 from kerbline.plans.dispatch.desk import (
+    Stretch,
+    all_requests,
     replay_requests,
     request_stream,
     serve_in_event_time,
     set_malformed_aside,
 )
-from kerbline.plans.dispatch.dropoff_search import (
-    REPORT_COLUMNS,
-    DropoffSearch,
-    dropoffs_of,
-    dropped_at,
-    is_dropoff,
-)
+from kerbline.plans.dispatch.dropoff_search import DropoffSearch, dropoffs_of, dropped_at, is_dropoff
+from kerbline.plans.dispatch.lapses import split_at_lapses
 from kerbline.sources.requests import nearest_requests
 from kerbline.sources.tables import RIDE_EVENTS, TAXI_REQUESTS
 from kerbline.storage import checkpointed
+from kerbline.streaming.revised import revise, standing_before
 from kerbline.streaming.runs import Run
 from kerbline.streaming.steps import Step, run_steps
 from kerbline.streaming.upserts import UpsertTable
@@ -44,9 +41,6 @@ REQUEST_LIFETIME = timedelta(minutes=15)
 # A best distance that hasn't been beaten for this long is forgotten.
 BEST_LIFETIME = timedelta(hours=8)
 
-# A request still meets all its drop-offs if it reaches the job this long after them.
-REQUEST_GRACE = timedelta(minutes=10)
-
 
 def new_watches(requests: DataFrame) -> DataFrame:
     """Open-ended watches for the well-formed location requests."""
@@ -75,8 +69,7 @@ def nearest_taxis(rides: DataFrame, requests: DataFrame) -> DataFrame:
 def closer_dropoffs(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """For each location request, every later drop-off that beat the closest one so far."""
     watches = new_watches(requests)
-    found = DropoffSearch(dropoffs_of(rides)).improvements(watches, watches.count())
-    return found.select(*REPORT_COLUMNS)
+    return DropoffSearch(dropoffs_of(rides)).improvements(watches, watches.count())
 
 
 def with_expiry(watches: DataFrame) -> DataFrame:
@@ -89,59 +82,38 @@ def with_expiry(watches: DataFrame) -> DataFrame:
     return ended.where("is_watch").select(*watches.columns)
 
 
-def follow_with_resets(
-    dropoffs: DataFrame, watches: DataFrame, now: Column
-) -> tuple[DataFrame, DataFrame]:
-    """The reports up to ``now`` when best distances are forgotten, and the watches after them.
-
-    Where a best distance lapses depends on the reports before it. Each pass therefore follows all
-    watches to their next lapse, and those that have one start afresh in the next pass.
-    """
-    search, lifetime = DropoffSearch(dropoffs), micros(BEST_LIFETIME)
-    reports = [no_rows(dropoffs.sparkSession, REPORT)]
-    watches = checkpointed(watches.withColumn("is_open", F.col("lon") != 0))
-    while open_count := watches.where("is_open").count():
-        found = search.improvements(watches.where("is_open"), open_count)
-        follows_lapse = dropped_at() - F.col("previous_at") > lifetime
-        # This window sees only a watch's record-breaking drop-offs.
-        so_far = Window.partitionBy("request_id").orderBy("end_time", "ride_id")
-        valid = found.withColumn("lapses", F.count_if(follows_lapse).over(so_far)).where("lapses = 0")
-        reports.append(valid.select(*REPORT_COLUMNS))
-
-        latest = valid.groupBy("request_id").agg(F.min("km").alias("km"), F.max(dropped_at()).alias("at"))
-        best_km, best_at = F.coalesce("km", "best_km"), F.coalesce("at", "best_at")
-        lapsed = F.coalesce(best_at + lifetime < F.least("until", F.unix_micros(now)), F.lit(False))
-        changes = {
-            "since": F.when(lapsed, best_at + lifetime + 1).otherwise(F.col("since")),
-            "best_km": F.when(~lapsed, best_km),
-            "best_at": F.when(~lapsed, best_at),
-            "is_open": lapsed,
-        }
-        watches = checkpointed(
-            watches.join(latest, "request_id", "left").withColumns(changes).drop("km", "at")
-        )
-    return reduce(DataFrame.union, reports), watches.drop("is_open")
+def reports_with_lapses(dropoffs: DataFrame, watches: DataFrame) -> DataFrame:
+    """Each watch's ever closer drop-offs when best distances are forgotten. Longitude 0 gets none."""
+    search, (newest,) = DropoffSearch(dropoffs), dropoffs.agg(F.max(dropped_at())).first()
+    ended = watches.withColumn("until", F.least("until", F.lit(newest)))
+    active = checkpointed(ended.where("lon != 0 AND since <= until"))
+    parts = split_at_lapses(search, active, BEST_LIFETIME)
+    parts = checkpointed(parts.withColumn("request_id", F.struct("request_id", "part")))
+    return search.improvements(parts, parts.count()).withColumn("request_id", F.col("request_id.request_id"))
 
 
 def expiring_reports(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """In batch, the ever closer drop-offs per request when requests and best distances expire."""
-    dropoffs = dropoffs_of(rides)
-    (newest,) = dropoffs.agg(F.max(dropped_at())).first()
-    now = F.timestamp_micros(F.lit(newest).cast("bigint"))
-    return follow_with_resets(dropoffs, with_expiry(new_watches(requests)), now)[0]
+    return reports_with_lapses(dropoffs_of(rides), with_expiry(new_watches(requests)))
 
 
 def stream_nearest_taxi(
     spark: SparkSession, rides: str, requests: str, output: str, run: Run
 ) -> None:
-    """Keep a table of the taxi that has dropped off closest to each request since it was issued."""
-    answers = UpsertTable(f"{output}/answers", F.xxhash64("request_id"))
+    """Keep a table of the taxi that has dropped off closest to each request since it was issued.
+
+    Drop-offs are logged, so a request meets all of its own however late it lands.
+    """
+    answers = UpsertTable(f"{output}/answers", ["request_id"])
 
     def advance(step: Step) -> None:
         set_malformed_aside(step, "nearest", output)
-        dropoffs = step.with_recalled("recent", dropoffs_of(step.rows))
-        is_stale = step.has_reached("arrival_time", shifted("end_time", REQUEST_GRACE))
-        step.keep("recent", dropoffs.where(~is_stale))
+        dropoffs = dropoffs_of(step.rows)
+        step.log("dropoffs", dropoffs)
+        if step.control_count:
+            (oldest,) = step.control.agg(F.min(F.unix_micros("issued_at"))).first()
+            logged = step.logged("dropoffs", dropoffs.schema)
+            dropoffs = dropoffs.union(logged.where(F.col("end_time") >= instant_of(oldest)))
         watches = step.with_recalled("watches", new_watches(step.control))
         step.keep("watches", watches)
 
@@ -152,12 +124,12 @@ def stream_nearest_taxi(
         )
         nearest = checkpointed(nearest_of(pairs.select(*before.columns).union(before)))
         step.keep("nearest", nearest)
-        step.perform(lambda: answers.merge(nearest, lambda _stored, current: current))
+        step.perform(lambda: answers.replace(nearest.subtract(before)))
 
     events = RIDE_EVENTS.stream(spark, rides, run).where(is_dropoff())
     needed = events.select("ride_id", "is_start", "taxi_id", "end_time", *END_POINT, "arrival_time")
     control = request_stream(spark, requests, "nearest", run)
-    run_steps([needed], advance, run, clocks=["arrival_time"], control=control)
+    run_steps([needed], advance, run, control=control)
 
 
 def stream_expiring_nearest_taxi(
@@ -173,18 +145,39 @@ def stream_expiring_nearest_taxi(
     A request at longitude 0 only ends older ones.
     """
 
-    def answer(step: Step, new: DataFrame) -> DataFrame:
-        watches = with_expiry(step.with_recalled("watches", new_watches(new)))
-        dropoffs = dropoffs_of(step.rows.withColumnRenamed("event_time", "end_time"))
-        reports, watches = follow_with_resets(dropoffs, watches, step.newest("event_time"))
-        has_ended = step.has_reached("event_time", F.timestamp_micros("until"))
-        step.keep("watches", watches.where(~has_ended))
-        return reports
+    def answer(step: Step, stretch: Stretch) -> None:
+        set_malformed_aside(step, "nearest", output)
+        time, lifetime = F.col("end_time"), micros(BEST_LIFETIME)
+        dropoffs = step.with_recalled("held", dropoffs_of(step.rows.withColumnRenamed("event_time", "end_time")))
+        step.keep("held", dropoffs.where(time >= instant_of(stretch.until)))
+        step.log("dropoffs", dropoffs.where(time < instant_of(stretch.until)))
+        reported, withdrawn = step.recall("recent", REPORT), None
+        if stretch.is_revision:
+            dropoffs = dropoffs.union(step.logged("dropoffs", dropoffs.schema))
+            reported = standing_before(step, output, REPORT)
+            withdrawn = reported.where(stretch.holds("end_time"))
+
+        recent = reported.where(time.between(instant_of(stretch.since - lifetime), instant_of(stretch.since - 1)))
+        watches = _resumed(with_expiry(all_requests(step, new_watches(step.control))), recent, stretch)
+        reports = step.reuse(reports_with_lapses(dropoffs.where(stretch.holds("end_time")), watches))
+        revise(step, output, withdrawn, reports)
+        going_on = watches.where(F.col("until") == stretch.until - 1).select("request_id")
+        remembered = recent.union(reports).where(time >= instant_of(stretch.until - lifetime))
+        step.keep("recent", remembered.join(going_on, "request_id", "left_semi"))
 
     events = RIDE_EVENTS.stream(spark, rides, run).select(
         "ride_id", "is_start", "taxi_id", event_time().alias("event_time"), *END_POINT, "arrival_time"
     )
-    serve_in_event_time(events, requests, "nearest", answer, output, run, disorder, only=is_dropoff())
+    serve_in_event_time(events, request_stream(spark, requests, "nearest", run), answer, run, disorder)
+
+
+def _resumed(watches: DataFrame, recent: DataFrame, stretch: Stretch) -> DataFrame:
+    """The watches cut down to the stretch, each with the last of its recent reports as its best."""
+    best = recent.groupBy("request_id").agg(
+        F.max_by("km", F.struct("end_time", "ride_id")).alias("best_km"), F.max(dropped_at()).alias("best_at")
+    )
+    bounds = {"since": F.greatest("since", F.lit(stretch.since)), "until": F.least("until", F.lit(stretch.until - 1))}
+    return watches.withColumns(bounds).drop("best_km", "best_at").join(best, "request_id", "left")
 
 
 def nearest_taxi_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -195,7 +188,7 @@ def nearest_taxi_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def nearest_taxi_expiring_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each new closest drop-off per requested place, until newer requests push it out."""
-    return replay_requests(stream_expiring_nearest_taxi, spark, tables).appended(REPORT, "answers")
+    return replay_requests(stream_expiring_nearest_taxi, spark, tables).revised(REPORT)
 
 
 def nearest_taxi_improvements(spark: SparkSession, tables: str) -> DataFrame:

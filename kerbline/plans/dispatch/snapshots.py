@@ -1,8 +1,4 @@
-"""Requests that look at every taxi's latest event: ongoing rides, filters, and free taxis nearby.
-
-An event is its taxi's status from its own time until the taxi's next event. Requests are joined to
-these periods, so the cost follows the events plus the answers, and not their product.
-"""
+"""Requests that look at every taxi's latest event: ongoing rides, filters, and free taxis nearby."""
 
 from __future__ import annotations
 
@@ -11,15 +7,28 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.frames import broadcast_if_small
 from kerbline.functions.geo import Point, latitude_reach, planar_km
 from kerbline.functions.numbers import is_finite
 from kerbline.functions.rides import END_POINT, TAXI_ALLOWANCE, event_time, is_end
 from kerbline.functions.sql import register_functions
 from kerbline.functions.times import MINUTE, floor_div, micros, micros_between
-from kerbline.operators.ordered import KeyOrder, closest
-from kerbline.operators.ranges import fit_bins, range_join
-from kerbline.plans.dispatch.desk import replay_requests, serve_in_event_time
+from kerbline.operators.ranges import fit_bins
+from kerbline.plans.dispatch.desk import (
+    Stretch,
+    all_requests,
+    replay_requests,
+    request_stream,
+    serve_in_event_time,
+    set_malformed_aside,
+)
+from kerbline.plans.dispatch.statuses import (
+    Moments,
+    answer_from_statuses,
+    events_to_test,
+    filters_in_force,
+    taxi_events,
+    taxi_statuses,
+)
 from kerbline.plans.rides.cleansing import distinct_events
 from kerbline.plans.rides.fleet import latest_per_taxi
 from kerbline.sources.feeds import COORDINATES
@@ -45,48 +54,13 @@ FILTER_MATCH = (
 LATITUDE_BANDS = 256
 
 
-def taxi_events(rides: DataFrame, *also: str) -> DataFrame:
-    """The columns that put a taxi's events in order, and some more."""
-    return rides.select("taxi_id", "ride_id", "is_start", event_time().alias("event_time"), *also)
-
-
-def taxi_statuses(events: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
-    """Distinct taxi events with ``replaced_at``, the time of the taxi's next event, if any."""
-    sampled = (events if fit_on is None else fit_on).withColumn("is_end", is_end())
-    order = KeyOrder.fit(sampled, ["taxi_id"], ["event_time", "is_end", "ride_id"])
-    flagged = events.withColumn("is_end", is_end())
-    return order.after(flagged, replaced_at=closest("event_time")).drop("is_end")
-
-
-class _Moments:
-    """The times of some requests, at which statuses are looked up."""
-
-    def __init__(self, requests: DataFrame):
-        (self._times,) = fit_bins(requests, F.unix_micros("issued_at"))
-
-    def join(self, requests: DataFrame, statuses: DataFrame, band_count: int = 0) -> DataFrame:
-        """Requests with the statuses current at their time, within a ``band`` if there are bands."""
-        if not self._times.row_count:
-            # Most steps of a live job have no request due, and then needn't sort their events.
-            statuses = statuses.limit(0)
-        return range_join(
-            broadcast_if_small(requests, self._times.row_count * max(band_count, 1)),
-            F.unix_micros("issued_at"),
-            statuses,
-            F.unix_micros("event_time"),
-            F.unix_micros("replaced_at") - 1,
-            self._times,
-            on=["band"] if band_count else [],
-        )
-
-
-def _age_minutes() -> Column:
-    return floor_div(micros_between("event_time", "issued_at"), micros(MINUTE))
+def _age_minutes(at: str = "issued_at") -> Column:
+    return floor_div(micros_between("event_time", at), micros(MINUTE))
 
 
 def ongoing_rides(statuses: DataFrame, requests: DataFrame) -> DataFrame:
     """For each parsed request, the taxis that had been on their ride for its ``minutes`` or more."""
-    riding = _Moments(requests).join(requests, statuses.where("is_start"))
+    riding = Moments(requests).join(requests, statuses.where("is_start"))
     return riding.where(_age_minutes() >= F.col("minutes")).select(
         "request_id",
         "taxi_id",
@@ -94,40 +68,15 @@ def ongoing_rides(statuses: DataFrame, requests: DataFrame) -> DataFrame:
         "driver_id",
         F.col("event_time").alias("start_time"),
         _age_minutes().alias("elapsed_minutes"),
+        F.col("issued_at").alias("as_of"),
     )
 
 
-def with_successor(filters: DataFrame) -> DataFrame:
-    """Add ``superseded_at``, the time of the next filter, if any."""
-    order = KeyOrder.fit(filters, [], ["issued_at", "request_id"])
-    return order.after(filters, superseded_at=closest("issued_at"))
-
-
-def snapshot_matches(statuses: DataFrame, filters: DataFrame) -> DataFrame:
-    """The latest events that pass a parsed filter at the moment it is issued."""
-    return _matches(_Moments(filters).join(filters, statuses), "snapshot", _age_minutes())
-
-
-def live_matches(events: DataFrame, filters: DataFrame) -> DataFrame:
-    """The events that pass the filter in force, from :func:`with_successor`, when they happen."""
-    # An event meets one filter only, so bins that keep the filters apart are all it takes.
-    (times,) = fit_bins(filters, F.unix_micros("issued_at"))
-    watched = range_join(
-        events,
-        F.unix_micros("event_time"),
-        filters,
-        F.unix_micros("issued_at") + 1,
-        F.unix_micros("superseded_at"),
-        times,
-        range_count=times.row_count,
-    )
-    return _matches(watched, "live", F.lit(0))
-
-
-def _matches(pairs: DataFrame, phase: str, age_minutes: Column) -> DataFrame:
-    passing = pairs.withColumn("age_minutes", age_minutes).where(within_limits())
-    return passing.select(
-        "request_id", "ride_id", "is_start", F.lit(phase).alias("phase"), "taxi_id", "event_time"
+def filter_matches(statuses: DataFrame, filters: DataFrame) -> DataFrame:
+    """The latest events that pass a parsed filter when it is issued, and the later ones that do."""
+    tested = events_to_test(statuses, filters).withColumn("age_minutes", _age_minutes("as_of"))
+    return tested.where(within_limits()).select(
+        "request_id", "ride_id", "is_start", "phase", "taxi_id", "event_time", "as_of"
     )
 
 
@@ -159,7 +108,7 @@ def closest_free_taxis(rides: DataFrame, requests: DataFrame, count: int = 3) ->
     bands = fit_bins(events.where(is_free), F.col("end_lat"))[0].resized(LATITUDE_BANDS)
     statuses = taxi_statuses(distinct_events(events, "taxi_id"), fit_on=events)
     free = statuses.where(is_free).withColumn("band", bands.of(F.col("end_lat")))
-    moments = _Moments(requests)
+    moments = Moments(requests)
 
     def closest_in(searches: DataFrame, searched_bands: Column) -> DataFrame:
         # Spark cuts each task's rows down to the top few before this window's shuffle.
@@ -180,13 +129,6 @@ def closest_free_taxis(rides: DataFrame, requests: DataFrame, count: int = 3) ->
     )
 
 
-def _statuses_of(step: Step) -> DataFrame:
-    """The statuses during this step. Only each taxi's latest event is kept for the next."""
-    events = step.with_recalled("latest", step.rows)
-    step.keep("latest", latest_per_taxi(events))
-    return taxi_statuses(events)
-
-
 def stream_ongoing_rides(
     spark: SparkSession,
     rides: str,
@@ -197,14 +139,13 @@ def stream_ongoing_rides(
 ) -> None:
     """Answer requests for the taxis that have been on their ride for at least n minutes."""
 
-    def answer(step: Step, new: DataFrame) -> DataFrame:
-        waiting = step.with_recalled("waiting", ongoing_requests(new))
-        is_due = step.has_reached("event_time", F.col("issued_at"))
-        step.keep("waiting", waiting.where(~is_due))
-        return ongoing_rides(_statuses_of(step), waiting.where(is_due))
+    def answer(step: Step, stretch: Stretch) -> None:
+        set_malformed_aside(step, "ongoing", output)
+        due = all_requests(step, ongoing_requests(step.control)).where(stretch.holds("issued_at"))
+        answer_from_statuses(step, stretch, lambda statuses: ongoing_rides(statuses, due), output)
 
     events = taxi_events(RIDE_EVENTS.stream(spark, rides, run), "driver_id", "arrival_time")
-    serve_in_event_time(events, requests, "ongoing", answer, output, run, disorder, prepare=distinct_events)
+    serve_in_event_time(events, request_stream(spark, requests, "ongoing", run), answer, run, disorder)
 
 
 def stream_taxi_filters(
@@ -217,17 +158,14 @@ def stream_taxi_filters(
 ) -> None:
     """Run each new filter over every taxi's latest event, then over new events until it's replaced."""
 
-    def answer(step: Step, new: DataFrame) -> DataFrame:
-        known = step.with_recalled("filters", filter_requests(new).withColumn("is_begun", F.lit(False)))
-        filters = with_successor(known)
-        is_due = step.has_reached("event_time", F.col("issued_at"))
-        in_force = filters.where(~step.has_reached("event_time", F.col("superseded_at")))
-        step.keep("filters", in_force.withColumn("is_begun", is_due).drop("superseded_at"))
-        snapshots = snapshot_matches(_statuses_of(step), known.where(is_due & ~F.col("is_begun")))
-        return snapshots.union(live_matches(step.rows, filters))
+    def answer(step: Step, stretch: Stretch) -> None:
+        set_malformed_aside(step, "filter", output)
+        known = all_requests(step, filter_requests(step.control))
+        filters = step.reuse(filters_in_force(known, "request_id", stretch))
+        answer_from_statuses(step, stretch, lambda statuses: filter_matches(statuses, filters), output)
 
     events = taxi_events(RIDE_EVENTS.stream(spark, rides, run), "passenger_cnt", *COORDINATES, "arrival_time")
-    serve_in_event_time(events, requests, "filter", answer, output, run, disorder, prepare=distinct_events)
+    serve_in_event_time(events, request_stream(spark, requests, "filter", run), answer, run, disorder)
 
 
 def run_taxi_query(
@@ -239,12 +177,12 @@ def run_taxi_query(
 
 def ongoing_rides_stream(spark: SparkSession, tables: str) -> DataFrame:
     """For each dispatcher's question, the taxis that had been occupied for its number of minutes."""
-    return replay_requests(stream_ongoing_rides, spark, tables).appended(ONGOING_RIDE, "answers")
+    return replay_requests(stream_ongoing_rides, spark, tables).revised(ONGOING_RIDE)
 
 
 def taxi_filter_requests_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The events that each typed filter found in the fleet's status and while it was in force."""
-    return replay_requests(stream_taxi_filters, spark, tables).appended(FILTER_MATCH, "answers")
+    return replay_requests(stream_taxi_filters, spark, tables).revised(FILTER_MATCH)
 
 
 def nearest_free_taxis(spark: SparkSession, tables: str) -> DataFrame:

@@ -126,7 +126,10 @@ def stream_on_time_counts(
 def stream_late_counts(
     spark: SparkSession, events: str, output: str, run: Run, size: timedelta = SECOND
 ) -> None:
-    """Append, per window of arrival time, how many events had missed their own window."""
+    """Append, per window of arrival time, how many events had missed their own window.
+
+    Events delivered after their window of arrival was reported give it another row, to be added up.
+    """
 
     def advance(step: Step, clocked: DataFrame) -> None:
         late = _late_by_arrival(clocked, size)
@@ -144,7 +147,7 @@ def on_time_user_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """How many user events came too late for their window, second by second, to watch data loss."""
-    done = replay(stream_late_counts, recorded(spark, tables, USER_EVENTS), at_least=2)
+    done = replay(stream_late_counts, recorded(spark, tables, USER_EVENTS))
     return done.appended("arrival_window_end timestamp, late_count bigint")
 
 

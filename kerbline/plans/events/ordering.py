@@ -34,7 +34,7 @@ def stream_sorted_and_late_events(
 
 def event_time_sort_stream(spark: SparkSession, tables: str) -> DataFrame:
     """All user events numbered in time order, without those overtaken by a second or more."""
-    done = replay(stream_sorted_events, recorded(spark, tables, USER_EVENTS), at_least=2)
+    done = replay(stream_sorted_events, recorded(spark, tables, USER_EVENTS))
     return done.appended(SORTED_EVENT)
 
 

@@ -6,19 +6,18 @@ That one pairs with everything waiting. If both types are the same, neighbours a
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.frames import distinct_rows, small_table
-from kerbline.functions.times import MINUTE
+from kerbline.frames import broadcast_if_small, small_table
 from kerbline.operators.ordered import KeyOrder, closest
 from kerbline.sources.tables import EVENTS, PAIR_RULES
 from kerbline.streaming.replay import recorded, replay
+from kerbline.streaming.revised import revise
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import InOrder, Step, run_steps
+from kerbline.streaming.steps import Step, run_steps
 
 DEFAULT_RULES = ((1, "view", "purchase"), (2, "click", "click"))
 
@@ -64,32 +63,35 @@ def match_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def stream_rule_matches(
-    spark: SparkSession,
-    events: str,
-    output: str,
-    run: Run,
-    rules: DataFrame | str,
-    disorder: timedelta = MINUTE,
+    spark: SparkSession, events: str, output: str, run: Run, rules: DataFrame | str
 ) -> None:
-    """Append the pairs of events that match a table of rules.
+    """Append the pairs of events that match a table of rules, as a revised output.
 
     ``rules`` is a DataFrame, or the path of a Parquet table, of ``rule_id``, ``first_type`` and
-    ``second_type``. Every step reads a path anew, so an added rule applies from then on. Events may
-    come up to ``disorder`` out of time order.
+    ``second_type``. Every step reads a path anew, so an added rule applies from then on.
+
+    Events may come in any order. A step usually needs only the events that wait. For a user with an
+    event dated no later than one seen before, it goes through the logged events again, and withdraws
+    the pairs that no longer hold.
     """
 
     def advance(step: Step) -> None:
         current = PAIR_RULES.read(step.spark, rules) if isinstance(rules, str) else rules
-        roles = step.with_recalled("waiting", with_roles(step.rows, current))
-        partnered = step.reuse(with_partners(roles))
+        new = with_roles(step.rows, current)
+        logged, roles, before = step.history("roles", new), step.with_recalled("waiting", new), None
+        late_users = new.where(F.col("ts") <= step.newest_before("ts")).select("user_id").distinct()
+        if late_count := late_users.count():
+            past = logged.join(broadcast_if_small(late_users, late_count), "user_id", "left_semi")
+            past = step.reuse(past.distinct())
+            roles, before = roles.unionByName(past), _matches(with_partners(past))
+        partnered = step.reuse(with_partners(step.reuse(roles.distinct())))
         step.keep("waiting", partnered.where(F.isnull("partner")).drop("partner"))
-        step.emit(output, _matches(partnered))
+        revise(step, output, before, _matches(partnered))
 
-    usable = usable_events(EVENTS.stream(spark, events, run))
-    run_steps([usable], advance, run, InOrder("ts", disorder), distinct_rows)
+    run_steps([usable_events(EVENTS.stream(spark, events, run))], advance, run, clocks=["ts"])
 
 
 def rule_pair_matches_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each view with the user's next purchase, and each click with the user's next click."""
     job = partial(stream_rule_matches, rules=small_table(spark, DEFAULT_RULES, PAIR_RULES.schema))
-    return replay(job, recorded(spark, tables, EVENTS, "ts")).appended(MATCH)
+    return replay(job, recorded(spark, tables, EVENTS, "ts")).revised(MATCH)

@@ -24,9 +24,12 @@ from kerbline.functions.times import (
 from kerbline.plans.rides.cleansing import start_events
 from kerbline.sources.feeds import AMOUNTS, COORDINATES
 from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS, write_table
+from kerbline.storage import Location
+from kerbline.streaming.carryover import read_kept
 from kerbline.streaming.replay import Replayed, StreamJob, recorded, replay
 from kerbline.streaming.runs import Run, run_stream
-from kerbline.streaming.sinks import to_batch_folders, to_parquet
+from kerbline.streaming.sinks import to_parquet
+from kerbline.streaming.steps import Step, run_steps
 from kerbline.streaming.watermarks import watermarked
 
 PAIR = (
@@ -43,37 +46,35 @@ _SHARED = ("taxi_id", "driver_id", "start_time")
 
 
 def rides_with_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """One row per ride that has both a START and a fare. As a stream, it runs in update mode."""
+    """One row per ride that has both a START and a fare, in batch."""
+    return _pairs(_folded(union_all_columns(*_sides(rides, fares))))
+
+
+def _sides(rides: DataFrame, fares: DataFrame) -> list[DataFrame]:
     ride = F.struct(*_SHARED, *COORDINATES, "passenger_cnt").alias("ride")
     fare = F.struct(*_SHARED, "payment_type", *AMOUNTS).alias("fare")
-    sides = union_all_columns(start_events(rides).select("ride_id", ride), fares.select("ride_id", fare))
-    # Copies are equal, so any aggregate picks the one value. The saved state names each slot after
-    # its aggregate, and two different ones keep the slots apart for waiting_sides.
-    slots = sides.groupBy("ride_id").agg(F.max("ride").alias("ride"), F.min("fare").alias("fare"))
-    pairs = slots.where(F.isnotnull("ride") & F.isnotnull("fare")).select(
+    return [start_events(rides).select("ride_id", ride), fares.select("ride_id", fare)]
+
+
+def _folded(sides: DataFrame) -> DataFrame:
+    """One row per ride. Copies are equal, so any of them may fill a slot."""
+    return sides.groupBy("ride_id").agg(*(F.first(slot, True).alias(slot) for slot in ("ride", "fare")))
+
+
+def _pairs(slots: DataFrame) -> DataFrame:
+    return slots.where(F.isnotnull("ride") & F.isnotnull("fare")).select(
         "ride_id",
         "ride.*",
         F.col("fare.start_time").alias("fare_time"),
         *(f"fare.{name}" for name in ("payment_type", *AMOUNTS)),
     )
-    # A copy that comes after the pairing updates the row once more. The wider key gives the filter
-    # for that a stage of its own, since Spark can't open its store in the aggregation's tasks.
-    return pairs.dropDuplicates(["ride_id", "taxi_id"]) if pairs.isStreaming else pairs
 
 
 def waiting_sides(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The STARTs and fares without a partner, read from a pairing job's checkpoint alone.
-
-    Spark's state reader escapes the path like a URL, so it must not contain spaces.
-    """
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    aggregation = operators.where(F.col("operatorName") == "stateStoreSave").first()
-    if aggregation is None:
-        raise ValueError(f"{checkpoint} is not the checkpoint of a pairing job")
-    state = spark.read.format("statestore").load(checkpoint, operatorId=aggregation.operatorId)
-    ride, fare = F.col("value.max"), F.col("value.min")
-    return state.where(ride.isNull() | fare.isNull()).select(
-        "key.ride_id",
+    """The STARTs and fares without a partner, read from a pairing job's checkpoint alone."""
+    ride, fare = F.col("ride"), F.col("fare")
+    return read_kept(Location(spark, checkpoint), "unpaired").select(
+        "ride_id",
         F.when(fare.isNull(), "ride").otherwise("fare").alias("waiting"),
         *(F.coalesce(ride[name], fare[name]).alias(name) for name in _SHARED),
         fare["total_fare"].alias("total_fare"),
@@ -129,9 +130,22 @@ def waiting_from(stream: DataFrame, run: Run) -> DataFrame:
 def stream_rides_with_fares(
     spark: SparkSession, rides: str, fares: str, output: str, run: Run
 ) -> None:
-    """Append each ride with its fare as soon as both are there. Neither ever stops waiting."""
-    pairs = rides_with_fares(RIDE_EVENTS.stream(spark, rides, run), FARE_EVENTS.stream(spark, fares, run))
-    run_stream(pairs, to_batch_folders(output), run, "update")
+    """Append each ride with its fare as soon as both are there. Neither ever stops waiting.
+
+    Only unpaired rows are carried along. A paired ride leaves just its id in a log, so that a later
+    copy is recognised, and a batch reads only the range of that log in which its own ids lie.
+    """
+
+    def advance(step: Step) -> None:
+        lowest, highest = step.rows.agg(F.min("ride_id"), F.max("ride_id")).first()
+        paired = step.logged("paired", "ride_id bigint").where(F.col("ride_id").between(lowest, highest))
+        folded = _folded(step.with_recalled("unpaired", step.rows))
+        slots = step.reuse(folded.join(paired, "ride_id", "left_anti"))
+        step.emit(output, _pairs(slots))
+        step.log("paired", _pairs(slots).select("ride_id"))
+        step.keep("unpaired", slots.where(F.isnull("ride") | F.isnull("fare")), even_if_last=True)
+
+    run_steps(_sides(RIDE_EVENTS.stream(spark, rides, run), FARE_EVENTS.stream(spark, fares, run)), advance, run)
 
 
 def stream_fare_reconciliation(
@@ -154,14 +168,14 @@ def run_pending_pairs(spark: SparkSession, pairing_checkpoint: str, output: str)
     return write_table(waiting_sides(spark, pairing_checkpoint), output)
 
 
-def _replay_both(job: StreamJob, spark: SparkSession, tables: str, at_least: int = 1) -> Replayed:
+def _replay_both(job: StreamJob, spark: SparkSession, tables: str) -> Replayed:
     rides, fares = (recorded(spark, tables, table) for table in (RIDE_EVENTS, FARE_EVENTS))
-    return replay(job, rides, fares, at_least=at_least)
+    return replay(job, rides, fares)
 
 
 def rides_with_fares_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Every started ride with its fare, however far apart the two arrived."""
-    return _replay_both(stream_rides_with_fares, spark, tables, at_least=2).appended(PAIR)
+    return _replay_both(stream_rides_with_fares, spark, tables).appended(PAIR)
 
 
 def pending_pairs_from_checkpoint(spark: SparkSession, tables: str) -> DataFrame:

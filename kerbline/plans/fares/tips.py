@@ -53,8 +53,8 @@ class HourlyTipsTable:
     """
 
     def __init__(self, path: str):
-        self._fares = UpsertTable(f"{path}/fares", period_index("start_time", HOUR), clustered=True)
-        self._tips = UpsertTable(f"{path}/tips", period_index("window_end", HOUR), clustered=True)
+        self._fares = UpsertTable(f"{path}/fares", ["ride_id", "start_time"], period_index("start_time", HOUR))
+        self._tips = UpsertTable(f"{path}/tips", ["window_end"], period_index("window_end", HOUR))
 
     def load(self, fares: DataFrame) -> None:
         increment = fares.select("ride_id", "driver_id", "start_time", "tip")
@@ -65,7 +65,7 @@ class HourlyTipsTable:
             "fare_count",
             F.col("tips").cast("double"),
         )
-        self._tips.replace(totals, ["window_end"])
+        self._tips.replace(totals)
 
 
 def stream_hourly_top_driver(spark: SparkSession, fares: str, output: Sink | str, run: Run) -> None:
@@ -85,12 +85,11 @@ def stream_live_leaders(spark: SparkSession, fares: str, output: str, run: Run)
 
     A refund can put the leader behind any other driver, so all sums are kept in ``<output>/sums``.
     """
-    sums = UpsertTable(f"{output}/sums", period_index("window.start", HOUR), clustered=True)
-    leaders = UpsertTable(f"{output}/leaders", period_index("window_end", DAY), clustered=True)
+    sums = UpsertTable(f"{output}/sums", ["window", "driver_id"], period_index("window.start", HOUR))
+    leaders = UpsertTable(f"{output}/leaders", ["window_end"], period_index("window_end", DAY))
 
     def merge(changed_sums: DataFrame) -> None:
-        of_changed_hours = sums.replace(changed_sums, ["window", "driver_id"])
-        leaders.replace(hourly_leaders(of_changed_hours), ["window_end"])
+        leaders.replace(hourly_leaders(sums.replace(changed_sums)))
 
     run_stream(hourly_tips(FARE_EVENTS.stream(spark, fares, run)), to_merge(merge), run, "update")
 

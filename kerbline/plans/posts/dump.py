@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.frames import cached, distinct_rows, side_by_side
-from kerbline.sources.layouts import LOCAL_TIME, TEXT, Form, malformed, well_formed
+from kerbline.sources.layouts import LOCAL_TIME, TEXT, Form, malformed, well_formed, without_good_text
 from kerbline.sources.posts import POST_FORMS, parse_posts
 from kerbline.sources.tables import POST_LINES, write_tables
 from kerbline.sources.text import read_lines, read_ordered_lines, unpack
@@ -56,12 +56,12 @@ class LatestPosts:
     """
 
     def __init__(self, path: str):
-        self._posts = UpsertTable(f"{path}/posts", F.xxhash64("id"))
-        self._quarantine = UpsertTable(f"{path}/quarantine", F.xxhash64("file_name"))
+        self._posts = UpsertTable(f"{path}/posts", ["id"])
+        self._quarantine = UpsertTable(f"{path}/quarantine", ["file_name", "line_id"])
 
     def load(self, lines: DataFrame) -> None:
         reason = F.coalesce("reason", F.when(F.isnull("record.id"), "missing Id"))
-        with cached(parse_posts(lines).withColumn("reason", reason).drop("fields")) as parsed:
+        with cached(without_good_text(parse_posts(lines).withColumn("reason", reason))) as parsed:
             columns = (f"record.{name}" for name in _LATEST_COLUMNS)
             posts = well_formed(parsed).select(*columns, "line_id")
             merges = [
@@ -83,11 +83,11 @@ def run_post_conversion(
     Missing attributes are filled in, dates with ``run_time`` or else the present, unless
     ``keep_nulls`` is set.
     """
-    parsed = parse_posts(read_lines(spark, source))
-    posts = well_formed(parsed).select("record.*")
-    if not keep_nulls:
-        posts = fill_missing(posts, run_time or datetime.now())
-    stored = write_tables(output, posts=posts, quarantine=malformed(parsed))["posts"]
+    with cached(without_good_text(parse_posts(read_lines(spark, source)))) as parsed:
+        posts = well_formed(parsed).select("record.*")
+        if not keep_nulls:
+            posts = fill_missing(posts, run_time or datetime.now())
+        stored = write_tables(output, posts=posts, quarantine=malformed(parsed))["posts"]
     stored.show(PREVIEW_ROWS)
     return stored
 
@@ -112,4 +112,4 @@ def posts_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
 def posts_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The latest posts after loading the archived dump, a few whole files at a time."""
     by_file = Recording(POST_LINES.load(spark, tables), F.hash("file_name"), POST_LINES.path_in(tables))
-    return replay(stream_post_merge, by_file, at_least=2).upserted(LATEST_POST, "posts")
+    return replay(stream_post_merge, by_file).upserted(LATEST_POST, "posts")

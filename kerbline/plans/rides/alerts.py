@@ -1,25 +1,24 @@
 """Alerts for rides that don't end in time.
 
-A ride's START and END are folded into one row. In a stream that row is a session window which
-lasts until the ride's deadline, so Spark emits it once and then forgets it. Unlike a join of two
-deduplicated streams, this needs one shuffle and one state store, and copies merge before the
-shuffle.
+A ride's START and END are folded into one row, which a stream keeps until the START's deadline.
+Unlike a join of two deduplicated streams, this needs one shuffle, and copies merge before it.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rides import TAXI_ALLOWANCE, event_time, is_end
-from kerbline.functions.times import SECOND, arrived_within, elapsed, shifted
+from kerbline.functions.times import MICROSECOND, SECOND, arrived_within, elapsed, shifted
 from kerbline.plans.rides.cleansing import cleanse_rides
 from kerbline.sources.tables import RIDE_EVENTS
 from kerbline.streaming.replay import recorded, replay
-from kerbline.streaming.runs import Run, Sink, run_stream
-from kerbline.streaming.sinks import as_sink, to_parquet
+from kerbline.streaming.runs import OutOfOrderError, Run, Sink, run_stream
+from kerbline.streaming.sinks import as_sink
+from kerbline.streaming.steps import Step, run_steps
 from kerbline.streaming.watermarks import watermarked
 
 RIDE_LIMIT = timedelta(hours=2)
@@ -32,10 +31,8 @@ ALERT = (
 
 
 def long_rides(rides: DataFrame, limit: timedelta = RIDE_LIMIT) -> DataFrame:
-    """The STARTs without an END by their deadline. An END dated before its START is in time."""
-    in_time = F.col("ended_at") <= shifted("start_time", limit)
-    overdue = _starts_with_end(rides, limit).where(~F.coalesce(in_time, F.lit(False)))
-    return overdue.select("ride_id", *_START_COLUMNS)
+    """In batch, the STARTs without an END by their deadline. An END dated before its START is in time."""
+    return _starts_with_end(rides, limit).where(~_ended_by(limit)).select("ride_id", *_START_COLUMNS)
 
 
 def timed_out_rides(rides: DataFrame, limit: timedelta = RIDE_LIMIT) -> DataFrame:
@@ -46,50 +43,95 @@ def timed_out_rides(rides: DataFrame, limit: timedelta = RIDE_LIMIT) -> DataFram
     return incomplete.select("ride_id", *_START_COLUMNS, deadline.alias("timed_out_at"))
 
 
-def watched_ride_stream(spark: SparkSession, rides: str, run: Run) -> DataFrame:
-    """Ride events with the watermark, on ``watched_from``, that the alerts need in a stream."""
-    events = RIDE_EVENTS.stream(spark, rides, run)
-    dated = events.withColumn("watched_from", F.least("start_time", event_time(), "arrival_time"))
-    return watermarked(dated, "watched_from", TAXI_ALLOWANCE, run)
+def _halves(rides: DataFrame, *also: Column | str) -> DataFrame:
+    """Each event with the columns that it knows about its ride, and nulls for the others."""
+    of_start = (F.when(F.col("is_start"), F.col(name)).alias(name) for name in _START_COLUMNS)
+    return rides.select("ride_id", *of_start, F.when(is_end(), F.col("end_time")).alias("ended_at"), *also)
+
+
+def _ended_by(limit: timedelta, time: str = "ended_at") -> Column:
+    return F.coalesce(F.col(time) <= shifted("start_time", limit), F.lit(False))
 
 
 def _starts_with_end(rides: DataFrame, limit: timedelta) -> DataFrame:
-    """One row per START, with ``ended_at`` from its END if there is one."""
-    groups = [F.col("ride_id")]
+    """One row per START, with ``ended_at`` from its END. A stream needs ``watched_from``."""
+    groups, also = [F.col("ride_id")], []
     if rides.isStreaming:
         watched_until = F.greatest(shifted("start_time", limit), event_time())
-        seconds = F.floor(elapsed("watched_from", watched_until, SECOND)) + 1
-        groups.append(F.session_window("watched_from", F.make_interval(secs=seconds)))
-    of_start = (F.max(F.when(F.col("is_start"), F.col(name))).alias(name) for name in _START_COLUMNS)
-    ended_at = F.min(F.when(is_end(), F.col("end_time"))).alias("ended_at")
-    return rides.groupBy(*groups).agg(*of_start, ended_at).where(F.isnotnull("start_time"))
+        also = ["watched_from", (F.floor(elapsed("watched_from", watched_until, SECOND)) + 1).alias("seconds")]
+        groups.append(F.session_window("watched_from", F.make_interval(secs="seconds")))
+    known = (F.max(name).alias(name) for name in (*_START_COLUMNS, "ended_at"))
+    return _halves(rides, *also).groupBy(*groups).agg(*known).where(F.isnotnull("start_time"))
+
+
+def _raise_alerts(halves: DataFrame, step: Step, output: str, wait: timedelta, in_time: Column) -> None:
+    """Judge and forget the STARTs that the ``clock`` is over ``wait`` past. A lone END stays."""
+    known = (F.max(name).alias(name) for name in halves.columns[1:])
+    rides = step.reuse(step.with_recalled("open", halves).groupBy("ride_id").agg(*known))
+    is_due = F.isnotnull("start_time") & step.has_reached("clock", shifted("start_time", wait + MICROSECOND))
+    step.emit(output, rides.where(is_due & ~in_time).select("ride_id", *_START_COLUMNS))
+    step.keep("open", rides.where(~is_due))
 
 
 def stream_long_ride_alerts(
-    spark: SparkSession, rides: str, output: Sink | str, run: Run, limit: timedelta = RIDE_LIMIT
+    spark: SparkSession, rides: str, output: str, run: Run, limit: timedelta = RIDE_LIMIT
 ) -> None:
     """Append an alert for each ride that has not ended by its deadline.
 
-    Events that arrive more than the allowance after their deadline are left out.
+    An END counts if it also arrives within the allowance after the START's deadline, however long
+    before the START that is. Events that arrive, or are delivered, more than the allowance after
+    their own deadline are left out.
     """
-    events = watched_ride_stream(spark, rides, run)
-    timely = events.where(arrived_within("start_time", limit + TAXI_ALLOWANCE))
-    run_stream(long_rides(timely, limit), as_sink(output), run)
+    patience = limit + TAXI_ALLOWANCE
+    wait = patience + run.overlap_seconds * SECOND
+    events = _halves(
+        RIDE_EVENTS.stream(spark, rides, run),
+        F.when(is_end(), F.col("arrival_time")).alias("end_arrived_at"),
+        F.col("arrival_time").alias("clock"),
+        F.when(arrived_within("start_time", patience), shifted("start_time", wait)).alias("counts_until"),
+    )
+
+    def advance(step: Step) -> None:
+        timely = step.rows.where(F.col("counts_until") >= F.greatest("clock", step.newest_before("clock")))
+        in_time = _ended_by(limit) & _ended_by(patience, "end_arrived_at")
+        _raise_alerts(timely.drop("clock", "counts_until"), step, output, wait, in_time)
+
+    run_steps([events], advance, run, clocks=["clock"])
 
 
 def stream_timed_out_rides(
     spark: SparkSession, rides: str, output: Sink | str, run: Run, limit: timedelta = RIDE_LIMIT
 ) -> None:
     """Watch events in event-time order for START then END, and append the STARTs that time out."""
-    run_stream(timed_out_rides(watched_ride_stream(spark, rides, run), limit), as_sink(output), run)
+    events = RIDE_EVENTS.stream(spark, rides, run)
+    dated = events.withColumn("watched_from", F.least("start_time", event_time(), "arrival_time"))
+    watched = watermarked(dated, "watched_from", TAXI_ALLOWANCE, run)
+    run_stream(timed_out_rides(watched, limit), as_sink(output), run)
 
 
 def stream_city_ride_alerts(
     spark: SparkSession, rides: str, output: str, run: Run, limit: timedelta = RIDE_LIMIT
 ) -> None:
-    """Write long-ride alerts for cleansed events exactly once, across any number of restarts."""
-    in_city = cleanse_rides(watched_ride_stream(spark, rides, run))
-    run_stream(long_rides(in_city, limit), to_parquet(output), run)
+    """Write long-ride alerts for cleansed events exactly once, across any number of restarts.
+
+    Events are to come in event-time order. One that was in time, but is delivered after the job has
+    passed its ride's deadline, fails the job unless the run accepts disorder.
+    """
+    wait = limit + TAXI_ALLOWANCE + run.overlap_seconds * SECOND
+    was_in_time = event_time() <= shifted("start_time", limit)
+    events = _halves(
+        cleanse_rides(RIDE_EVENTS.stream(spark, rides, run)),
+        F.least(event_time(), "arrival_time").alias("clock"),
+        F.when(was_in_time, shifted("start_time", wait)).alias("needed_by"),
+    )
+
+    def advance(step: Step) -> None:
+        missed = step.rows.where(F.col("needed_by") < step.newest_before("clock"))
+        if not (run.accept_disorder or missed.isEmpty()):
+            raise OutOfOrderError("event time")
+        _raise_alerts(step.rows.drop("clock", "needed_by"), step, output, wait, _ended_by(limit))
+
+    run_steps([events], advance, run, clocks=["clock"])
 
 
 def long_ride_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,7 +148,7 @@ def timed_out_rides_stream(spark: SparkSession, tables: str) -> DataFrame:
 def resumable_long_ride_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The city rides that ran over two hours, from a job that is stopped midway and restarted."""
     rides = recorded(spark, tables, RIDE_EVENTS, event_time())
-    return replay(stream_city_ride_alerts, rides, at_least=2).appended(ALERT)
+    return replay(stream_city_ride_alerts, rides).appended(ALERT)
 
 
 def long_rides_backfill(spark: SparkSession, tables: str) -> DataFrame:

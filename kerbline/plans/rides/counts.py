@@ -13,7 +13,7 @@ from kerbline.sources.tables import RIDE_EVENTS
 from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Run, Sink, run_stream
 from kerbline.streaming.sinks import as_sink
-from kerbline.streaming.steps import DELIVERY_OVERLAP, InOrder, Step, run_steps
+from kerbline.streaming.steps import AS_THEY_ARRIVE, Step, run_steps
 from kerbline.streaming.upserts import to_latest_per_key
 
 # HyperLogLog with 2**14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
@@ -69,7 +69,10 @@ def stream_driver_event_counts(spark: SparkSession, rides: str, output: str, run
 
 
 def stream_running_counts(spark: SparkSession, rides: str, output: str, run: Run) -> None:
-    """Append every ride event with its driver's running count, in order of arrival."""
+    """Append every ride event with its driver's running count, in order of arrival.
+
+    An event that is delivered out of turn, such as a replay, takes its driver's next number.
+    """
 
     def advance(step: Step) -> None:
         counted = step.recall("counted", DRIVER_COUNT)
@@ -78,7 +81,7 @@ def stream_running_counts(spark: SparkSession, rides: str, output: str, run: Run
         step.keep("counted", both.groupBy("driver_id").agg(F.sum("event_count").alias("event_count")))
 
     events = RIDE_EVENTS.stream(spark, rides, run).select(*_COUNTED_COLUMNS)
-    run_steps([events], advance, run, InOrder("arrival_time", DELIVERY_OVERLAP))
+    run_steps([events], advance, run, AS_THEY_ARRIVE)
 
 
 def stream_active_fleet(spark: SparkSession, rides: str, output: Sink | str, run: Run) -> None:
@@ -89,7 +92,7 @@ def stream_active_fleet(spark: SparkSession, rides: str, output: Sink | str, run
 
 def driver_event_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """How many STARTs and ENDs each driver has sent, from a table that every batch updates."""
-    done = replay(stream_driver_event_counts, recorded(spark, tables, RIDE_EVENTS), at_least=2)
+    done = replay(stream_driver_event_counts, recorded(spark, tables, RIDE_EVENTS))
     return done.upserted(DRIVER_COUNT)
 
 

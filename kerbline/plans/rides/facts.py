@@ -92,7 +92,7 @@ def audit_findings(rides: DataFrame, fares: DataFrame) -> DataFrame:
 def stream_ride_facts(spark: SparkSession, rides: str, fares: str, output: str, run: Run) -> None:
     """Keep a table with one row per ride, merging in each START, END and fare as it arrives."""
     records = partial_facts(RIDE_EVENTS.stream(spark, rides, run), FARE_EVENTS.stream(spark, fares, run))
-    facts = UpsertTable(output, floor_div(F.col("ride_id"), RIDES_PER_PARTITION), clustered=True)
+    facts = UpsertTable(output, ["ride_id"], floor_div(F.col("ride_id"), RIDES_PER_PARTITION))
     run_stream(records, to_merge(lambda batch: facts.absorb(batch, combine_facts)), run)
 
 

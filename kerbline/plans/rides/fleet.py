@@ -86,7 +86,7 @@ def stream_fleet_status(spark: SparkSession, rides: str, output: str, run: Run)
         "passenger_cnt",
         "driver_id",
     )
-    status = UpsertTable(output, F.xxhash64("taxi_id"))
+    status = UpsertTable(output, ["taxi_id"])
     run_stream(events, to_merge(lambda batch: status.absorb(batch, latest_per_taxi)), run)
 
 

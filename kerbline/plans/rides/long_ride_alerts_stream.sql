@@ -7,4 +7,5 @@ FROM kept AS s
 WHERE is_start AND NOT EXISTS (
     SELECT 1 FROM kept AS e
     WHERE e.ride_id = s.ride_id AND NOT e.is_start AND e.end_time <= s.start_time + INTERVAL 2 HOURS
+      AND e.arrival_time <= s.start_time + INTERVAL 7260 SECONDS
 )

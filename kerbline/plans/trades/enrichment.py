@@ -14,13 +14,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import arrived_within
+from kerbline.functions.times import arrived_within, instant_of
 from kerbline.operators.asof import asof_join
 from kerbline.operators.revisions import version_revisions
 from kerbline.sources.tables import CUSTOMER_UPDATES, TRADES
 from kerbline.streaming.replay import Replayed, StreamJob, recorded, replay
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import DELIVERY_OVERLAP, InOrder, Step, run_steps
+from kerbline.streaming.steps import AS_THEY_ARRIVE, InOrder, Step, run_steps
 
 TRADE_ALLOWANCE = timedelta(seconds=60)
 
@@ -79,9 +79,8 @@ def _enriching(by: str, output: str) -> Callable[[Step], None]:
     def advance(step: Step) -> None:
         updates = step.with_recalled("current", _timed(step.rows, _OF_UPDATE, by))
         step.emit(output, _enrich(_timed(step.rows, _OF_TRADE, by), updates))
-        last = F.max_by(F.struct(*_OF_UPDATE), F.struct("at", "update_id")).alias("last")
-        before_all_later = F.lit(None).cast("timestamp").alias("at")
-        step.keep("current", updates.groupBy("customer_id").agg(last).select("last.*", before_all_later))
+        last = F.max_by(F.struct("*"), F.struct("at", "update_id")).alias("last")
+        step.keep("current", updates.groupBy("customer_id").agg(last).select("last.*"))
 
     return advance
 
@@ -106,8 +105,18 @@ def stream_trades_asof(
 def stream_trades_last_arrived(
     spark: SparkSession, trades: str, updates: str, output: str, run: Run
 ) -> None:
-    """Append each trade in the batch that brings it, with the customer record that arrived last."""
-    run_steps(_streams(spark, trades, updates, run), _enriching("arrival_time", output), run)
+    """Append each trade in the batch that brings it, with the customer record that arrived last.
+
+    A trade that is delivered after later arrivals gets the record that has arrived last by then.
+    """
+    enrich = _enriching("arrival_time", output)
+
+    def advance(step: Step) -> None:
+        seen_at = F.when(F.isnotnull("trade_id"), step.newest_before("arrival_time"))
+        step.rows = step.rows.withColumn("arrival_time", F.greatest("arrival_time", seen_at))
+        enrich(step)
+
+    run_steps(_streams(spark, trades, updates, run), advance, run, clocks=["arrival_time"])
 
 
 def stream_trade_corrections(
@@ -116,14 +125,19 @@ def stream_trade_corrections(
     """Append a first answer for each trade, and a correction whenever a better version arrives.
 
     No update is too late, so both histories stay in the checkpoint, as logs that are only added
-    to. A step revisits just the old trades that one of its updates is dated before.
+    to. A step revisits just the old trades that one of its updates is dated before. An update that
+    is delivered after later arrivals becomes known just after them, as its ``known_at`` shows.
     """
 
     def advance(step: Step) -> None:
         new_trades = step.rows.where(F.isnotnull("trade_id")).select(
             "trade_id", "customer_id", "ts", "arrival_time"
         )
-        new_updates = step.rows.where(F.isnotnull("update_id")).select(*_OF_UPDATE, "arrival_time")
+        logged_until = step.marks_before.get("arrival_time")
+        now = None if logged_until is None or not step.row_count else logged_until + 1
+        step.raise_marks({"arrival_time": now})
+        known_at = F.greatest("arrival_time", instant_of(now)).alias("arrival_time")
+        new_updates = step.rows.where(F.isnotnull("update_id")).select(*_OF_UPDATE, known_at)
         changed = new_updates.groupBy("customer_id").agg(F.min("ts").alias("changed_from"))
         # The overall bound lets the scan skip the old files of the log.
         is_recent = F.col("ts") >= new_updates.agg(F.min("ts")).scalar()
@@ -136,11 +150,11 @@ def stream_trade_corrections(
                 affected.select("customer_id").distinct(), "customer_id", "left_semi"
             )
         )
-        was_logged = F.coalesce(F.col("known_at") <= step.newest_before("arrival_time"), F.lit(False))
-        step.emit(output, trade_revisions(affected, known_updates).where(~was_logged))
+        is_new = new_trades.select("trade_id", F.lit(True).alias("is_new"))
+        revisions = trade_revisions(affected, known_updates).join(is_new, "trade_id", "left")
+        step.emit(output, revisions.where(F.col("is_new") | (F.col("known_at") >= instant_of(now))).drop("is_new"))
 
-    order = InOrder("arrival_time", DELIVERY_OVERLAP)
-    run_steps(_streams(spark, trades, updates, run), advance, run, order, clocks=["arrival_time"])
+    run_steps(_streams(spark, trades, updates, run), advance, run, AS_THEY_ARRIVE, clocks=["arrival_time"])
 
 
 def _replay_both(job: StreamJob, spark: SparkSession, tables: str) -> Replayed:

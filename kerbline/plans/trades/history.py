@@ -44,7 +44,7 @@ class CustomerHistory:
     """The stored periods. Updates may be loaded in any order, and more than once."""
 
     def __init__(self, path: str):
-        self._table = UpsertTable(path, F.xxhash64("customer_id"))
+        self._table = UpsertTable(path, ["customer_id"])
 
     def load(self, updates: DataFrame) -> None:
         self._table.merge(

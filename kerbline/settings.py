@@ -29,9 +29,12 @@ SLICE_ROWS = Setting("spark.kerbline.sliceRows", 30_000)
 # A side of a join is broadcast only if it is known to have at most this many rows.
 BROADCAST_ROWS = Setting("spark.kerbline.broadcastRows", 500_000)
 
+# An upserted table that is divided by a hash of its keys has up to about this many rows in a bucket.
+BUCKET_ROWS = Setting("spark.kerbline.bucketRows", 250_000)
+
 # A replay delivers a stored table in at least this many parts, and in more if they'd be larger
 # than the row count below.
-REPLAY_DELIVERIES = Setting("spark.kerbline.replay.deliveries", 1)
+REPLAY_DELIVERIES = Setting("spark.kerbline.replay.deliveries", 2)
 REPLAY_DELIVERY_ROWS = Setting("spark.kerbline.replay.deliveryRows", 2_000_000_000)
 
 

@@ -63,6 +63,8 @@ TAXI_REQUESTS = Table(
     "taxi_requests", "request_id bigint, kind string, issued_at timestamp, body string"
 )
 
+TAXI_QUERIES = Table("taxi_queries", "query_id bigint, issued_at timestamp, body string")
+
 # Rows that agree in event_id are copies.
 CAR_EVENTS = Table(
     "car_events",

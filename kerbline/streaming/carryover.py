@@ -23,8 +23,7 @@ class CarryOver(ExitStack):
 
     Nothing is written before :meth:`commit`. If that fails halfway, the batch is run again from the
     same inheritance, and outputs that are already there are skipped. Besides tables, a batch
-    passes on ``marks``: numbers that only ever rise, such as the newest time seen. The last batch
-    of the input passes on no tables.
+    passes on ``marks``: numbers that only ever rise, such as the newest time seen.
     """
 
     def __init__(self, checkpoint: Location, number: int, is_last: bool):
@@ -62,20 +61,32 @@ class CarryOver(ExitStack):
             return rows
         return rows.unionByName(self.recall(name, rows.schema))
 
-    def keep(self, name: str, rows: DataFrame) -> None:
-        """Pass ``rows`` to the next batch. Whatever isn't kept again is forgotten."""
-        if not self.is_last:
+    def keep(self, name: str, rows: DataFrame, even_if_last: bool = False) -> None:
+        """Pass ``rows`` to the next batch, if there can be one. Whatever isn't kept again is forgotten."""
+        if even_if_last or not self.is_last:
             self._kept[name] = rows
 
-    def history(self, name: str, additions: DataFrame) -> DataFrame:
-        """Add to a log that is never rewritten, and return what earlier batches added to it."""
-        log = self.checkpoint / f"history/{name}"
+    def log(self, name: str, rows: DataFrame) -> None:
+        """Add to a log for later batches. It is never rewritten."""
         if not self.is_last:
-            self.emit(log.path, additions)
-        if not log.exists():
-            return no_rows(self.spark, additions.schema)
-        stored = self.spark.read.schema(StructType(list(additions.schema)).add("batch", "long"))
-        return stored.parquet(log.path).where(F.col("batch") < self._number).drop("batch")
+            self.emit(f"{self.checkpoint.path}/history/{name}", rows)
+
+    def logged(self, name: str, schema: StructType | str) -> DataFrame:
+        """What earlier batches added to a log."""
+        return self.emitted(f"{self.checkpoint.path}/history/{name}", schema)
+
+    def history(self, name: str, additions: DataFrame) -> DataFrame:
+        """Add to a log, and return what earlier batches added to it."""
+        self.log(name, additions)
+        return self.logged(name, additions.schema)
+
+    def emitted(self, path: str, schema: StructType | str) -> DataFrame:
+        """What earlier batches appended to a folder."""
+        nothing = no_rows(self.spark, schema)
+        if not Location(self.spark, path).exists():
+            return nothing
+        stored = self.spark.read.schema(StructType(list(nothing.schema)).add("batch", "long"))
+        return stored.parquet(path).where(F.col("batch") < self._number).drop("batch")
 
     def emit(self, path: str, rows: DataFrame) -> None:
         """Append ``rows`` to an output folder, exactly once. One call per folder and batch."""
@@ -102,3 +113,12 @@ class CarryOver(ExitStack):
         (draft / _SUMMARY).write_text(json.dumps(summary))
         draft.publish(self._steps / f"step={self._number}")
         return draft
+
+
+def read_kept(checkpoint: Location, name: str) -> DataFrame:
+    """What the latest batch of a stopped job kept under ``name``."""
+    numbers = (checkpoint / "steps").numbered("step")
+    table = checkpoint / f"steps/step={max(numbers, default=0)}/{name}"
+    if not table.exists():
+        raise ValueError(f"{checkpoint.path} is not the checkpoint of a job that keeps {name} rows")
+    return checkpoint.spark.read.parquet(table.path)

@@ -2,7 +2,7 @@
 
 The rows are delivered unchanged, in consecutive parts. The job catches up after each part, stops,
 and is restarted from its checkpoint for the next, which keeps its state as small as on a live feed.
-The last run drains it. A table that needs only one part is streamed from where it lies.
+The last run drains it. Tables of every size take this path; larger ones only have more parts.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from kerbline.settings import REPLAY_DELIVERIES, REPLAY_DELIVERY_ROWS
 from kerbline.sources.tables import Table
 from kerbline.sources.text import write_lines
 from kerbline.storage import Draft, Location, scratch_path
+from kerbline.streaming.revised import read_revised
 from kerbline.streaming.runs import Run, Until
 from kerbline.streaming.sinks import read_output
 from kerbline.streaming.upserts import read_upserted
@@ -42,7 +43,7 @@ def _save_as_gzipped_text(lines: DataFrame, folder: str) -> None:
 class Recording:
     """Stored rows, and the number by which they are put in order of delivery.
 
-    ``path`` is where the job can read them as they are, if they go out in a single delivery.
+    ``path`` is where a stateless job can read them as they are.
     """
 
     rows: DataFrame
@@ -81,6 +82,9 @@ class Replayed:
     def appended(self, schema: str, subfolder: str = "") -> DataFrame:
         return read_output(self.spark, f"{self.output}/{subfolder}", schema)
 
+    def revised(self, schema: str) -> DataFrame:
+        return read_revised(self.spark, self.output, schema)
+
     def upserted(self, schema: str, subfolder: str = "") -> DataFrame:
         return read_upserted(self.spark, f"{self.output}/{subfolder}", schema)
 
@@ -93,9 +97,6 @@ def replay(job: StreamJob, *inputs: Recording, at_least: int = 1) -> Replayed:
     """
     spark = inputs[0].rows.sparkSession
     cuts = _plan_deliveries(inputs[0], max(at_least, REPLAY_DELIVERIES.of(spark)))
-    if not cuts and all(source.path for source in inputs):
-        return replay_at_once(job, *inputs)
-
     done = Replayed(spark, scratch_path(spark, "replay"))
     transit = Draft(Location(spark, done.folder))
     inboxes = [(transit / f"inbox-{index}").make_folder() for index in range(len(inputs))]

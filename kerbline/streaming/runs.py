@@ -55,12 +55,29 @@ class Until(str, Enum):
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a streaming job. Runs with the same checkpoint continue each other."""
+    """One run of a streaming job. Runs with the same checkpoint continue each other.
+
+    Jobs that go by the order of their rows wait ``overlap_seconds`` longer, for files that land out
+    of turn. Some can't give an exact result for a row that comes later still, and fail. With
+    ``accept_disorder`` they take it as it comes instead, on the state that they have reached.
+    """
 
     checkpoint: str
     until: Until = Until.CAUGHT_UP
     files_per_batch: int | None = None
     trigger_seconds: float = 5.0
+    overlap_seconds: float = 0.0
+    accept_disorder: bool = False
+
+
+class OutOfOrderError(ValueError):
+    """Rows came after results that they bear on had been appended."""
+
+    def __init__(self, time: str):
+        super().__init__(
+            f"rows were delivered too far out of {time} order for an exact result; start anew with more "
+            "overlap_seconds, or go on with accept_disorder to use them as they come"
+        )
 
 
 class DrainedError(ValueError):

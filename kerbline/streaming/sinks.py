@@ -17,17 +17,6 @@ def to_parquet(path: str, partition_by: Sequence[str] = ()) -> Sink:
     return lambda writer: writer.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
-def to_batch_folders(path: str) -> Sink:
-    """Append each micro-batch as a subfolder, in any output mode; the file sink takes only one."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not append_batch(batch, path, batch_id):
-            # A repeated batch must still be computed, or its stateful operators would fall behind.
-            batch.write.format("noop").mode("append").save()
-
-    return lambda writer: writer.foreachBatch(handle)
-
-
 def to_console(rows: int = 20) -> Sink:
     """Print the first rows of each micro-batch."""
     return lambda writer: writer.format("console").options(numRows=rows, truncate=False)

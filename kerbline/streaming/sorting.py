@@ -1,6 +1,7 @@
 """Sort an out-of-order stream by event time, per key or as a whole.
 
-Events have ``event_id``, ``ts`` and ``arrival_time``, and are delivered in arrival order.
+Events have ``event_id``, ``ts`` and ``arrival_time``, and are delivered in arrival order. One that
+is delivered out of turn, such as a replay, is judged by the clock that it meets then.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from kerbline.operators.copies import COPIES, copies_of, count_copies, expand_co
 from kerbline.operators.lateness import arrival_order, is_overtaken, with_clock
 from kerbline.operators.ordered import KeyOrder
 from kerbline.streaming.runs import Run
-from kerbline.streaming.steps import DELIVERY_OVERLAP, InOrder, Step, run_steps
+from kerbline.streaming.steps import AS_THEY_ARRIVE, Step, run_steps
 
 _SORT_ORDER = ["ts", "event_id"]
 
@@ -33,8 +34,7 @@ def run_clocked_steps(
         rows = with_clock(step.rows, arrival_order(step.rows, row_count=step.row_count))
         advance(step, rows.withColumn("clock", F.greatest("clock", step.newest_before("ts"))))
 
-    order = InOrder("arrival_time", DELIVERY_OVERLAP)
-    run_steps([events], with_carried_clock, run, order, prepare, clocks=["ts", "arrival_time"])
+    run_steps([events], with_carried_clock, run, AS_THEY_ARRIVE, prepare, clocks=["ts", "arrival_time"])
 
 
 def sort_events(events: DataFrame, keys: Sequence[str], allowance: timedelta) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_sorted(
         counted = step.recall("counted", counts.schema)
         step.keep("counted", counts.union(counted).groupBy(*keys).agg(F.sum(COPIES).alias(COPIES)))
         order = KeyOrder.fit(step.rows, keys, _SORT_ORDER, step.row_count)
-        numbered = number_rows(certain, order, "seq_no", counted)
-        step.emit(output, numbered.sortWithinPartitions(*keys, "seq_no"))
+        numbered = step.reuse(number_rows(certain, order, "seq_no", counted))
+        step.emit(output, numbered.orderBy(*keys, "seq_no"))
 
     run_clocked_steps(events, advance, run, count_copies if may_repeat else None)

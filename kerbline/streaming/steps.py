@@ -8,7 +8,6 @@ Parquet tables inside the checkpoint.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -18,15 +17,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.frames import no_rows, union_all_columns
-from kerbline.functions.times import micros
+from kerbline.functions.times import SECOND, instant_of, micros
 from kerbline.storage import Draft, Location
 from kerbline.streaming.carryover import CarryOver
-from kerbline.streaming.runs import DrainedError, Run, end_of_input, run_stream
-
-log = logging.getLogger(__name__)
-
-# Files that land in order of arrival may still overlap by this much arrival time.
-DELIVERY_OVERLAP = timedelta(seconds=1)
+from kerbline.streaming.runs import DrainedError, OutOfOrderError, Run, end_of_input, run_stream
+from kerbline.streaming.sinks import to_function
 
 # Where a row of a micro-batch comes from: the number of an input, or one of these.
 _ORIGIN = "_origin"
@@ -47,35 +42,37 @@ class Step(CarryOver):
 
     def newest(self, clock: str) -> Column:
         """The greatest value of a clock column so far, this step included; null before any."""
-        return _instant(self.marks.get(clock))
+        return instant_of(self.marks.get(clock))
 
     def newest_before(self, clock: str) -> Column:
         """The greatest value of a clock column in earlier steps; null before any."""
-        return _instant(self.marks_before.get(clock))
+        return instant_of(self.marks_before.get(clock))
 
-    def has_reached(self, clock: str, instant: Column) -> Column:
-        """Whether the clock is at or past ``instant``. At the end of input it is past everything."""
+    def has_reached(self, clock: str, moment: Column) -> Column:
+        """Whether the clock is at or past ``moment``. At the end of input it is past everything."""
         if self.is_last:
             return F.lit(True)
-        return F.coalesce(instant <= self.newest(clock), F.lit(False))
+        return F.coalesce(moment <= self.newest(clock), F.lit(False))
 
 
 @dataclass(frozen=True, eq=False)
 class InOrder:
-    """Hold rows back until every input has got more than ``delay`` past their ``time``.
+    """Hold rows back until the input has got more than ``delay`` past their ``time``.
 
-    Each step is then complete up to its newest time and wholly later than the step before. A row
-    that comes after its time was released can't be used; it is kept in ``<checkpoint>/overdue``.
+    Each step is then complete up to its newest time and wholly later than the step before. A row that
+    comes after its time was released fails the job. With ``takes_stragglers``, or if the run accepts
+    disorder, it is handed to the next step instead. No row is ever dropped for that.
 
     With ``arrival``, that column has to get as far too, so no row that took at most ``delay`` to
-    arrive is overdue, even if another sender's clock is years ahead. Rows that fail ``only`` move
+    arrive is a straggler, even if another sender's clock is years ahead. Rows that fail ``only`` move
     the time on but aren't handed to the steps, and neither is the ``arrival`` column.
     """
 
     time: str
-    delay: timedelta
+    delay: timedelta = timedelta(0)
     arrival: str | None = None
     only: Column | None = None
+    takes_stragglers: bool = False
 
     def measures(self) -> list[Column]:
         """The aggregates that :meth:`release` needs of each input's new rows."""
@@ -86,37 +83,39 @@ class InOrder:
             _greatest(self.arrival or self.time).alias("arrival"),
         ]
 
-    def release(self, step: Step, events: DataFrame, inputs: Sequence[Row | None]) -> DataFrame:
-        """The new and the held rows that no earlier row can follow any more. The rest is held."""
-        progress = {
-            f"{measure} of input {number}": measured and measured[measure]
-            for number, measured in enumerate(inputs)
-            for measure in ("time", "arrival")
-        }
-        step.raise_marks(progress)
+    def release(self, step: Step, events: DataFrame, inputs: Sequence[Row], run: Run) -> DataFrame:
+        """The new and the held rows that no earlier row can follow any more. The rest is held.
+
+        ``inputs`` are the measures of those that brought rows. The others have no files waiting, so
+        they hold nothing back. Nor do these, unless the run limits the files in a batch.
+        """
+        slowest = min if run.files_per_batch else max
+        clocks = {"input time": "time", "input arrival": "arrival"}
+        step.raise_marks({name: slowest((one[of] for one in inputs), default=None) for name, of in clocks.items()})
 
         def frontier(marks: Mapping[str, int]) -> int | None:
-            reached = [marks.get(name) for name in progress]
-            return None if None in reached else min(reached) - micros(self.delay)
+            reached = [marks.get(name) for name in clocks]
+            return None if None in reached else min(reached) - micros(self.delay + run.overlap_seconds * SECOND)
+
+        released = frontier(step.marks_before)
+        oldest = min((one.oldest for one in inputs if one.oldest is not None), default=released)
+        if released is not None and oldest < released and not (self.takes_stragglers or run.accept_disorder):
+            raise OutOfOrderError(self.time)
 
-        time, released = F.col(self.time), frontier(step.marks_before)
         if self.only is not None:
             events = events.where(self.only)
-        oldest = [measured.oldest for measured in inputs if measured and measured.oldest is not None]
-        if released is not None and min(oldest, default=released) < released:
-            overdue = f"{step.checkpoint.path}/overdue"
-            log.warning("some rows came more than %s out of order; they are in %s", self.delay, overdue)
-            step.emit(overdue, events.where(time < _instant(released)))
-            events = events.where(time >= _instant(released))
-
         held = step.with_recalled("held", events.drop(self.arrival) if self.arrival else events)
         if step.is_last:
             return held
-        is_due = F.coalesce(time < _instant(frontier(step.marks)), F.lit(False))
+        is_due = F.coalesce(F.col(self.time) < instant_of(frontier(step.marks)), F.lit(False))
         step.keep("held", held.where(~is_due))
         return held.where(is_due)
 
 
+# Keeps rows of one arrival time in one step. A replayed row is taken when it is delivered.
+AS_THEY_ARRIVE = InOrder("arrival_time", takes_stragglers=True)
+
+
 def run_steps(
     inputs: Sequence[DataFrame],
     advance: Callable[[Step], None],
@@ -150,7 +149,7 @@ def run_steps(
 
         events = batch.where(F.col(_ORIGIN) >= 0).drop(_ORIGIN, "_control")
         if order is not None:
-            events = order.release(step, events, [origins.get(number) for number in range(len(inputs))])
+            events = order.release(step, events, [row for origin, row in origins.items() if origin >= 0], run)
         step.rows = step.reuse(events if prepare is None else prepare(events))
         step.row_count, *newest = step.rows.agg(F.count("*"), *map(_greatest, clocks)).first()
         step.raise_marks(dict(zip(clocks, newest)))
@@ -169,12 +168,8 @@ def run_steps(
         if len(committed) > 1:
             committed.pop(0).discard()
 
-    run_stream(reduce(union_all_columns, tagged), lambda writer: writer.foreachBatch(handle), run)
+    run_stream(reduce(union_all_columns, tagged), to_function(handle), run)
 
 
 def _greatest(time: str) -> Column:
     return F.max(F.unix_micros(time))
-
-
-def _instant(value: int | None) -> Column:
-    return F.timestamp_micros(F.lit(value).cast("bigint"))

@@ -14,57 +14,58 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.frames import cached, grouped_for_writing, no_rows
-from kerbline.settings import shuffle_width
+from kerbline.frames import broadcast_if_small, cached, grouped_for_writing, no_rows
+from kerbline.settings import BUCKET_ROWS
 from kerbline.storage import Draft, Location
 from kerbline.streaming.runs import Sink
 
-CLUSTERED_PARTITIONS_PER_TASK = 16
-
 _CONTENTS = "_contents.json"
 
 
 class UpsertTable:
-    """A stored table whose rows are merged with changes.
+    """A stored table whose rows are merged with changes, key by key. Null is a key too.
 
-    ``home`` is a whole number computed from a row's key, and its remainder picks the partition.
-    There is one partition per shuffle task. If keys that change together have equal homes, as with
-    hours, set ``clustered``: a merge then touches few partitions, so it pays to have many small
-    ones. The first merge fixes their number.
+    ``home`` is a whole number computed from the ``keys``, such as an hour, that keys which change
+    together have in common. Each of its values is a partition. Without one, keys are hashed into
+    buckets, whose number doubles whenever the table has outgrown them.
     """
 
-    def __init__(self, path: str, home: Column, clustered: bool = False):
+    def __init__(self, path: str, keys: Sequence[str], home: Column | None = None):
         self.path = path
+        self._key = F.struct(F.lit(0), *keys)
         self._home = home
-        self._partitions_per_task = CLUSTERED_PARTITIONS_PER_TASK if clustered else 1
         self._own_versions: dict[int, Draft] = {}
 
-    def merge(
-        self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Replace each touched partition by ``resolve(stored rows, changes)``.
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the stored rows of the changed keys by ``resolve(those rows, changes)``.
 
-        ``changes`` has the table's columns and is read twice. Returns the new content of the
-        touched partitions.
+        ``changes`` has the table's columns. The other rows of their partitions are copied without a
+        shuffle, as long as the changed keys are few enough to broadcast. Returns the new content of
+        the touched partitions.
         """
         spark = changes.sparkSession
         folder = Location(spark, self.path)
         version, contents = _latest(folder)
-        count = contents.get("partition_count") or self._partitions_per_task * shuffle_width(spark)
-        partition = F.pmod(self._home, F.lit(count)).cast("int").alias("part")
         before = contents.get("versions", {})
-
-        touched = {str(row.part) for row in changes.select(partition).distinct().collect()}
-        if not touched and version:
-            return no_rows(spark, changes.schema)
-        merged = resolve(_read(folder, before, touched, changes.schema), changes)
-        draft = Draft(folder)
-        placed = grouped_for_writing(merged.select(*changes.columns, partition), ["part"])
-        placed.write.mode("append").partitionBy("part").parquet(draft.path)
-
-        after = {part: kept for part, kept in before.items() if part not in touched}
-        after.update({str(part): version + 1 for part in draft.numbered("part")})
-        contents = {"schema": changes.schema.toDDL(), "partition_count": count, "versions": after}
+        with cached(changes):
+            buckets = self._buckets_for(changes, folder, contents)
+            partition = self._home if buckets is None else F.pmod(F.xxhash64(self._key), F.lit(buckets))
+            counts = {str(part): count for part, count in changes.groupBy(partition).count().collect()}
+            if not counts and version:
+                return no_rows(spark, changes.schema)
+            touched = set(counts) if buckets == contents.get("buckets") else {*counts, *before}
+
+            stored = _read(folder, before, touched, changes.schema)
+            keys = broadcast_if_small(changes.select(self._key.alias("_key")), sum(counts.values()))
+            old, unchanged = (stored.join(keys, self._key == F.col("_key"), how) for how in ("semi", "anti"))
+            resolved = resolve(old, changes).select(*changes.columns, partition.alias("part"))
+            rows = grouped_for_writing(resolved, ["part"]).union(unchanged.withColumn("part", partition))
+            draft = Draft(folder)
+            rows.write.mode("append").partitionBy("part").parquet(draft.path)
+
+        written = {str(part): version + 1 for part in draft.numbered("part")}
+        after = {part: kept for part, kept in before.items() if part not in touched} | written
+        contents = {"schema": changes.schema.toDDL(), "buckets": buckets, "versions": after}
         (draft / _CONTENTS).write_text(json.dumps(contents))
         draft.publish(folder / f"version={version + 1}")
 
@@ -72,25 +73,25 @@ class UpsertTable:
         for unused in self._own_versions.keys() - {*before.values(), *after.values()}:
             self._own_versions.pop(unused).discard()
         self._own_versions[version + 1] = draft
-        return _read(folder, after, touched, changes.schema)
-
-    def replace(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let the changed rows take the place of the stored rows with their keys. Null is a key too."""
+        return _read(folder, written, written, changes.schema)
 
-        def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
-            key = F.struct(F.lit(0), *keys).alias("_key")
-            unchanged = stored.select("*", key).join(newer.select(key).distinct(), "_key", "left_anti")
-            return unchanged.drop("_key").unionByName(newer)
-
-        with cached(changes):
-            return self.merge(changes, newer_wins)
+    def replace(self, changes: DataFrame) -> DataFrame:
+        """Let the changed rows take the place of the stored rows with their keys."""
+        return self.merge(changes, lambda _stored, newer: newer)
 
     def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge by a reduction to one row per key, such as "the newest wins".
+        """Merge by a reduction within each key, such as "the newest wins".
 
         If ``reduce`` ignores order and repeats, so does the table.
         """
-        return self.merge(rows, lambda stored, new: reduce(stored.unionByName(new)))
+        return self.merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
+
+    def _buckets_for(self, changes: DataFrame, folder: Location, contents: dict) -> int | None:
+        if self._home is not None:
+            return None
+        versions = contents.get("versions", {})
+        rows = max(changes.count(), _read(folder, versions, versions, changes.schema).count())
+        return max(contents.get("buckets", 1), 1 << (rows // BUCKET_ROWS.of(folder.spark)).bit_length())
 
 
 def read_upserted(
@@ -119,8 +120,7 @@ def superseded_versions(spark: SparkSession, path: str) -> list[str]:
 
 def to_latest_per_key(path: str, keys: Sequence[str]) -> Sink:
     """A sink for update mode that keeps the latest row of each key."""
-    table = UpsertTable(path, F.xxhash64(F.lit(0), *keys))
-    return to_merge(lambda batch: table.replace(batch, keys))
+    return to_merge(UpsertTable(path, keys).replace)
 
 
 def to_merge(merge: Callable[[DataFrame], object]) -> Sink:

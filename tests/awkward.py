@@ -88,6 +88,8 @@ def _rides_and_fares(random: Random) -> tuple[list[dict], list[dict]]:
             if random.random() < 0.93:
                 arrival = _arrival(random, own_time, 60)
                 rides.append({**ride, "is_start": is_start, "end_time": end_time, "arrival_time": arrival})
+                if not is_start and ride_id % 9 == 0:
+                    rides[-1]["start_time"] += timedelta(hours=ride_id % 7 - 3)
         if random.random() < 0.9:
             charged = began + timedelta(seconds=random.choice([0, 0, 0, 60, -60, 60.000001, -3000]))
             amounts = [None, *map(Decimal, ["0", "0.10", "0.20", "-3.50", "9999999999.99"])]
@@ -139,6 +141,7 @@ def _car_events(random: Random) -> list[dict]:
                 "car_id": car,
                 "ts": at(seconds=clocks[car]),
                 "lon": random.choice([8.5, None]),
+                "consumption": [None, math.nan, 0.6, 7.5, -1.0][number % 5],
                 "speed": random.choice([*stops, *[-3.9, 12.0, 40.9, 88.5] * 4]),
                 "throttle": random.choice([None, math.nan, *[10.1, 11.3, 17.7] * 5]),
                 "arrival_time": _arrival(random, at(seconds=clocks[car]), 30)

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.sources.tables import Table
+from kerbline.streaming.revised import read_revised
 from kerbline.streaming.runs import Run, Until
 from kerbline.streaming.sinks import read_output
 from kerbline.streaming.upserts import read_upserted
@@ -93,6 +94,10 @@ def request(request_id, kind, minute, body) -> dict:
     return {"request_id": request_id, "kind": kind, "issued_at": at(minute), "body": body}
 
 
+def condition(query_id, minute, body) -> dict:
+    return {"query_id": query_id, "issued_at": at(minute), "body": body}
+
+
 def _times(second: float, arrives: float) -> dict:
     return {"ts": at(seconds=second), "arrival_time": at(seconds=arrives)}
 
@@ -151,6 +156,9 @@ class Pipeline:
     def appended(self, schema: str, subfolder: str = "") -> DataFrame:
         return read_output(self._spark, str(self.output / subfolder), schema)
 
+    def revised(self, schema: str) -> DataFrame:
+        return read_revised(self._spark, str(self.output), schema)
+
     def upserted(self, schema: str, subfolder: str = "") -> DataFrame:
         return read_upserted(self._spark, str(self.output / subfolder), schema)
 

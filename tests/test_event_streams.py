@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from kerbline.frames import small_table
 from kerbline.plans.events import lateness, ordering, rules, smoke
 from kerbline.plans.telemetry import segments, sessions
 from kerbline.plans.telemetry.style import RATED_STRETCH, rated, readings
 from kerbline.plans.trades import enrichment, history
+from kerbline.settings import SLICE_ROWS
 from kerbline.sources.tables import (
     CAR_EVENTS,
     CUSTOMER_UPDATES,
@@ -18,10 +22,10 @@ from kerbline.sources.tables import (
     TRADES,
     USER_EVENTS,
 )
-from kerbline.streaming.runs import Run
+from kerbline.streaming.runs import Run, Until
 from kerbline.streaming.sinks import to_function
 from tests.inputs import frame, reading, trade, update, user_event, write_tables
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, settings
 
 
 def test_only_a_gap_over_fifteen_seconds_ends_a_session(pipeline):
@@ -65,6 +69,23 @@ def test_sorted_output_only_moves_forward(pipeline):
     assert_rows(job.appended("event_id bigint", "late"), [(4,)])
 
 
+def test_an_event_delivered_out_of_turn_is_sorted_or_late_but_never_lost(pipeline):
+    job = pipeline(ordering.stream_sorted_and_late_events, USER_EVENTS)
+    job.deliver([user_event(1, 10, 10), user_event(2, 50, 50), user_event(3, 90, 90)])
+    job.drain([user_event(1, 10, 10), user_event(4, 70, 20)])
+    assert_rows(job.appended("event_id bigint, seq_no bigint", "sorted"), [(1, 1), (2, 2), (4, 3), (3, 4)])
+    assert_rows(job.appended("event_id bigint", "late"), [(1,)])
+
+
+def test_sorted_files_follow_each_other(spark, pipeline):
+    job = pipeline(ordering.stream_sorted_events, USER_EVENTS)
+    with settings(spark, {SLICE_ROWS.key: 10, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        job.drain([user_event(number, number, number) for number in range(300)])
+    files = sorted(job.output.glob("batch=*/part-*"))
+    assert len(files) > 1
+    assert [number for file in files for number in pq.read_table(file)["seq_no"].to_pylist()] == [*range(1, 301)]
+
+
 def test_counts_and_late_events_add_up(pipeline):
     job = pipeline(lateness.stream_on_time_counts, USER_EVENTS)
     counts = "window_end timestamp, event_count bigint"
@@ -86,7 +107,21 @@ def test_rules_are_data_and_waiting_events_outlive_a_restart(pipeline, tmp_path)
     job = pipeline(rules.stream_rule_matches, EVENTS, rules=PAIR_RULES.path_in(tmp_path))
     job.deliver(events(1, "cone box ball box ball"))
     job.drain(events(6, "cone cone box"))
-    assert_rows(job.appended(rules.MATCH), [(7, 1, 2, 6), (7, 1, 4, 6)])
+    assert_rows(job.appended(rules.MATCH, "answers"), [(7, 1, 2, 6), (7, 1, 4, 6)])
+    assert not (job.output / "withdrawn").exists()
+
+
+def test_late_and_replayed_events_add_and_withdraw_pairs(spark, pipeline):
+    def event(minute: int, user: int, kind: str) -> dict:
+        return {"event_id": minute, "ts": at(minute), "user_id": user, "event_type": kind}
+
+    defaults = small_table(spark, rules.DEFAULT_RULES, PAIR_RULES.schema)
+    job = pipeline(rules.stream_rule_matches, EVENTS, rules=defaults)
+    job.deliver([event(0, 1, "view"), event(10, 2, "view"), event(1, 3, "click"), event(9, 3, "click")])
+    job.deliver([event(5, 1, "purchase"), event(4, 3, "click"), event(1, 3, "click")])
+    job.drain([event(20, 1, "purchase"), event(21, 3, "click"), event(0, 1, "view")])
+    assert_rows(job.revised(rules.MATCH), [(1, 1, 0, 5), (2, 3, 1, 4), (2, 3, 4, 9), (2, 3, 9, 21)])
+    assert_rows(job.appended(rules.MATCH, "withdrawn"), [(2, 3, 1, 9)])
 
 
 def test_the_smoke_test_takes_any_source_and_sink(spark, tmp_path):
@@ -118,6 +153,41 @@ def test_waiting_gets_the_right_version_and_haste_the_last(pipeline, stream, at_
     assert_rows(job.appended("trade_id bigint, update_id bigint"), in_the_end)
 
 
+def test_a_tie_in_arrival_goes_to_the_larger_update_across_batches(pipeline):
+    job = pipeline(enrichment.stream_trades_last_arrived, TRADES, CUSTOMER_UPDATES)
+    job.deliver([], [update(9, 10)])
+    job.deliver([trade(20, 20), trade(5, 5)], [update(3, 10)])
+    assert_rows(job.appended("trade_id bigint, update_id bigint"), [(20, 9), (5, 9)])
+
+
+@pytest.mark.parametrize("stream", [enrichment.stream_trades_asof, enrichment.stream_trade_corrections])
+def test_trades_do_not_wait_for_a_quiet_update_feed(pipeline, stream):
+    job = pipeline(stream, TRADES, CUSTOMER_UPDATES)
+    job.deliver([trade(10, 10), trade(3600, 3600)], [update(1, 1)])
+    job.deliver([trade(7200, 7200), trade(9000, 9000)])
+    assert_rows(job.appended("trade_id bigint, update_id bigint"), [(10, 1), (3600, 1), (7200, 1)])
+    assert job.kept("held")["trade_id"].to_pylist() == [9000]
+
+
+def test_trades_wait_for_update_files_that_are_still_queued(pipeline):
+    job = pipeline(enrichment.stream_trades_asof, TRADES, CUSTOMER_UPDATES)
+    job.land([trade(500, 500), trade(900, 900)], [update(1, 1)])
+    time.sleep(0.02)
+    job.land([], [update(400, 400)])
+    job.run(Until.DRAINED, files_per_batch=1)
+    assert_rows(job.appended("trade_id bigint, update_id bigint"), [(500, 400), (900, 400)])
+
+
+def test_the_corrected_stream_uses_rows_delivered_out_of_turn(pipeline):
+    job = pipeline(enrichment.stream_trade_corrections, TRADES, CUSTOMER_UPDATES)
+    job.deliver([trade(10, 10), trade(50, 50), trade(90, 90)], [update(2, 2)])
+    job.drain([trade(4, 4)], [update(20, 20)])
+    assert_rows(
+        job.appended("trade_id bigint, revision int, update_id bigint"),
+        [(4, 0, 2), (10, 0, 2), (50, 0, 2), (50, 1, 20), (90, 0, 20)],
+    )
+
+
 def test_the_asof_stream_keeps_one_version_per_customer(pipeline):
     job = pipeline(enrichment.stream_trades_asof, TRADES, CUSTOMER_UPDATES)
     job.deliver([trade(900, 900)], [update(second, second) for second in (1, 2, 3, 1000)])

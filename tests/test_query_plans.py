@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import re
+import threading
+from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbline import catalog
+from kerbline.plans.rides.counts import stream_running_counts
 from kerbline.settings import BROADCAST_ROWS, SLICE_ROWS
+from kerbline.sources.tables import RIDE_EVENTS
+from kerbline.streaming.upserts import UpsertTable
+from tests.inputs import start
 from tests.support import sample_tables, settings
 
 # The reports that are one lazy plan over the tables.
 LAZY_REPORTS = """
     approx_arrival_delay_quantiles approx_frequent_tags bike_relocations busiest_bike_itinerary
+    busy_zones car_daily_fuel
     car_style_profile driver_daily_earnings event_grid_locations hourly_top_driver language_trends
     lateness_by_source_partition nearest_free_taxis origin_destination_flows ride_measures
     rides_in_progress route_cell_traffic route_cells running_driver_counts station_daily_flows
@@ -30,6 +39,25 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """Fills with the plan of everything that is written, by the name of its folder."""
+    plans, explaining = {}, threading.Lock()
+
+    def recording(write):
+        def record(writer, path, *options):
+            with explaining, redirect_stdout(io.StringIO()) as plan:
+                writer._df.explain()
+            plans[path.rpartition("/")[2]] = plan.getvalue()
+            write(writer, path, *options)
+
+        return record
+
+    for name in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.mark.parametrize("name", LAZY_REPORTS)
 def test_no_nested_loops_and_no_python(spark, plan_of, name):
     with settings(spark, {SLICE_ROWS.key: 10}):
@@ -47,6 +75,40 @@ def test_the_asof_join_is_one_shuffle_and_no_join(plan_of):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_routes_are_traced_from_one_scan_without_a_join(plan_of):
+    plan = plan_of("route_cells")
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "reuse"),
+    [
+        ("posts_to_parquet", "InMemoryTableScan"),
+        ("car_files_ingest", "InMemoryTableScan"),
+        ("convert_raw_trips", "ExistingRDD"),
+    ],
+)
+def test_a_table_and_its_quarantine_come_from_one_parse(spark, written_plans, name, reuse):
+    catalog.reports()[name](spark, sample_tables("sf0.001"))
+    outputs = [written_plans[folder] for folder in ("posts", "table", "lines", "quarantine") if folder in written_plans]
+    assert len(outputs) == 2
+    assert all(reuse in plan and not re.search(r"from_xml|split\(", plan.split(reuse)[0]) for plan in outputs)
+
+
+def test_an_upsert_copies_unchanged_rows_without_a_shuffle(spark, written_plans, tmp_path):
+    table = UpsertTable(str(tmp_path), ["id"])
+    table.replace(spark.range(100))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        table.replace(spark.range(1))
+    plan = [*written_plans.values()][-1]
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan) and plan.count("- Exchange") == 1
+
+
+def test_a_step_reads_its_batch_from_the_cache(written_plans, pipeline):
+    pipeline(stream_running_counts, RIDE_EVENTS).deliver([start(1, 0)])
+    assert "InMemoryTableScan" in written_plans["held"]
+
+
 def test_each_post_is_parsed_once(plan_of):
     assert plan_of("language_trends").count("from_xml") == 1
 

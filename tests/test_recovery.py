@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from kerbline import storage
 from kerbline.plans.events.ordering import stream_sorted_events
 from kerbline.plans.fares import pairing, tips
-from kerbline.plans.rides import counts, facts, fleet
+from kerbline.plans.rides import alerts, counts, facts, fleet
 from kerbline.plans.travel_time.slopes import stream_travel_time_predictions
+from kerbline.settings import BUCKET_ROWS
 from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS, USER_EVENTS, write_table
+from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Until
 from kerbline.streaming.upserts import UpsertTable, read_upserted, superseded_versions
-from tests.inputs import end, fare, start, user_event
-from tests.support import assert_rows, at, files_below, rows_of
+from tests.inputs import end, fare, start, user_event, write_tables
+from tests.support import assert_rows, at, files_below, rows_of, settings
 
 DELIVERIES = {
     RIDE_EVENTS: ([start(1, 0), start(2, 5)], [end(1, 0, 10), start(3, 20), start(4, 30)]),
@@ -82,13 +84,33 @@ def test_draining_waits_for_files_that_are_still_queued(pipeline):
     assert_rows(job.appended("window_end timestamp"), [(at(60 * hour),) for hour in range(1, 5)])
 
 
-def test_rows_behind_the_released_time_are_set_aside(spark, pipeline):
+def test_rows_too_late_for_an_exact_result_fail_the_job_until_it_accepts_them(pipeline):
     job = pipeline(stream_travel_time_predictions, RIDE_EVENTS)
     job.deliver([start(1, 0), start(2, 30)])
-    job.drain([start(3, 10), start(4, 29)])
-    assert_rows(job.appended("ride_id bigint"), [(1,), (2,), (4,)])
-    overdue = spark.read.parquet(str(job.checkpoint / "overdue"))
-    assert_rows(overdue.select("ride_id"), [(3,)])
+    with pytest.raises(StreamingQueryException, match="too far out of event_time order"):
+        job.deliver([start(3, 10), end(1, 0, 5), start(4, 29)])
+    job.run(Until.DRAINED, accept_disorder=True)
+    assert_rows(job.appended("ride_id bigint, sample_count bigint"), [(1, 0), (2, 1), (3, 1), (4, 1)])
+
+
+def test_an_end_delivered_after_its_alert_fails_the_job(pipeline):
+    job = pipeline(alerts.stream_city_ride_alerts, RIDE_EVENTS)
+    job.deliver([start(1, 0), start(2, 200)])
+    with pytest.raises(StreamingQueryException, match="too far out of event time order"):
+        job.deliver([end(1, 0, 30, arrives=201)])
+
+
+def test_a_replayed_event_takes_its_drivers_next_number(pipeline):
+    job = pipeline(counts.stream_running_counts, RIDE_EVENTS)
+    job.deliver([start(1, 0), start(2, 10), start(3, 20)])
+    job.drain([start(1, 0)])
+    assert_rows(job.appended("running_count bigint, ride_id bigint"), [(1, 1), (2, 2), (3, 1), (4, 3)])
+
+
+def test_a_replay_carries_state_over_a_restart_at_any_size(spark, tmp_path):
+    tables = write_tables(tmp_path, {RIDE_EVENTS: [start(1, 0), start(2, 10)]})
+    done = replay(counts.stream_running_counts, recorded(spark, tables, RIDE_EVENTS))
+    assert storage.Location(spark, f"{done.checkpoint}/steps").numbered("step") == [0, 1]
 
 
 def test_a_drained_job_refuses_new_input(pipeline):
@@ -133,21 +155,35 @@ def test_a_stream_leaves_the_sessions_settings_alone(spark, pipeline):
 
 def test_merges_remove_only_versions_that_they_wrote(spark, tmp_path):
     def merge(table: UpsertTable, value: int) -> None:
-        table.replace(spark.range(4).withColumn("value", F.lit(value)), ["id"])
+        table.replace(spark.range(4).withColumn("value", F.lit(value)))
 
-    merge(UpsertTable(str(tmp_path), F.col("id")), 0)
+    merge(UpsertTable(str(tmp_path), ["id"], F.col("id")), 0)
     of_earlier_run = files_below(tmp_path)
-    table = UpsertTable(str(tmp_path), F.col("id"), clustered=True)
+    table = UpsertTable(str(tmp_path), ["id"], F.col("id"))
     for value in (1, 2, 3):
         merge(table, value)
     assert_rows(read_upserted(spark, str(tmp_path)), [(key, 3) for key in range(4)])
     assert of_earlier_run.items() <= files_below(tmp_path).items()
     assert sorted(folder.name[-1] for folder in tmp_path.glob("version=*")) == ["1", "3", "4"]
 
-    table.replace(spark.range(1).withColumn("value", F.lit(4)), ["id"])
+    table.replace(spark.range(1).withColumn("value", F.lit(4)))
     assert superseded_versions(spark, str(tmp_path)) == [f"{tmp_path}/version=1"]
 
 
+def test_a_merge_resolves_only_changed_keys_and_buckets_grow_with_the_table(spark, tmp_path):
+    def add(stored, new):
+        resolved.append(rows_of(stored))
+        return stored.union(new).groupBy("id").agg(F.sum("value").alias("value"))
+
+    table, resolved = UpsertTable(str(tmp_path), ["id"]), []
+    with settings(spark, {BUCKET_ROWS.key: 30}):
+        for first, stop in ((0, 5), (5, 100), (7, 8)):
+            table.merge(spark.range(first, stop).withColumn("value", F.col("id")), add)
+    assert resolved == [[], [], [(7, 7)]]
+    assert [len(list(tmp_path.glob(f"version={number}/part=*"))) for number in (2, 3)] == [4, 1]
+    assert_rows(read_upserted(spark, str(tmp_path)), [(key, 14 if key == 7 else key) for key in range(100)])
+
+
 def test_an_output_refuses_the_batches_of_another_checkpoint(pipeline):
     job = pipeline(stream_travel_time_predictions, RIDE_EVENTS)
     job.drain([start(1, 0)])

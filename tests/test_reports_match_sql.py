@@ -16,6 +16,7 @@ REPORTS = {name: report for name, report in catalog.reports().items() if catalog
 AS_IF_LARGE = {
     settings.SLICE_ROWS.key: "5",
     settings.BROADCAST_ROWS.key: "1",
+    settings.BUCKET_ROWS.key: "20",
     settings.REPLAY_DELIVERIES.key: "3",
     "spark.sql.session.timeZone": "America/New_York",
 }

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from kerbline.plans.analyst.views import stream_sql
-from kerbline.plans.dispatch import nearest, snapshots
 from kerbline.plans.fares import pairing, tips
 from kerbline.plans.places import arrivals, popular
 from kerbline.plans.rides import alerts, cleansing
 from kerbline.plans.travel_time import slopes
-from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS, TAXI_REQUESTS
+from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS
 from kerbline.streaming.runs import Run
-from tests.inputs import MIDTOWN, MUSEUM, NORTH_POLE, STATION, end, fare, frame, request, start
+from tests.inputs import MIDTOWN, MUSEUM, NORTH_POLE, STATION, end, fare, frame, start
 from tests.support import assert_rows, at, files_below
 
 STATION_CELL, MUSEUM_CELL = 49789, 47551
@@ -52,10 +52,12 @@ def test_a_refund_unseats_the_live_leader(pipeline):
 
 def test_late_and_replayed_fares_correct_only_their_hour(pipeline):
     job = pipeline(tips.stream_hourly_tips, FARE_EVENTS)
-    job.deliver([fare(1, 0, tip=5), fare(2, 70, tip=1)])
-    job.deliver([fare(1, 0, tip=5), fare(3, 10, tip=2, arrives=300)])
-    assert_rows(job.upserted(tips.DRIVER_HOUR, "tips"), [(at(60), 1, 2, 7.0), (at(120), 1, 1, 1.0)])
-    assert len(list(job.output.glob("tips/version=2/part=*"))) == 1
+    job.deliver([fare(hour, 60 * hour, tip=5) for hour in range(300)])
+    job.deliver([fare(0, 0, tip=5), fare(999, 10, tip=2, arrives=20_000)])
+    untouched = [(at(60 * hour), 1, 1, 5.0) for hour in range(2, 301)]
+    assert_rows(job.upserted(tips.DRIVER_HOUR, "tips"), [(at(60), 1, 2, 7.0), *untouched])
+    rewritten = {name: pq.read_table(job.output / name / "version=2").num_rows for name in ("fares", "tips")}
+    assert rewritten == {"fares": 2, "tips": 1}
 
 
 def test_popular_places_in_sliding_windows(pipeline):
@@ -95,15 +97,28 @@ def test_the_two_alerts_differ_at_the_edges(spark, find, expected):
     assert_rows(found.select("ride_id"), zip(expected))
 
 
-def test_alerts_come_at_the_deadline_and_free_the_state(spark, pipeline):
+def test_alerts_come_at_the_deadline_and_free_the_state(pipeline):
     job = pipeline(alerts.stream_long_ride_alerts, RIDE_EVENTS)
     job.deliver([start(1, 0), start(2, 0), start(2, 0), start(3, 100)])
     job.deliver([start(4, 121)])
     assert_rows(job.appended("ride_id bigint"), [])
     job.deliver([end(1, 0, 120, arrives=121), start(5, 125)])
     assert_rows(job.appended("ride_id bigint"), [(2,)])
-    state = spark.read.format("statestore").load(str(job.checkpoint))
-    assert_rows(state.select("key.ride_id"), [(3,), (4,), (5,)])
+    assert_rows(job.kept("open").select(["ride_id"]), [(3,), (4,), (5,)])
+
+
+@pytest.mark.parametrize("stream", [alerts.stream_long_ride_alerts, alerts.stream_city_ride_alerts])
+def test_an_end_waits_for_its_start_however_long(pipeline, stream):
+    job = pipeline(stream, RIDE_EVENTS)
+    job.deliver([end(1, 0, 10), start(2, 2000)])
+    job.drain([start(1, 3000)])
+    assert_rows(job.appended("ride_id bigint"), [(2,)])
+
+
+def test_an_end_must_arrive_by_the_deadline_of_its_start(pipeline):
+    job = pipeline(alerts.stream_long_ride_alerts, RIDE_EVENTS)
+    job.drain([start(1, 0), end(1, 60, 100, arrives=121), start(2, 0), end(2, 60, 100, arrives=121.01)])
+    assert_rows(job.appended("ride_id bigint"), [(2,)])
 
 
 def test_a_restart_does_not_read_finished_input_again(pipeline):
@@ -120,6 +135,8 @@ def test_pairs_come_once_and_the_checkpoint_tells_who_waits(spark, pipeline):
     job.deliver([start(2, 0)], [fare(1, 5000)])
     job.deliver([start(1, 0)], [fare(2, 0)])
     assert_rows(job.appended("ride_id bigint, fare_time timestamp"), [(1, at(5000)), (2, at(0))])
+    assert_rows(job.kept("unpaired").select(["ride_id"]), [(3,), (4,)])
+    assert_rows(pq.read_table(job.checkpoint / "history/paired").drop_columns("batch"), [(1,), (2,)])
 
     before = files_below(job.checkpoint)
     waiting = pairing.run_pending_pairs(spark, str(job.checkpoint), f"{job.output}-waiting")
@@ -147,60 +164,6 @@ def test_predictions_begin_with_the_second_finished_ride(pipeline):
     assert_rows(predictions, [(1, 0, -1), (2, 1, -1), (3, 1, -1), (4, 2, 15)])
 
 
-def test_a_request_waits_for_its_time_and_a_stale_one_counts_as_new(pipeline):
-    job = pipeline(snapshots.stream_ongoing_rides, RIDE_EVENTS, TAXI_REQUESTS)
-    answers = "request_id bigint, ride_id bigint, elapsed_minutes bigint"
-    asked = [request(1, "ongoing", 20, "15"), request(2, "ongoing", 20, "soon")]
-    job.deliver([start(1, 0), start(2, 0, taxi=2), start(3, 10, taxi=3)], asked)
-    assert_rows(job.appended(answers, "answers"), [])
-    assert_rows(job.appended("request_id bigint", "quarantine"), [(2,)])
-    job.deliver([end(2, 0, 20, taxi=2), start(4, 30, taxi=4), start(5, 40, taxi=5)])
-    assert_rows(job.appended(answers, "answers"), [(1, 1, 20)])
-    job.drain([], [request(3, "ongoing", 5, "20")])
-    assert_rows(job.appended(answers, "answers"), [(1, 1, 20), (3, 1, 30), (3, 3, 20)])
-
-
-def test_a_filter_scans_then_watches_until_it_is_replaced(pipeline):
-    job = pipeline(snapshots.stream_taxi_filters, RIDE_EVENTS, TAXI_REQUESTS)
-    job.deliver([start(1, 0), start(2, 10, taxi=2), end(1, 0, 20)], [request(1, "filter", 5, "is_start = 1")])
-    later = [request(2, "filter", 25, "wheels = 4"), request(3, "filter", 40, "is_start = 0")]
-    job.deliver([start(3, 30, taxi=3), start(4, 50, taxi=4), end(2, 10, 60, taxi=2)], later)
-    assert job.kept("filters")["request_id"].to_pylist() == [3]
-    job.drain()
-    assert_rows(
-        job.appended("request_id bigint, ride_id bigint, phase string", "answers"),
-        [(1, 1, "snapshot"), (1, 2, "live"), (1, 3, "live"), (3, 1, "snapshot"), (3, 2, "live")],
-    )
-
-
-def test_any_sql_condition_can_query_the_taxis(spark):
-    events = [start(1, 0), end(1, 0, 5), start(2, 7), end(2, 7, 9, goal=STATION), end(3, 0, 9, taxi=2)]
-    near_museum = "NOT is_start AND planar_km({}, {}, end_lon, end_lat) < 1".format(*MUSEUM)
-    found = snapshots.query_taxis(frame(spark, RIDE_EVENTS, events * 2), near_museum, at(6))
-    assert_rows(found.select("ride_id", "phase", "age_minutes"), [(1, "snapshot", 1), (3, "live", 0)])
-
-
-AT_STATION = "{}, {}".format(*STATION)
-
-
-def test_the_nearest_taxi_is_kept_current(pipeline):
-    job = pipeline(nearest.stream_nearest_taxi, RIDE_EVENTS, TAXI_REQUESTS)
-    job.deliver([end(1, 0, 1, taxi=1, goal=STATION), end(2, 0, 6, taxi=2)])
-    job.deliver([], [request(1, "nearest", 5, AT_STATION)])
-    assert_rows(job.upserted("request_id bigint, taxi_id bigint", "answers"), [(1, 2)])
-    job.deliver([end(3, 0, 7, taxi=9, goal=STATION, arrives=300), end(4, 0, 300, taxi=8, goal=STATION)])
-    assert_rows(job.upserted(nearest.NEAREST_TAXI, "answers"), [(1, 8, 0.0)])
-
-
-def test_best_distances_lapse_and_requests_end(pipeline):
-    job = pipeline(nearest.stream_expiring_nearest_taxi, RIDE_EVENTS, TAXI_REQUESTS)
-    dropoffs = [end(1, 0, 10), end(2, 0, 20, goal=STATION), end(3, 0, 500), end(4, 0, 501), start(8, 502)]
-    job.deliver(dropoffs, [request(1, "nearest", 0, AT_STATION), request(2, "nearest", 15, "0, 0")])
-    job.deliver([end(5, 0, 600, goal=STATION), start(9, 700)], [request(3, "nearest", 600, "0, 0")])
-    assert_rows(job.appended("request_id bigint, ride_id bigint", "answers"), [(1, 1), (1, 2), (1, 4)])
-    assert job.kept("watches")["request_id"].to_pylist() == [3]
-
-
 def test_sql_in_update_mode_keeps_the_latest_row_per_key(pipeline):
     def count_by_payment(spark, fares, output, run):
         sql = "SELECT payment_type, count(*) AS fares FROM fares GROUP BY 1;"
