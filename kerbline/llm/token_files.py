@@ -82,7 +82,7 @@ class TokenShard:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_tokens: int = 1 << 24
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_tokens: int = 1 << 22
 ) -> None:
     """Write the documents in ascending ``doc_id`` order to a new corpus at ``path``.
 
@@ -97,9 +97,7 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     fill = partial(_fill_shards, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
-    shards = map_partitions(
-        in_order.withColumn("part", F.spark_partition_id()), fill, "content binary", 2 * BATCH_BYTES
-    )
+    shards = map_partitions(in_order.withColumn("part", F.spark_partition_id()), fill, "content binary")
     writer = shards.select(F.col("content").cast("string")).write
     writer.options(maxRecordsPerFile=1, compression="none").text(f"{path}/shards")
 

@@ -25,8 +25,8 @@ from kerbline.llm.texts import Texts
 TOKEN_ID = np.dtype("<u4")
 
 # What a worker process remembers of one vocabulary's chunks.
-_MEMORY_BYTES = 48 << 20
-_CHUNKS_PER_CALL = 4096
+_MEMORY_BYTES = 32 << 20
+_CHUNKS_PER_CALL = 256
 
 # "Plain" bytes surely begin neither white space of any script nor a special token.
 _UNSURE, _SPACE, _NEWLINE, _PLAIN, _LETTER, _MARK = range(6)
@@ -59,7 +59,7 @@ class Vocabulary(ABC):
     """A tokenizer that adds no special tokens, with a bounded memory of the chunks it has encoded."""
 
     def __init__(self) -> None:
-        self._chunks = self._ids = pa.array([], pa.large_binary())
+        self._chunks = self._ids = pa.array([], pa.binary())
         self._cuts_texts = True
         in_chunks, _ = self.encode(Texts.of(pa.array([_TRIAL_TEXT])))
         self._cuts_texts = [in_chunks.tolist()] == self.encode_each([_TRIAL_TEXT])
@@ -77,7 +77,7 @@ class Vocabulary(ABC):
         """The ids of all texts, each followed by ``end_id`` if there is one, and their offsets."""
         cuts = _safe_cuts(texts) if self._cuts_texts else np.unique(texts.offsets)
         chunks = as_binary(texts.data, cuts).dictionary_encode()
-        encoded = Texts.of(self._ids_of(chunks.dictionary).take(chunks.indices))
+        encoded = Texts.of(self._ids_of(chunks.dictionary.cast(pa.binary())).take(chunks.indices))
         ids = encoded.data.view(TOKEN_ID)
         offsets = encoded.offsets[np.searchsorted(cuts, texts.offsets)] // TOKEN_ID.itemsize
         if end_id is None:
@@ -93,18 +93,20 @@ class Vocabulary(ABC):
         rows[rows < 0] = len(self._chunks) + np.arange(len(new))
 
         calls = (new.slice(first, _CHUNKS_PER_CALL) for first in range(0, len(new), _CHUNKS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_new, calls)])
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
-        wanted = ids.take(rows)
-        if self._chunks.nbytes + ids.nbytes > _MEMORY_BYTES:
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, calls)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        wanted = self._ids.take(rows)
+        if self._chunks.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._chunks, self._ids = distinct, wanted
-        return wanted
+        pa.default_memory_pool().release_unused()
+        return wanted.cast(pa.large_binary())
 
     def _encode_new(self, chunks: pa.Array) -> pa.Array:
         raw = chunks.to_numpy(zero_copy_only=False)
         encoded = self.encode_each([chunk.decode(errors="replace") for chunk in raw])
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return as_binary(np.fromiter(chain.from_iterable(encoded), TOKEN_ID), offsets_of(lengths))
+        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID, lengths.sum())
+        return as_binary(ids, offsets_of(lengths)).cast(pa.binary())
 
 
 class _TokenizerFile(Vocabulary):
