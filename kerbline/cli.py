@@ -96,7 +96,7 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--files-per-batch", type=int, help="default: all that are there")
     command.add_argument("--trigger-seconds", type=float, default=Run.trigger_seconds)
     command.add_argument(
-        "--overlap-seconds", type=float, default=Run.overlap_seconds, help="wait for files that land out of turn"
+        "--overlap-seconds", type=float, default=Run.overlap_seconds, help="wait for slower files"
     )
     command.add_argument(
         "--accept-disorder", action="store_true", help="use rows that come too late for an exact result"

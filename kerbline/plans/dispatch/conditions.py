@@ -115,7 +115,7 @@ def stream_taxi_queries(
 
 
 def _accepted(step: Step, output: str) -> DataFrame:
-    """The step's well-formed conditions. They are code, so the driver has to see their texts."""
+    """The step's well-formed conditions. They become part of a plan, so their texts are fetched."""
     bodies = (row.body for row in step.control.select("body").distinct().toLocalIterator())
     faults = list(faults_of(step.spark, bodies).items())
     reasons = small_table(step.spark, faults, "text string, reason string")

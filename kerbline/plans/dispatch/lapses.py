@@ -70,7 +70,9 @@ def _lasting(pairs: DataFrame, span: int) -> DataFrame:
         .agg(F.min(km).alias("km"))
         .withColumns({"limit": between, "last": F.max(number).over(of_request)})
         .where((km <= F.col("limit")) & (number + bins <= F.col("last")))
-        .select("request_id", "limit", number.alias("own"), F.explode(F.array(number, number + bins)).alias("bin"))
+        .select(
+            "request_id", "limit", number.alias("own"), F.explode(F.array(number, number + bins)).alias("bin")
+        )
     )
 
     is_own, of_bin = number == F.col("own"), Window.partitionBy("request_id", "own")

@@ -148,7 +148,9 @@ def stream_expiring_nearest_taxi(
     def answer(step: Step, stretch: Stretch) -> None:
         set_malformed_aside(step, "nearest", output)
         time, lifetime = F.col("end_time"), micros(BEST_LIFETIME)
-        dropoffs = step.with_recalled("held", dropoffs_of(step.rows.withColumnRenamed("event_time", "end_time")))
+        dropoffs = step.with_recalled(
+            "held", dropoffs_of(step.rows.withColumnRenamed("event_time", "end_time"))
+        )
         step.keep("held", dropoffs.where(time >= instant_of(stretch.until)))
         step.log("dropoffs", dropoffs.where(time < instant_of(stretch.until)))
         reported, withdrawn = step.recall("recent", REPORT), None
@@ -157,7 +159,9 @@ def stream_expiring_nearest_taxi(
             reported = standing_before(step, output, REPORT)
             withdrawn = reported.where(stretch.holds("end_time"))
 
-        recent = reported.where(time.between(instant_of(stretch.since - lifetime), instant_of(stretch.since - 1)))
+        recent = reported.where(
+            time.between(instant_of(stretch.since - lifetime), instant_of(stretch.since - 1))
+        )
         watches = _resumed(with_expiry(all_requests(step, new_watches(step.control))), recent, stretch)
         reports = step.reuse(reports_with_lapses(dropoffs.where(stretch.holds("end_time")), watches))
         revise(step, output, withdrawn, reports)
@@ -176,7 +180,10 @@ def _resumed(watches: DataFrame, recent: DataFrame, stretch: Stretch) -> DataFra
     best = recent.groupBy("request_id").agg(
         F.max_by("km", F.struct("end_time", "ride_id")).alias("best_km"), F.max(dropped_at()).alias("best_at")
     )
-    bounds = {"since": F.greatest("since", F.lit(stretch.since)), "until": F.least("until", F.lit(stretch.until - 1))}
+    bounds = {
+        "since": F.greatest("since", F.lit(stretch.since)),
+        "until": F.least("until", F.lit(stretch.until - 1)),
+    }
     return watches.withColumns(bounds).drop("best_km", "best_at").join(best, "request_id", "left")
 
 

@@ -145,7 +145,9 @@ def stream_rides_with_fares(
         step.log("paired", _pairs(slots).select("ride_id"))
         step.keep("unpaired", slots.where(F.isnull("ride") | F.isnull("fare")), even_if_last=True)
 
-    run_steps(_sides(RIDE_EVENTS.stream(spark, rides, run), FARE_EVENTS.stream(spark, fares, run)), advance, run)
+    run_steps(
+        _sides(RIDE_EVENTS.stream(spark, rides, run), FARE_EVENTS.stream(spark, fares, run)), advance, run
+    )
 
 
 def stream_fare_reconciliation(

@@ -53,7 +53,9 @@ class HourlyTipsTable:
     """
 
     def __init__(self, path: str):
-        self._fares = UpsertTable(f"{path}/fares", ["ride_id", "start_time"], period_index("start_time", HOUR))
+        self._fares = UpsertTable(
+            f"{path}/fares", ["ride_id", "start_time"], period_index("start_time", HOUR)
+        )
         self._tips = UpsertTable(f"{path}/tips", ["window_end"], period_index("window_end", HOUR))
 
     def load(self, fares: DataFrame) -> None:

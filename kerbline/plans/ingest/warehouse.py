@@ -56,7 +56,10 @@ def _paired(lines: DataFrame) -> DataFrame:
     keyed = lines.select("feed", *key, "line_id", *_LAYOUTS)
     numbered = KeyOrder.fit(keyed, ["feed", *_RIDE_KEY], ["line_id"]).numbered(keyed, "turn")
     sides = numbered.groupBy(*_RIDE_KEY, "turn").agg(
-        *(F.max(F.when(F.col("feed") == feed, F.col("line_id"))).alias(f"{feed}_line_id") for feed in _LAYOUTS),
+        *(
+            F.max(F.when(F.col("feed") == feed, F.col("line_id"))).alias(f"{feed}_line_id")
+            for feed in _LAYOUTS
+        ),
         *(F.first(feed, True).alias(feed) for feed in _LAYOUTS),
     )
     status = F.when(F.isnull("fare"), "trip_only").when(F.isnull("trip"), "fare_only").otherwise("matched")

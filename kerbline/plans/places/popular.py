@@ -29,14 +29,17 @@ _NODES_PER_DAY = 1_000_000
 def popular_places(events: DataFrame, threshold: int = BUSY_THRESHOLD) -> DataFrame:
     """Every five minutes, the cells with ``threshold`` or more starts, or ends, in the last fifteen.
 
-    Takes ride events with ``event_time``, in batch or as a stream.
+    Takes ride events with ``event_time``, in batch or as a stream. Each event is counted once, in its
+    five minutes, and only those counts are spread over the windows.
     """
     centre = cell_centre(F.col("cell"))
     return (
         cleanse_rides(events)
         .withColumn("cell", grid_cell(event_point()))
-        .groupBy("cell", F.window("event_time", "15 minutes", "5 minutes"), "is_start")
-        .agg(F.count("*").alias("event_count"))
+        .groupBy("cell", F.window("event_time", "5 minutes").alias("pane"), "is_start")
+        .count()
+        .groupBy("cell", F.window("pane", "15 minutes", "5 minutes"), "is_start")
+        .agg(F.sum("count").alias("event_count"))
         .where(F.col("event_count") >= threshold)
         .select(
             "cell",

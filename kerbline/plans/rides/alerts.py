@@ -58,7 +58,9 @@ def _starts_with_end(rides: DataFrame, limit: timedelta) -> DataFrame:
     groups, also = [F.col("ride_id")], []
     if rides.isStreaming:
         watched_until = F.greatest(shifted("start_time", limit), event_time())
-        also = ["watched_from", (F.floor(elapsed("watched_from", watched_until, SECOND)) + 1).alias("seconds")]
+        also = [
+            "watched_from", (F.floor(elapsed("watched_from", watched_until, SECOND)) + 1).alias("seconds")
+        ]
         groups.append(F.session_window("watched_from", F.make_interval(secs="seconds")))
     known = (F.max(name).alias(name) for name in (*_START_COLUMNS, "ended_at"))
     return _halves(rides, *also).groupBy(*groups).agg(*known).where(F.isnotnull("start_time"))
@@ -83,7 +85,7 @@ def stream_long_ride_alerts(
     their own deadline are left out.
     """
     patience = limit + TAXI_ALLOWANCE
-    wait = patience + run.overlap_seconds * SECOND
+    wait = patience + run.overlap
     events = _halves(
         RIDE_EVENTS.stream(spark, rides, run),
         F.when(is_end(), F.col("arrival_time")).alias("end_arrived_at"),
@@ -117,7 +119,7 @@ def stream_city_ride_alerts(
     Events are to come in event-time order. One that was in time, but is delivered after the job has
     passed its ride's deadline, fails the job unless the run accepts disorder.
     """
-    wait = limit + TAXI_ALLOWANCE + run.overlap_seconds * SECOND
+    wait = limit + TAXI_ALLOWANCE + run.overlap
     was_in_time = event_time() <= shifted("start_time", limit)
     events = _halves(
         cleanse_rides(RIDE_EVENTS.stream(spark, rides, run)),

@@ -25,6 +25,7 @@ from kerbline.plans.telemetry.style import (
     throttle_spread,
 )
 from kerbline.sources.tables import CAR_EVENTS
+from kerbline.storage import stored
 from kerbline.streaming.replay import recorded, replay
 from kerbline.streaming.runs import Run, Sink, run_stream
 from kerbline.streaming.sinks import as_sink
@@ -53,6 +54,9 @@ def sessions(
         goes_on = micros_between("previous", "ts") <= micros(gap)
         opening = F.when(goes_on, None).otherwise(F.col("ts"))
         spaced = order.before(cleaned, previous=maximum("ts"))
+        if order.is_busy is not None:
+            # A sliced scan reads its input twice, which would run the scan before it twice as well.
+            spaced = stored(spaced)
         grouped = order.running(spaced, opened=maximum(opening)).groupBy("car_id", "opened")
     return grouped.agg(
         F.min("ts").alias("start_time"),

@@ -142,21 +142,37 @@ def stream_trade_corrections(
         # The overall bound lets the scan skip the old files of the log.
         is_recent = F.col("ts") >= new_updates.agg(F.min("ts")).scalar()
         reopened = step.history("trades", new_trades).where(is_recent).join(changed, "customer_id")
-        affected = new_trades.unionByName(
-            reopened.where(F.col("ts") >= F.col("changed_from")).drop("changed_from")
-        )
-        known_updates = new_updates.unionByName(
-            step.history("updates", new_updates).join(
-                affected.select("customer_id").distinct(), "customer_id", "left_semi"
-            )
+        affected = step.reuse(
+            new_trades.unionByName(reopened.where("ts >= changed_from").drop("changed_from"))
         )
+        known_updates = _updates_bearing_on(affected, new_updates, step)
         is_new = new_trades.select("trade_id", F.lit(True).alias("is_new"))
         revisions = trade_revisions(affected, known_updates).join(is_new, "trade_id", "left")
-        step.emit(output, revisions.where(F.col("is_new") | (F.col("known_at") >= instant_of(now))).drop("is_new"))
+        is_unlogged = F.col("is_new") | (F.col("known_at") >= instant_of(now))
+        step.emit(output, revisions.where(is_unlogged).drop("is_new"))
 
     run_steps(_streams(spark, trades, updates, run), advance, run, AS_THEY_ARRIVE, clocks=["arrival_time"])
 
 
+def _updates_bearing_on(trades: DataFrame, new: DataFrame, step: Step) -> DataFrame:
+    """All updates that may ever have been the best version of one of the trades.
+
+    Each customer's latest version is carried along. The others are logged with the time from which a
+    later one was both valid and known, so only the end of that log is read for recent trades.
+    """
+    updates = step.with_recalled("latest", new)
+    last = F.max_by(F.struct("*"), F.struct("ts", "update_id")).alias("last")
+    latest = step.reuse(updates.groupBy("customer_id").agg(last))
+    step.keep("latest", latest.select("last.*"))
+    outdated = updates.join(latest, "customer_id").where("update_id != last.update_id")
+    outdated = outdated.withColumn("outdated_at", F.greatest("last.ts", "last.arrival_time")).drop("last")
+
+    (oldest,) = trades.agg(F.min(F.unix_micros(F.least("ts", "arrival_time")))).first()
+    logged = step.history("updates", outdated).where(F.col("outdated_at") > instant_of(oldest))
+    customers = trades.select("customer_id").distinct()
+    return updates.unionByName(logged.drop("outdated_at")).join(customers, "customer_id", "left_semi")
+
+
 def _replay_both(job: StreamJob, spark: SparkSession, tables: str) -> Replayed:
     return replay(job, recorded(spark, tables, TRADES), recorded(spark, tables, CUSTOMER_UPDATES))
 

@@ -95,7 +95,9 @@ def predict_with_models(rides: DataFrame, models: DataFrame) -> DataFrame:
     Rounding noise in an estimate that should be a whole number of minutes doesn't cost a minute.
     """
     starts = observations(start_events(rides).dropDuplicates(["ride_id"]))
-    return _predictions(starts.join(models, _MODEL_KEY, "left"), F.col("slope"), *_MODEL_KEY, "km", decimals=9)
+    return _predictions(
+        starts.join(models, _MODEL_KEY, "left"), F.col("slope"), *_MODEL_KEY, "km", decimals=9
+    )
 
 
 def predict_online(

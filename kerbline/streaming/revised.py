@@ -15,7 +15,9 @@ from kerbline.streaming.sinks import read_output
 
 def read_revised(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """The results that stand: those given and not withdrawn."""
-    given, withdrawn = (read_output(spark, f"{output}/{folder}", schema) for folder in ("answers", "withdrawn"))
+    given, withdrawn = (
+        read_output(spark, f"{output}/{folder}", schema) for folder in ("answers", "withdrawn")
+    )
     return given if withdrawn.isEmpty() else given.exceptAll(withdrawn)
 
 

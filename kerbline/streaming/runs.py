@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,10 @@ class Run:
     overlap_seconds: float = 0.0
     accept_disorder: bool = False
 
+    @property
+    def overlap(self) -> timedelta:
+        return timedelta(seconds=self.overlap_seconds)
+
 
 class OutOfOrderError(ValueError):
     """Rows came after results that they bear on had been appended."""

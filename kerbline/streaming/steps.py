@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.frames import no_rows, union_all_columns
-from kerbline.functions.times import SECOND, instant_of, micros
+from kerbline.functions.times import instant_of, micros
 from kerbline.storage import Draft, Location
 from kerbline.streaming.carryover import CarryOver
 from kerbline.streaming.runs import DrainedError, OutOfOrderError, Run, end_of_input, run_stream
@@ -91,11 +91,13 @@ class InOrder:
         """
         slowest = min if run.files_per_batch else max
         clocks = {"input time": "time", "input arrival": "arrival"}
-        step.raise_marks({name: slowest((one[of] for one in inputs), default=None) for name, of in clocks.items()})
+        step.raise_marks(
+            {name: slowest((one[of] for one in inputs), default=None) for name, of in clocks.items()}
+        )
 
         def frontier(marks: Mapping[str, int]) -> int | None:
             reached = [marks.get(name) for name in clocks]
-            return None if None in reached else min(reached) - micros(self.delay + run.overlap_seconds * SECOND)
+            return None if None in reached else min(reached) - micros(self.delay + run.overlap)
 
         released = frontier(step.marks_before)
         oldest = min((one.oldest for one in inputs if one.oldest is not None), default=released)

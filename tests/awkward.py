@@ -89,7 +89,7 @@ def _rides_and_fares(random: Random) -> tuple[list[dict], list[dict]]:
                 arrival = _arrival(random, own_time, 60)
                 rides.append({**ride, "is_start": is_start, "end_time": end_time, "arrival_time": arrival})
                 if not is_start and ride_id % 9 == 0:
-                    rides[-1]["start_time"] += timedelta(hours=ride_id % 7 - 3)
+                    rides[-1]["start_time"] += timedelta(seconds=3701 * (ride_id % 7 - 3))
         if random.random() < 0.9:
             charged = began + timedelta(seconds=random.choice([0, 0, 0, 60, -60, 60.000001, -3000]))
             amounts = [None, *map(Decimal, ["0", "0.10", "0.20", "-3.50", "9999999999.99"])]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from importlib import resources
 from random import Random
 
 import pytest
@@ -55,7 +56,9 @@ def test_a_filter_scans_then_watches_until_it_is_replaced(pipeline):
         (nearest.stream_expiring_nearest_taxi, nearest.nearest_taxi_expiring_stream, nearest.REPORT),
     ],
 )
-def test_late_and_replayed_deliveries_end_in_the_same_answers(pipeline, awkward_tables, stream, report, schema):
+def test_late_and_replayed_deliveries_end_in_the_same_answers(
+    pipeline, awkward_tables, stream, report, schema
+):
     random, rows = Random(7), awkward_rows(seed=1)
     deliveries = [([], []) for _ in range(4)]
     for side, (table, time) in enumerate({RIDE_EVENTS: "start_time", TAXI_REQUESTS: "issued_at"}.items()):
@@ -72,8 +75,12 @@ def test_late_and_replayed_deliveries_end_in_the_same_answers(pipeline, awkward_
 
 def test_a_status_is_copied_only_for_the_requests_that_it_holds(spark):
     events = [start(100 * taxi + minute, minute, taxi=taxi) for taxi in range(20) for minute in range(100)]
-    requests = frame(spark, TAXI_REQUESTS, [request(n, "ongoing", minute, "0") for n, minute in enumerate([3, 3, 80.5])])
-    assert Moments(requests).spread(taxi_statuses(taxi_events(frame(spark, RIDE_EVENTS, events)))).count() == 40
+    requests = frame(
+        spark, TAXI_REQUESTS, [request(n, "ongoing", minute, "0") for n, minute in enumerate([3, 3, 80.5])]
+    )
+    assert Moments(requests).spread(
+        taxi_statuses(taxi_events(frame(spark, RIDE_EVENTS, events)))
+    ).count() == 40
 
 
 def test_any_sql_condition_can_query_the_stored_taxis(spark):
@@ -87,16 +94,22 @@ def test_a_running_job_takes_conditions_and_sets_bad_ones_aside(spark, pipeline)
     job = pipeline(conditions.stream_taxi_queries, RIDE_EVENTS, TAXI_QUERIES)
     matches = "query_id bigint, ride_id bigint, phase string"
     near_museum = condition(1, 6, "NOT is_start AND distance_km({}, {}, lon, lat) < 1".format(*MUSEUM))
-    events = [end(1, 0, 5), end(2, 7, 9, goal=STATION), end(3, 0, 9, taxi=2), end(4, 0, 30, taxi=3), start(5, 60)]
+    events = [
+        end(1, 0, 5), end(2, 7, 9, goal=STATION), end(3, 0, 9, taxi=2), end(4, 0, 30, taxi=3), start(5, 60)
+    ]
     job.deliver(events, [near_museum, condition(2, 7, "is_start AND")])
     assert_rows(job.revised(matches), [(1, 1, "snapshot"), (1, 3, "live"), (1, 4, "live")])
     assert_rows(job.appended("query_id bigint, reason string", "quarantine"), [(2, "PARSE_SYNTAX_ERROR")])
 
-    late = condition(3, 20, "hour(watermark) = 8 AND (1 / (taxi_id - 1) = 1 OR lon IS NULL) -- zone, zero, NaN")
+    late = condition(
+        3, 20, "hour(watermark) = 8 AND (1 / (taxi_id - 1) = 1 OR lon IS NULL) -- zone, zero, NaN"
+    )
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         job.drain([end(6, 0, 25, taxi=9, goal=(math.nan, 40.0), arrives=70)], [late])
         assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
-    assert_rows(job.revised(matches), [(1, 1, "snapshot"), (1, 3, "live"), (3, 3, "snapshot"), (3, 6, "live")])
+    assert_rows(
+        job.revised(matches), [(1, 1, "snapshot"), (1, 3, "live"), (3, 3, "snapshot"), (3, 6, "live")]
+    )
 
 
 def test_only_one_boolean_expression_on_the_event_is_a_condition(spark):
@@ -118,28 +131,16 @@ def test_the_stored_conditions_match_their_evaluation_by_another_engine(spark):
         CREATE MACRO single(x) AS x::DOUBLE::FLOAT::DOUBLE;
         CREATE MACRO distance_km(x, y, u, v) AS
             110.25 * sqrt(pow(single(y) - single(v), 2) + pow((single(x) - single(u)) * cos(single(v)), 2));
-        CREATE VIEW known AS SELECT DISTINCT ride_id, is_start, start_time, end_time, passenger_cnt, taxi_id,
-            driver_id, COLUMNS('_l(on|at)$')::DOUBLE, if(is_start, start_time, end_time) AS event_time,
-            if(is_start, start_lon, end_lon)::DOUBLE AS lon, if(is_start, start_lat, end_lat)::DOUBLE AS lat
-        FROM ride_events
     """)
     typed = rows_of(connection.sql("SELECT issued_at, query_id, body FROM taxi_queries").to_arrow_table())
     faults = conditions.faults_of(spark, [body for _, _, body in typed])
     valid = [row for row in typed if row[2] not in faults]
     assert (len(valid), len(typed)) == (23, 36)
 
-    expected = []
-    for (issued_at, query_id, body), (replaced_at, *_) in zip(valid, [*valid[1:], ["infinity"]]):
-        expected += connection.sql(f"""
-            SELECT {query_id}, ride_id, is_start, phase FROM (
-                SELECT *, 'snapshot' AS phase, TIMESTAMPTZ '{issued_at}' AS watermark
-                FROM known WHERE event_time <= watermark
-                QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY event_time DESC, is_start, ride_id DESC) = 1
-                UNION ALL
-                SELECT *, 'live', event_time FROM known
-                WHERE event_time > '{issued_at}' AND event_time <= '{replaced_at}')
-            WHERE {body}
-        """).fetchall()
+    expected, sql = [], (resources.files(conditions.__package__) / "matches_of_one_condition.sql").read_text()
+    for (issued_at, query_id, body), (replaced_at, *_) in zip(valid, [*valid[1:], [None]]):
+        matches = connection.execute(sql.format(body), {"issued_at": issued_at, "replaced_at": replaced_at})
+        expected += [(query_id, *match) for match in matches.fetchall()]
     found = conditions.taxi_query_sql(spark, tables)
     assert_rows(found.select("query_id", "ride_id", "is_start", "phase"), expected)
 
@@ -181,7 +182,9 @@ def test_many_lapses_equal_a_walk_and_take_no_more_jobs_than_few(spark):
                 reports.append(dropoff)
 
         events = [end(n, 0, minute, goal=(STATION[0], STATION[1] + far / 100)) for n, minute, far in dropoffs]
-        inputs = frame(spark, RIDE_EVENTS, events), frame(spark, TAXI_REQUESTS, [request(1, "nearest", 0, AT_STATION)])
+        inputs = frame(spark, RIDE_EVENTS, events), frame(
+            spark, TAXI_REQUESTS, [request(1, "nearest", 0, AT_STATION)]
+        )
         group = uuid.uuid4().hex
         spark.sparkContext.setJobGroup(group, "counted by a test")
         assert_rows(nearest.expiring_reports(*inputs).select("ride_id"), [report[:1] for report in reports])

@@ -132,13 +132,20 @@ def test_raw_files_that_do_not_line_up_load_by_content_and_only_once(spark, tmp_
     paid = "{},2,V,2024-03-0{} 23:59:59,,5,0,0.5,{},,6.5"
     trip_lines = ["header", trip.format(1, 4, 1), trip.format("01", 4, 2), trip.format(5, 5, 3)]
     trips = write_file(tmp_path / "trips/a.csv", *trip_lines)
-    fares = write_file(tmp_path / "fares/a.csv", paid.format(5, 5, 7), paid.format(1, 4, 8), paid.format(9, 5, 9))
+    fares = write_file(
+        tmp_path / "fares/a.csv", paid.format(5, 5, 7), paid.format(1, 4, 8), paid.format(9, 5, 9)
+    )
     output = tmp_path / "warehouse"
 
     rides = warehouse.run_warehouse_load(spark, trips, fares, str(output))
     assert_rows(
         rides.select("trip_line_id", "fare_line_id", "status", "passenger_cnt", "tip"),
-        [(2, 2, "matched", 1, 8), (3, None, "trip_only", 2, None), (4, 1, "matched", 3, 7), (None, 3, "fare_only", None, 9)],
+        [
+            (2, 2, "matched", 1, 8),
+            (3, None, "trip_only", 2, None),
+            (4, 1, "matched", 3, 7),
+            (None, 3, "fare_only", None, 9),
+        ],
     )
     assert sorted(day.name[-2:] for day in output.glob("rides/pickup_date=*")) == ["04", "05"]
     assert_rows(spark.read.parquet(str(output / "report")), [("trip", 4, 2, 1, 1), ("fare", 3, 2, 1, 0)])

@@ -90,7 +90,11 @@ def test_routes_are_traced_from_one_scan_without_a_join(plan_of):
 )
 def test_a_table_and_its_quarantine_come_from_one_parse(spark, written_plans, name, reuse):
     catalog.reports()[name](spark, sample_tables("sf0.001"))
-    outputs = [written_plans[folder] for folder in ("posts", "table", "lines", "quarantine") if folder in written_plans]
+    outputs = [
+        written_plans[folder]
+        for folder in ("posts", "table", "lines", "quarantine")
+        if folder in written_plans
+    ]
     assert len(outputs) == 2
     assert all(reuse in plan and not re.search(r"from_xml|split\(", plan.split(reuse)[0]) for plan in outputs)
 

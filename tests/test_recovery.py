@@ -14,6 +14,7 @@ from kerbline.plans.events.ordering import stream_sorted_events
 from kerbline.plans.fares import pairing, tips
 from kerbline.plans.rides import alerts, counts, facts, fleet
 from kerbline.plans.travel_time.slopes import stream_travel_time_predictions
+from kerbline.plans.upkeep.retention import run_retention_list
 from kerbline.settings import BUCKET_ROWS
 from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS, USER_EVENTS, write_table
 from kerbline.streaming.replay import recorded, replay
@@ -184,6 +185,14 @@ def test_a_merge_resolves_only_changed_keys_and_buckets_grow_with_the_table(spar
     assert_rows(read_upserted(spark, str(tmp_path)), [(key, 14 if key == 7 else key) for key in range(100)])
 
 
+def test_the_retention_list_names_what_restarts_leave_behind(spark, pipeline):
+    job = pipeline(fleet.stream_fleet_status, RIDE_EVENTS)
+    for minute in range(4):
+        job.deliver([start(minute, minute)])
+    unused = run_retention_list(spark, str(job.checkpoint), [str(job.output)])
+    assert unused == [f"{job.output}/version={number}" for number in (1, 2, 3)]
+
+
 def test_an_output_refuses_the_batches_of_another_checkpoint(pipeline):
     job = pipeline(stream_travel_time_predictions, RIDE_EVENTS)
     job.drain([start(1, 0)])

@@ -10,7 +10,18 @@ import pytest
 
 from kerbline import catalog
 from kerbline.sources import tables
-from tests.inputs import MUSEUM, NORTH_POLE, STATION, end, fare, reading, request, start, user_event, write_tables
+from tests.inputs import (
+    MUSEUM,
+    NORTH_POLE,
+    STATION,
+    end,
+    fare,
+    reading,
+    request,
+    start,
+    user_event,
+    write_tables,
+)
 from tests.support import assert_rows, at
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -54,9 +65,15 @@ def report(spark, tmp_path):
 
 
 def test_daily_earnings(report):
-    rides = [*[end(1, 0, 30)] * 2, end(2, 40, 55), end(3, MIDNIGHT - 5, MIDNIGHT + 10), end(4, 9, 9), start(5, 0)]
-    fares = [*[fare(1, 0, tip=-2)] * 2, {**fare(2, 0), "tip": None, "total_fare": None}, fare(4, 9), fare(5, 0)]
-    found = report("driver_daily_earnings", ride_events=[*rides, end(6, MIDNIGHT, MIDNIGHT + 0.5)], fare_events=fares)
+    rides = [
+        *[end(1, 0, 30)] * 2, end(2, 40, 55), end(3, MIDNIGHT - 5, MIDNIGHT + 10), end(4, 9, 9), start(5, 0)
+    ]
+    fares = [
+        *[fare(1, 0, tip=-2)] * 2, {**fare(2, 0), "tip": None, "total_fare": None}, fare(4, 9), fare(5, 0)
+    ]
+    found = report(
+        "driver_daily_earnings", ride_events=[*rides, end(6, MIDNIGHT, MIDNIGHT + 0.5)], fare_events=fares
+    )
     assert_rows(found, [(1, MONDAY, 3, 1, 60.0, 8.0, -2.0, 8.0), (1, TUESDAY, 1, 1, 0.5, 0.0, 0.0, 0.0)])
 
 
@@ -69,12 +86,20 @@ def test_idle_gaps(report):
         end(6, 50, 60, taxi=2),
     ]
     assert_rows(
-        report("taxi_idle_gaps", ride_events=rides), [(3, 1, 7, 120.0, True, STEP_KM), (4, 1, 3, -480.0, False, None)]
+        report("taxi_idle_gaps", ride_events=rides), [
+            (3, 1, 7, 120.0, True, STEP_KM), (4, 1, 3, -480.0, False, None)
+        ]
     )
 
 
 def test_rides_in_progress(report):
-    short = [*[end(1, 0, 2)] * 2, {**end(2, 0.5, 2.5), "passenger_cnt": 4}, end(3, 5.1, 5.9), end(4, 7, 7), start(5, 0)]
+    short = [
+        *[end(1, 0, 2)] * 2,
+        {**end(2, 0.5, 2.5), "passenger_cnt": 4},
+        end(3, 5.1, 5.9),
+        end(4, 7, 7),
+        start(5, 0),
+    ]
     day_long = [end(6, 100, 1540), end(7, 100, 1540.01)]
     all_day = [(at(minute), 1, 1) for minute in range(100, 1540)]
     found = report("rides_in_progress", ride_events=short + day_long)
@@ -83,7 +108,9 @@ def test_rides_in_progress(report):
 
 def test_flows_between_cells(report):
     there = [end(1, 0, -4), end(2, 0, 0), *[end(3, 0, 3)] * 3, end(4, 0, 50)]
-    others = [end(5, 0, 7, origin=MUSEUM, goal=STATION), end(6, 0, 1, goal=STATION), end(7, 0, 9, goal=NORTH_POLE)]
+    others = [
+        end(5, 0, 7, origin=MUSEUM, goal=STATION), end(6, 0, 1, goal=STATION), end(7, 0, 9, goal=NORTH_POLE)
+    ]
     fares = [*[fare(1, 0, tip=3)] * 2, fare(2, 0), {**fare(3, 0), "total_fare": None}]
     assert_rows(
         report("origin_destination_flows", ride_events=there + others, fare_events=fares),
@@ -106,11 +133,20 @@ def test_busy_zones(report):
     ]
     chain = [(MONDAY, cell, events, 1255, 3, 61) for cell, events in ((1255, 20), (1506, 21), (1755, 20))]
     alone = [(MONDAY, 2008), (MONDAY, 499), (MONDAY, 500), (TUESDAY, 1505)]
-    assert_rows(report("busy_zones", ride_events=rides), chain + [(day, cell, 20, cell, 1, 20) for day, cell in alone])
+    assert_rows(
+        report("busy_zones", ride_events=rides), chain + [(day, cell, 20, cell, 1, 20) for day, cell in alone]
+    )
 
 
 def test_grid_locations(report):
-    points = [(-73.9947, 41.0), (-73.9947, 41.001), (73.9947, 40.750626), (None, 40.75), (math.nan, 40.75), (-180.5, 40.75)]
+    points = [
+        (-73.9947, 41.0),
+        (-73.9947, 41.001),
+        (73.9947, 40.750626),
+        (None, 40.75),
+        (math.nan, 40.75),
+        (-180.5, 40.75),
+    ]
     rides = [start(9, 0), *[end(9, 0, 5, goal=STATION, origin=MUSEUM)] * 2]
     rides += [start(number, 0, origin=point) for number, point in enumerate(points)]
     assert_rows(
@@ -133,11 +169,18 @@ def test_nearest_free_taxis(report):
         *[end(7, 0, 6, taxi=4, goal=north(0)), end(8, 0, 7, taxi=4, goal=(math.nan, 40.75))],
         *[end(9, 0, 9, taxi=5, goal=north(2)), end(10, 0, 9, taxi=6, goal=north(3))],
     ]
-    asked = [(10, "-73.875,40.75"), (5, "-73.875, 40.75"), (4, "-73.875,40.75"), (10, "0,40.75"), (10, "here")]
+    asked = [
+        (10, "-73.875,40.75"), (5, "-73.875, 40.75"), (4, "-73.875,40.75"), (10, "0,40.75"), (10, "here")
+    ]
     requests = [request(number, "nearest", *when_and_where) for number, when_and_where in enumerate(asked)]
     assert_rows(
         report("nearest_free_taxis", ride_events=rides, taxi_requests=requests),
-        [(0, 1, 2, at(10), STEP_KM), (0, 2, 3, at(8), STEP_KM), (0, 3, 5, at(9), 2 * STEP_KM), (1, 1, 1, at(5), 0.0)],
+        [
+            (0, 1, 2, at(10), STEP_KM),
+            (0, 2, 3, at(8), STEP_KM),
+            (0, 3, 5, at(9), 2 * STEP_KM),
+            (1, 1, 1, at(5), 0.0),
+        ],
     )
 
 
@@ -149,10 +192,19 @@ STATIONS = [
 
 
 def test_station_flows(report):
-    trips = [*[trip(1, 1, 1, 1, 2, end_day=2)] * 2, trip(2, 1, 1, 1, 1), trip(3, 1, 3, 99, 1, end_day=3), trip(4, 1, 2, 2, None)]
+    trips = [
+        *[trip(1, 1, 1, 1, 2, end_day=2)] * 2,
+        trip(2, 1, 1, 1, 1),
+        trip(3, 1, 3, 99, 1, end_day=3),
+        trip(4, 1, 2, 2, None),
+    ]
     assert_rows(
         report("station_daily_flows", bike_trips=trips, bike_stations=STATIONS),
-        [(1, date(2023, 1, 1), "Town", 2, 0, -2), (1, date(2023, 1, 3), "Town", 0, 1, -1), (2, date(2023, 1, 2), None, 1, 1, 0)],
+        [
+            (1, date(2023, 1, 1), "Town", 2, 0, -2),
+            (1, date(2023, 1, 3), "Town", 0, 1, -1),
+            (2, date(2023, 1, 2), None, 1, 1, 0),
+        ],
     )
 
 
@@ -181,8 +233,20 @@ def test_itinerary(report):
 
 
 def test_relocations(report):
-    first = [*[trip(2, 7, 1, 2, 1)] * 2, trip(1, 7, 1, 5, 1), trip(3, 7, 2, 2, None), trip(4, 7, 3, 9, 3), trip(5, 7, 4, 3, 4)]
-    others = [trip(6, 8, 1, 1, 1), trip(7, 8, 2, 2, 98), trip(8, 8, 3, 99, 1), trip(9, None, 1, 1, 1), trip(10, None, 2, 2, 2)]
+    first = [
+        *[trip(2, 7, 1, 2, 1)] * 2,
+        trip(1, 7, 1, 5, 1),
+        trip(3, 7, 2, 2, None),
+        trip(4, 7, 3, 9, 3),
+        trip(5, 7, 4, 3, 4),
+    ]
+    others = [
+        trip(6, 8, 1, 1, 1),
+        trip(7, 8, 2, 2, 98),
+        trip(8, 8, 3, 99, 1),
+        trip(9, None, 1, 1, 1),
+        trip(10, None, 2, 2, 2),
+    ]
     assert_rows(report("bike_relocations", bike_trips=first + others), [(1, 2, 3, 2), (98, 99, 1, 1)])
 
 
@@ -190,7 +254,13 @@ LANGUAGES = archived("name,link", "Fern,x", "FERN,y", "Élan,x", " Moss,x", "Ree
 
 
 def test_language_trends(report):
-    posts = archived(post("fern fern élan Fern moss", 2010), post("fern", 2010), post("élan", 2021), post("reed", 2009), None)
+    posts = archived(
+        post("fern fern élan Fern moss", 2010),
+        post("fern", 2010),
+        post("élan", 2021),
+        post("reed", 2009),
+        None,
+    )
     quiet = [(name, year, 0, None, 0) for name in ("fern", "élan") for year in range(2012, 2021)]
     fern = [("fern", 2010, 3, 0.75, None), ("fern", 2011, 0, None, -3), ("fern", 2021, 0, 0.0, 0)]
     elan = [("élan", 2010, 1, 0.25, None), ("élan", 2011, 0, None, -1), ("élan", 2021, 1, 1.0, 1)]
@@ -198,14 +268,22 @@ def test_language_trends(report):
 
 
 def test_companion_tags(report):
-    posts = archived(*[post("fern web web")] * 2, post("fern élan Fern"), post("web"), post("reed"), post(""), "<row")
-    fern = [("fern", "web", 1, 2, 3, 3, 10 / 9), ("fern", "Fern", 2, 1, 3, 1, 5 / 3), ("fern", "élan", 3, 1, 3, 1, 5 / 3)]
+    posts = archived(
+        *[post("fern web web")] * 2, post("fern élan Fern"), post("web"), post("reed"), post(""), "<row"
+    )
+    fern = [
+        ("fern", "web", 1, 2, 3, 3, 10 / 9),
+        ("fern", "Fern", 2, 1, 3, 1, 5 / 3),
+        ("fern", "élan", 3, 1, 3, 1, 5 / 3),
+    ]
     elan = [("élan", "Fern", 1, 1, 1, 1, 5.0), ("élan", "fern", 2, 1, 1, 3, 5 / 3)]
     assert_rows(report("language_companion_tags", post_lines=posts, language_lines=LANGUAGES), fern + elan)
 
 
 def test_style_profile(report):
-    busy, crazy = [*[reading(0, -3.9, 0)] * 3, reading(15, -7, 5)], [reading(31, -9, 10), reading(32, -9, math.nan)]
+    busy, crazy = [
+        *[reading(0, -3.9, 0)] * 3, reading(15, -7, 5)
+    ], [reading(31, -9, 10), reading(32, -9, math.nan)]
     alone = {**reading(99, None), "car_id": "Car"}
     found = report("car_style_profile", car_events=[*busy, *crazy, reading(48, -5), alone])
     assert_rows(found, [("car", 5, 1, 1, 1, 16.0, -3), ("Car", 1, 1, 0, 0, 0.0, 0)])
@@ -246,8 +324,15 @@ def test_backtest(report):
 
 
 def test_scoring(report):
-    starts = [*[start(1, 0)] * 2, start(3, 0, goal=STATION), start(5, 0, MUSEUM, STATION), start(20, 0, goal=north(1))]
-    found = report("travel_time_scoring", ride_events=[*RIDES_OF_TWO_DAYS, *starts, start(9, 0, goal=NORTH_POLE)])
+    starts = [
+        *[start(1, 0)] * 2,
+        start(3, 0, goal=STATION),
+        start(5, 0, MUSEUM, STATION),
+        start(20, 0, goal=north(1)),
+    ]
+    found = report(
+        "travel_time_scoring", ride_events=[*RIDES_OF_TWO_DAYS, *starts, start(9, 0, goal=NORTH_POLE)]
+    )
     assert_rows(
         found.select("ride_id", "sample_count", "estimate", "predicted_minutes"),
         [(1, 4, 16.0, 16), (3, 3, None, -1), (5, 1, None, -1), (20, 0, None, -1)],

@@ -13,7 +13,7 @@ from kerbline.plans.rides import alerts, cleansing
 from kerbline.plans.travel_time import slopes
 from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS
 from kerbline.streaming.runs import Run
-from tests.inputs import MIDTOWN, MUSEUM, NORTH_POLE, STATION, end, fare, frame, start
+from tests.inputs import MIDTOWN, NORTH_POLE, STATION, end, fare, frame, start
 from tests.support import assert_rows, at, files_below
 
 STATION_CELL, MUSEUM_CELL = 49789, 47551
