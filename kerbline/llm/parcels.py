@@ -101,7 +101,7 @@ def _pack(records: pa.RecordBatch, sender: int, span: int) -> Columns:
     order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
     records, routes = records.take(order), routes[order]
     cuts = run_offsets(routes)
-    codec = pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 3)
     sizes, contents = [], []
     for start, end in zip(cuts, cuts[1:]):
         plain = records.slice(start, end - start).serialize()

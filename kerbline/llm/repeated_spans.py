@@ -29,11 +29,11 @@ from kerbline.storage import stored
 MIN_BYTES = 50
 
 # A segment begins at most this many suffixes, and about half as many on average.
-_SEGMENT_SUFFIXES = 40
+_SEGMENT_SUFFIXES = 44
 
-# The widths of the strings whose least hash routes a suffix. A busy key gives way to the next width,
-# and last to all of ``min_bytes``.
-_MINIMISER_WIDTHS = (12, 32)
+# The widths of the strings whose least hash routes a suffix. Narrow ones give long segments, which
+# overlap less. A busy key gives way to the next width, and last to all of ``min_bytes``.
+_MINIMISER_WIDTHS = (8, 16, 32)
 
 _CUT = "removed array<struct<start: bigint, end: bigint>>, kept binary"
 
