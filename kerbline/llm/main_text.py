@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kerbline.llm.arrays import GOLDEN, covering_maximum, mix, offsets_of, owners_of, starts_run
 from kerbline.llm.html_blocks import Element, Page, parse_page
 from kerbline.llm.suffix_arrays import suffix_array
-from kerbline.llm.tasks import SHARD_BYTES, Columns, map_groups, row_bytes
+from kerbline.llm.tasks import SHARD_BYTES, Columns, map_numbered_groups, row_bytes
 from kerbline.llm.texts import Texts
 from kerbline.llm.url_filter import url_host
 from kerbline.storage import lookup_table, stored
@@ -32,6 +32,8 @@ from kerbline.storage import lookup_table, stored
 # The shortest run that can cover a block of one word between two unique ones.
 MIN_RUN = 5
 
+_EXTRACTED = "page_id bigint, url string, text string, n_template_blocks int"
+
 
 @dataclass(frozen=True)
 class _Evidence:
@@ -74,7 +76,7 @@ def extract_main_text(pages: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
         *rows.columns, F.pmod(F.hash("host") + part, F.lit(shards)).alias("shard")
     )
     extract = partial(_extract_shard, min_run=min_run)
-    return map_groups(dealt, ["shard"], extract, "page_id bigint, url string, text string, n_template_blocks int")
+    return map_numbered_groups(dealt, "shard", shards, extract, _EXTRACTED)
 
 
 def _extract_shard(shard: pa.RecordBatch, min_run: int) -> Columns:

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import run_offsets
-from kerbline.llm.tasks import BATCH_BYTES, Columns, Compute, map_batches, map_groups, record_batch
+from kerbline.llm.tasks import (
+    BATCH_BYTES,
+    Columns,
+    Compute,
+    map_batches,
+    map_groups,
+    map_numbered_groups,
+    record_batch,
+)
 from kerbline.settings import Setting
 
 # A batch is dealt into at most this many parcels, so that they stay large enough to compress. More
@@ -64,9 +72,12 @@ class Parcels:
         def forward(span: int, arrived: pa.RecordBatch) -> Columns:
             return _pack(_unpack(arrived, record), arrived["sender"][0].as_py(), span)
 
+        def open_all(arrived: pa.RecordBatch) -> Columns:
+            return compute(_unpack(arrived, record))
+
         for span in _spans(packed.sparkSession, self.shards)[1:]:
             packed = map_groups(packed, ["route", "sender"], partial(forward, span), _PARCEL)
-        return map_groups(packed, ["route"], lambda arrived: compute(_unpack(arrived, record)), schema)
+        return map_numbered_groups(packed, "route", self.shards, open_all, schema)
 
 
 def busy_keys(rows: DataFrame, records_of: Compute, limit: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 import kerbline
 from kerbline.llm.arrays import run_offsets
-from kerbline.settings import Setting
+from kerbline.settings import Setting, shuffle_width
 from kerbline.storage import Location, scratch_path
 
 # The text that an operator holds in memory as one group is a small multiple of this.
@@ -31,6 +31,8 @@ BATCH_BYTES = 2 << 20
 # What a row counts for besides its text, so that empty texts fill batches and shards too.
 _ROW_BYTES = 32
 
+_MAX_GROUPS_PER_TASK = 128
+
 # One Arrow array, NumPy array or list for each field of a schema, in its order.
 Columns = Sequence[object]
 Compute = Callable[[pa.RecordBatch], Columns]
@@ -82,6 +84,16 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Compute, schema: s
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_numbered_groups(rows: DataFrame, number: str, count: int, compute: Compute, schema: str) -> DataFrame:
+    """As :func:`map_groups`, for ``count`` groups of about one size that a column numbers from 0.
+
+    They are dealt to the tasks in turn. By hash, some tasks would get several times their share.
+    """
+    tasks = max(min(count, shuffle_width(rows.sparkSession)), count // _MAX_GROUPS_PER_TASK)
+    dealt = rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number)
+    return map_groups(dealt, [number], compute, schema)
+
+
 def computed_struct(spark: SparkSession, compute: Compute, schema: str, **inputs: Column) -> Column:
     """A struct column that ``compute`` makes of batches of the named inputs, row for row."""
     _ship_package(spark)
