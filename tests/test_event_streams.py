@@ -83,9 +83,8 @@ def test_sorted_files_follow_each_other(spark, pipeline):
         job.drain([user_event(number, number, number) for number in range(300)])
     files = sorted(job.output.glob("batch=*/part-*"))
     assert len(files) > 1
-    assert [
-        number for file in files for number in pq.read_table(file)["seq_no"].to_pylist()
-    ] == [*range(1, 301)]
+    numbers = [number for file in files for number in pq.read_table(file)["seq_no"].to_pylist()]
+    assert numbers == list(range(1, 301))
 
 
 def test_counts_and_late_events_add_up(pipeline):
