@@ -95,11 +95,10 @@ def _with_classes(sets: DataFrame) -> DataFrame:
 
 def _profiles(shared: DataFrame, members: DataFrame, similarity: _Similarity) -> DataFrame:
     """The shared tokens and the prefixes of the representatives that share enough to have a link."""
-    hopeful = shared.join(members.where("doc_id = class_id"), "doc_id").where(
-        F.length("tokens").cast("bigint") * similarity.denominator
-        >= 8 * F.col("n_shingles") * similarity.numerator
-    )
-    return map_batches(hopeful, similarity.profiles, _PROFILE)
+    copies = lookup_table(members.where("doc_id != class_id").select("doc_id"))
+    shared_bytes = F.length("tokens").cast("bigint")
+    hopeful = shared.where(shared_bytes * similarity.denominator >= 8 * F.col("n_shingles") * similarity.numerator)
+    return map_batches(hopeful.join(copies, "doc_id", "left_anti"), similarity.profiles, _PROFILE)
 
 
 def _postings(profiles: DataFrame) -> DataFrame:

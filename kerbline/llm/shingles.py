@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import as_binary, mix, offsets_of, owners_of, run_offsets, starts_run
+from kerbline.llm.arrays import as_binary, count_by_part, mix, offsets_of, owners_of, run_offsets, starts_run
 from kerbline.llm.parcels import Parcels, busy_keys
 from kerbline.llm.tasks import SHARD_BYTES, Columns, map_batches, shard_count
 from kerbline.llm.texts import Texts, ngram_hashes
@@ -40,7 +40,7 @@ def set_summaries(texts: DataFrame, words: int) -> DataFrame:
 
 
 def shared_tokens(texts: DataFrame, words: int) -> DataFrame:
-    """Each ``doc_id`` that shares shingles with another row, and those shingles as ``tokens``.
+    """Each ``doc_id`` with its ``n_shingles``, and as ``tokens`` those that another row has too.
 
     Tokens are little-endian 64-bit numbers: a shingle's hash below a class that rises with the
     number of rows holding it, counted over all rows. Sorting them thus puts rare shingles first.
@@ -54,27 +54,31 @@ def shared_tokens(texts: DataFrame, words: int) -> DataFrame:
         return mix(ids.view(np.uint64)) % np.uint64(shards)
 
     def split(batch: pa.RecordBatch) -> Columns:
-        shingles, ids = _postings(batch, words)
-        routes, is_busy = shingles % shards, _is_among(shingles, busy)
-        routes[is_busy] = shard_of_document(ids[is_busy])
+        documents = batch["doc_id"].to_numpy()
+        shingles, counts = _shingle_sets(batch["text"], words)
+        # A set's size travels along as one more posting, a negative one.
+        shingles, ids = np.append(shingles, ~counts), np.append(np.repeat(documents, counts), documents)
+        routes, goes_home = shingles % shards, (shingles < 0) | _is_among(shingles, busy)
+        routes[goes_home] = shard_of_document(ids[goes_home])
         return routes, ids, shingles
 
     def count(postings: pa.RecordBatch) -> Columns:
         ids, shingles = postings["doc_id"].to_numpy(), postings["shingle"].to_numpy()
         distinct, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
         classes = np.where(_is_among(distinct, busy), _BUSY_CLASS, 3 * np.log2(holders)).astype(np.int64)
-        shared = np.flatnonzero(classes[which])
-        tokens = classes[which[shared]] << HASH_BITS | shingles[shared]
-        return shard_of_document(ids[shared]), ids[shared], tokens
-
-    def gather(postings: pa.RecordBatch) -> Columns:
-        in_order = postings.sort_by("doc_id")
-        ids = in_order["doc_id"].to_numpy()
-        offsets = run_offsets(ids)
-        return ids[offsets[:-1]], as_binary(in_order["shingle"].to_numpy(), offsets)
+        sent = np.flatnonzero((classes[which] > 0) | (shingles < 0))
+        return shard_of_document(ids[sent]), ids[sent], classes[which[sent]] << HASH_BITS | shingles[sent]
 
     by_document = Parcels.of(texts, split, _POSTING, shards).regrouped(count)
-    return by_document.map_shards(gather, "doc_id bigint, tokens binary")
+    return by_document.map_shards(_gather, "doc_id bigint, n_shingles bigint, tokens binary")
+
+
+def _gather(postings: pa.RecordBatch) -> Columns:
+    in_order = postings.sort_by("doc_id")
+    ids, tokens = in_order["doc_id"].to_numpy(), in_order["shingle"].to_numpy()
+    offsets, is_token = run_offsets(ids), tokens >= 0
+    listed = as_binary(tokens[is_token], offsets_of(count_by_part(is_token, offsets)))
+    return ids[offsets[:-1]], ~np.minimum.reduceat(tokens, offsets[:-1]), listed
 
 
 def _postings(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
