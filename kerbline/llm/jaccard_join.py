@@ -7,7 +7,7 @@ prefix, and a candidate is verified only if it shares a token in all three (Rong
 No pairs of documents are ever shuffled. Equal sets are joined through one representative. The
 others are dealt into tiles of bounded size, which meet inside tasks and return a spanning forest:
 
-1. Documents that point to the same first holder of a prefix token fill tiles that meet along a tree.
+1. Documents whose commonest prefix tokens have one first holder fill tiles that meet along a tree.
    That connects most of a group of near copies, however large, at a cost in proportion to its size.
 2. Wherever the holders of a prefix token still lie in several components, the tiles outside the
    largest one meet all tiles with that token. So no link between components is missed.
@@ -32,7 +32,7 @@ from kerbline.storage import lookup_table, stored
 
 # The prefix under the frequency order comes first.
 _PREFIXES = ("prefix_0", "prefix_1", "prefix_2")
-_PROFILE = "doc_id bigint, n_shingles bigint, " + ", ".join(
+_PROFILE = "doc_id bigint, n_shingles bigint, largest_partner bigint, " + ", ".join(
     f"{name} array<bigint>" for name in ("tokens", *_PREFIXES)
 )
 
@@ -102,15 +102,14 @@ def _profiles(shared: DataFrame, members: DataFrame, similarity: _Similarity) ->
 
 
 def _postings(profiles: DataFrame) -> DataFrame:
-    """The index: each ``token`` that several first prefixes hold, with its holders and the ``first``."""
-    held = profiles.select("doc_id", "n_shingles", F.explode(_PREFIXES[0]).alias("token"))
-    contested = lookup_table(
-        held.groupBy("token")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
-        .drop("last")
-    )
-    return held.join(contested, "token")
+    """The index: each ``token`` that several first prefixes hold, with its ``holders`` and the ``first``.
+
+    A document is left out of a list in which even the smallest set is too large for it.
+    """
+    held = profiles.select("doc_id", "n_shingles", "largest_partner", F.explode(_PREFIXES[0]).alias("token"))
+    summaries = F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.min("n_shingles").alias("least")
+    contested = lookup_table(held.groupBy("token").agg(*summaries).where("holders > 1"))
+    return held.join(contested, "token").where("least <= largest_partner").drop("least", "largest_partner")
 
 
 def _in_tiles(docs: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ def _in_tiles(docs: DataFrame) -> DataFrame:
 
 def _seats_along_trees(postings: DataFrame) -> DataFrame:
     """Seat each tile with its parent in a binary tree over the tiles of its home."""
-    tiled = _in_tiles(postings.groupBy("doc_id", "n_shingles").agg(F.min("first").alias("home")))
+    tiled = _in_tiles(stored(postings.groupBy("doc_id", "n_shingles").agg(F.max_by("first", "holders").alias("home"))))
     tile = F.col("tile")
     children = F.filter(F.array(2 * tile + 1, 2 * tile + 2), lambda child: child < F.col("tiles"))
     return tiled.withColumn("table", F.explode(F.array_prepend(children, tile))).select(
@@ -138,7 +137,11 @@ def _seats_across_components(postings: DataFrame) -> DataFrame:
         postings.groupBy("token", "component")
         .count()
         .groupBy("token")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+        .agg(
+            F.max_by("component", "count").alias("largest"),
+            F.max("count").alias("members"),
+            F.count("*").alias("components"),
+        )
         .where("components > 1")
         .drop("components")
     )
@@ -146,7 +149,7 @@ def _seats_across_components(postings: DataFrame) -> DataFrame:
         postings.join(divided, "token")
         .groupBy("doc_id", "n_shingles", "component")
         .agg(
-            F.min("largest").alias("near"),
+            F.max_by("largest", "members").alias("near"),
             F.collect_list(F.struct("token", F.expr("component != largest AS is_outside"))).alias("held"),
         )
         .withColumn("home", F.xxhash64("near", F.col("component") == F.col("near")))
@@ -189,7 +192,8 @@ class _Similarity:
             for _ in _PREFIXES:
                 prefixes.append(tokens[np.argsort(places)[:length]])
                 places = mix(places)
-            lists.append((tokens, *prefixes))
+            largest_partner = len(tokens) * (self.numerator + self.denominator) // self.numerator - size
+            lists.append((largest_partner, tokens, *prefixes))
         return batch["doc_id"], batch["n_shingles"], *zip(*lists)
 
     def links(self, meeting: pa.RecordBatch) -> Columns:
