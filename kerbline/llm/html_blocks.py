@@ -107,7 +107,9 @@ class _Reader(HTMLParser):
             element.is_furniture |= element.parent.is_furniture
         for block in self._blocks:
             block.is_furniture = block.element.is_furniture
-        articles, mains = ([one for one in found if not one.is_furniture] for found in self._landmarks.values())
+        articles, mains = (
+            [one for one in found if not one.is_furniture] for found in self._landmarks.values()
+        )
         return Page(self._blocks, articles or mains)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -146,7 +148,9 @@ class _Reader(HTMLParser):
         words = [] if tag == "body" else [word.lower() for word in _NAME_PART.findall(names)]
         landmark = tag if tag in self._landmarks else attributes.get("role")
 
-        element = Element(tag, crc32(" ".join([tag, *words[:1]]).encode(), parent.slot), parent, len(self._blocks))
+        element = Element(
+            tag, crc32(" ".join([tag, *words[:1]]).encode(), parent.slot), parent, len(self._blocks)
+        )
         element.is_unseen = is_unseen
         element.is_in_article = parent.is_in_article or landmark in self._landmarks
         is_header = not element.is_in_article and (tag == "header" or "header" in words or "banner" in words)

@@ -32,6 +32,8 @@ from kerbline.storage import lookup_table, stored
 # The shortest run that can cover a block of one word between two unique ones.
 MIN_RUN = 5
 
+_WEIGHT_OF_REPEATS = 0.01
+_PROSE_TAGS = ("p", "h1", "h2", "h3")
 _EXTRACTED = "page_id bigint, url string, text string, n_template_blocks int"
 
 
@@ -62,7 +64,8 @@ def extract_main_text(pages: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
 
     Null or empty html gives an empty text. Pages without a host in their URL count as one host. Every
     row is returned, also a repeated one or one without an id. Copies of a page never make its article
-    boilerplate. Of equally good articles the first is taken. An empty table gives no rows.
+    boilerplate. Of equally good articles the first is taken. A page of any length is read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     url, html = F.col("url").cast("string"), F.col("html").cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), url, html, url_host(url).alias("host"))
@@ -83,37 +86,48 @@ def _extract_shard(shard: pa.RecordBatch, min_run: int) -> Columns:
     pages = [parse_page((html or b"").decode(errors="replace")) for html in shard["html"].to_pylist()]
     blocks = _Blocks(pages, shard["host"].dictionary_encode().indices.to_numpy(), min_run)
 
-    is_inside, is_possible = np.zeros((2, len(blocks.words)), bool)
-    is_original = np.zeros(len(pages), bool)
+    articles, is_original = [], np.zeros(len(pages), bool)
+    is_inside = np.zeros(len(blocks.words), bool)
     for number, page in enumerate(pages):
-        of_page = blocks.of_page(number)
-        words, unique = blocks.running_words[of_page], blocks.unique_words[of_page]
-        article, is_original[number] = _find_article(page, words, unique)
-        is_inside[of_page][article] = True
-        is_possible[of_page][article if page.landmarks else slice(None)] = True
+        own = blocks.of_page(number)
+        article = _find_article(page, blocks.weights[own].tolist())
+        is_original[number] = blocks.unique_excess[own][article].sum() > 0
+        is_inside[own][article] = True
+        articles.append(article)
 
     is_template = blocks.templates(is_original, is_inside)
-    is_kept = is_possible & ~is_template & ~blocks.is_furniture & (is_inside | ~blocks.is_link)
     texts = [
-        "\n\n".join(block.text for block, stays in zip(page.blocks, is_kept[blocks.of_page(number)]) if stays)
+        _text_of(page, articles[number], is_template[blocks.of_page(number)])
         for number, page in enumerate(pages)
     ]
     return shard["page_id"], shard["url"], texts, np.bincount(blocks.pages[is_template], minlength=len(pages))
 
 
-def _find_article(page: Page, words: np.ndarray, unique: np.ndarray) -> tuple[slice, bool]:
-    """The blocks of the article, and whether its running text is mostly this page's own."""
-    # Any unique word outweighs all repeated ones, which decide only for a page that is a copy.
-    weights = (unique * (1 + words.sum()) + words).tolist()
+def _text_of(page: Page, article: slice, is_template: np.ndarray) -> str:
+    """Join the blocks that are left of the article.
+
+    One that no markup names may have a title before it, and go on after it in slots that it has used.
+    What follows in other slots, such as comments, isn't part of it, and neither are lists of links.
+    """
+    left = {at: block for at, block in enumerate(page.blocks) if not (block.is_furniture or is_template[at])}
+    first, stop = article.start, article.stop
+    if not page.landmarks:
+        left = {
+            at: block for at, block in left.items() if not block.is_link or block.element.tag in _PROSE_TAGS
+        }
+        used = {block.element.slot for at, block in left.items() if at < stop}
+        first, stop = 0, 1 + max((at for at, block in left.items() if block.element.slot in used), default=-1)
+    return "\n\n".join(block.text for at, block in left.items() if first <= at < stop)
+
+
+def _find_article(page: Page, weights: list[float]) -> slice:
+    """The blocks of the weightiest landmark, or else of the element whose own blocks weigh most."""
     totals: Counter[Element] = Counter({one: sum(weights[one.first : one.stop]) for one in page.landmarks})
     for block, weight in () if page.landmarks else zip(page.blocks, weights):
         element = block.element
         totals[element if element.stop - element.first > 1 else element.parent or element] += weight
-    if not totals:
-        return slice(0), False
-    best = max(totals, key=totals.get)
-    article = slice(best.first, best.stop)
-    return article, 2 * unique[article].sum() > words[article].sum()
+    best = max(totals, key=totals.get, default=None)
+    return slice(best.first, best.stop) if best else slice(0, 0)
 
 
 class _Blocks:
@@ -123,17 +137,16 @@ class _Blocks:
         blocks = [block for page in pages for block in page.blocks]
         counts = [len(page.blocks) for page in pages]
         self.pages, self._page_offsets = owners_of(counts), offsets_of(counts)
-        self.is_furniture = np.array([block.is_furniture for block in blocks], bool)
-        self.is_link = np.array([block.is_link for block in blocks], bool)
         self._is_title = np.array([block.element.tag == "h1" for block in blocks], bool)
         self._hosts, self._min_run = hosts, min_run
 
         # Tokens are salted by host, so no match crosses hosts.
         salts = mix(hosts[self.pages].astype(np.uint64))
-        self._slots = mix(np.array([block.element.slot for block in blocks], np.uint64) + salts)
+        slots = mix(np.array([block.element.slot for block in blocks], np.uint64) + salts)
+        _, self._slots = np.unique(slots, return_inverse=True)
         texts = Texts.of(pa.array([block.text for block in blocks], pa.large_string()))
         words = texts.words()
-        marks = np.column_stack([self._slots, self._slots + GOLDEN]).ravel()
+        marks = np.column_stack([slots, slots + GOLDEN]).ravel()
         places = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
         stream = np.insert(texts.hashes(words) + np.repeat(salts, words.counts), places, marks)
         self._is_word = np.insert(np.ones(len(words.starts), bool), places, False)
@@ -147,19 +160,22 @@ class _Blocks:
 
         is_repeat = self._support(np.ones(len(pages), bool)) > 1
         self._covered = np.add.reduceat(is_repeat, self._first_words, dtype=np.int64)
-        is_running = ~self.is_furniture & ~self.is_link
-        self.running_words = self.words * is_running
-        self.unique_words = (self.words - self._covered) * is_running
+
+        # Running text weighs by how unique its slot is on the whole host, so that a copied article is
+        # found too. A page is original if most of its own article is unique.
+        is_running = np.array([not (block.is_furniture or block.is_link) for block in blocks], bool)
+        unique_share = 1 - self._by_slot(self._covered) / self._by_slot(self.words)
+        self.weights = is_running * self.words * np.maximum(unique_share, _WEIGHT_OF_REPEATS)
+        self.unique_excess = is_running * (self.words - 2 * self._covered)
 
     def of_page(self, page: int) -> slice:
         return slice(*self._page_offsets[page : page + 2])
 
     def templates(self, is_original: np.ndarray, is_inside: np.ndarray) -> np.ndarray:
         """Whether each block is boilerplate. Only original pages are evidence, never their copies."""
-        is_evidence = is_original[self.pages]
-        _, slots = np.unique(self._slots, return_inverse=True)
+        is_evidence, slots = is_original[self.pages], self._slots
         pages = _distinct_pages(slots[is_evidence], self.pages[is_evidence], len(slots))[slots]
-        covered, words = (np.bincount(slots, counts * is_evidence)[slots] for counts in (self._covered, self.words))
+        covered, words = self._by_slot(self._covered * is_evidence), self._by_slot(self.words * is_evidence)
         in_template_slot = np.where(
             is_inside,
             _SLOT_IN_ARTICLE.is_met(pages, covered, words) & (2 * self._covered >= self.words),
@@ -171,10 +187,16 @@ class _Blocks:
         is_everywhere = _BLOCK_IN_ANY_SLOT.is_met(support, support, originals)
         return (in_template_slot | is_everywhere) & ~(is_inside & self._is_title)
 
+    def _by_slot(self, counts: np.ndarray) -> np.ndarray:
+        """For each block, the sum over all blocks of its slot and host."""
+        return np.bincount(self._slots, counts)[self._slots]
+
     def _support(self, counts_page: np.ndarray) -> np.ndarray:
         """For each word, the most of the given pages that share one run that covers it."""
         counted = self._recurring[counts_page[self._page_of_token[self._recurring]]]
-        pages = _distinct_pages(self._intervals[counted], self._page_of_token[counted], len(self._intervals) + 1)
+        pages = _distinct_pages(
+            self._intervals[counted], self._page_of_token[counted], len(self._intervals) + 1
+        )
         of_runs = np.zeros(len(self._intervals), np.int64)
         of_runs[self._recurring] = pages[self._intervals[self._recurring]]
         return covering_maximum(of_runs, self._min_run)[self._is_word]

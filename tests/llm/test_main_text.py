@@ -21,19 +21,22 @@ def texts_of(spark, rows: list[tuple]) -> list[tuple]:
 
 def marked_article(page: str) -> str:
     inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-    blocks = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in re.split("</?(?:p|h1)>", inside))
+    blocks = (
+        " ".join(html.unescape(re.sub("<.*?>", "", part)).split())
+        for part in re.split("</?(?:p|h1)>", inside)
+    )
     return "\n\n".join(filter(None, blocks))
 
 
 def unmarked_site(random: Random, articles: list[list[str]]) -> list[str]:
-    """Pages whose markup says nothing about what is what."""
+    """Pages with a menu, offers, a made-up reader comment and a footer, none of them named as such."""
     menu, legal, appeal = (prose(random, count) for count in (6, 14, 9))
     offers = [prose(random, 10) for _ in range(3)]
     return [
         f'<div class="k1">{menu}</div><div class="m7">{random.choice(offers)}</div><div class="q2">'
         f'<h2>{title}</h2><p>{first}</p><div class="z9">Anzeige</div>'
         f'{"".join(f"<p>{paragraph}</p>" for paragraph in rest)}<p>{appeal}</p></div>'
-        f'<div class="x4">{legal} page {number}</div>'
+        f'<div class="v5"><p>{prose(random, 20)}</p></div><div class="x4">{legal} page {number}</div>'
         for number, (title, first, *rest) in enumerate(articles)
     ]
 
@@ -70,7 +73,10 @@ def test_repetition_alone_finds_each_hosts_template(spark, conf):
 def test_repeats_on_other_hosts_do_not_count(spark):
     random = Random(2)
     lead, bodies = prose(random, 12), [prose(random, 40) for _ in range(12)]
-    pages = [f"<div class=a>{lead}</div><div class=b><p>{body}</p><p>{n}</p></div>" for n, body in enumerate(bodies)]
+    pages = [
+        f"<div class=a>{lead}</div><div class=b><p>{body}</p><p>{n}</p></div>"
+        for n, body in enumerate(bodies)
+    ]
     apart = texts_of(spark, [(n, f"http://{n}.example/", page) for n, page in enumerate(pages)])
     together = texts_of(spark, [(n, f"http://one.example/{n}", page) for n, page in enumerate(pages)])
     assert apart == [(n, f"{lead}\n\n{body}\n\n{n}") for n, body in enumerate(bodies)]
@@ -81,11 +87,12 @@ def test_markup_removes_what_repeats_nowhere(spark):
     # The page and its reader comment are made up for the test.
     page = """<body class="with-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">Accept?</div>
         <form><div class="layout has-sidebar"><main><nav>Home</nav>
-        <article><header><h1>Title</h1></header><p>See <a href=x>this long link</a>.<div class="ad-slot">Buy</div>
+        <article><header><h1>Title</h1></header><p>See <a href=x>this long link</a>.
+        <div class="ad-slot">Buy</div>
         <form><label>Mail</label></form><p>End.</p><footer>Tags</footer></article>
-        <section id="comments"><article>A reader writes far more words than the article has.</article></section>
+        <section id="comments"><article>A reader writes a lot more than there is above.</article></section>
         </main><aside>More</aside></div></form><footer>Legal</footer>"""
-    plain = "<div><a href=1>One</a></div><div><h1>Title</h1><p>The body.</p></div><div class=comment>No.</div>"
+    plain = "<div><a href=1>One</a></div><div><h1>Title</h1><p>The body.<p class=comment>No.</div>"
     assert texts_of(spark, [(1, "http://a.example/", page), (2, "http://b.example/", plain)]) == [
         (1, "Title\n\nSee this long link.\n\nEnd."),
         (2, "Title\n\nThe body."),
@@ -101,7 +108,14 @@ def test_odd_long_and_repeated_rows_and_clashing_columns(spark):
         (4, "http://a.example/", "<nav>Menu</nav><article></article>", ""),
         (5, "http://a.example/", "<div>" * 5000 + long, long),
         (6, "http://b.example/", "<article>one two</article><article>three four</article>", "one two"),
-        *[(None, "http://c.example/", "<h2>The same</h2><p>page as the others</p>", "The same\n\npage as the others")] * 9,
+        *[
+            (
+                None,
+                "http://c.example/",
+                "<h2>The same</h2><p>page as the others</p>",
+                "The same\n\npage as the others",
+            )
+        ] * 9,
     ]
     pages = with_clashing_columns(frame(spark, [case[:3] for case in cases], PAGES.schema))
     assert_rows(extract_main_text(pages).drop("n_template_blocks"), [(*case[:2], case[3]) for case in cases])
@@ -109,7 +123,19 @@ def test_odd_long_and_repeated_rows_and_clashing_columns(spark):
     assert texts_of(spark, []) == []
 
 
+def test_the_sample_is_extracted_without_its_telling_tags_too(spark):
+    pages = sample_rows("pages", "page_id", "url", "html", scale="sf0.1")
+    disguises = {"nav": "center", "article": "section", "footer": "address", 'class="ad"': 'class="x"'}
+    telling = re.compile('(?<=[</])(?:nav|article|footer)(?=>)|class="ad"')
+    found = texts_of(spark, [(*row[:2], telling.sub(lambda tag: disguises[tag[0]], row[2])) for row in pages])
+    assert len(
+        set(found) & {(page_id, marked_article(page)) for page_id, _, page in pages}
+    ) > 0.85 * len(pages)
+
+
 def test_the_query_gives_the_articles_of_the_sample(spark):
     pages = sample_rows("pages", "page_id", "url", "html", scale="sf0.01")
-    expected = [(page_id, url, marked_article(page), len(marked_article(page))) for page_id, url, page in pages]
+    expected = [
+        (page_id, url, marked_article(page), len(marked_article(page))) for page_id, url, page in pages
+    ]
     assert_rows(page_main_texts(spark, sample_tables("sf0.01")).drop("n_template_blocks"), expected)
