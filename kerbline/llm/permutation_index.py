@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +51,10 @@ class PermutationIndex:
     ) -> PermutationIndex:
         """Index every usable row of ``vec_id`` and ``embedding`` by its ``prefix`` nearest pivots.
 
-        The pivots are a sample of ``pivots`` rows, picked by hash, and all that the driver holds.
+        The pivots are a sample of ``pivots`` rows, picked by hash. Nothing else is collected.
         A row takes no part if its id or vector is null, if the vector is empty or zero or holds a null
-        or non-finite number, or if its length isn't the commonest one. An empty table is an empty index.
+        or non-finite number, or if its length isn't the commonest one. Other columns are ignored, and an
+        empty table is an empty index.
         """
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("size")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
@@ -70,7 +72,7 @@ class PermutationIndex:
         )
         return cls(chosen, prefix, stored(segments), segment_count)
 
-    def search(self, queries: DataFrame, neighbours: int = 10) -> DataFrame:
+    def search(self, queries: DataFrame, neighbours: int = 10, exhaustive: bool = False) -> DataFrame:
         """The nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Queries have the columns of the indexed rows, take part on the same terms, and never find their
@@ -78,7 +80,8 @@ class PermutationIndex:
         Repeated rows count once. A query gets all rows if there are fewer than ``neighbours``.
 
         The number of candidates isn't capped. A segment is reranked in footrule order, in waves that
-        double in size, until a whole wave adds nothing to the query's nearest or no row is left.
+        double in size, until a whole wave adds nothing to the query's nearest or no row is left. An
+        ``exhaustive`` search never stops early, and so is exact.
         """
         asked = _usable(queries, self.pivots.shape[1])
         block_count = 1 + asked.count() // _QUERIES_PER_BLOCK
@@ -97,16 +100,25 @@ class PermutationIndex:
         shelved, visiting = (side.repartitionById(shelves, "shelf") for side in sides)
         found = map_batches(
             shelved.join(visiting.hint("merge"), "shelf"),
-            partial(_search_segments, neighbours=neighbours),
+            partial(_search_segments, neighbours=neighbours, exhaustive=exhaustive),
             "query_id bigint, vec_id bigint, score double",
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= neighbours)
+
+    def recall(self, queries: DataFrame, neighbours: int = 10) -> float:
+        """The share of the queries' true nearest rows, by brute force, that :meth:`search` finds."""
+        true = self.search(queries, neighbours, exhaustive=True).select("query_id", "vec_id")
+        both = true.join(self.search(queries, neighbours), true.columns, "left")
+        return both.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
 
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).where(
-        "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+    rows = (
+        vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+        .dropna()
+        .where("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)")
     )
     return rows if dimension is None else rows.where(F.size("embedding") == dimension)
 
@@ -135,19 +147,20 @@ def _inverted(permutations: np.ndarray, pivot_count: int) -> tuple[np.ndarray, .
 
 def _build_segment(rows: pa.RecordBatch, pivots: np.ndarray, prefix: int) -> Columns:
     ids, vectors, permutations = _represent(rows, pivots, prefix)
-    return rows["group"][:1], *([part.tobytes()] for part in (ids, vectors, *_inverted(permutations, len(pivots))))
+    parts = ids, vectors, *_inverted(permutations, len(pivots))
+    return rows["group"][:1], *([part.tobytes()] for part in parts)
 
 
 def _build_block(rows: pa.RecordBatch, pivots: np.ndarray, prefix: int) -> Columns:
     return [[part.tobytes()] for part in _represent(rows, pivots, prefix)]
 
 
-def _search_segments(meetings: pa.RecordBatch, neighbours: int) -> Columns:
-    found = [columns for meeting in meetings.to_pylist() for columns in _search_segment(meeting, neighbours)]
-    return list(map(np.concatenate, zip(*found)))
+def _search_segments(meetings: pa.RecordBatch, neighbours: int, exhaustive: bool) -> Columns:
+    found = (_search_segment(meeting, neighbours, exhaustive) for meeting in meetings.to_pylist())
+    return list(map(np.concatenate, zip(*chain.from_iterable(found))))
 
 
-def _search_segment(meeting: dict[str, bytes], neighbours: int) -> list[Columns]:
+def _search_segment(meeting: dict[str, bytes], neighbours: int, exhaustive: bool) -> list[Columns]:
     """The nearest rows of one segment for each query of one block."""
     ids, query_ids, file_offsets = (
         np.frombuffer(meeting[name], np.int64) for name in ("ids", "query_ids", "file_offsets")
@@ -168,13 +181,14 @@ def _search_segment(meeting: dict[str, bytes], neighbours: int) -> list[Columns]
         agreement = np.bincount(np.concatenate([rows[pivot] for pivot in pivots]), prefix - later, len(ids))
         footrule = prefix * (prefix + 1) - 2 * agreement.astype(np.int64)
         candidates = np.sort(footrule * len(ids) + np.arange(len(ids))) % len(ids)
-        nearest, scores = _rerank(query, vectors, candidates[ids[candidates] != query_id], neighbours)
+        others = candidates[ids[candidates] != query_id]
+        nearest, scores = _rerank(query, vectors, others, neighbours, exhaustive)
         found.append((np.full(len(nearest), query_id), ids[nearest], scores))
     return found
 
 
 def _rerank(
-    query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, neighbours: int
+    query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, neighbours: int, exhaustive: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     nearest, scores = candidates[:0], np.zeros(0)
     seen, wanted = 0, _FIRST_WAVE_PER_NEIGHBOUR * neighbours
@@ -184,7 +198,7 @@ def _rerank(
         scores = np.concatenate([scores, np.sqrt(((vectors[wave] - query) ** 2).sum(axis=1))])
         best = np.lexsort([nearest, scores])[:neighbours]
         nearest, scores = nearest[best], scores[best]
-        if best.max() < known:
+        if best.max() < known and not exhaustive:
             break
         seen, wanted = wanted, 2 * wanted
     return nearest, scores

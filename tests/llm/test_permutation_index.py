@@ -30,11 +30,15 @@ def recall_of(found: list[tuple], rows: list[tuple], query_ids: list[int]) -> fl
 @pytest.mark.parametrize("clusters", [1, 30])
 def test_recall_against_brute_force(spark, clusters):
     random = np.random.default_rng(clusters)
-    points = random.normal(size=(6000, 48)) + 3 * random.normal(size=(clusters, 48))[np.arange(6000) % clusters]
+    points = random.normal(size=(6000, 48)) + 3 * random.normal(size=(clusters, 48))[
+        np.arange(6000) % clusters
+    ]
     rows = list(enumerate(points.astype(np.float32).tolist()))
     vectors = frame(spark, rows, EMBEDDINGS.schema)
-    found = PermutationIndex.build(vectors, segment_rows=2500).search(vectors.where("vec_id % 97 = 0"))
-    assert recall_of(rows_of(found), rows, list(range(0, 6000, 97))) > 0.95
+    index, queries = PermutationIndex.build(vectors, segment_rows=2500), vectors.where("vec_id % 97 = 0")
+    assert index.recall(queries) == recall_of(
+        rows_of(index.search(queries)), rows, [*range(0, 6000, 97)]
+    ) > 0.95
 
 
 def test_recall_of_the_query_on_the_sample(spark):
@@ -44,7 +48,9 @@ def test_recall_of_the_query_on_the_sample(spark):
 
 
 def test_among_many_copies_the_smallest_ids_are_nearest(spark):
-    vectors = spark.range(3000).selectExpr("id AS vec_id", "IF(id % 3 = 0, array(1, 1), array(id, -id)) AS embedding")
+    vectors = spark.range(3000).selectExpr(
+        "id AS vec_id", "IF(id % 3 = 0, array(1, 1), array(id, -id)) AS embedding"
+    )
     found = PermutationIndex.build(vectors, segment_rows=1000).search(vectors.where("vec_id IN (3, 300)"), 2)
     assert_rows(found, [(3, 1, 0, 0.0), (3, 2, 6, 0.0), (300, 1, 0, 0.0), (300, 2, 3, 0.0)])
 
