@@ -91,7 +91,8 @@ def judge_fertility(
 
     A null or empty text has counts of 0, null measures and fails the base rules. A null ``lang`` goes
     by its script. A value on the edge of a band is inside. Every row counts and is judged, also a
-    repeated one or one without an id. An empty table gives no rows.
+    repeated one or one without an id. Texts of any length are measured whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     if not vocabularies:
         raise ValueError("at least one vocabulary is needed")
@@ -141,8 +142,10 @@ def _measure(batch: pa.RecordBatch, vocabularies: list[str]) -> Columns:
 
     characters = np.diff(texts.offsets) - count_by_part(is_continuation(texts.data), texts.offsets)
     divisor = np.where(tokens > 0, tokens, 1)
-    measures = (pa.array(values, mask=tokens == 0) for values in (characters / divisor, fallbacks / divisor, entropy))
-    return batch["doc_id"], batch["lang"], _scripts(texts), *text_statistics(texts), np.ceil(tokens), *measures
+    ratios = characters / divisor, fallbacks / divisor, entropy
+    measures = [pa.array(values, mask=tokens == 0) for values in ratios]
+    counts = *text_statistics(texts), np.ceil(tokens)
+    return batch["doc_id"], batch["lang"], _scripts(texts), *counts, *measures
 
 
 def _window_entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -53,7 +53,9 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
         .toArrow()
     )
     raw, target = (
-        np.bincount(totals["bucket"].to_numpy(), totals[name].to_numpy(), BUCKETS) for name in ("raw", "target")
+        np.bincount(
+            totals["bucket"].to_numpy(), totals[name].to_numpy(), BUCKETS
+        ) for name in ("raw", "target")
     )
     in_raw = (raw + 1) / (raw.sum() + BUCKETS)
     in_target = in_raw * (target + _PRIOR_COUNT) / (in_raw * target.sum() + _PRIOR_COUNT)
@@ -92,7 +94,8 @@ def select_by_quality(
 
     A text that is null or has no words has no weight, ranks last and is never kept. Equal scores are
     ranked by id, null first; repeated rows get consecutive ranks. A null ``quality`` is no label, and
-    without labels every document with words is kept. An empty table gives no rows.
+    without labels every document with words is kept. Texts of any length are weighed whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     judged = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna()
     judged = stored(judged.join(docs.select("doc_id"), "doc_id", "left_semi"))

@@ -52,7 +52,8 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -
     chain of links reaches) and ``class_id`` (the smallest id with the very same set).
 
     A null, empty or blank text has no shingles and links with nothing. Nor does a row without an id,
-    whose component and class are null. Repeated rows get equal results, and an empty table no rows.
+    whose component and class are null. Repeated rows get equal results. Texts of any length count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
@@ -97,7 +98,9 @@ def _profiles(shared: DataFrame, members: DataFrame, similarity: _Similarity) ->
     """The shared tokens and the prefixes of the representatives that share enough to have a link."""
     copies = lookup_table(members.where("doc_id != class_id").select("doc_id"))
     shared_bytes = F.length("tokens").cast("bigint")
-    hopeful = shared.where(shared_bytes * similarity.denominator >= 8 * F.col("n_shingles") * similarity.numerator)
+    hopeful = shared.where(
+        shared_bytes * similarity.denominator >= 8 * F.col("n_shingles") * similarity.numerator
+    )
     return map_batches(hopeful.join(copies, "doc_id", "left_anti"), similarity.profiles, _PROFILE)
 
 
@@ -107,7 +110,9 @@ def _postings(profiles: DataFrame) -> DataFrame:
     A document is left out of a list in which even the smallest set is too large for it.
     """
     held = profiles.select("doc_id", "n_shingles", "largest_partner", F.explode(_PREFIXES[0]).alias("token"))
-    summaries = F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.min("n_shingles").alias("least")
+    summaries = F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.min(
+        "n_shingles"
+    ).alias("least")
     contested = lookup_table(held.groupBy("token").agg(*summaries).where("holders > 1"))
     return held.join(contested, "token").where("least <= largest_partner").drop("least", "largest_partner")
 
@@ -123,7 +128,9 @@ def _in_tiles(docs: DataFrame) -> DataFrame:
 
 def _seats_along_trees(postings: DataFrame) -> DataFrame:
     """Seat each tile with its parent in a binary tree over the tiles of its home."""
-    tiled = _in_tiles(stored(postings.groupBy("doc_id", "n_shingles").agg(F.max_by("first", "holders").alias("home"))))
+    tiled = _in_tiles(
+        stored(postings.groupBy("doc_id", "n_shingles").agg(F.max_by("first", "holders").alias("home")))
+    )
     tile = F.col("tile")
     children = F.filter(F.array(2 * tile + 1, 2 * tile + 2), lambda child: child < F.col("tiles"))
     return tiled.withColumn("table", F.explode(F.array_prepend(children, tile))).select(

@@ -55,7 +55,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, copy: str | None
     numbered from 0 in the column that ``copy`` names, which replaces any other of that name.
 
     Null is a source like any other, and a null text is an empty one. A row without an id is hashed by
-    its text. Repeated rows each give the same copies. An empty table gives no rows.
+    its text. Repeated rows each give the same copies. Texts of any length are copied whole, and an
+    empty table gives no rows.
     """
     tables = stored(_poisson_tables(rates))
     entries, mixed_bytes = tables.agg(F.sum(F.size("cdf")), F.sum("mixed_bytes")).first()
@@ -100,5 +101,7 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
         .withColumn("term", F.exp(F.sum(step).over(so_far)))
         .withColumn("cdf", F.sum("term").over(so_far) / F.sum("term").over(Window.partitionBy("source")))
         .groupBy("source", "least")
-        .agg(F.array_sort(F.collect_list("cdf")).alias("cdf"), F.max(rate * F.col("size")).alias("mixed_bytes"))
+        .agg(
+            F.array_sort(F.collect_list("cdf")).alias("cdf"), F.max(rate * F.col("size")).alias("mixed_bytes")
+        )
     )

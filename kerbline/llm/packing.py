@@ -35,7 +35,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     place in that sequence, without gaps from 0).
 
     A null or empty text is the end id alone. Every row is packed, so repeated rows give repeated
-    pieces and a null id stays null. Equal lengths are placed by id. An empty table gives no rows.
+    pieces and a null id stays null. Equal lengths are placed by id. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

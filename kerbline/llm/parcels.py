@@ -39,7 +39,7 @@ _PARCEL = "route int, sender int, size bigint, content binary"
 
 @dataclass(frozen=True)
 class Parcels:
-    """Records on their way to their shards. ``record`` has a ``shard`` field, with values below ``shards``."""
+    """Records on their way to their shards. ``record`` has a field ``shard``, below ``shards``."""
 
     packed: DataFrame
     record: pa.Schema

@@ -4,7 +4,7 @@ The corpus's suffix array is never built whole. Each suffix is sent to a shard b
 only on its first ``min_bytes`` bytes, so all its long matches are in its own shard. The key is a
 minimiser, which neighbouring suffixes mostly share: about twenty travel as one segment of text.
 
-A shard sorts its suffixes and reads their longest previous factors in two rounds. The first takes
+A shard sorts its suffixes and reads their longest previous factors in two passes. The first takes
 only the suffixes that begin a segment, and a long factor there settles the suffixes inside it. The
 second takes those that remain. Positions are ordered by ``doc_id``, so the first copy always stays.
 """
@@ -46,7 +46,8 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     documents and may overlap. Repeats within one document stay.
 
     A null text is empty. A row without an id loses nothing and takes nothing from others. Repeated
-    rows get equal results, since neither is earlier. An empty table gives no rows.
+    rows get equal results, since neither is earlier. Texts of any length are searched whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     return _with_cut(docs, min_bytes, whole_characters=False).select("row.doc_id", "cut.*")
 
@@ -92,7 +93,9 @@ def _find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
         router = replace(router, busy=(*router.busy, busy))
 
     segments = Parcels.of(texts, router.split, router.record(), router.shards)
-    found = segments.map_shards(partial(_search_shard, min_bytes=min_bytes), "doc_id bigint, start int, end int")
+    found = segments.map_shards(
+        partial(_search_shard, min_bytes=min_bytes), "doc_id bigint, start int, end int"
+    )
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
 
 

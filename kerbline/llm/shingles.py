@@ -11,7 +11,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import as_binary, count_by_part, mix, offsets_of, owners_of, run_offsets, starts_run
 from kerbline.llm.parcels import Parcels, busy_keys

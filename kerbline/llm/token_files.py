@@ -87,10 +87,11 @@ def write_token_files(
     """Write the documents in ascending ``doc_id`` order to a new corpus at ``path``.
 
     A document is its ids under the ``tokenizer`` file, then ``end_id``. A shard is closed once it has
-    ``shard_tokens`` ids, and no document is split. The manifest is written last.
+    ``shard_tokens`` ids, and no document is split, however long. The manifest is written last.
 
     A null or empty text is the end id alone. Every row is written: rows without an id come first,
-    and rows that share an id follow each other. An empty table gives a corpus without documents.
+    and rows that share an id follow each other. Other columns are ignored, and an empty table gives a
+    corpus without documents.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

@@ -60,7 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None =
 
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. Every row is
     judged, also a repeated one or one without an id. An empty table gives no rows. Entries without a
-    host, or with another verdict, are ignored; a null path is an empty one.
+    host, or with another verdict, are ignored; a null path is an empty one. URLs may have any length,
+    and other columns are ignored.
     """
     url = F.col("url").cast("string")
     judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))

@@ -25,7 +25,12 @@ def by_brute_force(rows: list[tuple], size: int, percent: int) -> list[tuple]:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return [
-        (one, len(sets[one]), min(groups[one]), min(other for other in groups[one] if sets[other] == sets[one]))
+        (
+            one,
+            len(sets[one]),
+            min(groups[one]),
+            min(other for other in groups[one] if sets[other] == sets[one]),
+        )
         for one, _ in rows
     ]
 
@@ -62,7 +67,13 @@ def test_a_similarity_on_the_threshold_links_and_links_chain(spark):
     def numbers(first: int, shingles: int) -> str:
         return " ".join(map(str, range(first, first + shingles + 3)))
 
-    rows = [(3, numbers(0, 17)), (2, numbers(0, 20)), (1, numbers(0, 23)), (4, numbers(100, 16)), (5, numbers(100, 19))]
+    rows = [
+        (3, numbers(0, 17)),
+        (2, numbers(0, 20)),
+        (1, numbers(0, 23)),
+        (4, numbers(100, 16)),
+        (5, numbers(100, 19)),
+    ]
     found = similarity_groups(documents(spark, rows), words=4, threshold=0.85)
     assert_rows(found.drop("class_id"), [(1, 23, 1), (2, 20, 1), (3, 17, 1), (4, 16, 4), (5, 19, 5)])
 

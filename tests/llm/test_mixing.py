@@ -57,12 +57,20 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(spark, docs):
 
 
 def test_odd_long_and_repeated_rows_keep_all_their_columns(spark):
-    rows = [(1, None, None, None), (2, "", None, None), (None, "x" * 500_000, None, None), *[(3, "a", None, None)] * 2]
+    rows = [
+        (1, None, None, None),
+        (2, "", None, None),
+        (None, "x" * 500_000, None, None),
+        *[(3, "a", None, None)] * 2,
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     mixed = replicate(docs, repetition_rates(docs, epochs=12))
     assert mixed.columns == [*docs.columns, "copy"]
     counted = mixed.groupBy("doc_id", F.length("text"), "place").agg(F.count("*") / (F.max("copy") + 1))
-    assert_rows(counted, [(1, None, "extra", 1.0), (2, 0, "extra", 1.0), (None, 500_000, "extra", 1.0), (3, 1, "extra", 2.0)])
+    assert_rows(
+        counted,
+        [(1, None, "extra", 1.0), (2, 0, "extra", 1.0), (None, 500_000, "extra", 1.0), (3, 1, "extra", 2.0)],
+    )
 
 
 def test_an_empty_table_gives_no_rows_and_bad_weights_are_refused(spark):

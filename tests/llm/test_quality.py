@@ -49,13 +49,17 @@ def test_base_counts_of_odd_long_and_repeated_rows(spark, pieces):
     def numbers(count: int) -> str:
         return " ".join(map(str, range(count)))
 
-    limits = [numbers(19), numbers(20), "a " * 9 + numbers(21), "a " * 9 + numbers(20), "a " * 8 + numbers(12)]
+    limits = [
+        numbers(19), numbers(20), "a " * 9 + numbers(21), "a " * 9 + numbers(20), "a " * 8 + numbers(12)
+    ]
     texts = [*ODD_TEXTS, *limits, "<a>|#\n \n \n<a>|#\n<a>|# \n<a>|#", f"{numbers(300_000)} {numbers(9)}"]
     rows = [*enumerate(texts), (None, numbers(30)), (99, numbers(25)), (99, numbers(25))]
     judged = judge_fertility(with_clashing_columns(documents(spark, rows)), pieces)
     assert_rows(judged.select(BASE_COLUMNS), [counted_by_hand(*row) for row in rows])
     assert judged.where("base_failed AND kept OR kept IS NULL").isEmpty()
-    assert_rows(judged.where("doc_id < 2").select("n_tokens", "token_entropy", "script"), [(0, None, "none")] * 2)
+    assert_rows(
+        judged.where("doc_id < 2").select("n_tokens", "token_entropy", "script"), [(0, None, "none")] * 2
+    )
 
 
 def test_measures_equal_those_of_the_plain_tokenizer(spark, pieces):
@@ -63,7 +67,9 @@ def test_measures_equal_those_of_the_plain_tokenizer(spark, pieces):
     expected = []
     for doc_id, (text, ids) in enumerate(zip(texts, load_vocabulary(pieces[0]).encode_each(texts))):
         windows = [ids[: at + 64][-64:] for at in range(0, len(ids), 64)]
-        entropies = [-sum(n / len(one) * math.log2(n / len(one)) for n in Counter(one).values()) for one in windows]
+        entropies = [
+            -sum(n / len(one) * math.log2(n / len(one)) for n in Counter(one).values()) for one in windows
+        ]
         fallbacks = 7 * (doc_id == 0)
         expected.append((doc_id, len(text) / len(ids), fallbacks / len(ids), float(np.mean(entropies))))
     judged = judge_fertility(documents(spark, enumerate(texts)), pieces)
@@ -93,7 +99,9 @@ def test_the_rules_agree_with_the_labels_of_the_sample(spark):
     assert_rows(judged.select(BASE_COLUMNS), [counted_by_hand(*row) for row in texts])
     verdicts = {row["doc_id"]: row["kept"] for row in judged.to_pylist() if not row["base_failed"]}
     labels = sample_rows("labels", "doc_id", "quality", scale="sf0.01")
-    bad, good = ([verdicts[one] for one, label in labels if label == wanted and one in verdicts] for wanted in (0, 1))
+    bad, good = (
+        [verdicts[one] for one, label in labels if label == wanted and one in verdicts] for wanted in (0, 1)
+    )
     assert np.mean(good) > 0.98 and np.mean(bad) < 0.15
 
 
@@ -123,7 +131,9 @@ def test_a_small_draw_follows_the_weights(spark):
 
 
 def test_selection_of_odd_long_and_repeated_rows(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (20, "twice"), (20, "twice"), (21, prose(Random(1), 400_000))]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "no id"), (20, "twice"), (20, "twice"), (21, prose(Random(1), 400_000))
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     labels = frame(spark, [(21, 1, None), (3, None, 1), (None, 0, 0), (404, 0, 0)], LABELS.schema)
     selected = select_by_quality(docs, with_clashing_columns(labels))

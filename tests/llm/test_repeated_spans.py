@@ -30,7 +30,9 @@ def by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
             if string in earlier:
                 covered[at : at + width] = b"\1" * width
         ranges = tuple(run.span() for run in re.finditer(b"\1+", covered))
-        found += [(doc_id, ranges, bytes(byte for byte, cut in zip(data, covered) if not cut)) for _ in copies]
+        found += [
+            (doc_id, ranges, bytes(byte for byte, cut in zip(data, covered) if not cut)) for _ in copies
+        ]
         earlier.update(strings)
     return found
 
@@ -63,7 +65,9 @@ def test_factors_are_the_longest_matches_with_smaller_positions(suffixes):
         max((len(os.path.commonprefix([text, other])) for other, at in suffixes if at < position), default=0)
         for text, position in suffixes
     ]
-    assert longest_previous_factors(data, np.cumsum(lengths) - lengths, lengths, positions).tolist() == expected
+    assert longest_previous_factors(
+        data, np.cumsum(lengths) - lengths, lengths, positions
+    ).tolist() == expected
 
 
 @examples(deadline=None, database=None)
@@ -119,7 +123,12 @@ def test_documents_keep_their_columns_and_whole_characters(spark):
     assert left.dtypes == docs.dtypes
     assert_rows(
         left.select("doc_id", "text", "n_chars", "cut"),
-        [(1, rows[0][1], 62, "extra"), (2, "ab", 2, "extra"), (4, None, None, "extra"), (5, "", None, "extra")],
+        [
+            (1, rows[0][1], 62, "extra"),
+            (2, "ab", 2, "extra"),
+            (4, None, None, "extra"),
+            (5, "", None, "extra"),
+        ],
     )
 
 

@@ -103,7 +103,14 @@ def test_swaps_keep_every_item_and_never_lower_the_squared_fill(sizes):
 @pytest.mark.parametrize("conf", [{}, AS_IF_LARGE])
 def test_packing_odd_long_and_repeated_rows(spark, conf):
     exact = [(20, "a" + " a" * 14), (21, "a" + " a" * 15), (22, "a" + " a" * 30)]
-    rows = [*enumerate(ODD_TEXTS), *exact, (None, "no id"), (30, "twice"), (30, "twice"), (31, prose(Random(1), 900))]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        *exact,
+        (None, "no id"),
+        (30, "twice"),
+        (30, "twice"),
+        (31, prose(Random(1), 900)),
+    ]
     with settings(spark, conf):
         docs = with_clashing_columns(documents(spark, rows))
         pieces = pack_documents(docs, vocabulary_path(BYTE_LEVEL), end_id=0, capacity=16).toArrow()
@@ -121,7 +128,9 @@ def test_whole_sequences_join_their_pieces_in_order(spark):
 def test_the_sample_is_packed_into_the_fewest_possible_sequences(spark):
     pieces = packed_pieces(spark, sample_tables("sf0.001")).toArrow()
     expected = expected_pieces(sample_rows("documents", "doc_id", "text"), 2048)
-    assert_rows(pieces.drop_columns(["sequence_id", "offset"]), [(*row[:4], zlib.crc32(row[4])) for row in expected])
+    assert_rows(
+        pieces.drop_columns(["sequence_id", "offset"]), [(*row[:4], zlib.crc32(row[4])) for row in expected]
+    )
     fills = fills_of(pieces)
     assert max(fills) == 2048 and len(fills) == -(-sum(fills) // 2048)
 
@@ -154,7 +163,9 @@ def test_token_files_round_trip_odd_long_and_repeated_rows(spark, tmp_path, shar
         found = read_token_files(spark, str(tmp_path)).toArrow()
     encoded = plain_ids(WORD_LEVEL, [text for _, text in rows], 2)
     starts = np.cumsum([0, *map(len, encoded)]).tolist()
-    assert_rows(found, [(row[0], start, len(ids), as_bytes(ids)) for row, start, ids in zip(rows, starts, encoded)])
+    assert_rows(
+        found, [(row[0], start, len(ids), as_bytes(ids)) for row, start, ids in zip(rows, starts, encoded)]
+    )
     assert (len(list(tmp_path.glob("shards/part-*"))) > 10) == bool(conf)
 
 
@@ -178,7 +189,10 @@ def test_the_sample_round_trips_through_token_files(spark):
     starts = np.cumsum([0, *map(len, encoded)]).tolist()
     assert_rows(
         token_file_contents(spark, sample_tables("sf0.001")),
-        [(row[0], start, len(ids), zlib.crc32(as_bytes(ids))) for row, start, ids in zip(rows, starts, encoded)],
+        [
+            (row[0], start, len(ids), zlib.crc32(as_bytes(ids)))
+            for row, start, ids in zip(rows, starts, encoded)
+        ],
     )
 
 

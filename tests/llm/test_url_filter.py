@@ -31,7 +31,13 @@ CASES = [
     ("http://casino.example.com/de/", "casino.example.com", "/de/", "com/", "allow"),
     ("http://casino.example.com#/de/", "casino.example.com", "", None, "block"),
     ("http://roads.example.org/", "roads.example.org", "/", None, "allow"),
-    (f"http://{'a.' * 50_000}net/es/{'b' * 500_000}", f"{'a.' * 50_000}net", f"/es/{'b' * 500_000}", "net/es/", "block"),
+    (
+        f"http://{'a.' * 50_000}net/es/{'b' * 500_000}",
+        f"{'a.' * 50_000}net",
+        f"/es/{'b' * 500_000}",
+        "net/es/",
+        "block",
+    ),
     (":///en/", "", "/en/", None, "allow"),
     ("example.com/en/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
@@ -57,11 +63,15 @@ def test_the_longest_rule_wins_and_the_blocklist_judges_the_rest(spark, conf):
 
 
 def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
-    rules = [("block", "org", "/aa"), ("allow", "A.org", "/"), ("allow", "b.org", None), ("block", "b.org", "")]
+    rules = [
+        ("block", "org", "/aa"), ("allow", "A.org", "/"), ("allow", "b.org", None), ("block", "b.org", "")
+    ]
     ignored = [("maybe", "c.org", "/"), ("block", None, "/"), ("block", "", "")]
     pages = frame(spark, enumerate(["http://a.org/aa", "http://b.org", "http://c.org/", None]), PAGE)
     judged = judge_urls(pages, small_table(spark, rules + ignored, RULE)).select("page_id", "rule", "verdict")
-    assert_rows(judged, [(0, "a.org/", "allow"), (1, "b.org", "block"), (2, None, "allow"), (3, None, "allow")])
+    assert_rows(
+        judged, [(0, "a.org/", "allow"), (1, "b.org", "block"), (2, None, "allow"), (3, None, "allow")]
+    )
 
 
 def test_no_pages_give_no_rows_and_no_rules_allow_all(spark):
