@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,8 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_BLOCK = 1 << 15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
@@ -69,6 +73,15 @@ def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def in_blocks(compute: Callable[[slice], np.ndarray], count: int, dtype: type) -> np.ndarray:
+    """Fill an array slice by slice, so that the temporaries of ``compute`` stay in the CPU's cache."""
+    values = np.empty(count, dtype)
+    for first in range(0, count, _BLOCK):
+        block = slice(first, min(first + _BLOCK, count))
+        values[block] = compute(block)
+    return values
+
+
 def covering_maximum(of_windows: np.ndarray, width: int) -> np.ndarray:
     """For each place, the greatest value among the windows that cover it, given by their starts."""
     return sliding(np.maximum, np.pad(of_windows, (width - 1, 0)), width)

@@ -19,7 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import as_binary, as_lists, mix, offsets_of, owners_of, ranges, run_offsets, sliding
+from kerbline.llm.arrays import (
+    as_binary,
+    as_lists,
+    in_blocks,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    sliding,
+)
 from kerbline.llm.parcels import Parcels, busy_keys
 from kerbline.llm.suffix_arrays import longest_previous_factors, suffix_rows
 from kerbline.llm.tasks import SHARD_BYTES, Columns, computed_struct, shard_count
@@ -141,7 +151,8 @@ class _Router:
 
     def _segments(self, texts: Texts) -> tuple[Spans, np.ndarray]:
         """The runs of suffixes with one key, each with the bytes that its last suffix needs."""
-        keys = self._keys(texts.data)
+        suffixes = max(len(texts.data) - self.min_bytes + 1, 0)
+        keys = in_blocks(partial(self._keys, eight_byte_view(texts.data)), suffixes, np.uint32)
         firsts, stops = texts.offsets[:-1], texts.offsets[1:] - self.min_bytes + 1
         is_edge = np.ones(len(keys) + 1, bool)
         np.not_equal(keys[1:], keys[:-1], out=is_edge[1:-1])
@@ -154,14 +165,12 @@ class _Router:
         ends = np.minimum(np.repeat(edges[1:], pieces), starts + _SEGMENT_SUFFIXES) + self.min_bytes - 1
         return Spans(starts, ends, np.searchsorted(starts, texts.offsets)), keys[starts].astype(np.int64)
 
-    def _keys(self, data: np.ndarray) -> np.ndarray:
-        """The routing key of every position that has ``min_bytes`` after it."""
-        if len(data) < self.min_bytes:
-            return np.zeros(0, np.uint32)
-        eights = eight_byte_view(data)
+    def _keys(self, eights: np.ndarray, suffixes: slice) -> np.ndarray:
+        """The routing key of each of some consecutive suffixes."""
 
         def minimisers(width: int) -> np.ndarray:
-            hashes = window_keys(eights, slice(len(data) - width + 1), width) >> np.uint64(32)
+            starts = slice(suffixes.start, suffixes.stop + self.min_bytes - width)
+            hashes = window_keys(eights, starts, width) >> np.uint64(32)
             return sliding(np.minimum, hashes.astype(np.uint32), self.min_bytes - width + 1)
 
         keys = minimisers(self.widths[0])
@@ -202,24 +211,28 @@ def _long_factors(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray, min_bytes: int
 ) -> np.ndarray:
     """The longest previous factor of each suffix where it reaches ``min_bytes``, and 0 elsewhere."""
-    chosen = _keyed_alike_elsewhere(window_keys(eight_byte_view(data), starts, min_bytes), ids)
+    chosen = _keyed_alike_elsewhere(eight_byte_view(data), starts, ids, min_bytes)
     found = longest_previous_factors(data, starts[chosen], lengths[chosen], ids[chosen])
     factors = np.zeros(len(starts), np.int32)
     factors[chosen] = np.where(found >= min_bytes, found, 0)
     return factors
 
 
-def _keyed_alike_elsewhere(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The suffixes whose key another document has too. No other can have or give a long factor."""
-    low = np.uint64((1 << len(keys).bit_length()) - 1)
-    numbered = keys & ~low
-    numbered |= np.arange(len(keys), dtype=np.uint64)
+def _keyed_alike_elsewhere(eights: np.ndarray, starts: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
+    """The suffixes that begin like one of another document, by a key. No other has or gives a long factor."""
+    low = np.uint64((1 << len(starts).bit_length()) - 1)
+
+    def keys_above_numbers(block: slice) -> np.ndarray:
+        numbers = np.arange(block.start, block.stop, dtype=np.uint64)
+        return window_keys(eights, starts[block], width) & ~low | numbers
+
+    numbered = in_blocks(keys_above_numbers, len(starts), np.uint64)
     numbered.sort()
     ties = np.flatnonzero(numbered[1:] ^ numbered[:-1] <= low)
     one, other = (numbered[ties] & low).view(np.int64), (numbered[ties + 1] & low).view(np.int64)
     group = owners_of(np.diff(run_offsets(ties - np.arange(len(ties)))))
     is_mixed = (np.bincount(group, ids[one] != ids[other]) > 0)[group]
-    is_chosen = np.zeros(len(keys), bool)
+    is_chosen = np.zeros(len(starts), bool)
     is_chosen[one[is_mixed]] = is_chosen[other[is_mixed]] = True
     return np.flatnonzero(is_chosen)
 

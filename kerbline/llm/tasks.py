@@ -32,6 +32,7 @@ BATCH_BYTES = 2 << 20
 _ROW_BYTES = 32
 
 _MAX_GROUPS_PER_TASK = 128
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # One Arrow array, NumPy array or list for each field of a schema, in its order.
 Columns = Sequence[object]
@@ -58,7 +59,7 @@ def map_partitions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The rows that ``compute`` yields for the batches of each partition."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,10 +76,11 @@ def map_batches(rows: DataFrame, compute: Compute, schema: str, batch_bytes: int
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Compute, schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each whole group. The caller bounds the groups."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return pa.table(record_batch(compute(pa.concat_batches(group.to_batches())), fields))
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
@@ -96,7 +98,7 @@ def map_numbered_groups(rows: DataFrame, number: str, count: int, compute: Compu
 
 def computed_struct(spark: SparkSession, compute: Compute, schema: str, **inputs: Column) -> Column:
     """A struct column that ``compute`` makes of batches of the named inputs, row for row."""
-    _ship_package(spark)
+    _prepare(spark)
     fields, names = arrow_schema(schema), list(inputs)
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -123,8 +125,19 @@ def _bounded(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch
     for column in batch.columns:
         if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    cuts = run_offsets(np.cumsum(sizes) // batch_bytes)
-    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+    parts = max(1, round(sizes.sum() / batch_bytes))
+    cuts = run_offsets((np.cumsum(sizes) - 1) * parts // max(sizes.sum(), 1))
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would keep what NumPy needs next.
+        pa.default_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep Spark from buffering far more per task than a batch, unless told to."""
+    _ship_package(spark)
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, 2 * BATCH_BYTES)
 
 
 def _ship_package(spark: SparkSession) -> None:
