@@ -148,10 +148,8 @@ class _Reader(HTMLParser):
         words = [] if tag == "body" else [word.lower() for word in _NAME_PART.findall(names)]
         landmark = tag if tag in self._landmarks else attributes.get("role")
 
-        element = Element(
-            tag, crc32(" ".join([tag, *words[:1]]).encode(), parent.slot), parent, len(self._blocks)
-        )
-        element.is_unseen = is_unseen
+        slot = crc32(" ".join([tag, *words[:1]]).encode(), parent.slot)
+        element = Element(tag, slot, parent, len(self._blocks), is_unseen=is_unseen)
         element.is_in_article = parent.is_in_article or landmark in self._landmarks
         is_header = not element.is_in_article and (tag == "header" or "header" in words or "banner" in words)
         element.is_in_header = parent.is_in_header or is_header

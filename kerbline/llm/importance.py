@@ -52,11 +52,8 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
         .toArrow()
     )
-    raw, target = (
-        np.bincount(
-            totals["bucket"].to_numpy(), totals[name].to_numpy(), BUCKETS
-        ) for name in ("raw", "target")
-    )
+    buckets = totals["bucket"].to_numpy()
+    raw, target = (np.bincount(buckets, totals[name].to_numpy(), BUCKETS) for name in ("raw", "target"))
     in_raw = (raw + 1) / (raw.sum() + BUCKETS)
     in_target = in_raw * (target + _PRIOR_COUNT) / (in_raw * target.sum() + _PRIOR_COUNT)
     return np.log(in_target / in_target.sum() / in_raw)

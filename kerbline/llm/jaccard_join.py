@@ -110,10 +110,10 @@ def _postings(profiles: DataFrame) -> DataFrame:
     A document is left out of a list in which even the smallest set is too large for it.
     """
     held = profiles.select("doc_id", "n_shingles", "largest_partner", F.explode(_PREFIXES[0]).alias("token"))
-    summaries = F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.min(
-        "n_shingles"
-    ).alias("least")
-    contested = lookup_table(held.groupBy("token").agg(*summaries).where("holders > 1"))
+    lists = held.groupBy("token").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.min("n_shingles").alias("least")
+    )
+    contested = lookup_table(lists.where("holders > 1"))
     return held.join(contested, "token").where("least <= largest_partner").drop("least", "largest_partner")
 
 
@@ -128,10 +128,8 @@ def _in_tiles(docs: DataFrame) -> DataFrame:
 
 def _seats_along_trees(postings: DataFrame) -> DataFrame:
     """Seat each tile with its parent in a binary tree over the tiles of its home."""
-    tiled = _in_tiles(
-        stored(postings.groupBy("doc_id", "n_shingles").agg(F.max_by("first", "holders").alias("home")))
-    )
-    tile = F.col("tile")
+    homes = postings.groupBy("doc_id", "n_shingles").agg(F.max_by("first", "holders").alias("home"))
+    tiled, tile = _in_tiles(stored(homes)), F.col("tile")
     children = F.filter(F.array(2 * tile + 1, 2 * tile + 2), lambda child: child < F.col("tiles"))
     return tiled.withColumn("table", F.explode(F.array_prepend(children, tile))).select(
         F.xxhash64("home", "table").alias("meeting"), "doc_id", F.col("doc_id").alias("component")

@@ -108,14 +108,7 @@ def test_odd_long_and_repeated_rows_and_clashing_columns(spark):
         (4, "http://a.example/", "<nav>Menu</nav><article></article>", ""),
         (5, "http://a.example/", "<div>" * 5000 + long, long),
         (6, "http://b.example/", "<article>one two</article><article>three four</article>", "one two"),
-        *[
-            (
-                None,
-                "http://c.example/",
-                "<h2>The same</h2><p>page as the others</p>",
-                "The same\n\npage as the others",
-            )
-        ] * 9,
+        *[(None, "http://c.example/", "<h2>The same</h2><p>page again</p>", "The same\n\npage again")] * 9,
     ]
     pages = with_clashing_columns(frame(spark, [case[:3] for case in cases], PAGES.schema))
     assert_rows(extract_main_text(pages).drop("n_template_blocks"), [(*case[:2], case[3]) for case in cases])
@@ -128,9 +121,8 @@ def test_the_sample_is_extracted_without_its_telling_tags_too(spark):
     disguises = {"nav": "center", "article": "section", "footer": "address", 'class="ad"': 'class="x"'}
     telling = re.compile('(?<=[</])(?:nav|article|footer)(?=>)|class="ad"')
     found = texts_of(spark, [(*row[:2], telling.sub(lambda tag: disguises[tag[0]], row[2])) for row in pages])
-    assert len(
-        set(found) & {(page_id, marked_article(page)) for page_id, _, page in pages}
-    ) > 0.85 * len(pages)
+    exact = set(found) & {(page_id, marked_article(page)) for page_id, _, page in pages}
+    assert len(exact) > 0.85 * len(pages)
 
 
 def test_the_query_gives_the_articles_of_the_sample(spark):

@@ -30,15 +30,13 @@ def recall_of(found: list[tuple], rows: list[tuple], query_ids: list[int]) -> fl
 @pytest.mark.parametrize("clusters", [1, 30])
 def test_recall_against_brute_force(spark, clusters):
     random = np.random.default_rng(clusters)
-    points = random.normal(size=(6000, 48)) + 3 * random.normal(size=(clusters, 48))[
-        np.arange(6000) % clusters
-    ]
+    centres = 3 * random.normal(size=(clusters, 48))
+    points = centres[np.arange(6000) % clusters] + random.normal(size=(6000, 48))
     rows = list(enumerate(points.astype(np.float32).tolist()))
     vectors = frame(spark, rows, EMBEDDINGS.schema)
     index, queries = PermutationIndex.build(vectors, segment_rows=2500), vectors.where("vec_id % 97 = 0")
-    assert index.recall(queries) == recall_of(
-        rows_of(index.search(queries)), rows, [*range(0, 6000, 97)]
-    ) > 0.95
+    recall = recall_of(rows_of(index.search(queries)), rows, [*range(0, 6000, 97)])
+    assert recall > 0.95 and index.recall(queries) == recall
 
 
 def test_recall_of_the_query_on_the_sample(spark):

@@ -65,9 +65,8 @@ def test_factors_are_the_longest_matches_with_smaller_positions(suffixes):
         max((len(os.path.commonprefix([text, other])) for other, at in suffixes if at < position), default=0)
         for text, position in suffixes
     ]
-    assert longest_previous_factors(
-        data, np.cumsum(lengths) - lengths, lengths, positions
-    ).tolist() == expected
+    starts = np.cumsum(lengths) - lengths
+    assert longest_previous_factors(data, starts, lengths, positions).tolist() == expected
 
 
 @examples(deadline=None, database=None)
