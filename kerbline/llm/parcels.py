@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from kerbline.llm.arrays import run_offsets
 from kerbline.llm.tasks import (
     BATCH_BYTES,
+    SHARD_BYTES,
     Columns,
     Compute,
     map_batches,
     map_groups,
     map_numbered_groups,
     record_batch,
+    row_bytes,
 )
 from kerbline.settings import Setting
+from kerbline.storage import stored
 
 # A batch is dealt into at most this many parcels, so that they stay large enough to compress. More
 # shards than that are reached over several shuffles, by one digit of the shard number in each.
@@ -80,22 +83,38 @@ class Parcels:
         return map_numbered_groups(packed, "route", self.shards, open_all, schema)
 
 
-def busy_keys(rows: DataFrame, records_of: Compute, limit: int) -> np.ndarray:
-    """The sorted keys that seem to have more than ``limit`` distinct records, going by a sample.
+class Load:
+    """How many ``shards`` some texts need, and a sample of them in which to look for busy keys.
 
-    ``records_of`` gives a key and an identity for each record of a batch, as 64-bit numbers. The
-    answer is only good for spreading work: callers must be right with any set of keys.
+    Both come from one scan. A shard takes ``multiple`` times the configured size, and a key is busy if
+    it would fill half of one, at ``record_bytes`` of text for each record.
     """
-    fraction = min(1.0, _SAMPLED_PER_BUSY_KEY / limit)
-    busiest = (
-        map_batches(rows.sample(fraction, seed=0), records_of, "key bigint, identity bigint")
-        .groupBy("key")
-        .agg(F.count_distinct("identity").alias("records"))
-        .where(F.col("records") > limit * fraction)
-        .orderBy(F.desc("records"), "key")
-        .limit(MAX_BUSY_KEYS)
-    )
-    return np.sort(np.array([row.key for row in busiest.collect()], np.int64))
+
+    def __init__(self, texts: DataFrame, multiple: int, record_bytes: int):
+        shard_bytes = multiple * SHARD_BYTES.of(texts.sparkSession)
+        busy_records = 1 + shard_bytes // (2 * record_bytes)
+        one_in = max(1, busy_records // _SAMPLED_PER_BUSY_KEY)
+        drawn = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0, F.struct("doc_id", "text"))
+        summary = stored(texts.groupBy(drawn.alias("drawn")).agg(F.sum(row_bytes("text")).alias("bytes")))
+        self.shards = 1 + (summary.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes
+        self._sample = summary.where("drawn IS NOT NULL").select("drawn.*")
+        self._busy_in_sample = busy_records / one_in
+
+    def busy_keys(self, records_of: Compute) -> np.ndarray:
+        """The sorted keys that seem to have too many distinct records.
+
+        ``records_of`` gives a key and an identity for each record of a batch, as 64-bit numbers. The
+        answer is only good for spreading work: callers must be right with any set of keys.
+        """
+        busiest = (
+            map_batches(self._sample, records_of, "key bigint, identity bigint")
+            .groupBy("key")
+            .agg(F.count_distinct("identity").alias("records"))
+            .where(F.col("records") > self._busy_in_sample)
+            .orderBy(F.desc("records"), "key")
+            .limit(MAX_BUSY_KEYS)
+        )
+        return np.sort(np.array([row.key for row in busiest.collect()], np.int64))
 
 
 def _spans(spark: SparkSession, shards: int) -> list[int]:

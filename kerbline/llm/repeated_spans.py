@@ -30,9 +30,9 @@ from kerbline.llm.arrays import (
     run_offsets,
     sliding,
 )
-from kerbline.llm.parcels import Parcels, busy_keys
+from kerbline.llm.parcels import Load, Parcels
 from kerbline.llm.suffix_arrays import longest_previous_factors, suffix_rows
-from kerbline.llm.tasks import SHARD_BYTES, Columns, computed_struct, shard_count
+from kerbline.llm.tasks import Columns, computed_struct
 from kerbline.llm.texts import Spans, Texts, eight_byte_view, is_continuation, window_keys
 from kerbline.storage import stored
 
@@ -97,9 +97,9 @@ def _find_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).dropna()
-    router = _Router(min_bytes, shard_count(texts, "text"))
-    half_a_shard = 1 + SHARD_BYTES.of(docs.sparkSession) // _SEGMENT_SUFFIXES
-    while router.can_widen() and len(busy := busy_keys(texts, router.sampled, half_a_shard)):
+    load = Load(texts, multiple=1, record_bytes=_SEGMENT_SUFFIXES // 2)
+    router = _Router(min_bytes, load.shards)
+    while router.can_widen() and len(busy := load.busy_keys(router.sampled)):
         router = replace(router, busy=(*router.busy, busy))
 
     segments = Parcels.of(texts, router.split, router.record(), router.shards)

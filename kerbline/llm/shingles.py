@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbline.llm.arrays import as_binary, count_by_part, mix, offsets_of, owners_of, run_offsets, starts_run
-from kerbline.llm.parcels import Parcels, busy_keys
-from kerbline.llm.tasks import SHARD_BYTES, Columns, map_batches, shard_count
+from kerbline.llm.parcels import Load, Parcels
+from kerbline.llm.tasks import Columns, map_batches
 from kerbline.llm.texts import Texts, ngram_hashes
 
 HASH_BITS = 56
@@ -45,9 +45,8 @@ def shared_tokens(texts: DataFrame, words: int) -> DataFrame:
     number of rows holding it, counted over all rows. Sorting them thus puts rare shingles first.
     A shingle too common for one shard is spread over all of them, and gets the last class.
     """
-    shards = shard_count(texts, "text", _SHARDS_OF_TEXT)
-    half_a_shard = 1 + _SHARDS_OF_TEXT * SHARD_BYTES.of(texts.sparkSession) // (2 * _BYTES_PER_WORD)
-    busy = busy_keys(texts, partial(_postings, words=words), half_a_shard)
+    load = Load(texts, _SHARDS_OF_TEXT, _BYTES_PER_WORD)
+    shards, busy = load.shards, load.busy_keys(partial(_postings, words=words))
 
     def shard_of_document(ids: np.ndarray) -> np.ndarray:
         return mix(ids.view(np.uint64)) % np.uint64(shards)
