@@ -38,7 +38,9 @@ _PROFILE = "doc_id bigint, n_shingles bigint, largest_partner bigint, " + ", ".j
 
 # What a document counts for in a tile besides its tokens. It keeps a tile to a few hundred documents.
 _DOCUMENT_BYTES = 4096
-_TOKENS_PER_PRODUCT = 4096
+
+# Few enough that a product's counts are exact in single precision.
+_CELLS_PER_PRODUCT = 1 << 22
 
 
 def similarity_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -223,8 +225,9 @@ def _overlaps(sets: pa.Array) -> np.ndarray:
     tokens, owners = from_lists(sets)
     distinct, columns = np.unique(tokens, return_inverse=True)
     common = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, len(distinct), _TOKENS_PER_PRODUCT):
-        width = min(_TOKENS_PER_PRODUCT, len(distinct) - first)
+    step = 1 + _CELLS_PER_PRODUCT // (1 + len(sets))
+    for first in range(0, len(distinct), step):
+        width = min(step, len(distinct) - first)
         inside = (columns >= first) & (columns < first + width)
         holds = np.zeros((len(sets), width), np.float32)
         holds[owners[inside], columns[inside] - first] = 1
