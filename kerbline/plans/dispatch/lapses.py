@@ -14,9 +14,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.frames import broadcast_if_small
 from kerbline.functions.times import floor_div, micros
 from kerbline.plans.dispatch.dropoff_search import DropoffSearch, dropped_at
-from kerbline.storage import lookup_table
+from kerbline.storage import checkpointed
 
 _BINS_PER_LIFETIME = 100
 
@@ -65,7 +66,7 @@ def _lasting(pairs: DataFrame, span: int) -> DataFrame:
     binned = pairs.withColumn("bin", floor_div(F.col("at"), span // bins))
     of_request = Window.partitionBy("request_id")
     between = F.coalesce(F.min(km).over(of_request.orderBy("bin").rangeBetween(1, bins - 1)), F.lit(math.inf))
-    hopeful = (
+    hopeful = checkpointed(
         binned.groupBy("request_id", "bin")
         .agg(F.min(km).alias("km"))
         .withColumns({"limit": between, "last": F.max(number).over(of_request)})
@@ -81,5 +82,6 @@ def _lasting(pairs: DataFrame, span: int) -> DataFrame:
         F.min(F.when(is_own, km)).over(of_bin.orderBy(into_bin.desc())),
         F.min(F.when(~is_own, km)).over(of_bin.orderBy(into_bin)),
     )
-    close = binned.join(lookup_table(hopeful), ["request_id", "bin"]).where(km <= F.col("limit"))
+    few = broadcast_if_small(hopeful, hopeful.count())
+    close = binned.join(few, ["request_id", "bin"]).where(km <= F.col("limit"))
     return close.distinct().withColumn("rival", rival).where(is_own & (km <= F.col("rival")))

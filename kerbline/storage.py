@@ -6,6 +6,8 @@ import atexit
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,11 +127,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table: compact, of known size and read by column."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    with session_defaults(spark, _RELEASE_SHUFFLES):
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`stored` table for the length of a block. Nothing that outlives it may read the table."""
+    draft = Draft(Location(rows.sparkSession, shared_folder(rows.sparkSession)) / "kerbline")
+    try:
+        yield _written(rows, f"{draft.path}/table")
+    finally:
+        draft.discard()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

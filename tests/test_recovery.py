@@ -212,6 +212,14 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.scratch_path(spark, "probe")
 
 
+def test_a_briefly_stored_table_removes_only_itself(spark):
+    lasting = storage.stored(spark.range(3))
+    with storage.stored_briefly(lasting) as brief:
+        file = storage.Location(spark, brief.inputFiles()[0])
+        assert brief.count() == 3 and file.exists()
+    assert lasting.count() == 3 and not file.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
