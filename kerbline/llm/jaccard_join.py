@@ -28,13 +28,14 @@ from kerbline.llm.shingles import set_summaries, shared_tokens
 from kerbline.llm.tables import without_documents
 from kerbline.llm.tasks import SHARD_BYTES, Columns, map_batches, map_groups
 from kerbline.operators.graphs import Components
-from kerbline.storage import lookup_table, stored
+from kerbline.storage import lookup_table, stored, stored_briefly
 
 # The prefix under the frequency order comes first.
 _PREFIXES = ("prefix_0", "prefix_1", "prefix_2")
 _PROFILE = "doc_id bigint, n_shingles bigint, largest_partner bigint, " + ", ".join(
     f"{name} array<bigint>" for name in ("tokens", *_PREFIXES)
 )
+_EDGE = "source bigint, target bigint"
 
 # What a document counts for in a tile besides its tokens. It keeps a tile to a few hundred documents.
 _DOCUMENT_BYTES = 4096
@@ -63,15 +64,18 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
     members = _with_classes(stored(set_summaries(texts, words)))
-    profiles = stored(_profiles(shared_tokens(texts.dropna(), words), members, similarity))
-    postings = stored(_postings(profiles))
-
-    def components_from(seats: DataFrame) -> Components:
-        meetings = seats.join(profiles, "doc_id")
-        return Components(map_groups(meetings, ["meeting"], similarity.links, "source bigint, target bigint"))
-
-    rough = components_from(_seats_along_trees(postings))
-    exact = components_from(_seats_across_components(rough.label(postings, "doc_id")))
+    with (
+        stored_briefly(_profiles(shared_tokens(texts.dropna(), words), members, similarity)) as profiles,
+        stored_briefly(_postings(profiles)) as postings,
+    ):
+
+        def components_from(seats: DataFrame) -> Components:
+            return Components(
+                map_groups(seats.join(profiles, "doc_id"), ["meeting"], similarity.links, _EDGE)
+            )
+
+        rough = components_from(_seats_along_trees(postings))
+        exact = components_from(_seats_across_components(rough.label(postings, "doc_id")))
     grouped = exact.label(rough.label(members, "class_id"), "component", "component_id")
     return grouped.select("doc_id", "n_shingles", "component_id", "class_id")
 
