@@ -10,6 +10,7 @@ empty table, and takes texts of any length. Its operator's docstring has the ful
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ from kerbline.llm.repeated_spans import without_repeats
 from kerbline.llm.tables import DOCUMENTS, LABELS
 from kerbline.llm.vocabulary import vocabulary_path
 from kerbline.session import build_session
-from kerbline.storage import stored
+from kerbline.storage import stored, stored_briefly
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +63,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the ``documents`` in a folder. Each stage's result is stored as Parquet."""
     docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, pack) = STAGES
+    with ExitStack() as intermediate:
+        for _, stage in filters:
+            docs = intermediate.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
+        return stored(pack(spark, docs, sf_dir))
 
 
 def _document_columns(docs: DataFrame) -> DataFrame:
