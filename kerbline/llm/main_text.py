@@ -106,8 +106,8 @@ def _extract_shard(shard: pa.RecordBatch, min_run: int) -> Columns:
 def _text_of(page: Page, article: slice, is_template: np.ndarray) -> str:
     """Join the blocks that are left of the article.
 
-    One that no markup names may have a title before it, and go on after it in slots that it has used.
-    What follows in other slots, such as comments, isn't part of it, and neither are lists of links.
+    One that no markup names reaches back to its title, or to the top if it has none, and goes on in
+    slots that it has used. Comments in other slots aren't part of it, and neither are lists of links.
     """
     left = {at: block for at, block in enumerate(page.blocks) if not (block.is_furniture or is_template[at])}
     first, stop = article.start, article.stop
@@ -116,7 +116,9 @@ def _text_of(page: Page, article: slice, is_template: np.ndarray) -> str:
             at: block for at, block in left.items() if not block.is_link or block.element.tag in _PROSE_TAGS
         }
         used = {block.element.slot for at, block in left.items() if at < stop}
-        first, stop = 0, 1 + max((at for at, block in left.items() if block.element.slot in used), default=-1)
+        title = max((at for at, block in left.items() if at < stop and block.element.tag == "h1"), default=0)
+        first = min(first, title)
+        stop = 1 + max((at for at, block in left.items() if block.element.slot in used), default=-1)
     return "\n\n".join(block.text for at, block in left.items() if first <= at < stop)
 
 

@@ -122,7 +122,7 @@ def test_the_sample_is_extracted_without_its_telling_tags_too(spark):
     telling = re.compile('(?<=[</])(?:nav|article|footer)(?=>)|class="ad"')
     found = texts_of(spark, [(*row[:2], telling.sub(lambda tag: disguises[tag[0]], row[2])) for row in pages])
     exact = set(found) & {(page_id, marked_article(page)) for page_id, _, page in pages}
-    assert len(exact) > 0.85 * len(pages)
+    assert len(exact) > 0.98 * len(pages)
 
 
 def test_the_query_gives_the_articles_of_the_sample(spark):
