@@ -7,12 +7,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import as_binary, offsets_of, owners_of, ranges
 from kerbline.llm.bin_search import best_fit_decreasing, swap_until_settled
-from kerbline.llm.tasks import BATCH_BYTES, Columns, map_batches, map_partitions, shard_count
+from kerbline.llm.tasks import Columns, map_batches, map_partitions, shard_count
 from kerbline.llm.texts import Texts
 from kerbline.llm.vocabulary import load_vocabulary
 
@@ -43,7 +44,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     cut = partial(_cut_into_pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
     pools = (
-        map_batches(texts, cut, _PIECE, 2 * BATCH_BYTES)
+        map_batches(texts, cut, _PIECE)
         .repartition(shard_count(texts, "text", _SHARDS_PER_POOL))
         .withColumn("pool", F.spark_partition_id())
     )
@@ -84,8 +85,8 @@ def _pack_pool(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[Col
     arrived.clear()
     # A pool that is computed again must come out the same, in whatever order its pieces arrive.
     keys = [(name, "ascending") for name in ("doc_id", "piece", "start", "ids")]
-    pool = pool.drop_columns("pool").sort_by(keys)
-    lengths = pool["length"].to_numpy()
+    pool, order = pool.drop_columns("pool"), pc.sort_indices(pool, keys).to_numpy()
+    lengths = pool["length"].to_numpy()[order]
     sizes = lengths.tolist()
     bins = swap_until_settled(best_fit_decreasing(sizes, capacity), sizes, capacity)
 
@@ -94,4 +95,4 @@ def _pack_pool(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[Col
     offsets = offsets_of(lengths[placed])[:-1] - offsets_of([packed.fill for packed in bins])[sequences]
     for first in range(0, len(placed), _PIECES_PER_BATCH):
         part = slice(first, first + _PIECES_PER_BATCH)
-        yield *pool.take(placed[part]).columns, first_sequence + sequences[part], offsets[part]
+        yield *pool.take(order[placed[part]]).columns, first_sequence + sequences[part], offsets[part]
