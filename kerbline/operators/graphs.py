@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbline.frames import broadcast_if_small, cached, no_rows
 from kerbline.settings import shuffle_width
-from kerbline.storage import checkpointed, stored
+from kerbline.storage import checkpointed, stored, stored_compactly
 
 # Steps of a walk that are planned as one job. More would only make the plan larger.
 _STEPS_PER_PASS = 6
@@ -53,11 +53,11 @@ class Components:
 
     def __init__(self, edges: DataFrame):
         self._names = _Renaming(no_rows(edges.sparkSession, "old bigint, new bigint"), 0)
-        links = stored(_downward(edges))
+        links = stored_compactly(_downward(edges))
         while not links.isEmpty():
             roots = _roots(links)
             self._names = self._names.followed_by(roots)
-            links = stored(_downward(roots.apply(roots.apply(links, "source"), "target")))
+            links = stored_compactly(_downward(roots.apply(roots.apply(links, "source"), "target")))
 
     def label(self, rows: DataFrame, node: str, name: str = "component") -> DataFrame:
         """Set ``name`` to the component of ``node``. A node without edges is its own component."""
@@ -94,7 +94,7 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 def _roots(links: DataFrame) -> _Renaming:
     """Where each node ends up by moving to its smallest neighbour for as long as that is smaller."""
-    parents = stored(links.groupBy(F.col("source").alias("old")).agg(F.min("target").alias("new")))
+    parents = stored_compactly(links.groupBy("source").agg(F.min("target")).toDF("old", "new"))
     pointers = _Renaming(parents, parents.count())
     while not pointers.matched(pointers.table, "new").where("_new IS NOT NULL").isEmpty():
         pointers = _Renaming(stored(pointers.apply(pointers.table, "new")), pointers.count)

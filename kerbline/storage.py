@@ -12,12 +12,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.frames import broadcast_if_small
+from kerbline.frames import broadcast_if_small, cached
 from kerbline.settings import runs_locally, session_defaults
 
 # Frees a job's shuffle files when it ends, instead of at some later garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_NARROW_ROWS_PER_FILE = 100_000
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -146,7 +148,13 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_compactly(rows: DataFrame) -> DataFrame:
+    """Store narrow rows in as few files as their number needs, however many tasks compute them."""
+    with cached(rows):
+        return stored(rows.coalesce(1 + rows.count() // _NARROW_ROWS_PER_FILE))
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store narrow rows for a join. They are broadcast if they are few, and shuffled otherwise."""
-    table = stored(rows)
+    table = stored_compactly(rows)
     return broadcast_if_small(table, table.count())
