@@ -22,7 +22,7 @@ from kerbline.llm.tables import without_documents
 from kerbline.llm.tasks import Columns, map_batches, map_partitions
 from kerbline.llm.texts import WHITE_SPACE, Texts
 from kerbline.operators.ordered import KeyOrder
-from kerbline.storage import lookup_table, stored
+from kerbline.storage import lookup_table, stored, stored_compactly
 
 # Unigrams are hashed into so many buckets, and bigrams into as many more.
 _BUCKET_BITS = 15
@@ -95,7 +95,7 @@ def select_by_quality(
     columns are ignored, and an empty table gives no rows.
     """
     judged = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna()
-    judged = stored(judged.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    judged = stored_compactly(judged.join(docs.select("doc_id"), "doc_id", "left_semi"))
     if share is None:
         count, good = judged.agg(F.count("*"), F.avg(F.col("is_good").cast("double"))).first()
         share = min(1.0, good + 2 * math.sqrt(good * (1 - good) / count)) if count else 1.0

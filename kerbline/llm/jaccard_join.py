@@ -28,7 +28,7 @@ from kerbline.llm.shingles import set_summaries, shared_tokens
 from kerbline.llm.tables import without_documents
 from kerbline.llm.tasks import SHARD_BYTES, Columns, map_batches, map_groups
 from kerbline.operators.graphs import Components
-from kerbline.storage import lookup_table, stored, stored_briefly
+from kerbline.storage import lookup_table, stored, stored_briefly, stored_compactly
 
 # The prefix under the frequency order comes first.
 _PREFIXES = ("prefix_0", "prefix_1", "prefix_2")
@@ -135,7 +135,7 @@ def _in_tiles(docs: DataFrame) -> DataFrame:
 def _seats_along_trees(postings: DataFrame) -> DataFrame:
     """Seat each tile with its parent in a binary tree over the tiles of its home."""
     homes = postings.groupBy("doc_id", "n_shingles").agg(F.max_by("first", "holders").alias("home"))
-    tiled, tile = _in_tiles(stored(homes)), F.col("tile")
+    tiled, tile = _in_tiles(stored_compactly(homes)), F.col("tile")
     children = F.filter(F.array(2 * tile + 1, 2 * tile + 2), lambda child: child < F.col("tiles"))
     return tiled.withColumn("table", F.explode(F.array_prepend(children, tile))).select(
         F.xxhash64("home", "table").alias("meeting"), "doc_id", F.col("doc_id").alias("component")
@@ -165,8 +165,8 @@ def _seats_across_components(postings: DataFrame) -> DataFrame:
         )
         .withColumn("home", F.xxhash64("near", F.col("component") == F.col("near")))
     )
-    tiled = _in_tiles(stored(holders)).withColumn("tile", F.xxhash64("home", "tile"))
-    held = stored(
+    tiled = _in_tiles(stored_compactly(holders)).withColumn("tile", F.xxhash64("home", "tile"))
+    held = stored_compactly(
         tiled.select("tile", F.inline("held"))
         .groupBy("token", "tile")
         .agg(F.bool_or("is_outside").alias("is_outside"))
