@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import GOLDEN, mix
-from kerbline.llm.tables import without_documents
-from kerbline.llm.tasks import Columns, map_batches, map_partitions
+from kerbline.llm.tasks import Columns, computed_struct, map_batches, map_partitions
 from kerbline.llm.texts import WHITE_SPACE, Texts
 from kerbline.operators.ordered import KeyOrder
 from kerbline.storage import lookup_table, stored, stored_compactly
@@ -37,6 +36,11 @@ PASSAGE_NGRAMS = 1024
 # Tokens are runs of letters and digits, or of punctuation. Case is kept, since it tells shouting.
 _KINDS = bytes(0 if byte in WHITE_SPACE else 1 + (chr(byte) in string.punctuation) for byte in range(256))
 
+# The target model is fitted on at most this many documents, unless the caller says otherwise.
+MAX_TARGETS = 200_000
+
+_WEIGHED = "doc_id bigint, log_weight double"
+
 
 def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
     """For each bucket, the log of its probability in the ``targets``' texts over that in all ``docs``.
@@ -67,10 +71,10 @@ def resample(docs: DataFrame, ratios: np.ndarray, share: float, seed: int = 0) -
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")
-    weighed = map_batches(_texts(docs), partial(_weigh, ratios=ratios), "doc_id bigint, log_weight double")
-    scored = stored(weighed.withColumn("score", F.col("log_weight") + _gumbel(seed)))
+    weighed = map_batches(_texts(docs), partial(_weigh, ratios=ratios), _WEIGHED)
+    scored = stored(weighed.withColumn("score", F.col("log_weight") + _gumbel(F.col("doc_id"), seed)))
     count = scored.count()
-    scored = scored.withColumn("lateness", F.coalesce(-F.col("score"), F.lit(math.inf)))
+    scored = scored.withColumn("lateness", _lateness(F.col("score")))
     ranked = KeyOrder.fit(scored, [], ["lateness", "doc_id"], count).numbered(scored, "rank")
     kept = (F.col("rank") <= math.ceil(round(share * count, 6))) & F.isnotnull("score")
     return ranked.select("doc_id", "log_weight", "score", "rank", kept.alias("kept"))
@@ -80,7 +84,7 @@ def select_by_quality(
     docs: DataFrame,
     labels: DataFrame,
     share: float | None = None,
-    max_targets: int = 200_000,
+    max_targets: int = MAX_TARGETS,
     seed: int = 0,
 ) -> DataFrame:
     """:func:`resample` towards the documents that ``labels`` give a ``quality`` of 1.
@@ -94,29 +98,59 @@ def select_by_quality(
     without labels every document with words is kept. Texts of any length are weighed whole, other
     columns are ignored, and an empty table gives no rows.
     """
+    return resample(docs, *_ratios_and_share(docs, labels, share, max_targets, seed), seed)
+
+
+def without_low_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    share: float | None = None,
+    max_targets: int = MAX_TARGETS,
+    seed: int = 0,
+) -> DataFrame:
+    """The documents that :func:`select_by_quality` keeps, with all their columns.
+
+    Each is weighed again where it lies and held against the last one drawn, so no text is shuffled.
+    Repeated rows therefore stay together, even if the draw ends among them.
+    """
+    ratios, share = _ratios_and_share(docs, labels, share, max_targets, seed)
+    last = resample(docs, ratios, share, seed).where("kept").orderBy(F.desc("rank")).first()
+    if last is None:
+        return docs.limit(0)
+    doc_id, text = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
+    weigh = partial(_weigh, ratios=ratios)
+    weighed = computed_struct(docs.sparkSession, weigh, _WEIGHED, doc_id=doc_id, text=text)
+    place = _place(weighed["log_weight"] + _gumbel(doc_id, seed), doc_id)
+    return docs.where(place <= _place(F.lit(last.score), F.lit(last.doc_id).cast("bigint")))
+
+
+def _ratios_and_share(
+    docs: DataFrame, labels: DataFrame, share: float | None, max_targets: int, seed: int
+) -> tuple[np.ndarray, float]:
     judged = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna()
     judged = stored_compactly(judged.join(docs.select("doc_id"), "doc_id", "left_semi"))
     if share is None:
         count, good = judged.agg(F.count("*"), F.avg(F.col("is_good").cast("double"))).first()
         share = min(1.0, good + 2 * math.sqrt(good * (1 - good) / count)) if count else 1.0
     targets = judged.where("is_good").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_targets)
-    return resample(docs, log_ratios(docs, targets), share, seed)
+    return log_ratios(docs, targets), share
 
 
-def without_low_quality(docs: DataFrame, labels: DataFrame, share: float | None = None) -> DataFrame:
-    """The documents that :func:`select_by_quality` keeps, with all their columns.
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
-    Rows that share an id go together if one of them is rejected. Rows without an id stay.
-    """
-    return without_documents(docs, select_by_quality(docs, labels, share).where("NOT kept"))
 
+def _place(score: Column, doc_id: Column) -> Column:
+    """A value that rises with the rank."""
+    return F.struct(_lateness(score).alias("lateness"), doc_id.alias("doc_id"))
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+def _lateness(score: Column) -> Column:
+    return F.coalesce(-score, F.lit(math.inf))
 
 
-def _gumbel(seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
+def _gumbel(doc_id: Column, seed: int) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 12) + 0.5) / float(1 << 52)
     return -F.log(-F.log(uniform))
 
 

@@ -121,6 +121,23 @@ def test_the_selection_is_the_top_of_the_noisy_scores(spark):
     assert scores == sorted(scores, reverse=True) and kept == sorted(kept, reverse=True)
 
 
+@pytest.mark.parametrize("share", [None, 0.4, 0.0])
+def test_filtering_keeps_the_selection_without_moving_a_text(spark, share):
+    docs, labels = (table.load(spark, sample_tables("sf0.001")) for table in (DOCUMENTS, LABELS))
+    drawn = select_by_quality(docs, labels, share, seed=3).where("kept")
+    left = without_low_quality(docs, labels, share, seed=3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_rows(left, rows_of(docs.join(drawn, "doc_id", "left_semi")))
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") <= 1
+
+
+def test_repeated_rows_stay_together_where_the_draw_ends(spark):
+    docs = documents(spark, [(7, "the same")] * 3 + [(None, None)])
+    left = without_low_quality(docs, frame(spark, [], LABELS.schema), share=0.25)
+    assert_rows(left.select("doc_id"), [(7,)] * 3)
+
+
 def test_a_small_draw_follows_the_weights(spark):
     # One word is one n-gram and two words are three, so the longer texts weigh four times as much.
     docs = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'a', 'a b') AS text")
