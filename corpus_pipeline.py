@@ -27,7 +27,7 @@ from kerbline.storage import stored, stored_briefly
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents labelled good. Null and blank texts go; rows without an id stay."""
+    """Resample towards the documents labelled good. Null and blank texts go; ties keep the smaller id."""
     return without_low_quality(_document_columns(docs), LABELS.load(spark, sf_dir))
 
 
