@@ -31,7 +31,7 @@ BATCH_BYTES = 2 << 20
 # What a row counts for besides its text, so that empty texts fill batches and shards too.
 _ROW_BYTES = 32
 
-_MAX_GROUPS_PER_TASK = 128
+_SHARDS_PER_TASK = 128
 _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # One Arrow array, NumPy array or list for each field of a schema, in its order.
@@ -48,6 +48,15 @@ def shard_count(rows: DataFrame, text: str, multiple: int = 1) -> int:
     return 1 + size // (multiple * SHARD_BYTES.of(rows.sparkSession))
 
 
+def task_count(spark: SparkSession, groups: int, multiple: int = 1) -> int:
+    """How many tasks should share some groups of ``multiple`` shards each.
+
+    They are enough to fill the cluster and to bound a task's work, but not one for each group, which
+    would cut the shuffle of a large corpus into blocks of single rows.
+    """
+    return max(min(groups, shuffle_width(spark)), groups * multiple // _SHARDS_PER_TASK)
+
+
 def row_bytes(text: str) -> Column:
     return F.coalesce(F.octet_length(text).cast("bigint"), F.lit(0)) + _ROW_BYTES
 
@@ -91,7 +100,7 @@ def map_numbered_groups(rows: DataFrame, number: str, count: int, compute: Compu
 
     They are dealt to the tasks in turn. By hash, some tasks would get several times their share.
     """
-    tasks = max(min(count, shuffle_width(rows.sparkSession)), count // _MAX_GROUPS_PER_TASK)
+    tasks = task_count(rows.sparkSession, count)
     dealt = rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number)
     return map_groups(dealt, [number], compute, schema)
 
