@@ -16,15 +16,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import offsets_of
-from kerbline.llm.tasks import Columns, map_batches, map_groups
-from kerbline.settings import shuffle_width
+from kerbline.llm.tasks import Columns, map_batches, map_groups, task_count
+from kerbline.settings import Setting
 from kerbline.storage import stored
 
+# A task holds about this many queries at most, while its segments pass by one at a time.
+TASK_QUERIES = Setting("spark.kerbline.llm.taskQueries", 8192)
+
 _QUERIES_PER_BLOCK = 256
+_SHARDS_PER_SEGMENT = 8
 _ROWS_PER_PRODUCT = 1024
 _FIRST_WAVE_PER_NEIGHBOUR = 8
 
@@ -84,22 +88,16 @@ class PermutationIndex:
         ``exhaustive`` search never stops early, and so is exact.
         """
         asked = _usable(queries, self.pivots.shape[1])
-        block_count = 1 + asked.count() // _QUERIES_PER_BLOCK
+        count, per_task = asked.count(), TASK_QUERIES.of(queries.sparkSession)
+        block_count = 1 + count // min(_QUERIES_PER_BLOCK, per_task)
         blocks = map_groups(
             asked.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(block_count))),
             ["group"],
             partial(_build_block, pivots=self.pivots, prefix=self.prefix),
-            "query_ids binary, query_vectors binary, permutations binary",
-        )
-        # A block of queries is sent once to each shelf, where it meets the segments one by one.
-        shelves = min(self.segment_count, shuffle_width(queries.sparkSession))
-        sides = (
-            self.segments.withColumn("shelf", (F.col("segment") % shelves).cast("int")),
-            blocks.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves - 1)))),
+            "block bigint, query_ids binary, query_vectors binary, permutations binary",
         )
-        shelved, visiting = (side.repartitionById(shelves, "shelf") for side in sides)
         found = map_batches(
-            shelved.join(visiting.hint("merge"), "shelf"),
+            self._meetings(blocks, parties=1 + count // per_task),
             partial(_search_segments, neighbours=neighbours, exhaustive=exhaustive),
             "query_id bigint, vec_id bigint, score double",
         )
@@ -113,6 +111,22 @@ class PermutationIndex:
         both = true.join(self.search(queries, neighbours), true.columns, "left")
         return both.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
 
+    def _meetings(self, blocks: DataFrame, parties: int) -> DataFrame:
+        """Every block of queries beside every segment.
+
+        The blocks form parties and the segments shelves, and a task takes one party to one shelf. Its
+        join buffers only that party, however many queries there are.
+        """
+        shelves = task_count(blocks.sparkSession, self.segment_count, _SHARDS_PER_SEGMENT)
+
+        def dealt(rows: DataFrame, first: Column, count: int, step: int) -> DataFrame:
+            tasks = F.sequence(first, first + (count - 1) * step, F.lit(step)).cast("array<int>")
+            return rows.withColumn("task", F.explode(tasks)).repartitionById(parties * shelves, "task")
+
+        shelved = dealt(self.segments, F.col("segment") % shelves, parties, step=shelves)
+        visiting = dealt(blocks, F.col("block") % parties * shelves, shelves, step=1)
+        return shelved.join(visiting.hint("merge"), "task")
+
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     rows = (
@@ -152,7 +166,7 @@ def _build_segment(rows: pa.RecordBatch, pivots: np.ndarray, prefix: int) -> Col
 
 
 def _build_block(rows: pa.RecordBatch, pivots: np.ndarray, prefix: int) -> Columns:
-    return [[part.tobytes()] for part in _represent(rows, pivots, prefix)]
+    return rows["group"][:1], *([part.tobytes()] for part in _represent(rows, pivots, prefix))
 
 
 def _search_segments(meetings: pa.RecordBatch, neighbours: int, exhaustive: bool) -> Columns:

@@ -4,12 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from kerbline.llm.permutation_index import PermutationIndex
+from kerbline.llm.permutation_index import TASK_QUERIES, PermutationIndex
 from kerbline.llm.queries import nearest_embeddings
 from kerbline.llm.tables import EMBEDDINGS
 from tests.llm.corpus import frame, sample_rows, with_clashing_columns
-from tests.support import assert_rows, rows_of, sample_tables
+from tests.support import assert_rows, rows_of, sample_tables, settings
 
 
 def recall_of(found: list[tuple], rows: list[tuple], query_ids: list[int]) -> float:
@@ -45,6 +46,19 @@ def test_recall_of_the_query_on_the_sample(spark):
     assert recall_of(found, rows, [vec_id for vec_id, _ in rows if vec_id % 100 == 0]) > 0.95
 
 
+def test_a_task_holds_one_party_of_the_queries(spark):
+    rows = sample_rows("embeddings", "vec_id", "embedding")
+    vectors = frame(spark, rows, EMBEDDINGS.schema)
+    index, queries = PermutationIndex.build(vectors, segment_rows=100), vectors.where("vec_id < 60")
+    with settings(spark, {TASK_QUERIES.key: 16}):
+        assert recall_of(rows_of(index.search(queries, exhaustive=True)), rows, [*range(60)]) == 1
+
+    meetings = index._meetings(spark.range(12).toDF("block"), parties=4)
+    assert_rows(meetings.select("block", "segment"), np.ndindex(12, index.segment_count))
+    held = meetings.withColumn("place", F.spark_partition_id()).groupBy("place")
+    assert {blocks for _, blocks in held.agg(F.count_distinct("block")).collect()} == {3}
+
+
 def test_among_many_copies_the_smallest_ids_are_nearest(spark):
     vectors = spark.range(3000).selectExpr(
         "id AS vec_id", "IF(id % 3 = 0, array(1, 1), array(id, -id)) AS embedding"
