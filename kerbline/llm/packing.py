@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import as_binary, offsets_of, owners_of, ranges
+from kerbline.llm.arrays import as_binary, offsets_of, owners_of, ranges, run_offsets
 from kerbline.llm.bin_search import best_fit_decreasing, swap_until_settled
-from kerbline.llm.tasks import Columns, map_batches, map_partitions, shard_count
+from kerbline.llm.tasks import Columns, map_batches, map_partitions, shard_count, task_count
 from kerbline.llm.texts import Texts
 from kerbline.llm.vocabulary import load_vocabulary
 
@@ -43,12 +44,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         raise ValueError("capacity must be at least 1")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     cut = partial(_cut_into_pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
-    pools = (
-        map_batches(texts, cut, _PIECE)
-        .repartition(shard_count(texts, "text", _SHARDS_PER_POOL))
-        .withColumn("pool", F.spark_partition_id())
-    )
-    pack = partial(_pack_pool, capacity=capacity)
+    pools = _in_pools(map_batches(texts, cut, _PIECE), shard_count(texts, "text", _SHARDS_PER_POOL))
+    pack = partial(_pack_pools, capacity=capacity)
     return map_partitions(pools, pack, f"{_PIECE}, sequence_id bigint, offset bigint")
 
 
@@ -78,14 +75,27 @@ def _cut_into_pieces(batch: pa.RecordBatch, tokenizer: str, end_id: int, capacit
     return batch["doc_id"].take(owners), pieces, starts, lengths, as_binary(ids, offsets_of(lengths))
 
 
-def _pack_pool(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[Columns]:
-    if not (arrived := list(batches)):
-        return
-    pool, first_sequence = pa.concat_batches(arrived), arrived[0]["pool"][0].as_py() << 32
-    arrived.clear()
+def _in_pools(pieces: DataFrame, count: int) -> DataFrame:
+    """Deal the pieces to tasks in turn, which spreads even equal rows, and there by hash into pools."""
+    per_task = count // task_count(pieces.sparkSession, count, _SHARDS_PER_POOL)
+    pool = F.spark_partition_id() * per_task + F.pmod(F.xxhash64(*pieces.columns), F.lit(per_task))
+    return pieces.repartition(-(-count // per_task)).withColumn("pool", pool).sortWithinPartitions("pool")
+
+
+def _pack_pools(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[Columns]:
+    parts = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise(run_offsets(batch["pool"].to_numpy()))
+    )
+    for number, arrived in groupby(parts, lambda part: part["pool"][0].as_py()):
+        yield from _pack_pool(pa.concat_batches(arrived).drop_columns("pool"), number << 32, capacity)
+
+
+def _pack_pool(pool: pa.RecordBatch, first_sequence: int, capacity: int) -> Iterator[Columns]:
     # A pool that is computed again must come out the same, in whatever order its pieces arrive.
     keys = [(name, "ascending") for name in ("doc_id", "piece", "start", "ids")]
-    pool, order = pool.drop_columns("pool"), pc.sort_indices(pool, keys).to_numpy()
+    order = pc.sort_indices(pool, keys).to_numpy()
     lengths = pool["length"].to_numpy()[order]
     sizes = lengths.tolist()
     bins = swap_until_settled(best_fit_decreasing(sizes, capacity), sizes, capacity)
