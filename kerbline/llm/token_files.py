@@ -32,12 +32,15 @@ from kerbline.frames import broadcast_if_small
 from kerbline.llm import elias_fano
 from kerbline.llm.arrays import as_binary, offsets_of, run_offsets
 from kerbline.llm.elias_fano import EliasFano
-from kerbline.llm.tasks import BATCH_BYTES, Columns, map_batches, map_partitions
+from kerbline.llm.tasks import BATCH_BYTES, Columns, map_batches, map_partitions, shard_count, task_count
 from kerbline.llm.texts import Texts
 from kerbline.llm.vocabulary import TOKEN_ID, load_vocabulary
 from kerbline.operators.ordered import KeyOrder, total
 from kerbline.storage import stored
 
+# A range of ids gets at least this many shards of text, about what fills a file.
+_SHARDS_PER_RANGE = 8
+
 _MAGIC = b"KERBTOK1"
 _HEADER = struct.Struct("<8s6q")
 _LISTED = "file string, rank bigint, n_docs bigint, n_tokens bigint, first_doc_id bigint"
@@ -96,7 +99,8 @@ def write_token_files(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     order = ["doc_id", F.xxhash64("text")]
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = task_count(spark, shard_count(texts, "text", _SHARDS_PER_RANGE), _SHARDS_PER_RANGE)
+    in_order = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     fill = partial(_fill_shards, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
     shards = map_partitions(in_order.withColumn("part", F.spark_partition_id()), fill, "content binary")
     writer = shards.select(F.col("content").cast("string")).write

@@ -118,6 +118,18 @@ def test_packing_odd_long_and_repeated_rows(spark, conf):
     assert max(fills_of(pieces)) == 16
 
 
+def test_many_pools_share_a_task_and_equal_rows_fill_none(spark):
+    random = Random(2)
+    rows = [(doc_id, prose(random, 10)) for doc_id in range(400)] + [(None, prose(random, 10))] * 200
+    with settings(spark, AS_IF_LARGE):
+        packed = pack_documents(documents(spark, rows), vocabulary_path(BYTE_LEVEL), end_id=0, capacity=128)
+        pieces = packed.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert_rows(pieces.drop_columns(["sequence_id", "offset", "task"]), expected_pieces(rows, 128))
+    assert max(fills_of(pieces)) == 128
+    per_task, pools = np.bincount(pieces["task"]), np.unique(pieces["sequence_id"].to_numpy() >> 32)
+    assert len(pools) >= 4 * len(per_task) and per_task.max() < 1.1 * per_task.min()
+
+
 def test_whole_sequences_join_their_pieces_in_order(spark):
     rows = [(2, "second text"), (1, "first")]
     pieces = pack_documents(documents(spark, rows), vocabulary_path(BYTE_LEVEL), end_id=0)
@@ -158,7 +170,7 @@ def test_token_files_round_trip_odd_long_and_repeated_rows(spark, tmp_path, shar
     rows = [(None, "no id"), (-(2**63), "least"), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), *usual]
     rows += [(1000, prose(random, 60_000)), (2**63 - 1, "greatest")]
     docs = with_clashing_columns(documents(spark, random.sample(rows, len(rows))))
-    with settings(spark, {**conf, "spark.sql.adaptive.coalescePartitions.enabled": not conf}):
+    with settings(spark, conf):
         write_token_files(docs, str(tmp_path), vocabulary_path(WORD_LEVEL), 2, shard_tokens)
         found = read_token_files(spark, str(tmp_path)).toArrow()
     encoded = plain_ids(WORD_LEVEL, [text for _, text in rows], 2)
@@ -169,6 +181,13 @@ def test_token_files_round_trip_odd_long_and_repeated_rows(spark, tmp_path, shar
     assert (len(list(tmp_path.glob("shards/part-*"))) > 10) == bool(conf)
 
 
+def test_the_sort_is_as_wide_as_the_corpus_needs(spark, tmp_path):
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', 250) AS text")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": 1}):
+        write_token_files(docs, str(tmp_path), vocabulary_path(WORD_LEVEL), end_id=2)
+    assert len(list(tmp_path.glob("shards/part-*"))) == 6
+
+
 def test_a_shard_is_read_from_a_memory_map_and_never_overwritten(spark, tmp_path):
     docs = documents(spark, [(8, "second one"), (3, "first")])
     write_token_files(docs, str(tmp_path), vocabulary_path(WORD_LEVEL), end_id=70_000)
