@@ -39,6 +39,12 @@ _KINDS = bytes(0 if byte in WHITE_SPACE else 1 + (chr(byte) in string.punctuatio
 # The target model is fitted on at most this many documents, unless the caller says otherwise.
 MAX_TARGETS = 200_000
 
+# That model flatters the documents it was fitted on, so one in this many good ones is held out of it.
+_FOLDS = 4
+
+# A draw goes on to scores this much lower than the labels call for, to spare unlabelled good documents.
+_LENIENCE = 5
+
 _WEIGHED = "doc_id bigint, log_weight double"
 
 
@@ -69,15 +75,7 @@ def resample(docs: DataFrame, ratios: np.ndarray, share: float, seed: int = 0) -
     Returns for each row ``doc_id``, ``log_weight``, ``score`` (with the noise, a hash of ``seed`` and
     the id), its ``rank`` by falling score and whether that is good enough to be ``kept``.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("share must be from 0 to 1")
-    weighed = map_batches(_texts(docs), partial(_weigh, ratios=ratios), _WEIGHED)
-    scored = stored(weighed.withColumn("score", F.col("log_weight") + _gumbel(F.col("doc_id"), seed)))
-    count = scored.count()
-    scored = scored.withColumn("lateness", _lateness(F.col("score")))
-    ranked = KeyOrder.fit(scored, [], ["lateness", "doc_id"], count).numbered(scored, "rank")
-    kept = (F.col("rank") <= math.ceil(round(share * count, 6))) & F.isnotnull("score")
-    return ranked.select("doc_id", "log_weight", "score", "rank", kept.alias("kept"))
+    return _drawn(_scored(docs, ratios, seed), share)
 
 
 def select_by_quality(
@@ -89,16 +87,17 @@ def select_by_quality(
 ) -> DataFrame:
     """:func:`resample` towards the documents that ``labels`` give a ``quality`` of 1.
 
-    The target model is fitted on at most ``max_targets`` of those, picked by hash. By default,
-    ``share`` is the share of good documents among the labelled ones plus two standard errors, so that
-    chance in the labels costs no good documents.
+    The target model is fitted on three quarters of those, or ``max_targets`` at most, picked by hash.
+    By default, the draw ends just after the labelled documents turn bad, whatever ``share`` ranks
+    before that. So the labels needn't be a fair sample of the corpus.
 
     A text that is null or has no words has no weight, ranks last and is never kept. Equal scores are
     ranked by id, null first; repeated rows get consecutive ranks. A null ``quality`` is no label, and
     without labels every document with words is kept. Texts of any length are weighed whole, other
     columns are ignored, and an empty table gives no rows.
     """
-    return resample(docs, *_ratios_and_share(docs, labels, share, max_targets, seed), seed)
+    _, drawn = _ratios_and_draw(docs, labels, share, max_targets, seed)
+    return drawn
 
 
 def without_low_quality(
@@ -113,8 +112,8 @@ def without_low_quality(
     Each is weighed again where it lies and held against the last one drawn, so no text is shuffled.
     Repeated rows therefore stay together, even if the draw ends among them.
     """
-    ratios, share = _ratios_and_share(docs, labels, share, max_targets, seed)
-    last = resample(docs, ratios, share, seed).where("kept").orderBy(F.desc("rank")).first()
+    ratios, drawn = _ratios_and_draw(docs, labels, share, max_targets, seed)
+    last = drawn.where("kept").orderBy(F.desc("rank")).first()
     if last is None:
         return docs.limit(0)
     doc_id, text = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
@@ -124,16 +123,47 @@ def without_low_quality(
     return docs.where(place <= _place(F.lit(last.score), F.lit(last.doc_id).cast("bigint")))
 
 
-def _ratios_and_share(
+def _ratios_and_draw(
     docs: DataFrame, labels: DataFrame, share: float | None, max_targets: int, seed: int
-) -> tuple[np.ndarray, float]:
+) -> tuple[np.ndarray, DataFrame]:
     judged = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna()
-    judged = stored_compactly(judged.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    if share is None:
-        count, good = judged.agg(F.count("*"), F.avg(F.col("is_good").cast("double"))).first()
-        share = min(1.0, good + 2 * math.sqrt(good * (1 - good) / count)) if count else 1.0
-    targets = judged.where("is_good").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_targets)
-    return log_ratios(docs, targets), share
+    good = judged.where("is_good").join(docs.select("doc_id"), "doc_id", "left_semi")
+    lot = F.xxhash64(F.lit(seed), "doc_id")
+    ratios = log_ratios(docs, good.where(lot % _FOLDS != 0).orderBy(lot).limit(max_targets))
+    scored = _scored(docs, ratios, seed)
+    return ratios, _drawn(scored, _best_share(scored, judged) if share is None else share)
+
+
+def _scored(docs: DataFrame, ratios: np.ndarray, seed: int) -> DataFrame:
+    weighed = map_batches(_texts(docs), partial(_weigh, ratios=ratios), _WEIGHED)
+    return stored(weighed.withColumn("score", F.col("log_weight") + _gumbel(F.col("doc_id"), seed)))
+
+
+def _best_share(scored: DataFrame, judged: DataFrame) -> float:
+    """The share down to a little below the whole score that misjudges the fewest labelled documents.
+
+    Of the good ones, only those held out score like unlabelled ones, so each loss counts for all folds.
+    Weights are bounded by ``PASSAGE_NGRAMS``, so any corpus has at most tens of thousands of such scores.
+    """
+    balances = (
+        scored.join(judged, "doc_id")
+        .dropna()
+        .groupBy(F.ceil("score"))
+        .agg(F.sum(F.when(F.col("is_good"), _FOLDS).otherwise(-1)))
+    )
+    levels, good_less_bad = zip((-math.inf, 0), *sorted(balances.collect()))
+    is_above = F.col("score") > levels[np.cumsum(good_less_bad).argmin()] - _LENIENCE
+    return scored.agg(F.try_divide(F.count_if(is_above), F.count("*"))).first()[0] or 0.0
+
+
+def _drawn(scored: DataFrame, share: float) -> DataFrame:
+    if not 0 <= share <= 1:
+        raise ValueError("share must be from 0 to 1")
+    count = scored.count()
+    scored = scored.withColumn("lateness", _lateness(F.col("score")))
+    ranked = KeyOrder.fit(scored, [], ["lateness", "doc_id"], count).numbered(scored, "rank")
+    kept = (F.col("rank") <= math.ceil(round(share * count, 6))) & F.isnotnull("score")
+    return ranked.select("doc_id", "log_weight", "score", "rank", kept.alias("kept"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:

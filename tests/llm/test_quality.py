@@ -114,6 +114,15 @@ def test_resampling_tells_held_out_good_documents_from_bad(spark):
     assert np.mean([kept[doc_id] == quality for doc_id, quality in held_out]) > 0.92
 
 
+def test_labels_that_overstate_the_bad_share_cost_no_good_documents(spark):
+    tables = sample_tables("sf0.01")
+    taught = LABELS.load(spark, tables).where("quality = 0 OR doc_id % 3 = 0")
+    kept = dict(rows_of(select_by_quality(DOCUMENTS.load(spark, tables), taught).select("doc_id", "kept")))
+    labels = sample_rows("labels", "doc_id", "quality", scale="sf0.01")
+    assert np.mean([kept[doc_id] for doc_id, quality in labels if quality and doc_id % 3]) > 0.98
+    assert np.mean([kept[doc_id] for doc_id, quality in labels if not quality]) < 0.05
+
+
 def test_the_selection_is_the_top_of_the_noisy_scores(spark):
     ranked = rows_of(quality_selection(spark, sample_tables("sf0.001")).select("rank", "score", "kept"))
     ranks, scores, kept = map(list, zip(*ranked))
