@@ -8,13 +8,18 @@ are boilerplate, and the element with the most unique text is the article.
 Repetition can't tell everything, so two things temper it. Articles quote and copy each other: a covered
 block goes only if its slot is mostly covered throughout the host, or if nearly every page has it.
 And comments, or the menus of a host with one page, repeat nowhere: markup that names them is heeded.
+
+A host too large for one suffix array is split into parts. They exchange their counts under 64-bit
+hashes of the runs and slots, so every block is judged by the totals of its whole host.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +27,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import GOLDEN, covering_maximum, mix, offsets_of, owners_of, starts_run
-from kerbline.llm.html_blocks import Element, Page, parse_page
+from kerbline.llm.outlines import PACKED_OUTLINES, Landmark, Outlines, compressed, decompressed
 from kerbline.llm.suffix_arrays import suffix_array
-from kerbline.llm.tasks import SHARD_BYTES, Columns, map_numbered_groups, row_bytes
-from kerbline.llm.texts import Texts
+from kerbline.llm.tallies import Tally, summed_tallies
+from kerbline.llm.tasks import (
+    SHARD_BYTES,
+    Columns,
+    map_numbered_groups,
+    map_partitions,
+    row_bytes,
+    task_count,
+)
+from kerbline.llm.texts import Texts, ngram_hashes
 from kerbline.llm.url_filter import url_host
-from kerbline.storage import lookup_table, stored
+from kerbline.storage import lookup_table, stored, stored_briefly
 
 # The shortest run that can cover a block of one word between two unique ones.
 MIN_RUN = 5
 
+# The hashes of all runs outweigh the text, so they are summed one range at a time to spare the disk.
+_HASH_RANGES = 4
+
+# Likewise, the pages are shuffled for one slice of the shards at a time.
+_SLICES = 2
+
 _WEIGHT_OF_REPEATS = 0.01
-_PROSE_TAGS = ("p", "h1", "h2", "h3")
 _EXTRACTED = "page_id bigint, url string, text string, n_template_blocks int"
+_PARSED = f"shard int, page_ids array<bigint>, urls array<binary>, run_pages binary, {PACKED_OUTLINES}"
 
 
 @dataclass(frozen=True)
@@ -60,151 +79,271 @@ def extract_main_text(pages: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     footers, sidebars, notices, adverts, forms, scripts, styles, markup and comments.
 
     A host that doesn't fit a shard is split by a hash of its pages. Each part has a suffix array of its
-    own, over hundreds of pages that show the template as well as all would. Small hosts share a task.
+    own, and their counts are summed, so the split changes no result. Small hosts share a task.
 
     Null or empty html gives an empty text. Pages without a host in their URL count as one host. Every
     row is returned, also a repeated one or one without an id. Copies of a page never make its article
-    boilerplate. Of equally good articles the first is taken. A page of any length is read whole, other
-    columns are ignored, and an empty table gives no rows.
+    boilerplate. Of equally good articles the first is taken. A page of any length is
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     url, html = F.col("url").cast("string"), F.col("html").cast("binary")
-    rows = pages.select(F.col("page_id").cast("bigint"), url, html, url_host(url).alias("host"))
+    rows = pages.select(F.col("page_id").cast("bigint"), url, html, F.xxhash64(url_host(url)).alias("host"))
     parts = F.sum(row_bytes("html")) / SHARD_BYTES.of(pages.sparkSession)
     hosts = stored(rows.groupBy("host").agg(parts.alias("parts")))
-    shards = 1 + int(hosts.agg(F.sum("parts")).first()[0] or 0)
+    size = 1 + int(hosts.agg(F.sum("parts")).first()[0] or 0) // _SLICES
+    shards = size * _SLICES
 
-    # The parts of one host go to consecutive shards, so that no two of them meet.
+    # The parts of one host take consecutive places, so no two of them meet and the slices get them in turn.
     part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce(F.ceil("parts"), F.lit(1)))
+    place = F.pmod(F.hash("host") + part, F.lit(shards))
     dealt = rows.join(lookup_table(hosts.where("parts > 1")), "host", "left").select(
-        *rows.columns, F.pmod(F.hash("host") + part, F.lit(shards)).alias("shard")
+        *rows.columns, (place % _SLICES * size + F.floor(place / _SLICES)).alias("shard")
     )
-    extract = partial(_extract_shard, min_run=min_run)
-    return map_numbered_groups(dealt, "shard", shards, extract, _EXTRACTED)
+    parse = partial(_parse, min_run=min_run)
+    slices = (dealt.where(F.col("shard").between(at, at + size - 1)) for at in range(0, shards, size))
+    parsed = [stored(map_numbered_groups(one, "shard", size, parse, _PARSED)) for one in slices]
+    return _judged_by_hosts(parsed, shards, min_run)
+
+
+def _judged_by_hosts(parsed: list[DataFrame], shards: int, min_run: int) -> DataFrame:
+    """Find repeats, then articles, then boilerplate, each from counts summed over all shards."""
+    everything = reduce(DataFrame.union, parsed)
+    outlined = [one.drop("page_ids", "urls", "run_pages") for one in parsed]
+
+    def computed(step: Callable, schema: str, store: Callable, **known: DataFrame) -> DataFrame:
+        compute = partial(step, min_run=min_run)
+        slices = (_map_shards(one, shards // _SLICES, compute, schema, known) for one in outlined)
+        return reduce(DataFrame.union, map(store, slices))
+
+    intermediate = ExitStack()
+
+    def briefly(rows: DataFrame) -> DataFrame:
+        return intermediate.enter_context(stored_briefly(rows))
+
+    with intermediate:
+        counted, runs = everything.drop("page_ids", "urls"), {}
+        for number in range(_HASH_RANGES):
+            count = partial(_count_runs, hash_range=number, min_run=min_run)
+            runs[f"runs_{number}"] = briefly(summed_tallies(counted, shards, count, width=1, least=2))
+        marked = computed(_mark_repeats, "shard int, repeats binary, tally binary", stored, **runs)
+
+    known = {"repeats": marked.drop("tally"), "slots": _totals(marked, shards, width=2)}
+    with intermediate:
+        evidence = computed(_count_evidence, "shard int, tally binary", briefly, **known)
+        least = min(rule.pages for rule in (_SLOT_AROUND_ARTICLE, _SLOT_IN_ARTICLE, _BLOCK_IN_ANY_SLOT))
+        known["evidence"] = _totals(evidence, shards, width=3, least=least)
+    extract = partial(_extract, min_run=min_run)
+    return _map_shards(everything.drop("run_pages"), shards, extract, _EXTRACTED, known)
+
+
+def _totals(tallies: DataFrame, shards: int, width: int, least: int = 0) -> DataFrame:
+    def read(row: dict) -> Tally:
+        return Tally.from_bytes(row["tally"], width)
+
+    return stored(summed_tallies(tallies.select("shard", "tally"), shards, read, width, least))
+
+
+def _map_shards(
+    rows: DataFrame, count: int, compute: Callable[[dict], Columns], schema: str, known: dict[str, DataFrame]
+) -> DataFrame:
+    """What ``compute`` makes of each of ``count`` shards, with its value in each ``known`` table by name."""
+    tasks = task_count(rows.sparkSession, count)
+    joined = rows.repartitionById(tasks, "shard")
+    for name, values in known.items():
+        dealt = values.toDF("shard", name).repartitionById(tasks, "shard")
+        joined = joined.join(dealt.hint("merge"), "shard", "left")
+    return map_partitions(
+        joined, lambda batches: (compute(row) for batch in batches for row in batch.to_pylist()), schema
+    )
+
+
+def _parse(shard: pa.RecordBatch, min_run: int) -> Columns:
+    outlines = Outlines.parse(shard["host"].to_numpy(), shard["html"].to_pylist())
+    run_pages = compressed(_Blocks(outlines, min_run).run_pages().tobytes())
+    ids, urls = shard["page_id"].to_pylist(), shard["url"].cast(pa.large_binary()).to_pylist()
+    return shard["shard"][:1], *([field] for field in (ids, urls, run_pages, *outlines.pack()))
+
+
+def _count_runs(shard: dict, hash_range: int, min_run: int) -> Tally:
+    runs = _Blocks(Outlines.unpack(shard), min_run).runs
+    pages = np.frombuffer(decompressed(shard["run_pages"]), np.int32)
+    sent = np.flatnonzero((pages > 0) & (runs // np.uint64(2**64 // _HASH_RANGES + 1) == hash_range))
+    return Tally.of(runs[sent], pages[sent])
+
+
+def _mark_repeats(shard: dict, min_run: int) -> Columns:
+    blocks = _Blocks(Outlines.unpack(shard), min_run)
+    totals = b"".join(shard[f"runs_{number}"] or b"" for number in range(_HASH_RANGES))
+    is_repeat = Tally.from_bytes(totals, width=1).at(blocks.runs)[0] > 1
+    slots = _Repeats(blocks, is_repeat).slots()
+    return [shard["shard"]], [np.packbits(is_repeat).tobytes()], [slots.to_bytes()]
+
+
+def _count_evidence(shard: dict, min_run: int) -> Columns:
+    repeats, is_inside = _articles(shard, min_run)
+    return [shard["shard"]], [repeats.evidence(is_inside).to_bytes()]
 
 
-def _extract_shard(shard: pa.RecordBatch, min_run: int) -> Columns:
-    pages = [parse_page((html or b"").decode(errors="replace")) for html in shard["html"].to_pylist()]
-    blocks = _Blocks(pages, shard["host"].dictionary_encode().indices.to_numpy(), min_run)
+def _extract(shard: dict, min_run: int) -> Columns:
+    repeats, is_inside = _articles(shard, min_run)
+    extracted = repeats.extract(is_inside, Tally.from_bytes(shard["evidence"], width=3))
+    return shard["page_ids"], pa.array(shard["urls"], pa.binary()).view(pa.string()), *extracted
 
-    articles, is_original = [], np.zeros(len(pages), bool)
-    is_inside = np.zeros(len(blocks.words), bool)
-    for number, page in enumerate(pages):
-        own = blocks.of_page(number)
-        article = _find_article(page, blocks.weights[own].tolist())
-        is_original[number] = blocks.unique_excess[own][article].sum() > 0
-        is_inside[own][article] = True
-        articles.append(article)
 
-    is_template = blocks.templates(is_original, is_inside)
-    texts = [
-        _text_of(page, articles[number], is_template[blocks.of_page(number)])
-        for number, page in enumerate(pages)
-    ]
-    return shard["page_id"], shard["url"], texts, np.bincount(blocks.pages[is_template], minlength=len(pages))
+def _articles(shard: dict, min_run: int) -> tuple[_Repeats, np.ndarray]:
+    blocks = _Blocks(Outlines.unpack(shard), min_run)
+    is_repeat = np.unpackbits(np.frombuffer(shard["repeats"], np.uint8), count=len(blocks.runs))
+    repeats = _Repeats(blocks, is_repeat.view(bool))
+    return repeats, repeats.articles(Tally.from_bytes(shard["slots"], width=2))
 
 
-def _text_of(page: Page, article: slice, is_template: np.ndarray) -> str:
-    """Join the blocks that are left of the article.
+def _unmarked_article(blocks: np.ndarray, is_inside: np.ndarray, is_left: np.ndarray) -> np.ndarray:
+    """The numbers of the blocks that are left of an article that no markup names.
 
-    One that no markup names reaches back to its title, or to the top if it has none, and goes on in
-    slots that it has used. Comments in other slots aren't part of it, and neither are lists of links.
+    It reaches back to its title, or to the top if it has none, and goes on in slots that it has used.
+    Comments in other slots aren't part of it, and neither are lists of links.
     """
-    left = {at: block for at, block in enumerate(page.blocks) if not (block.is_furniture or is_template[at])}
-    first, stop = article.start, article.stop
-    if not page.landmarks:
-        left = {
-            at: block for at, block in left.items() if not block.is_link or block.element.tag in _PROSE_TAGS
-        }
-        used = {block.element.slot for at, block in left.items() if at < stop}
-        title = max((at for at, block in left.items() if at < stop and block.element.tag == "h1"), default=0)
-        first = min(first, title)
-        stop = 1 + max((at for at, block in left.items() if block.element.slot in used), default=-1)
-    return "\n\n".join(block.text for at, block in left.items() if first <= at < stop)
-
-
-def _find_article(page: Page, weights: list[float]) -> slice:
+    inside, slots = np.flatnonzero(is_inside), blocks["slot"]
+    left = np.flatnonzero(is_left & (~blocks["is_link"] | blocks["is_prose"]))
+    so_far = left[left <= inside.max(initial=-1)]
+    title = so_far[blocks["is_title"][so_far]].max(initial=0)
+    last = left[np.isin(slots[left], slots[so_far])].max(initial=-1)
+    return left[(left >= inside.min(initial=title)) & (left <= last)]
+
+
+def _find_article(blocks: np.ndarray, landmarks: list[Landmark], weights: list[float]) -> list[slice]:
     """The blocks of the weightiest landmark, or else of the element whose own blocks weigh most."""
-    totals: Counter[Element] = Counter({one: sum(weights[one.first : one.stop]) for one in page.landmarks})
-    for block, weight in () if page.landmarks else zip(page.blocks, weights):
-        element = block.element
-        totals[element if element.stop - element.first > 1 else element.parent or element] += weight
-    best = max(totals, key=totals.get, default=None)
-    return slice(best.first, best.stop) if best else slice(0, 0)
+    if landmarks:
+        return [max((slice(one.first, one.stop) for one in landmarks), key=lambda part: sum(weights[part]))]
+    totals: Counter[tuple[int, int]] = Counter()
+    for first, stop, weight in zip(blocks["first"].tolist(), blocks["stop"].tolist(), weights):
+        totals[first, stop] += weight
+    return [slice(*max(totals, key=totals.get, default=(0, 0)))]
 
 
 class _Blocks:
-    """The blocks of a shard's pages, as arrays, with the suffix array over their tokens."""
+    """The blocks of a shard's pages as arrays, and a hash of every run of tokens within a page."""
 
-    def __init__(self, pages: list[Page], hosts: np.ndarray, min_run: int):
-        blocks = [block for page in pages for block in page.blocks]
-        counts = [len(page.blocks) for page in pages]
-        self.pages, self._page_offsets = owners_of(counts), offsets_of(counts)
-        self._is_title = np.array([block.element.tag == "h1" for block in blocks], bool)
-        self._hosts, self._min_run = hosts, min_run
+    def __init__(self, outlines: Outlines, min_run: int):
+        blocks = outlines.blocks
+        self.outlines, self.page_count, self._min_run = outlines, len(outlines.hosts), min_run
+        self.pages, self.words = blocks["page"].astype(np.int64), blocks["words"].astype(np.int64)
+        self._page_offsets = np.searchsorted(self.pages, np.arange(self.page_count + 1))
+        self.is_title, self.is_running = blocks["is_title"], ~(blocks["is_furniture"] | blocks["is_link"])
 
         # Tokens are salted by host, so no match crosses hosts.
-        salts = mix(hosts[self.pages].astype(np.uint64))
-        slots = mix(np.array([block.element.slot for block in blocks], np.uint64) + salts)
-        _, self._slots = np.unique(slots, return_inverse=True)
-        texts = Texts.of(pa.array([block.text for block in blocks], pa.large_string()))
-        words = texts.words()
-        marks = np.column_stack([slots, slots + GOLDEN]).ravel()
-        places = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
-        stream = np.insert(texts.hashes(words) + np.repeat(salts, words.counts), places, marks)
-        self._is_word = np.insert(np.ones(len(words.starts), bool), places, False)
-        self.words, self._first_words = words.counts, words.offsets[:-1]
-
-        _, self._intervals = suffix_array(stream, min_run)
-        self._page_of_token = np.repeat(self.pages, words.counts + 2)
-        ends = np.searchsorted(self._page_of_token, np.arange(len(pages)), "right")
-        fits_page = np.arange(len(stream)) + min_run <= ends[self._page_of_token]
-        self._recurring = np.flatnonzero(fits_page & (np.bincount(self._intervals)[self._intervals] > 1))
-
-        is_repeat = self._support(np.ones(len(pages), bool)) > 1
-        self._covered = np.add.reduceat(is_repeat, self._first_words, dtype=np.int64)
-
-        # Running text weighs by how unique its slot is on the whole host, so that a copied article is
-        # found too. A page is original if most of its own article is unique.
-        is_running = np.array([not (block.is_furniture or block.is_link) for block in blocks], bool)
-        unique_share = 1 - self._by_slot(self._covered) / self._by_slot(self.words)
-        self.weights = is_running * self.words * np.maximum(unique_share, _WEIGHT_OF_REPEATS)
-        self.unique_excess = is_running * (self.words - 2 * self._covered)
+        self.hosts = outlines.hosts.view(np.uint64)[self.pages]
+        self.slots = mix(blocks["slot"].astype(np.uint64) * GOLDEN + self.hosts)
+        vocabulary, offsets = Texts.of(outlines.vocabulary), offsets_of(self.words)
+        words = vocabulary.hashes(vocabulary.words()).take(outlines.words)
+        words += np.repeat(self.hosts, self.words)
+        marks = np.column_stack([self.slots, mix(self.slots)]).ravel()
+        places = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
+        self._stream, self._first_words = np.insert(words, places, marks), offsets[:-1]
+        self._is_word = np.insert(np.ones(len(words), bool), places, False)
+
+        tokens = np.diff(offsets_of(self.words + 2)[self._page_offsets])
+        self.runs, self._run_starts = ngram_hashes(self._stream, tokens, min_run)
+        self.page_of_run = owners_of(np.maximum(tokens - min_run + 1, 0))
 
     def of_page(self, page: int) -> slice:
         return slice(*self._page_offsets[page : page + 2])
 
-    def templates(self, is_original: np.ndarray, is_inside: np.ndarray) -> np.ndarray:
-        """Whether each block is boilerplate. Only original pages are evidence, never their copies."""
-        is_evidence, slots = is_original[self.pages], self._slots
-        pages = _distinct_pages(slots[is_evidence], self.pages[is_evidence], len(slots))[slots]
-        covered, words = self._by_slot(self._covered * is_evidence), self._by_slot(self.words * is_evidence)
-        in_template_slot = np.where(
-            is_inside,
-            _SLOT_IN_ARTICLE.is_met(pages, covered, words) & (2 * self._covered >= self.words),
-            _SLOT_AROUND_ARTICLE.is_met(pages, covered, words),
-        )
+    def run_pages(self) -> np.ndarray:
+        """For one run of each interval of the suffix array the pages that it spans, and else 0."""
+        intervals = suffix_array(self._stream, self._min_run)[1][self._run_starts]
+        pairs = np.sort(intervals * self.page_count + self.page_of_run)
+        pages = np.bincount(pairs[starts_run(pairs)] // self.page_count)
+        chosen, numbers = np.zeros(len(pages), np.int64), np.arange(len(intervals))
+        chosen[intervals] = numbers
+        return (pages[intervals] * (chosen[intervals] == numbers)).astype(np.int32)
+
+    def covered_by(self, runs: np.ndarray) -> np.ndarray:
+        """How many words of each block lie in the runs of these numbers."""
+        is_start = np.zeros(len(self._stream), bool)
+        is_start[self._run_starts[runs]] = True
+        is_covered = covering_maximum(is_start, self._min_run)[self._is_word]
+        return np.add.reduceat(is_covered, self._first_words, dtype=np.int64)
 
-        support = np.minimum.reduceat(self._support(is_original), self._first_words)
-        originals = np.bincount(self._hosts, is_original)[self._hosts[self.pages]]
-        is_everywhere = _BLOCK_IN_ANY_SLOT.is_met(support, support, originals)
-        return (in_template_slot | is_everywhere) & ~(is_inside & self._is_title)
 
-    def _by_slot(self, counts: np.ndarray) -> np.ndarray:
-        """For each block, the sum over all blocks of its slot and host."""
-        return np.bincount(self._slots, counts)[self._slots]
+class _Repeats:
+    """A shard's blocks with the runs that their hosts repeat.
 
-    def _support(self, counts_page: np.ndarray) -> np.ndarray:
-        """For each word, the most of the given pages that share one run that covers it."""
-        counted = self._recurring[counts_page[self._page_of_token[self._recurring]]]
-        pages = _distinct_pages(
-            self._intervals[counted], self._page_of_token[counted], len(self._intervals) + 1
+    Its methods give the tallies of this shard, and take those of the whole hosts.
+    """
+
+    def __init__(self, blocks: _Blocks, is_repeat: np.ndarray):
+        self._blocks, self._repeats = blocks, np.flatnonzero(is_repeat)
+        self._covered = blocks.covered_by(self._repeats)
+        self._unique_excess = blocks.is_running * (blocks.words - 2 * self._covered)
+
+    def slots(self) -> Tally:
+        """The covered words and all words of each slot."""
+        return Tally.of(self._blocks.slots, self._covered, self._blocks.words)
+
+    def articles(self, slots: Tally) -> np.ndarray:
+        """Whether each block is inside its page's article.
+
+        Running text weighs by how unique its slot is on the whole host, so a copied article is found too.
+        """
+        blocks = self._blocks
+        covered, words = slots.at(blocks.slots)
+        weights = blocks.is_running * blocks.words * np.maximum(1 - covered / words, _WEIGHT_OF_REPEATS)
+        is_inside = np.zeros(len(weights), bool)
+        for number, landmarks in enumerate(blocks.outlines.landmarks):
+            own = blocks.of_page(number)
+            for part in _find_article(blocks.outlines.blocks[own], landmarks, weights[own].tolist()):
+                is_inside[own][part] = True
+        return is_inside
+
+    def evidence(self, is_inside: np.ndarray) -> Tally:
+        """The original pages of each slot, host and repeat, and a slot's covered and all words on them.
+
+        A page is original if most of its own article is unique. Copies are never evidence.
+        """
+        blocks = self._blocks
+        is_original = np.bincount(blocks.pages, self._unique_excess * is_inside, blocks.page_count) > 0
+        keys = np.concatenate([blocks.slots, blocks.hosts, blocks.runs[self._repeats]])
+        pages = np.concatenate([blocks.pages, blocks.pages, blocks.page_of_run[self._repeats]])
+        counts = np.zeros((3, len(keys)), np.int64)
+        counts[0] = _is_first_on_page(keys, pages)
+        counts[1:, : len(blocks.slots)] = self._covered, blocks.words
+        return Tally.of(keys, *(counts * is_original[pages]))
+
+    def extract(self, is_inside: np.ndarray, evidence: Tally) -> Columns:
+        """Each page's text, and how many of its blocks are boilerplate."""
+        blocks, is_template = self._blocks, self._templates(is_inside, evidence)
+        outlines = blocks.outlines
+        is_left, of_blocks, texts = ~(is_template | outlines.blocks["is_furniture"]), outlines.texts(), []
+        for number, landmarks in enumerate(outlines.landmarks):
+            own = blocks.of_page(number)
+            if landmarks:
+                kept = np.flatnonzero(is_inside[own] & is_left[own])
+            else:
+                kept = _unmarked_article(outlines.blocks[own], is_inside[own], is_left[own])
+            texts.append("\n\n".join(of_blocks[at] for at in (own.start + kept).tolist()))
+        return texts, np.bincount(blocks.pages[is_template], minlength=len(texts))
+
+    def _templates(self, is_inside: np.ndarray, evidence: Tally) -> np.ndarray:
+        blocks = self._blocks
+        of_slots = evidence.at(blocks.slots)
+        in_template_slot = np.where(
+            is_inside,
+            _SLOT_IN_ARTICLE.is_met(*of_slots) & (2 * self._covered >= blocks.words),
+            _SLOT_AROUND_ARTICLE.is_met(*of_slots),
         )
-        of_runs = np.zeros(len(self._intervals), np.int64)
-        of_runs[self._recurring] = pages[self._intervals[self._recurring]]
-        return covering_maximum(of_runs, self._min_run)[self._is_word]
+
+        originals = np.zeros(blocks.page_count, np.int64)
+        originals[blocks.pages] = evidence.at(blocks.hosts)[0]
+        support = evidence.at(blocks.runs[self._repeats])[0]
+        is_common = _BLOCK_IN_ANY_SLOT.is_met(support, support, originals[blocks.page_of_run[self._repeats]])
+        is_everywhere = blocks.covered_by(self._repeats[is_common]) == blocks.words
+        return (in_template_slot | is_everywhere) & ~(is_inside & blocks.is_title)
 
 
-def _distinct_pages(groups: np.ndarray, pages: np.ndarray, group_count: int) -> np.ndarray:
-    """On how many pages each group occurs. The pages are given in rising order."""
+def _is_first_on_page(groups: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """Whether each member is its group's first on its page. A group's pages are given in rising order."""
     order = np.argsort(groups, kind="stable")
-    return np.bincount(groups[order][starts_run(groups[order], pages[order])], minlength=group_count)
+    is_first = np.empty(len(order), bool)
+    is_first[order] = starts_run(groups[order], pages[order])
+    return is_first

@@ -70,6 +70,33 @@ def test_repetition_alone_finds_each_hosts_template(spark, conf):
         assert texts_of(spark, rows) == expected
 
 
+def test_a_split_host_is_judged_by_all_its_pages(spark):
+    # The pages are made up for the test. Their scripts leave one or two of them to a part.
+    random = Random(3)
+    notice, appeal, script = prose(random, 12), prose(random, 9), f"<script>{'x' * 4000}</script>"
+    articles = [[prose(random, words) for words in (5, 40, 50)] for _ in range(24)]
+    articles.append(articles[5])
+    rows = [(-1, "http://a.example/empty", None)]
+    for number, (title, first, second) in enumerate(articles):
+        of_section = f"<div class=k>{notice}</div>" if number < 3 else ""
+        page = f"{script}<article><h1>{title}</h1><p>{first}</p>{of_section}<p>{second}<p>{appeal}</article>"
+        rows.append((number, f"http://a.example/{number}", page))
+    pages = frame(spark, rows, PAGES.schema)
+    with settings(spark, {SHARD_BYTES.key: 6000}):
+        split = rows_of(extract_main_text(pages))
+    assert [row[2] for row in split] == ["", *map("\n\n".join, articles)]
+    assert split == rows_of(extract_main_text(pages))
+
+
+def test_split_hosts_without_words_or_with_repeats_only_between_them(spark):
+    random = Random(4)
+    lead, bodies = prose(random, 12), [prose(random, 40) for _ in range(4)]
+    pages = [*(f"<div class=a>{lead}</div><p>{body}</p>" for body in bodies), "<br>" * 90, "x" + " " * 300]
+    with settings(spark, {SHARD_BYTES.key: 200}):
+        found = texts_of(spark, [(n, f"http://{n}.example/", page) for n, page in enumerate(pages)])
+    assert found == list(enumerate([*(f"{lead}\n\n{body}" for body in bodies), "", "x"]))
+
+
 def test_repeats_on_other_hosts_do_not_count(spark):
     random = Random(2)
     lead, bodies = prose(random, 12), [prose(random, 40) for _ in range(12)]
