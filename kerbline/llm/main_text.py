@@ -76,14 +76,15 @@ def extract_main_text(pages: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text`` and ``n_template_blocks``, those cut as repeats.
 
     The text is the article's blocks in page order, joined by two newlines, without menus, headers,
-    footers, sidebars, notices, adverts, forms, scripts, styles, markup and comments.
+    footers, sidebars, notices, adverts, forms, scripts, styles, markup and comments. An article may be
+    spread over sibling elements that are marked as articles, as in a live blog.
 
     A host that doesn't fit a shard is split by a hash of its pages. Each part has a suffix array of its
     own, and their counts are summed, so the split changes no result. Small hosts share a task.
 
     Null or empty html gives an empty text. Pages without a host in their URL count as one host. Every
     row is returned, also a repeated one or one without an id. Copies of a page never make its article
-    boilerplate. Of equally good articles the first is taken. A page of any length is
+    boilerplate. Of equally good articles that aren't siblings the first is taken. A page of any length is
     read whole, other columns are ignored, and an empty table gives no rows.
     """
     url, html = F.col("url").cast("string"), F.col("html").cast("binary")
@@ -211,16 +212,33 @@ def _unmarked_article(blocks: np.ndarray, is_inside: np.ndarray, is_left: np.nda
     return left[(left >= inside.min(initial=title)) & (left <= last)]
 
 
-def _find_article(blocks: np.ndarray, landmarks: list[Landmark], weights: list[float]) -> list[slice]:
-    """The blocks of the weightiest landmark, or else of the element whose own blocks weigh most."""
+def _find_article(
+    blocks: np.ndarray, landmarks: list[Landmark], weights: list[float], unique_excess: list[int]
+) -> list[slice]:
+    """The blocks of the article's landmarks, or else of the element whose own blocks weigh most."""
     if landmarks:
-        return [max((slice(one.first, one.stop) for one in landmarks), key=lambda part: sum(weights[part]))]
+        return [slice(one.first, one.stop) for one in _story(landmarks, weights, unique_excess)]
     totals: Counter[tuple[int, int]] = Counter()
     for first, stop, weight in zip(blocks["first"].tolist(), blocks["stop"].tolist(), weights):
         totals[first, stop] += weight
     return [slice(*max(totals, key=totals.get, default=(0, 0)))]
 
 
+def _story(landmarks: list[Landmark], weights: list[float], unique_excess: list[int]) -> list[Landmark]:
+    """The weightiest landmark, and those with its parent or its slot whose text is mostly unique.
+
+    If the weightiest is a copy itself, repetition tells nothing, and all in its slot are taken.
+    """
+
+    def is_unique(one: Landmark) -> bool:
+        return sum(unique_excess[one.first : one.stop]) > 0
+
+    best = max(landmarks, key=lambda one: sum(weights[one.first : one.stop]))
+    is_copy = not is_unique(best)
+    siblings = (one for one in landmarks if one.parent == best.parent or one.slot == best.slot)
+    return [one for one in siblings if is_unique(one) or (is_copy and one.slot == best.slot)]
+
+
 class _Blocks:
     """The blocks of a shard's pages as arrays, and a hash of every run of tokens within a page."""
 
@@ -292,7 +310,8 @@ class _Repeats:
         is_inside = np.zeros(len(weights), bool)
         for number, landmarks in enumerate(blocks.outlines.landmarks):
             own = blocks.of_page(number)
-            for part in _find_article(blocks.outlines.blocks[own], landmarks, weights[own].tolist()):
+            measures = weights[own].tolist(), self._unique_excess[own].tolist()
+            for part in _find_article(blocks.outlines.blocks[own], landmarks, *measures):
                 is_inside[own][part] = True
         return is_inside
 

@@ -126,15 +126,34 @@ def test_markup_removes_what_repeats_nowhere(spark):
     ]
 
 
+@pytest.mark.parametrize("entry", ["<article>{}</article>", "<div><article>{}</article></div>"])
+def test_a_story_in_sibling_articles_is_kept_whole(spark, entry):
+    # The pages and their reader comments are made up for the test.
+    random = Random(5)
+    teaser, stories = prose(random, 15), [[prose(random, words) for words in (20, 50, 30)] for _ in range(6)]
+    stories.append(stories[5])
+    rows = []
+    for number, story in enumerate(stories):
+        entries = "".join(map(entry.format, [*story, teaser] if number < 3 else story))
+        comment = f"<article class=comment>{prose(random, 25)}</article>"
+        elsewhere = f"<section><article>{prose(random, 25)}</article></section>"
+        rows.append((number, f"http://a.example/{number}", entries + comment + elsewhere))
+    expected = list(enumerate(map("\n\n".join, stories)))
+    assert texts_of(spark, rows) == expected
+    with settings(spark, {SHARD_BYTES.key: 2000}):
+        assert texts_of(spark, rows) == expected
+
+
 def test_odd_long_and_repeated_rows_and_clashing_columns(spark):
     long = " ".join(map(str, range(400_000)))
+    in_parts = "<article>one two</article><article>three four</article>"
     cases = [
         (1, None, None, ""),
         (2, "", "", ""),
         (3, "no host", "plain text", "plain text"),
         (4, "http://a.example/", "<nav>Menu</nav><article></article>", ""),
         (5, "http://a.example/", "<div>" * 5000 + long, long),
-        (6, "http://b.example/", "<article>one two</article><article>three four</article>", "one two"),
+        (6, "http://b.example/", in_parts, "one two\n\nthree four"),
         *[(None, "http://c.example/", "<h2>The same</h2><p>page again</p>", "The same\n\npage again")] * 9,
     ]
     pages = with_clashing_columns(frame(spark, [case[:3] for case in cases], PAGES.schema))
