@@ -10,6 +10,7 @@ popular pivot nor countless copies of a vector fill a task, and no file has to b
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import offsets_of
+from kerbline.llm.arrays import offsets_of, run_offsets
 from kerbline.llm.tasks import Columns, map_batches, map_groups, task_count
 from kerbline.settings import Setting
 from kerbline.storage import stored
@@ -84,7 +85,8 @@ class PermutationIndex:
         Repeated rows count once. A query gets all rows if there are fewer than ``neighbours``.
 
         The number of candidates isn't capped. A segment is reranked in footrule order, in waves that
-        double in size, until a whole wave adds nothing to the query's nearest or no row is left. An
+        double in size, until a whole wave adds nothing to the query's nearest or no row is left. Rows at
+        one footrule distance take one place in a wave, so a group of copies can't end the search. An
         ``exhaustive`` search never stops early, and so is exact.
         """
         asked = _usable(queries, self.pivots.shape[1])
@@ -196,17 +198,26 @@ def _search_segment(meeting: dict[str, bytes], neighbours: int, exhaustive: bool
         footrule = prefix * (prefix + 1) - 2 * agreement.astype(np.int64)
         candidates = np.sort(footrule * len(ids) + np.arange(len(ids))) % len(ids)
         others = candidates[ids[candidates] != query_id]
-        nearest, scores = _rerank(query, vectors, others, neighbours, exhaustive)
+        waves = _waves(others, footrule[others], _FIRST_WAVE_PER_NEIGHBOUR * neighbours)
+        nearest, scores = _rerank(query, vectors, waves, neighbours, exhaustive)
         found.append((np.full(len(nearest), query_id), ids[nearest], scores))
     return found
 
 
+def _waves(candidates: np.ndarray, footrule: np.ndarray, first: int) -> Iterator[np.ndarray]:
+    """The candidates at the ``first`` smallest distances, then at as many more as all waves before."""
+    cuts = run_offsets(footrule)
+    seen, wanted = 0, first
+    while len(bounds := cuts[seen : wanted + 1]) > 1:
+        yield candidates[bounds[0] : bounds[-1]]
+        seen, wanted = wanted, 2 * wanted
+
+
 def _rerank(
-    query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, neighbours: int, exhaustive: bool
+    query: np.ndarray, vectors: np.ndarray, waves: Iterator[np.ndarray], neighbours: int, exhaustive: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    nearest, scores = candidates[:0], np.zeros(0)
-    seen, wanted = 0, _FIRST_WAVE_PER_NEIGHBOUR * neighbours
-    while len(wave := candidates[seen:wanted]):
+    nearest, scores = np.zeros(0, np.int64), np.zeros(0)
+    for wave in waves:
         known = len(nearest)
         nearest = np.concatenate([nearest, wave])
         scores = np.concatenate([scores, np.sqrt(((vectors[wave] - query) ** 2).sum(axis=1))])
@@ -214,5 +225,4 @@ def _rerank(
         nearest, scores = nearest[best], scores[best]
         if best.max() < known and not exhaustive:
             break
-        seen, wanted = wanted, 2 * wanted
     return nearest, scores

@@ -67,6 +67,16 @@ def test_among_many_copies_the_smallest_ids_are_nearest(spark):
     assert_rows(found, [(3, 1, 0, 0.0), (3, 2, 6, 0.0), (300, 1, 0, 0.0), (300, 2, 3, 0.0)])
 
 
+def test_a_group_of_copies_does_not_hide_the_rows_behind_it(spark):
+    points = np.random.default_rng(7).normal(size=(1500, 48)).astype(np.float32)
+    rows = list(enumerate([*points.tolist(), *[points[0].tolist()] * 1000]))
+    distances = (np.linalg.norm(points - point, axis=1) for point in points)
+    close = [vec_id for vec_id, to in enumerate(distances) if 10 < (to < to[0]).sum() < 60]
+    vectors = frame(spark, rows, EMBEDDINGS.schema)
+    found = PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id").isin(close)))
+    assert recall_of(rows_of(found), rows, close) > 0.99
+
+
 def test_unusable_and_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 100_000]
     rows = [(100, [3.0, 4.0]), (50, [3.0, 0.0]), (50, [3.0, 0.0]), (40, [3.0, 8.0]), (None, [3.0, 4.0])]
