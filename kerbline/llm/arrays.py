@@ -49,6 +49,26 @@ def count_by_part(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The positions of integers in rising order, with equal ones in the order given.
+
+    Numbers sort several times faster than positions by key, so each key carries its position in its low
+    bits. Keys that must give up bits for that are nearly sorted then, and a merge sort finishes them.
+    """
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    packed, position_bits = keys.astype(np.uint64), len(keys).bit_length()
+    packed -= packed[keys.argmin()]
+    lost_bits = max(int(packed.max()).bit_length() + position_bits - 64, 0)
+    packed >>= lost_bits
+    packed <<= position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << position_bits) - 1
+    order = packed.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
 def starts_run(*keys: np.ndarray) -> np.ndarray:
     """Whether each element is the first, or differs in some key from the one before."""
     is_first = np.zeros(len(keys[0]), bool)

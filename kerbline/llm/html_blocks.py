@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -43,6 +46,23 @@ _FURNITURE_WORDS = frozenset(
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_SPACE, _TAG, _CODE = r"[ \t\n\r\f]", "[a-zA-Z][-:a-zA-Z0-9]*", "(?ai:script|style)"
+_KEY, _VALUE = r"""[^\s"'/<=>]+""", r"""'[^']*'|"[^"]*"|[^\s"'=>][^\s>]*"""
+_ATTRIBUTE = re.compile(f"({_KEY})(?:=({_VALUE}))?")
+
+# Text and what follows it: an end tag, a start tag, markup that shows nothing, or else the rest of the page.
+_TEXT_AND_MARKUP = re.compile(
+    rf"""([^<]*) (?:
+        </({_TAG})>
+        | <(?!{_CODE}[\s>]) ({_TAG}) ((?:{_SPACE}+{_KEY}(?:=(?:{_VALUE}))?)*) {_SPACE}* (/?)>
+        | <(?P<code>{_CODE}) (?:{_SPACE}+{_KEY}(?:=(?:{_VALUE}))?)* {_SPACE}*> .*? </\s*(?ai:(?P=code))\s*>
+        | <!--.*?--\s*>
+        | <(?:!(?!--)|\?)[^>]*>
+        | (.*)
+    )""",
+    re.DOTALL | re.VERBOSE,
+)
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -82,22 +102,53 @@ def parse_page(html: str) -> Page:
     """The blocks in page order, with references decoded and white space reduced to single spaces."""
     reader = _Reader()
     # Browsers take a marked section for a comment, whereas the parser rejects unknown ones.
-    reader.feed(html.replace("<![", "<!_["))
-    reader.close()
+    reader.read(html.replace("<![", "<!_["))
     return reader.page()
 
 
+def _attributes(written: str) -> Iterator[tuple[str, str]]:
+    for key, value in _ATTRIBUTE.findall(written):
+        yield key.lower(), unescape(value[1:-1] if value.startswith(("'", '"')) else value)
+
+
+@lru_cache(maxsize=4096)
+def _meaning(tag: str, names: str) -> tuple[bytes, bool, bool]:
+    """What an element of these names adds to its slot, and whether they mark a header, and furniture."""
+    words = [] if tag == "body" else [word.lower() for word in _NAME_PART.findall(names)]
+    return (
+        " ".join([tag, *words[:1]]).encode(),
+        tag == "header" or "header" in words or "banner" in words,
+        tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words),
+    )
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self._open = Element("", 0, None, 0)
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: defaultdict[str, int] = defaultdict(int)
         self._elements = [self._open]
         self._landmarks: dict[str, list[Element]] = {"article": [], "main": []}
         self._blocks: list[Block] = []
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
 
+    def read(self, html: str) -> None:
+        """One pattern cuts up regular markup. The far slower tolerant parser goes on where that ends."""
+        for token in _TEXT_AND_MARKUP.finditer(html):
+            text, ended, begun, attributes, is_empty, _, rest = token.groups()
+            if text:
+                self.handle_data(unescape(text))
+            if begun:
+                self.handle_starttag(begun.lower(), _attributes(attributes) if attributes else ())
+                if is_empty:
+                    self.handle_endtag(begun.lower())
+            elif ended:
+                self.handle_endtag(ended.lower())
+            elif rest:
+                self.feed(rest)
+                self.close()
+
     def page(self) -> Page:
         while self._open.parent:
             self._end_element()
@@ -112,7 +163,7 @@ class _Reader(HTMLParser):
         )
         return Page(self._blocks, articles or mains)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attrs: Iterable[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS:
             while tag in _ENDED_BY.get(self._open.tag, ()):
                 self._end_element()
@@ -139,21 +190,22 @@ class _Reader(HTMLParser):
             self._linked += self._in_link * len(data)
 
     def _begin_element(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent = self._open
-        is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
+        parent, is_hidden, names = self._open, False, ""
+        if attributes:
+            is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
+            names = " ".join([attributes.get(name) or "" for name in ("class", "id", "role")])
         is_unseen = parent.is_unseen or tag in _UNSEEN_TAGS or bool(is_hidden and tag != "body")
         if tag in _BLOCK_TAGS and not parent.is_unseen:
             self._end_block()
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        words = [] if tag == "body" else [word.lower() for word in _NAME_PART.findall(names)]
+        label, marks_header, marks_furniture = _meaning(tag, names)
         landmark = tag if tag in self._landmarks else attributes.get("role")
 
-        slot = crc32(" ".join([tag, *words[:1]]).encode(), parent.slot)
-        element = Element(tag, slot, parent, len(self._blocks), is_unseen=is_unseen)
+        element = Element(tag, crc32(label, parent.slot), parent, len(self._blocks))
+        element.is_unseen = is_unseen
         element.is_in_article = parent.is_in_article or landmark in self._landmarks
-        is_header = not element.is_in_article and (tag == "header" or "header" in words or "banner" in words)
+        is_header = marks_header and not element.is_in_article
         element.is_in_header = parent.is_in_header or is_header
-        element.is_furniture = is_header or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+        element.is_furniture = is_header or marks_furniture
         self._open = element
         self._open_tags[tag] += 1
         self._elements.append(element)
@@ -178,7 +230,7 @@ class _Reader(HTMLParser):
         self._open = element.parent
 
     def _end_block(self) -> None:
-        if self._open.is_unseen:
+        if self._open.is_unseen or not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
             self._blocks.append(Block(text, self._open, is_link=2 * self._linked > len(text)))

@@ -19,14 +19,24 @@ from collections import Counter
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import GOLDEN, covering_maximum, mix, offsets_of, owners_of, starts_run
+from kerbline.llm.arrays import (
+    GOLDEN,
+    covering_maximum,
+    mix,
+    offsets_of,
+    owners_of,
+    run_offsets,
+    stable_order,
+    starts_run,
+)
 from kerbline.llm.outlines import PACKED_OUTLINES, Landmark, Outlines, compressed, decompressed
 from kerbline.llm.suffix_arrays import suffix_array
 from kerbline.llm.tallies import Tally, summed_tallies
@@ -38,7 +48,7 @@ from kerbline.llm.tasks import (
     row_bytes,
     task_count,
 )
-from kerbline.llm.texts import Texts, ngram_hashes
+from kerbline.llm.texts import Texts
 from kerbline.llm.url_filter import url_host
 from kerbline.storage import lookup_table, stored, stored_briefly
 
@@ -175,7 +185,8 @@ def _count_runs(shard: dict, hash_range: int, min_run: int) -> Tally:
 def _mark_repeats(shard: dict, min_run: int) -> Columns:
     blocks = _Blocks(Outlines.unpack(shard), min_run)
     totals = b"".join(shard[f"runs_{number}"] or b"" for number in range(_HASH_RANGES))
-    is_repeat = Tally.from_bytes(totals, width=1).at(blocks.runs)[0] > 1
+    repeated = pa.array(Tally.from_bytes(totals, width=1).keys)
+    is_repeat = pc.is_in(blocks.runs, repeated).to_numpy(zero_copy_only=False) & blocks.is_within_page
     slots = _Repeats(blocks, is_repeat).slots()
     return [shard["shard"]], [np.packbits(is_repeat).tobytes()], [slots.to_bytes()]
 
@@ -240,7 +251,10 @@ def _story(landmarks: list[Landmark], weights: list[float], unique_excess: list[
 
 
 class _Blocks:
-    """The blocks of a shard's pages as arrays, and a hash of every run of tokens within a page."""
+    """The blocks of a shard's pages as arrays, and a hash of the run that starts at each of their tokens.
+
+    Only the runs that end within their page count.
+    """
 
     def __init__(self, outlines: Outlines, min_run: int):
         blocks = outlines.blocks
@@ -252,36 +266,46 @@ class _Blocks:
         # Tokens are salted by host, so no match crosses hosts.
         self.hosts = outlines.hosts.view(np.uint64)[self.pages]
         self.slots = mix(blocks["slot"].astype(np.uint64) * GOLDEN + self.hosts)
-        vocabulary, offsets = Texts.of(outlines.vocabulary), offsets_of(self.words)
-        words = vocabulary.hashes(vocabulary.words()).take(outlines.words)
-        words += np.repeat(self.hosts, self.words)
-        marks = np.column_stack([self.slots, mix(self.slots)]).ravel()
-        places = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
-        self._stream, self._first_words = np.insert(words, places, marks), offsets[:-1]
-        self._is_word = np.insert(np.ones(len(words), bool), places, False)
-
-        tokens = np.diff(offsets_of(self.words + 2)[self._page_offsets])
-        self.runs, self._run_starts = ngram_hashes(self._stream, tokens, min_run)
-        self.page_of_run = owners_of(np.maximum(tokens - min_run + 1, 0))
+        offsets = offsets_of(self.words + 2)
+        self._openings, closings = offsets[:-1], offsets[1:] - 1
+        self._is_word = np.ones(offsets[-1], bool)
+        self._is_word[self._openings] = self._is_word[closings] = False
+        self._stream = np.empty(offsets[-1], np.uint64)
+        vocabulary = Texts.of(outlines.vocabulary)
+        self._stream[self._is_word] = vocabulary.hashes(vocabulary.words()).take(outlines.words)
+        self._stream += np.repeat(self.hosts, self.words + 2)
+        self._stream[self._openings], self._stream[closings] = self.slots, mix(self.slots)
+
+        # Runs share a tally with slots, so the hash of a one-token run must differ from its token.
+        self.runs, self.is_within_page = self._stream + GOLDEN, np.ones(offsets[-1], bool)
+        self._token_offsets = offsets[self._page_offsets]
+        for step in range(1, min_run):
+            self.runs *= GOLDEN
+            self.runs[:-step] += self._stream[step:]
+            self.is_within_page[self._token_offsets[self._token_offsets >= step] - step] = False
+
+    @cached_property
+    def page_of_run(self) -> np.ndarray:
+        return owners_of(np.diff(self._token_offsets))
 
     def of_page(self, page: int) -> slice:
-        return slice(*self._page_offsets[page : page + 2])
+        return slice(*self._page_offsets[page : page + 2].tolist())
 
     def run_pages(self) -> np.ndarray:
         """For one run of each interval of the suffix array the pages that it spans, and else 0."""
-        intervals = suffix_array(self._stream, self._min_run)[1][self._run_starts]
-        pairs = np.sort(intervals * self.page_count + self.page_of_run)
-        pages = np.bincount(pairs[starts_run(pairs)] // self.page_count)
-        chosen, numbers = np.zeros(len(pages), np.int64), np.arange(len(intervals))
-        chosen[intervals] = numbers
-        return (pages[intervals] * (chosen[intervals] == numbers)).astype(np.int32)
+        order, intervals = suffix_array(self._stream, self._min_run)
+        order = order[self.is_within_page[order]]
+        intervals, pages = intervals[order], np.zeros(len(self.runs), np.int32)
+        firsts, is_new_page = run_offsets(intervals)[:-1], starts_run(intervals, self.page_of_run[order])
+        pages[order[firsts]] = np.add.reduceat(is_new_page, firsts, dtype=np.int32)
+        return pages
 
     def covered_by(self, runs: np.ndarray) -> np.ndarray:
-        """How many words of each block lie in the runs of these numbers."""
+        """How many words of each block lie in the runs that start at these tokens."""
         is_start = np.zeros(len(self._stream), bool)
-        is_start[self._run_starts[runs]] = True
-        is_covered = covering_maximum(is_start, self._min_run)[self._is_word]
-        return np.add.reduceat(is_covered, self._first_words, dtype=np.int64)
+        is_start[runs] = True
+        is_covered = covering_maximum(is_start, self._min_run) & self._is_word
+        return np.add.reduceat(is_covered, self._openings, dtype=np.int64)
 
 
 class _Repeats:
@@ -333,15 +357,14 @@ class _Repeats:
         """Each page's text, and how many of its blocks are boilerplate."""
         blocks, is_template = self._blocks, self._templates(is_inside, evidence)
         outlines = blocks.outlines
-        is_left, of_blocks, texts = ~(is_template | outlines.blocks["is_furniture"]), outlines.texts(), []
+        is_left, is_kept = ~(is_template | outlines.blocks["is_furniture"]), np.zeros_like(is_inside)
         for number, landmarks in enumerate(outlines.landmarks):
             own = blocks.of_page(number)
             if landmarks:
-                kept = np.flatnonzero(is_inside[own] & is_left[own])
+                is_kept[own] = is_inside[own] & is_left[own]
             else:
-                kept = _unmarked_article(outlines.blocks[own], is_inside[own], is_left[own])
-            texts.append("\n\n".join(of_blocks[at] for at in (own.start + kept).tolist()))
-        return texts, np.bincount(blocks.pages[is_template], minlength=len(texts))
+                is_kept[own][_unmarked_article(outlines.blocks[own], is_inside[own], is_left[own])] = True
+        return outlines.texts(is_kept), np.bincount(blocks.pages[is_template], minlength=blocks.page_count)
 
     def _templates(self, is_inside: np.ndarray, evidence: Tally) -> np.ndarray:
         blocks = self._blocks
@@ -362,7 +385,7 @@ class _Repeats:
 
 def _is_first_on_page(groups: np.ndarray, pages: np.ndarray) -> np.ndarray:
     """Whether each member is its group's first on its page. A group's pages are given in rising order."""
-    order = np.argsort(groups, kind="stable")
+    order = stable_order(groups)
     is_first = np.empty(len(order), bool)
     is_first[order] = starts_run(groups[order], pages[order])
     return is_first

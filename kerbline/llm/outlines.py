@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from kerbline.llm.arrays import as_lists, offsets_of
 from kerbline.llm.html_blocks import Block, Page, parse_page
@@ -60,19 +61,19 @@ class Outlines:
             _from_planes(decompressed(row["hosts"]), np.dtype(np.int64)),
             _from_planes(decompressed(row["blocks"]), _BLOCK),
             [[*map(Landmark._make, page)] for page in json.loads(decompressed(row["landmarks"]))],
-            _split(decompressed(row["vocabulary"])),
+            _from_front_coded(row["vocabulary"]),
             _from_planes(decompressed(row["words"]), np.dtype(np.int32)),
         )
 
     def pack(self) -> list[bytes]:
         """The fields of ``PACKED_OUTLINES``."""
-        vocabulary = _joined(self.vocabulary, [len(self.vocabulary)])[0].encode()
         structure = _planes(self.hosts), _planes(self.blocks), json.dumps(self.landmarks).encode()
-        return [compressed(field) for field in (*structure, vocabulary, _planes(self.words))]
+        return [*map(compressed, structure), _front_coded(self.vocabulary), compressed(_planes(self.words))]
 
-    def texts(self) -> list[str]:
-        """The text of each block."""
-        return _joined(self.vocabulary.take(self.words), self.blocks["words"])
+    def texts(self, is_kept: np.ndarray) -> pa.Array:
+        """The kept blocks of each page, joined by two newlines."""
+        blocks = _joined(self.vocabulary.take(self.words), self.blocks["words"], " ").filter(is_kept)
+        return _joined(blocks, np.bincount(self.blocks["page"][is_kept], minlength=len(self.hosts)), "\n\n")
 
 
 def compressed(plain: bytes) -> bytes:
@@ -93,6 +94,18 @@ def _from_planes(planes: bytes, dtype: np.dtype) -> np.ndarray:
     return np.column_stack(list(rows)).view(dtype).ravel()
 
 
+def _front_coded(words: pa.Array) -> bytes:
+    """Each word without the beginning that it shares with the one before, as a Parquet column."""
+    packed, table = pa.BufferOutputStream(), pa.table({"word": words})
+    encoding = {"use_dictionary": False, "column_encoding": "DELTA_BYTE_ARRAY"}
+    pq.write_table(table, packed, compression="zstd", compression_level=3, write_statistics=False, **encoding)
+    return packed.getvalue().to_pybytes()
+
+
+def _from_front_coded(packed: bytes) -> pa.Array:
+    return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)["word"].combine_chunks()
+
+
 def _numbered(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct words, sorted by frequency and spelling to compress well, and each word's number."""
     encoded = words.dictionary_encode()
@@ -119,5 +132,5 @@ def _split(text: bytes) -> pa.Array:
     return pc.split_pattern(pa.array([text or None], pa.string()), " ").flatten()
 
 
-def _joined(words: pa.Array, counts: np.ndarray) -> list[str]:
-    return pc.binary_join(as_lists(words, offsets_of(counts)), " ").to_pylist()
+def _joined(parts: pa.Array, counts: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(as_lists(parts, offsets_of(counts)), separator)

@@ -5,18 +5,18 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from kerbline.llm.arrays import starts_run
+from kerbline.llm.arrays import stable_order, starts_run
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort all suffixes by their first ``depth`` symbols, by prefix doubling.
 
     Returns the positions in suffix order, and each position's interval: suffixes have the same one
-    exactly if their longest common prefix reaches ``depth``.
+    exactly if their longest common prefix reaches ``depth``. Within an interval, positions rise.
     """
     keys, sorted_to = symbols, 1
     while True:
-        order = np.argsort(keys)
+        order = stable_order(keys)
         intervals = np.empty(len(keys), np.int64)
         intervals[order] = np.cumsum(starts_run(keys[order]))
         if sorted_to >= depth:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbline.llm.arrays import owners_of, run_offsets
+from kerbline.llm.arrays import owners_of, run_offsets, stable_order
 from kerbline.llm.parcels import Parcels
 from kerbline.llm.tasks import Columns
 
@@ -24,7 +24,7 @@ class Tally:
     @classmethod
     def of(cls, keys: np.ndarray, *counts: np.ndarray) -> Tally:
         """The sums of each array of counts by key."""
-        order = np.argsort(keys)
+        order = stable_order(keys)
         firsts = run_offsets(keys[order])[:-1]
         sums = [np.add.reduceat(row[order], firsts, dtype=np.int64) for row in counts]
         return cls(keys[order[firsts]], np.array(sums))
@@ -40,7 +40,7 @@ class Tally:
 
     def at(self, keys: np.ndarray) -> np.ndarray:
         """The counts of these keys, with zeros for unknown ones."""
-        order, places = np.argsort(keys), np.empty(len(keys), np.int64)
+        order, places = stable_order(keys), np.empty(len(keys), np.int64)
         places[order] = np.searchsorted(self.keys, keys[order])
         is_known = np.pad(self.keys, (0, 1))[places] == keys
         return np.pad(self.counts, ((0, 0), (0, 1)))[:, places] * is_known
@@ -68,7 +68,7 @@ def summed_tallies(
 
     def answer(arrived: pa.RecordBatch) -> Columns:
         _, origins, keys, *counts = (column.to_numpy() for column in arrived.columns)
-        order = np.argsort(keys)
+        order = stable_order(keys)
         cuts = run_offsets(keys[order])
         totals = np.array([np.add.reduceat(row[order], cuts[:-1]) for row in counts])
         groups = owners_of(np.diff(cuts))

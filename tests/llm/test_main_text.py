@@ -2,12 +2,16 @@ from __future__ import annotations
 
 import html
 import re
+from html.parser import HTMLParser
 from random import Random
 
+import numpy as np
 import pytest
 
+from kerbline.llm.arrays import stable_order
 from kerbline.llm.html_blocks import parse_page
 from kerbline.llm.main_text import extract_main_text
+from kerbline.llm.outlines import PACKED_OUTLINES, Outlines, compressed
 from kerbline.llm.queries import page_main_texts
 from kerbline.llm.tables import PAGES
 from kerbline.llm.tasks import SHARD_BYTES
@@ -55,6 +59,53 @@ def test_blocks_of_visible_text(page, blocks):
     assert [block.text for block in parse_page(page).blocks] == blocks
 
 
+def test_only_irregular_markup_reaches_the_slow_parser(monkeypatch):
+    fed, feed = [], HTMLParser.feed
+    monkeypatch.setattr(HTMLParser, "feed", lambda parser, rest: fed.append(rest) or feed(parser, rest))
+    regular = """<!DOCTYPE html><script async src=a.js>if (a<b) x='</p>'</script><!-- <p>no -->
+        <DIV data-x='1>2' class="k">a &amp; <a href=/b/>b</a><br/>c</DIV>d"""
+    assert [block.text for block in parse_page(regular).blocks] == ["a & b c", "d"]
+    assert fed == []
+    irregular = "< e<p>f"
+    assert [block.text for block in parse_page(regular + irregular).blocks] == ["a & b c", "d< e", "f"]
+    assert fed == [irregular]
+
+
+def test_a_page_reads_the_same_behind_irregular_markup():
+    def outline(markup: str) -> tuple[list, list]:
+        page = parse_page(markup)
+        blocks = [(one.text, one.element.slot, one.is_link, one.is_furniture) for one in page.blocks]
+        return blocks, [(one.first, one.stop, one.slot) for one in page.landmarks]
+
+    # The markup, broken pieces included, is made up for the test.
+    pieces = """<p>|</p>|<P CLASS=Ad>|<div id='a>b' class="x&#45;nav">|</div>|<div/>|<div hidden>|<li id=a/>
+        |<p style="display:none">|<div role=main>|<article>|</article>|<header>|<h1>|<a href=x>|</a>|<hr />
+        |<script>|</SCRIPT >|<style a="b">|</style>|<script/>|<!--|-->|<!x>|<?x>|<p a = b>|<p a="|<|>
+        |&am|p;|&#233|one| two """.split("|")
+    random = Random(6)
+    for _ in range(2000):
+        markup = "".join(random.choices(pieces, k=12))
+        assert outline(markup) == outline(f"</b >{markup}"), markup
+
+
+@pytest.mark.parametrize("dtype", [np.uint8, np.int32, np.int64, np.uint64])
+def test_stable_order_keeps_ties_and_tells_close_keys_apart(dtype):
+    least, most = np.iinfo(dtype).min, np.iinfo(dtype).max
+    values = np.array([least, least + 1, 0, 1, 2, most - 1, most], dtype)
+    for count in (0, 1, 2, 1024, 3000):
+        keys = np.random.default_rng(count).choice(values, count)
+        assert stable_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+
+
+def test_packed_outlines_are_small_and_lose_no_word():
+    text = prose(Random(7), 30_000)
+    outlines = Outlines.parse(np.zeros(2, np.int64), [text.encode(), None])
+    packed = dict(zip(PACKED_OUTLINES.split()[::2], outlines.pack()))
+    spelt_out = compressed(" ".join(outlines.vocabulary.to_pylist()).encode())
+    assert len(packed["vocabulary"]) < 0.9 * len(spelt_out)
+    assert Outlines.unpack(packed).texts(np.ones(1, bool)).to_pylist() == [text, ""]
+
+
 @pytest.mark.parametrize("conf", [{}, {**AS_IF_LARGE, SHARD_BYTES.key: 60_000}])
 def test_repetition_alone_finds_each_hosts_template(spark, conf):
     random = Random(1)
