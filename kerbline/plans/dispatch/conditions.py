taxi_query_sql: stop repeating work within a batch

Symptom: A batch with one late event read the status log three times and shuffled its answers twice, and every new condition started a Spark job of its own.
Evidence: On 1.4M ride events the log scans made up 2.0M of 8.27M rows read, two exceptAll each shuffled the same 93,945 rows, and 22 of 128 stages only tried a condition.
Fix: Keep the recalled statuses and the late taxis for the batch, take answers and withdrawals from one signed count, and try all new conditions in one job, singly only if it fails.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 967 -> 927 s, shuffle 2.00 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 13.81 -> 9.49 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2887 -> 2613 s, shuffle 11.70 -> 10.92 GB, spill 2.07 -> 1.30 GB, read 80.64 -> 55.32 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1185 -> 976 s, shuffle 2.05 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 14.87 -> 10.24 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -69,10 +69,16 @@ def faults_of(spark: SparkSession, conditions: Iterable[str | None]) -> dict[str
     moment = "2024-01-01T00:00:00Z"
     event = small_table(spark.newSession(), [(1, True, moment, moment, *[1] * 7)], RIDE_EVENTS.schema)
     trial = _in_scope(taxi_events(event, *_DETAILS, "driver_id").withColumn("as_of", F.col("event_time")))
-    return {condition: fault for condition in conditions if (fault := _fault_of(condition or "", trial))}
+    faults = {condition: _fault_of(condition or "", trial) for condition in conditions}
+    sound = [condition for condition, fault in faults.items() if not fault]
+    # One job tries them all. Only if it fails is each tried alone, to tell which are to blame.
+    if sound and _failure_of(sound, trial):
+        faults.update({condition: _failure_of([condition], trial) for condition in sound})
+    return {condition: fault for condition, fault in faults.items() if fault}
 
 
 def _fault_of(condition: str, trial: DataFrame) -> str | None:
+    """What is wrong with a text, as far as that shows without running it."""
     code = _COMMENT_OR_TEXT.sub(lambda part: " " if part[1] else "''", condition)
     if not code.strip():
         return "empty body"
@@ -84,14 +90,26 @@ def _fault_of(condition: str, trial: DataFrame) -> str | None:
         if {kind for _, kind in tested.dtypes} != {"boolean"}:
             return "not boolean"
         # An aggregate takes no aggregates, windows, generators or random values.
-        trial.agg(F.bool_or(_bracketed(condition))).collect()
-    except PySparkException as error:
-        return error.getCondition() or "not valid"
-    except Py4JJavaError:
-        return "fails when it is evaluated"
+        trial.agg(F.bool_or(_bracketed(condition)))
+    except (PySparkException, Py4JJavaError) as error:
+        return _reason_for(error)
+    return None
+
+
+def _failure_of(conditions: Iterable[str], trial: DataFrame) -> str | None:
+    try:
+        trial.agg(*(F.bool_or(_bracketed(condition)) for condition in conditions)).collect()
+    except (PySparkException, Py4JJavaError) as error:
+        return _reason_for(error)
     return None
 
 
+def _reason_for(error: PySparkException | Py4JJavaError) -> str:
+    if isinstance(error, PySparkException):
+        return error.getCondition() or "not valid"
+    return "fails when it is evaluated"
+
+
 def stream_taxi_queries(
     spark: SparkSession,
     rides: str,

@@ -104,9 +104,11 @@ def answer_from_statuses(
     Statuses that are still current are carried to the next step, and the others go to a log. Only a
     revision reads that, and before the oldest late request only for the taxis with a late event.
     """
-    late_taxis = step.rows.where(F.col("event_time") < instant_of(stretch.asked_since))
-    late_taxis = late_taxis.select("taxi_id", F.lit(True).alias("is_late")).distinct()
-    late_taxis = broadcast_if_small(late_taxis, late_taxis.count()) if stretch.is_revision else None
+    late_taxis = None
+    if stretch.since < stretch.asked_since:
+        late = step.rows.where(F.col("event_time") < instant_of(stretch.asked_since))
+        late_taxis = step.reuse(late.select("taxi_id", F.lit(True).alias("is_late")).distinct())
+        late_taxis = broadcast_if_small(late_taxis, late_taxis.count())
 
     def in_scope(rows: DataFrame, time: str) -> DataFrame:
         rows = rows.where(stretch.holds(time))
@@ -118,7 +120,8 @@ def answer_from_statuses(
     events = step.with_recalled("current", step.rows).withColumn("is_logged", F.lit(False))
     if stretch.is_revision:
         logged = step.logged("statuses", f"{step.rows.schema.toDDL()}, replaced_at timestamp")
-        recalled = in_scope(logged, "replaced_at").drop("replaced_at")
+        # These are counted, sampled and sorted, and each of those would scan the log again.
+        recalled = step.reuse(in_scope(logged, "replaced_at").drop("replaced_at"))
         events = union_all_columns(events, recalled.withColumn("is_logged", F.lit(True)))
     statuses = step.reuse(taxi_statuses(distinct_events(events, "taxi_id"), fit_on=events))
     is_past = F.coalesce(F.col("replaced_at") < instant_of(stretch.until), F.lit(False))

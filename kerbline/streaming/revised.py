@@ -8,6 +8,7 @@ folders as streams. Input that comes in order withdraws nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.streaming.carryover import CarryOver
 from kerbline.streaming.sinks import read_output
@@ -31,6 +32,10 @@ def revise(step: CarryOver, output: str, before: DataFrame | None, after: DataFr
     if before is None:
         step.emit(f"{output}/answers", after)
         return
-    before, after = step.reuse(before.select(*after.columns)), step.reuse(after)
-    step.emit(f"{output}/answers", after.exceptAll(before))
-    step.emit(f"{output}/withdrawn", before.exceptAll(after))
+    # One signed count gives the difference both ways, where two exceptAll would shuffle both sides twice.
+    columns = after.columns
+    signed = after.withColumn("_gain", F.lit(1)).union(before.select(*columns, F.lit(-1)))
+    changed = step.reuse(signed.groupBy(*columns).agg(F.sum("_gain").alias("_gain")).where("_gain != 0"))
+    for folder, copies in (("answers", F.col("_gain")), ("withdrawn", -F.col("_gain"))):
+        rows = changed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+        step.emit(f"{output}/{folder}", rows.select(*columns))
