pending_pairs_from_checkpoint: cache and measure a batch once

Symptom: Pairing held every micro-batch in memory twice and went over it three times before it paired anything.
Evidence: On 1.4M ride events and 0.7M fares, each 62 MB batch was copied into a second cache, counted again and scanned for its id range: 10 of 37 stages.
Fix: Find the id range in the pass that already counts the batch, and let steps that need no ordering, preparation or clock read the cached batch itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 549 -> 514 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 7.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 293 -> 293 MB; at 6 GB of input CPU 1332 -> 1180 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 66.05 -> 43.75 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 531 -> 461 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 7.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -137,7 +137,7 @@ def stream_rides_with_fares(
     """
 
     def advance(step: Step) -> None:
-        lowest, highest = step.rows.agg(F.min("ride_id"), F.max("ride_id")).first()
+        lowest, highest = step.spans["ride_id"]
         paired = step.logged("paired", "ride_id bigint").where(F.col("ride_id").between(lowest, highest))
         folded = _folded(step.with_recalled("unpaired", step.rows))
         slots = step.reuse(folded.join(paired, "ride_id", "left_anti"))
@@ -145,9 +145,8 @@ def stream_rides_with_fares(
         step.log("paired", _pairs(slots).select("ride_id"))
         step.keep("unpaired", slots.where(F.isnull("ride") | F.isnull("fare")), even_if_last=True)
 
-    run_steps(
-        _sides(RIDE_EVENTS.stream(spark, rides, run), FARE_EVENTS.stream(spark, fares, run)), advance, run
-    )
+    sides = _sides(RIDE_EVENTS.stream(spark, rides, run), FARE_EVENTS.stream(spark, fares, run))
+    run_steps(sides, advance, run, spans={"ride_id": F.col("ride_id")})
 
 
 def stream_fare_reconciliation(

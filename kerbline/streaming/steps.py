@@ -32,13 +32,15 @@ class Step(CarryOver):
     """One micro-batch, with access to what the step before it kept.
 
     ``rows`` are the new events and ``row_count`` their number. ``control`` and ``control_count``
-    are the same for the control stream.
+    are the same for the control stream. ``spans`` has the least and the greatest delivered value of each
+    number that the job asked for; both are None if there is none.
     """
 
     rows: DataFrame
     row_count: int
     control: DataFrame
     control_count: int
+    spans: Mapping[str, tuple[int | None, int | None]]
 
     def newest(self, clock: str) -> Column:
         """The greatest value of a clock column so far, this step included; null before any."""
@@ -126,6 +128,7 @@ def run_steps(
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     clocks: Sequence[str] = (),
     control: DataFrame | None = None,
+    spans: Mapping[str, Column] | None = None,
 ) -> None:
     """Call ``advance`` for every micro-batch of the input streams that holds something.
 
@@ -133,13 +136,18 @@ def run_steps(
     ``prepare`` and cached. ``clocks`` names the time columns whose newest value the steps want to
     know. ``control`` is a sparse stream, such as requests, whose rows are handed over at once and
     never hold the events back.
+
+    ``spans`` are numbers whose range is found by the pass that counts the delivered rows. Without
+    ``order``, ``prepare`` and ``clocks``, that is the only pass, and steps read the cached batch itself.
     """
+    spans = spans or {}
     sources = dict(enumerate(inputs))
     sources[_END_OF_INPUT] = end_of_input(inputs[0].sparkSession, run).select()
     if control is not None:
         sources[_CONTROL] = control.select(F.struct("*").alias("_control"))
     tagged = (rows.withColumn(_ORIGIN, F.lit(origin)) for origin, rows in sources.items())
     measures = [F.count("*").alias("rows"), *(order.measures() if order else ())]
+    measures += [F.array(F.min(value), F.max(value)).alias(f"span_{name}") for name, value in spans.items()]
     committed: list[Draft] = []
 
     def fill(step: Step, batch: DataFrame, origins: Mapping[int, Row]) -> None:
@@ -150,8 +158,14 @@ def run_steps(
             step.control = no_rows(step.spark, control.schema)
 
         events = batch.where(F.col(_ORIGIN) >= 0).drop(_ORIGIN, "_control")
+        delivered = [row for origin, row in origins.items() if origin >= 0]
+        step.spans = {name: _span(name, delivered) for name in spans}
+        if order is None and prepare is None and not clocks:
+            step.rows, step.row_count = events, sum(one.rows for one in delivered)
+            return
+
         if order is not None:
-            events = order.release(step, events, [row for origin, row in origins.items() if origin >= 0], run)
+            events = order.release(step, events, delivered, run)
         step.rows = step.reuse(events if prepare is None else prepare(events))
         step.row_count, *newest = step.rows.agg(F.count("*"), *map(_greatest, clocks)).first()
         step.raise_marks(dict(zip(clocks, newest)))
@@ -173,5 +187,10 @@ def run_steps(
     run_stream(reduce(union_all_columns, tagged), to_function(handle), run)
 
 
+def _span(name: str, inputs: Sequence[Row]) -> tuple[int | None, int | None]:
+    ends = [end for one in inputs for end in one[f"span_{name}"] if end is not None]
+    return min(ends, default=None), max(ends, default=None)
+
+
 def _greatest(time: str) -> Column:
     return F.max(F.unix_micros(time))

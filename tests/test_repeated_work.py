@@ -6,17 +6,19 @@ import math
 import uuid
 from collections.abc import Callable
 
+import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.plans.dispatch import conditions
-from kerbline.sources.tables import RIDE_EVENTS, TAXI_QUERIES
+from kerbline.plans.fares import pairing
+from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS, TAXI_QUERIES
 from kerbline.storage import Location
 from kerbline.streaming.carryover import CarryOver
 from kerbline.streaming.revised import revise
 from kerbline.streaming.sinks import read_output
-from tests.inputs import condition, end, start
+from tests.inputs import condition, end, fare, start
 from tests.support import assert_rows
 
 
@@ -37,6 +39,21 @@ def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+@pytest.fixture
+def jobs_before_writing(monkeypatch) -> list[int]:
+    """Gets, for each delivery, the number of Spark jobs that ran before its batch began to write."""
+    counts, commit = [], CarryOver.commit
+
+    def watched(step):
+        context = step.spark.sparkContext
+        group = context.getLocalProperty("spark.jobGroup.id")
+        counts.append(len(context.statusTracker().getJobIdsForGroup(group)))
+        return commit(step)
+
+    monkeypatch.setattr(CarryOver, "commit", watched)
+    return counts
+
+
 def test_a_revision_reads_the_status_log_once(spark, pipeline, monkeypatch):
     job = pipeline(conditions.stream_taxi_queries, RIDE_EVENTS, TAXI_QUERIES)
     matches = "ride_id bigint, phase string"
@@ -79,3 +96,16 @@ def test_a_condition_that_fails_when_run_does_not_take_others_with_it(spark):
     failing = "string(ride_id) RLIKE concat('(', string(taxi_id))"
     assert list(conditions.faults_of(spark, ["is_start", failing, None, "lon < 0"])) == [failing, None]
     assert conditions.faults_of(spark, []) == {}
+
+
+def test_pairing_measures_a_batch_in_one_pass_whatever_it_holds(spark, pipeline, jobs_before_writing):
+    job = pipeline(pairing.stream_rides_with_fares, RIDE_EVENTS, FARE_EVENTS)
+    job.deliver([start(1, 0), start(1, 0), start(5, 0), start(9, 0)], [fare(1, 0), fare(9, 0)])
+    job.deliver([start(1, 0)], [fare(9, 0), fare(7, 0), fare(7, 0)])
+    job.deliver([{**start(2, 0), "ride_id": None}])
+    job.drain()
+    assert_rows(job.appended("ride_id bigint"), [(1,), (9,)])
+    waiting = pairing.waiting_sides(spark, str(job.checkpoint))
+    assert_rows(waiting.select("ride_id", "waiting"), [(None, "ride"), (5, "ride"), (7, "fare")])
+    # One job caches the batch, and two aggregate it.
+    assert 0 < max(jobs_before_writing) <= 3
