@@ -82,15 +82,19 @@ def serve_in_event_time(
         return rows.agg(F.least(F.min(F.unix_micros(time)), F.lit(otherwise))).first()[0]
 
     def advance(step: Step) -> None:
+        (oldest_event, _), (_, clock) = step.spans["event_time"], step.spans["clock"]
+        step.raise_marks({"clock": clock})
         step.rows = step.rows.drop("clock")
         answered = answerable(step.marks_before)
         asked_since = oldest(step.control, "issued_at", answered)
+        since = asked_since if oldest_event is None else min(oldest_event, asked_since)
         until = END_OF_TIME if step.is_last else answerable(step.marks)
-        answer(step, Stretch(oldest(step.rows, "event_time", asked_since), asked_since, answered, until))
+        answer(step, Stretch(since, asked_since, answered, until))
 
     # A sender whose clock runs ahead mustn't hurry the answers.
     clocked = events.withColumn("clock", F.least("event_time", "arrival_time")).drop("arrival_time")
-    run_steps([clocked], advance, run, clocks=["clock"], control=requests)
+    spans = {time: F.unix_micros(time) for time in ("event_time", "clock")}
+    run_steps([clocked], advance, run, control=requests, spans=spans)
 
 
 def replay_requests(

@@ -49,7 +49,7 @@ class Moments:
         (bins,) = fit_bins(requests, time)
         grouped = requests.groupBy(bins.resized(MAX_MOMENTS).of(time)).agg(F.min(time), F.max(time))
         moments = sorted(grouped.collect())
-        self._request_count = bins.row_count
+        self.bins = bins
         self._firsts, self._lasts = (Cuts([str(row[end]) for row in moments], LongType()) for end in (1, 2))
 
     def spread(self, statuses: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ class Moments:
     def join(self, requests: DataFrame, statuses: DataFrame, band_count: int = 0) -> DataFrame:
         """Requests with the statuses current at their time, within a ``band`` if there are bands."""
         numbered = self._lasts.locate(requests, F.unix_micros("issued_at"), "moment")
-        few = broadcast_if_small(numbered, self._request_count * max(band_count, 1))
+        few = broadcast_if_small(numbered, self.bins.row_count * max(band_count, 1))
         return (
             self.spread(statuses)
             .join(few, ["moment", "band"] if band_count else "moment")
@@ -86,11 +86,12 @@ def events_to_test(statuses: DataFrame, filters: DataFrame) -> DataFrame:
     In ``phase`` "snapshot" those are the statuses at its time, and in "live" all events after that, up
     to and including the time of its successor.
     """
+    moments = Moments(filters)
     # An event meets one filter only, so bins that keep the filters apart are all it takes.
-    (times,) = fit_bins(filters, F.unix_micros("issued_at"))
+    times = moments.bins
     watched = F.unix_micros("issued_at") + 1, F.unix_micros("superseded_at")
     live = range_join(statuses, F.unix_micros("event_time"), filters, *watched, times, [], times.row_count)
-    snapshot = Moments(filters).join(filters, statuses)
+    snapshot = moments.join(filters, statuses)
     return snapshot.withColumns({"phase": F.lit("snapshot"), "as_of": F.col("issued_at")}).unionByName(
         live.withColumns({"phase": F.lit("live"), "as_of": F.col("event_time")})
     )
@@ -124,6 +125,8 @@ def answer_from_statuses(
         recalled = step.reuse(in_scope(logged, "replaced_at").drop("replaced_at"))
         events = union_all_columns(events, recalled.withColumn("is_logged", F.lit(True)))
     statuses = step.reuse(taxi_statuses(distinct_events(events, "taxi_id"), fit_on=events))
+    # The writes below run side by side, and each would compute the statuses that aren't cached yet.
+    statuses.count()
     is_past = F.coalesce(F.col("replaced_at") < instant_of(stretch.until), F.lit(False))
     step.keep("current", statuses.where(~is_past).select(*step.rows.columns))
     step.log("statuses", statuses.where(is_past & ~F.col("is_logged")).drop("is_logged"))

@@ -6,19 +6,18 @@ import math
 import uuid
 from collections.abc import Callable
 
-import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.plans.dispatch import conditions
+from kerbline.plans.dispatch import conditions, snapshots, statuses
 from kerbline.plans.fares import pairing
-from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS, TAXI_QUERIES
+from kerbline.sources.tables import FARE_EVENTS, RIDE_EVENTS, TAXI_QUERIES, TAXI_REQUESTS
 from kerbline.storage import Location
 from kerbline.streaming.carryover import CarryOver
 from kerbline.streaming.revised import revise
 from kerbline.streaming.sinks import read_output
-from tests.inputs import condition, end, fare, start
+from tests.inputs import condition, end, fare, request, start
 from tests.support import assert_rows
 
 
@@ -32,26 +31,22 @@ def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
     return rows.where(F.udf(note, "boolean", useArrow=False).asNondeterministic()())
 
 
-def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
-    group = uuid.uuid4().hex
-    spark.sparkContext.setJobGroup(group, "counted by a test")
-    action()
+def jobs_so_far(spark: SparkSession) -> int:
+    """The number of jobs in this thread's group. Each run of a stream has a group of its own."""
+    group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
-@pytest.fixture
-def jobs_before_writing(monkeypatch) -> list[int]:
-    """Gets, for each delivery, the number of Spark jobs that ran before its batch began to write."""
-    counts, commit = [], CarryOver.commit
+def noted_before(monkeypatch, owner: object, function: str, measure: Callable[[], int]) -> list[int]:
+    """A list that gets the ``measure`` each time that the function is about to run."""
+    noted, original = [], getattr(owner, function)
 
-    def watched(step):
-        context = step.spark.sparkContext
-        group = context.getLocalProperty("spark.jobGroup.id")
-        counts.append(len(context.statusTracker().getJobIdsForGroup(group)))
-        return commit(step)
+    def watched(*arguments):
+        noted.append(measure())
+        return original(*arguments)
 
-    monkeypatch.setattr(CarryOver, "commit", watched)
-    return counts
+    monkeypatch.setattr(owner, function, watched)
+    return noted
 
 
 def test_a_revision_reads_the_status_log_once(spark, pipeline, monkeypatch):
@@ -89,7 +84,9 @@ def test_a_revision_counts_copies_and_takes_nulls_and_nans_as_equal(spark, tmp_p
 
 def test_many_conditions_are_tried_in_no_more_jobs_than_one(spark):
     texts = [f"distance_km(-73.98, 40.75, lon, lat) < {km}" for km in range(6)]
-    assert jobs_of(spark, lambda: conditions.faults_of(spark, texts)) <= 1
+    spark.sparkContext.setJobGroup(uuid.uuid4().hex, "counted by a test")
+    assert conditions.faults_of(spark, texts) == {}
+    assert jobs_so_far(spark) <= 1
 
 
 def test_a_condition_that_fails_when_run_does_not_take_others_with_it(spark):
@@ -98,7 +95,8 @@ def test_a_condition_that_fails_when_run_does_not_take_others_with_it(spark):
     assert conditions.faults_of(spark, []) == {}
 
 
-def test_pairing_measures_a_batch_in_one_pass_whatever_it_holds(spark, pipeline, jobs_before_writing):
+def test_pairing_measures_a_batch_in_one_pass_whatever_it_holds(spark, pipeline, monkeypatch):
+    jobs_before_writing = noted_before(monkeypatch, CarryOver, "commit", lambda: jobs_so_far(spark))
     job = pipeline(pairing.stream_rides_with_fares, RIDE_EVENTS, FARE_EVENTS)
     job.deliver([start(1, 0), start(1, 0), start(5, 0), start(9, 0)], [fare(1, 0), fare(9, 0)])
     job.deliver([start(1, 0)], [fare(9, 0), fare(7, 0), fare(7, 0)])
@@ -109,3 +107,25 @@ def test_pairing_measures_a_batch_in_one_pass_whatever_it_holds(spark, pipeline,
     assert_rows(waiting.select("ride_id", "waiting"), [(None, "ride"), (5, "ride"), (7, "fare")])
     # One job caches the batch, and two aggregate it.
     assert 0 < max(jobs_before_writing) <= 3
+
+
+def test_filters_and_events_are_measured_once_whatever_a_batch_holds(spark, pipeline, monkeypatch):
+    jobs = noted_before(monkeypatch, snapshots, "set_malformed_aside", lambda: jobs_so_far(spark))
+    fits = noted_before(monkeypatch, statuses, "fit_bins", lambda: 1)
+    job = pipeline(snapshots.stream_taxi_filters, RIDE_EVENTS, TAXI_REQUESTS)
+    matches = "request_id bigint, ride_id bigint, phase string"
+    no_time = {**start(8, 0, taxi=8), "start_time": None, "arrival_time": None}
+    job.deliver([start(1, 0), start(1, 0), start(2, 10, taxi=None), start(3, 30, taxi=3), no_time])
+    job.drain([], [request(1, "filter", 5, "is_start = 1"), request(2, "filter", 6, None)])
+    assert_rows(job.revised(matches), [(1, 1, "snapshot"), (1, 2, "live"), (1, 3, "live")])
+    assert_rows(job.appended("request_id bigint", "quarantine"), [(2,)])
+    assert (jobs[0], sum(fits)) == (3, 2)
+
+
+def test_statuses_are_computed_before_the_writes_that_share_them(spark, pipeline, monkeypatch):
+    tally, compute = spark.sparkContext.accumulator(0), statuses.taxi_statuses
+    monkeypatch.setattr(statuses, "taxi_statuses", lambda rows, fit_on: tallied(compute(rows, fit_on), tally))
+    computed_before_writing = noted_before(monkeypatch, CarryOver, "commit", lambda: tally.value)
+    job = pipeline(snapshots.stream_taxi_filters, RIDE_EVENTS, TAXI_REQUESTS)
+    job.deliver([start(1, 0), end(1, 0, 10), start(2, 30)], [request(1, "filter", 5, "is_start = 1")])
+    assert computed_before_writing == [tally.value] == [3]
